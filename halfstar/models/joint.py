@@ -72,7 +72,7 @@ def fit_jointly(
     """Fit until convergence around the fixed training mean; with `movies`, also genres and decade."""
     if penalty <= 0:
         raise ValueError("Jointly fitted effects are unique only with a positive penalty")
-    totals, hot_users = concurrently(
+    totals, hot = concurrently(
         train.sparkSession, lambda: MovieTotals.of(train), lambda: hot_keys(train, "user_id")
     )
     if totals.mean is None:
@@ -86,7 +86,7 @@ def fit_jointly(
         rated = materialize(linear.with_regressors(rated, movies).drop("release_year"))
         attributes = _Attributes.of(rated, penalty)
 
-    with _held_by_user(train, hot_users, penalty) as ratings:
+    with _held_by_user(train, hot["user_id"], penalty) as ratings:
         right_side = ratings.leftovers(F.col("rating") - totals.mean)
         solution, effects, iterations = _solve(ratings, rated, right_side, attributes, tolerance)
     log.info("The effects converged after %d iterations", iterations)

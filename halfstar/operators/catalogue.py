@@ -28,10 +28,10 @@ def movie_traits(movies: DataFrame) -> DataFrame:
     )
 
 
-def per_genre(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every `genre` in its `genre_mask`; rows without one are left out."""
+def per_genre(rows: DataFrame, name: str = "genre") -> DataFrame:
+    """Repeat each row for every genre in its `genre_mask`; rows without one are left out."""
     return (
-        rows.selectExpr("*", f"posexplode(array{GENRES}) AS (genre_bit, genre)")
+        rows.selectExpr("*", f"posexplode(array{GENRES}) AS (genre_bit, {name})")
         .where("bit_get(genre_mask, genre_bit) = 1")
         .drop("genre_bit")
     )

@@ -1,7 +1,8 @@
 """Descriptive statistics of ratings by subset, release year, decade, genre and month.
 
 Ratings are reduced to totals per movie before they meet the catalogue. Only the count of distinct
-raters needs single ratings, and for that they carry a year or a genre mask, never a text.
+raters needs single ratings. For that they carry a bit per genre or decade, and the bits are merged
+per user, so no rating is repeated per genre and one row per user is shuffled.
 """
 
 from functools import reduce
@@ -13,6 +14,7 @@ from halfstar.functions.clock import day_number, utc_date
 from halfstar.functions.genres import GENRES, flag_name
 from halfstar.functions.measures import expressions, mean_and_spread, rating_totals, sums
 from halfstar.functions.scale import bin_centre
+from halfstar.functions.titles import DECADES, decade, decade_index
 from halfstar.operators.catalogue import movie_traits, movie_years, per_genre
 from halfstar.operators.skew import attach
 from halfstar.sources.tables import small_table
@@ -36,38 +38,48 @@ def movie_totals(ratings: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def with_traits(ratings: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two inputs of `statistics_by`, each with `release_year` and `genre_mask`."""
-    traits = movie_traits(movies)
-    rated_movies = movie_totals(ratings).join(traits, "movie_id", "left")
-    return rated_movies, attach(ratings.select("user_id", "movie_id"), movie_id=traits)
-
+def statistics_by_label(rated_movies: DataFrame, raters: DataFrame) -> DataFrame:
+    """Counts, mean, spread, mean day and mean release year per `label`, null included.
 
-def statistics_by(rated_movies: DataFrame, raters: DataFrame, label: Column) -> DataFrame:
-    """Counts, mean, spread and mean day of the ratings of each `label`, null included.
-
-    `rated_movies` holds `movie_totals` and `raters` any number of rows per `user_id`.
+    `rated_movies` has a row per label and movie, with its `TOTALS` and `release_year`. `raters` has
+    a row per label and `user_id`. The mean year is taken over the ratings that have one.
     """
-    distinct_raters = raters.select(label.alias("label"), "user_id").distinct()
-    return _with_measures(_add_up(rated_movies.withColumn("label", label), distinct_raters))
-
+    n_dated = "sum(n_ratings) FILTER (WHERE release_year IS NOT NULL)"
+    mean_year = f"int(bround(sum(release_year * n_ratings) / {n_dated})) AS mean_release_year"
+    return _with_measures(_add_up(rated_movies, raters, F.expr(mean_year)))
+
+
+def statistics_by_decade(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """`statistics_by_label` for the release decades; ratings without one have the null label."""
+    years = movie_years(movies)
+    rated_movies = movie_totals(ratings).join(years, "movie_id", "left")
+    no_decade = len(DECADES)
+    masks = years.withColumn("era", decade_index()).selectExpr("movie_id", "shiftleft(1, era) AS mask")
+    raters = (
+        attach(ratings, movie_id=masks)
+        .groupBy("user_id")
+        .agg(F.expr(f"bit_or(coalesce(mask, {1 << no_decade})) AS mask"))
+        .selectExpr("*", f"explode(sequence(0, {no_decade})) AS era")
+        .where("bit_get(mask, era) = 1")
+        .selectExpr("user_id", f"get(array{DECADES}, era) AS label")
+    )
+    return statistics_by_label(rated_movies.withColumn("label", decade()), raters)
 
-def statistics_by_genre(rated_movies: DataFrame, raters: DataFrame) -> DataFrame:
-    """`statistics_by` with genres as labels, and `mean_release_year` over the ratings.
 
-    A user's genres are merged into one mask first, so no rating is repeated per genre.
-    """
-    tastes = raters.groupBy("user_id").agg(F.expr("bit_or(genre_mask) AS genre_mask"))
-    mean_year = F.expr(
-        "int(bround(sum(release_year * n_ratings) / sum(if(release_year IS NULL, NULL, n_ratings))))"
-        " AS mean_release_year"
+def statistics_by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """`statistics_by_label` for the genres; a rating counts under each genre of its movie."""
+    traits = movie_traits(movies)
+    rated_movies = movie_totals(ratings).join(traits, "movie_id")
+    raters = (
+        attach(ratings, movie_id=traits)
+        .groupBy("user_id")
+        .agg(F.expr("bit_or(genre_mask) AS genre_mask"))
     )
-    by_genre = (per_genre(rows).withColumnRenamed("genre", "label") for rows in (rated_movies, tastes))
-    return _with_measures(_add_up(*by_genre, mean_year))
+    return statistics_by_label(per_genre(rated_movies, "label"), per_genre(raters, "label"))
 
 
 def statistics_by_subset(split: DataFrame) -> DataFrame:
-    """`statistics_by` with the labels 'full', 'working' and 'holdout' for a guarded split.
+    """The statistics of a guarded split, with the labels 'full', 'working' and 'holdout'.
 
     The hold-out has no user or movie of its own, so the full set has the distinct counts of the
     working set and needs no pass of its own.
@@ -106,13 +118,14 @@ def summary(statistics: DataFrame, name: str, time: str = "mean_date") -> DataFr
 
 def balance_table(split: DataFrame) -> DataFrame:
     """One row per statistic, with the full, working and hold-out sets side by side."""
-    measures = [F.expr(f"double({name}) AS {name}") for name in (*SUMMARY_COLUMNS, "mean_day")]
-    sets = [f"max(if(subset = '{s}', value, NULL)) AS {s}_set" for s in ("full", "working", "holdout")]
+    names = (*SUMMARY_COLUMNS, "mean_day")
+    values = f"array({', '.join(f'double({name})' for name in names)})"
+    sets = ("full", "working", "holdout")
     return (
         summary(statistics_by_subset(split), "subset", time="mean_day")
-        .unpivot("subset", measures, "statistic", "value")
-        .groupBy("statistic")
-        .agg(*expressions(*sets))
+        .selectExpr(*(f"max({values}) FILTER (WHERE subset = '{s}') AS {s}_set" for s in sets))
+        .selectExpr(f"posexplode(array{names}) AS (i, statistic)", "*")
+        .selectExpr("statistic", *(f"{s}_set[i] AS {s}_set" for s in sets))
     )
 
 
@@ -159,7 +172,7 @@ def genre_profiles(ratings: DataFrame, movies: DataFrame, key: str) -> DataFrame
 
 def reach_by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """`n_movies` and `n_users` of every standard genre; 0 where nobody rated it."""
-    reached = statistics_by_genre(*with_traits(ratings, movies)).selectExpr(
+    reached = statistics_by_genre(ratings, movies).selectExpr(
         "label AS genre", "n_movies", "n_raters AS n_users"
     )
     zeros = small_table(ratings.sparkSession, [(genre, 0, 0) for genre in GENRES], reached.schema)

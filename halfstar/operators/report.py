@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.measures import mean_and_spread, rating_totals, sums
+from halfstar.functions.measures import expressions, mean_and_spread, sums
 from halfstar.functions.titles import decade
 from halfstar.operators import describe, toplists
-from halfstar.operators.catalogue import movie_traits
+from halfstar.operators.catalogue import movie_traits, per_genre
 from halfstar.operators.skew import attach
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
@@ -16,25 +16,22 @@ def report_tables(split: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     """The report on a guarded split into 'working' and 'holdout', by table name.
 
     Two tables compare the subsets. All others describe the working set alone, and are derived
-    from two summaries of it that are computed once: per movie, and per user and release year.
+    from two summaries of it that are computed once, one per movie and one per user.
     """
     working = split.where("subset = 'working'")
     traits = movie_traits(movies)
-    rated_movies, raters = concurrently(
+    rated_movies, users = concurrently(
         split.sparkSession,
         lambda: materialize(_movie_summary(working, traits)),
-        lambda: materialize(_rater_summary(working, traits)),
-    )
-    user_means = raters.groupBy("user_id").agg(
-        F.expr("sum(rating_sum) / sum(n_ratings) AS mean_rating")
+        lambda: materialize(_user_summary(working, traits)),
     )
     stats = toplists.in_catalogue(rated_movies.select("movie_id", "n_raters", "mean_rating"), movies)
     return {
-        "statistics": _statistics(rated_movies, raters),
+        "statistics": _statistics(rated_movies, users),
         "split_balance": describe.balance_table(split),
         "rating_histogram": describe.rating_shares(split),
         "movie_mean_histogram": describe.mean_histogram(rated_movies, "n_movies"),
-        "user_mean_histogram": describe.mean_histogram(user_means, "n_users"),
+        "user_mean_histogram": describe.mean_histogram(users, "n_users"),
         "top_movies": toplists.best_of_all_time(stats),
         "top_movie_per_decade": toplists.best_per_decade(stats),
         "top_movie_per_genre": toplists.best_per_genre(stats),
@@ -51,27 +48,43 @@ def _movie_summary(ratings: DataFrame, traits: DataFrame) -> DataFrame:
     )
 
 
-def _rater_summary(ratings: DataFrame, traits: DataFrame) -> DataFrame:
+def _user_summary(ratings: DataFrame, traits: DataFrame) -> DataFrame:
+    """A user's mean, genres and release years, of which there are 400 at most; 0 is no year."""
     return (
         attach(ratings, movie_id=traits)
-        .groupBy("user_id", "release_year")
-        .agg(*rating_totals(), F.expr("bit_or(genre_mask) AS genre_mask"))
-        .drop("square_sum")
+        .groupBy("user_id")
+        .agg(
+            *expressions(
+                "avg(rating) AS mean_rating",
+                "bit_or(genre_mask) AS genre_mask",
+                "collect_set(coalesce(release_year, 0)) AS years",
+            )
+        )
     )
 
 
-def _statistics(rated_movies: DataFrame, raters: DataFrame) -> DataFrame:
-    sections = {
-        "all": describe.statistics_by(rated_movies, raters, F.lit("all")),
-        "year": describe.statistics_by(rated_movies, raters, F.col("release_year")),
-        "decade": describe.statistics_by(rated_movies, raters, decade()),
-        "genre": describe.statistics_by_genre(rated_movies, raters),
-    }
-    label = F.expr("coalesce(string(label), 'unknown')")
-    labelled = (
-        rows.withColumns({"section": F.lit(section), "label": label})
-        for section, rows in sections.items()
+def _statistics(rated_movies: DataFrame, users: DataFrame) -> DataFrame:
+    user_years = users.selectExpr("user_id", "explode(years) AS year").selectExpr(
+        "user_id", "nullif(year, 0) AS release_year"
+    )
+    movie_rows = _labelled(rated_movies, rated_movies, rated_movies.withColumn("decade", decade()))
+    user_decades = user_years.select("user_id", decade().alias("decade")).distinct()
+    return describe.statistics_by_label(movie_rows, _labelled(users, user_years, user_decades)).select(
+        "label.*", "n_ratings", *describe.SUMMARY_COLUMNS, "mean_date", "mean_release_year"
+    )
+
+
+def _labelled(whole: DataFrame, by_year: DataFrame, by_decade: DataFrame) -> DataFrame:
+    """The rows of all four sections, with a `label` that holds the section and the label proper."""
+    sections = (
+        (whole, "all", "'all'"),
+        (by_year, "year", "string(release_year)"),
+        (by_decade, "decade", "decade"),
+        (per_genre(whole), "genre", "genre"),
     )
-    return describe.stack(*labelled).select(
-        "section", "label", "n_ratings", *describe.SUMMARY_COLUMNS, "mean_date", "mean_release_year"
+    return describe.stack(
+        *(
+            rows.selectExpr("*", f"('{name}' AS section, nvl({label}, 'unknown') AS label) AS label")
+            for rows, name, label in sections
+        )
     )

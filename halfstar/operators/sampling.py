@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.measures import expressions
 from halfstar.operators.skew import fan_out
-from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import RATING_COLUMNS
 
 TENTH = Fraction(1, 10)
@@ -68,7 +67,7 @@ def find_strata(ratings: DataFrame, groups: int = QUANTILE_GROUPS) -> list[Strat
 
 def number_copies(ratings: DataFrame) -> DataFrame:
     """Add `copy`, which tells equal rows apart so that each can be drawn on its own."""
-    distinct = materialize(ratings.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("n_copies")))
+    distinct = ratings.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("n_copies"))
     return fan_out(distinct, "n_copies", "copy").drop("n_copies")
 
 
@@ -95,10 +94,10 @@ def draw(copies: DataFrame, seed: int, share: Fraction = TENTH, lottery: str = "
     # Two rows can hold the last winning ticket, about once in a million draws from a trillion
     # rows. The lottery is then held again.
     for attempt in count():
-        identity = F.xxhash64(F.lit(f"{lottery}/{seed}/{attempt}"), *RATING_COLUMNS, "copy")
-        ticket = F.pmod(identity, F.lit(TICKETS))
+        series = F.xxhash64(F.lit(f"{lottery}/{seed}/{attempt}"))
+        ticket = F.xxhash64(series, *RATING_COLUMNS, "copy").bitwiseAND(TICKETS - 1)
         tickets = copies.select(stratum.alias("stratum"), ticket.alias("ticket"))
-        cuts = _last_winning_tickets(tickets, strata, share)
+        cuts = last_winning_tickets(tickets, strata, share)
         if cuts is not None:
             return Draw(sum(s.size for s in strata), stratum, ticket <= _by_stratum(cuts, stratum))
 
@@ -114,7 +113,7 @@ def _likely_range(stratum: Stratum, share: Fraction) -> tuple[int, int]:
     return int(max(centre - margin, 0) * TICKETS), int(min(centre + margin, 1) * TICKETS)
 
 
-def _last_winning_tickets(
+def last_winning_tickets(
     tickets: DataFrame, strata: Sequence[Stratum], share: Fraction
 ) -> list[int] | None:
     """Per stratum, the ticket up to which exactly its quota lies; None if one is tied.

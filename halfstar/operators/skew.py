@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import shuffle_partitions
+from halfstar.sources.scratch import materialize, materialize_with_totals
 
 # Hot keys are looked for in a sample. It decides where rows are sent, never which rows count.
 PROBE_SHARE = 0.01
 MAX_HOT_KEYS = 10_000
 
-# The longest array that `fan_out` builds for one row.
+# The most repeats of one row that `fan_out` makes at a time.
 FAN_OUT_STEP = 10_000
 
 
@@ -28,17 +29,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key`, null included, that would fill half a shuffle partition or more.
+def hot_keys(rows: DataFrame, *keys: str) -> dict[str, list]:
+    """For each key column, the values (null too) that would fill half a shuffle partition or more.
 
-    One pass over the key column feeds a sketch of fixed size.
+    One pass over these columns feeds a sketch of fixed size for each.
     """
     most = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    probe = rows.select(key).sample(PROBE_SHARE, seed=0)
-    n_rows, commonest = probe.selectExpr(
-        "count(1)", f"approx_top_k({key}, {most}, {16 * most})"
-    ).first()
-    return [value for value, count in commonest if count * most >= n_rows]
+    sketches = (f"approx_top_k({key}, {most}, {16 * most})" for key in keys)
+    probe = rows.select(*keys).sample(PROBE_SHARE, seed=0)
+    n_rows, *commonest = probe.selectExpr("count(1)", *sketches).first()
+    return {
+        key: [value for value, count in counts if count * most >= n_rows]
+        for key, counts in zip(keys, commonest)
+    }
 
 
 def salt(rows: DataFrame, key: str, hot: Sequence) -> Column:
@@ -73,29 +76,36 @@ def attach(rows: DataFrame, how: str = "left", **lookups: DataFrame) -> DataFram
     `attach(ratings, movie_id=movies, user_id=users)` broadcasts a lookup whose size allows it.
     A larger one is joined by a shuffle in which the hot keys of `rows` are salted.
     """
-    joined = rows
+    large = [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]
+    hot = hot_keys(rows, *large) if large else {}
     for key, lookup in lookups.items():
-        if fits_broadcast(lookup):
-            joined = joined.join(F.broadcast(lookup), key, how)
+        if key in large:
+            rows = salted_join(rows, lookup, key, hot[key], how)
         else:
-            joined = salted_join(joined, lookup, key, hot_keys(rows, key), how)
-    return joined
+            rows = rows.join(F.broadcast(lookup), key, how)
+    return rows
 
 
-def fan_out(rows: DataFrame, count: str, name: str) -> DataFrame:
-    """Repeat each row `count` times (at least once), numbering the repeats from 1 as `name`.
+def fan_out(rows: DataFrame, count: str, name: str, step: int = FAN_OUT_STEP) -> DataFrame:
+    """A scratch table with each row `count` times (at least once), numbered from 1 as `name`.
 
-    A row with a huge count is first dealt out to many tasks, each of which makes its share of the
-    repeats. `rows` is read twice and should be a stored table.
+    The task that holds a row makes only its first `step` repeats. If a row needs more, those
+    repeats are dealt out to all tasks, and each of them goes on to make every `step`-th one.
     """
-    step = FAN_OUT_STEP
-    few = rows.where(f"{count} <= {step}").selectExpr("*", f"explode(sequence(1L, {count})) AS {name}")
-    many = (
-        rows.where(f"{count} > {step}")
-        .selectExpr("*", f"explode(sequence(1L, least({count}, {step**2}), {step}L)) AS lane")
-        .repartition(shuffle_partitions(rows.sparkSession), "lane", *rows.columns)
-        .selectExpr("*", f"explode(sequence(lane, {count}, {step**2}L)) AS start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {step - 1}, {count}))) AS {name}")
-        .drop("lane", "start")
+    first, found = materialize_with_totals(
+        rows.selectExpr("*", f"explode(sequence(1L, least({count}, {step}))) AS {name}"),
+        n_unfinished=f"count_if({count} > {step})",
+    )
+    if not found["n_unfinished"]:
+        return first
+    stride = step * step
+    further = F.expr(f"explode(sequence(start, least(start + {stride - 1}, {count}), {step}L))")
+    return first.unionByName(
+        materialize(
+            first.where(f"{name} + {step} <= {count}")
+            .repartition(shuffle_partitions(rows.sparkSession), name)
+            .selectExpr("*", f"explode(sequence({name} + {step}, {count}, {stride}L)) AS start")
+            .withColumn(name, further)
+            .drop("start")
+        )
     )
-    return few.unionByName(many)

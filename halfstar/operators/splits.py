@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.clock import in_holdout_tenth, in_training_tenth
 from halfstar.operators.sampling import TENTH, draw, number_copies
-from halfstar.operators.skew import attach
+from halfstar.operators.skew import attach, fits_broadcast
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import FailedCheck
 
 
 def strangers(ratings: DataFrame, held_out: Column) -> DataFrame:
     """`kind` ('user' or 'movie') and `id` of those that occur in held-out rows only."""
-    sides = F.expr("posexplode(array(user_id, movie_id)) AS (side, id)")
+    sides = F.expr("stack(2, true, user_id, false, movie_id) AS (is_user, id)")
     return (
-        ratings.select(held_out.alias("held_out"), sides)
-        .groupBy("side", "id")
+        ratings.withColumn("held_out", held_out)
+        .select("held_out", sides)
+        .groupBy("is_user", "id")
         .agg(F.expr("bool_and(held_out) AS unseen"))
         .where("unseen")
-        .selectExpr("if(side = 0, 'user', 'movie') AS kind", "id")
+        .selectExpr("if(is_user, 'user', 'movie') AS kind", "id")
     )
 
 
@@ -29,23 +30,29 @@ def guard_holdout(ratings: DataFrame, candidate: Column) -> DataFrame:
 
     A model can say nothing about a user or movie that it never saw. A candidate is therefore held
     out only if its user and its movie each occur in a row that is no candidate. Otherwise it goes
-    back to the working set, and `returned_for` says 'user', 'movie' or 'both'. Only the candidates
-    take part in the joins.
+    back to the working set, and `returned_for` says 'user', 'movie' or 'both'.
+
+    Reading the result never costs a shuffle. If the unseen users and movies are too many to
+    broadcast, only the candidates are joined to them, once, and their verdicts are stored.
     """
     unseen = materialize(strangers(ratings, candidate))
-    lookups = {
-        f"{kind}_id": unseen.where(f"kind = '{kind}'").selectExpr(
-            f"id AS {kind}_id", f"true AS new_{kind}"
-        )
+    users, movies = (
+        unseen.where(f"kind = '{kind}'").selectExpr(f"id AS {kind}_id", f"true AS new_{kind}")
         for kind in ("user", "movie")
-    }
-    judged = attach(ratings.where(candidate), **lookups).selectExpr(
-        *ratings.columns,
-        "if(new_user OR new_movie, 'working', 'holdout') AS subset",
-        "CASE WHEN new_user AND new_movie THEN 'both' WHEN new_user THEN 'user'"
-        " WHEN new_movie THEN 'movie' END AS returned_for",
     )
+
+    def judge(rows: DataFrame) -> DataFrame:
+        return attach(rows.withColumn("candidate", candidate), user_id=users, movie_id=movies).selectExpr(
+            *ratings.columns,
+            "if(NOT candidate OR new_user OR new_movie, 'working', 'holdout') AS subset",
+            "CASE WHEN new_user AND new_movie THEN 'both' WHEN new_user THEN 'user'"
+            " WHEN new_movie THEN 'movie' END AS returned_for",
+        )
+
+    if fits_broadcast(unseen):
+        return judge(ratings)
     others = ratings.where(~candidate).withColumn("subset", F.lit("working"))
+    judged = materialize(judge(ratings.where(candidate)))
     return judged.unionByName(others, allowMissingColumns=True)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.genres import GENRES
-from halfstar.functions.titles import decade
 from halfstar.operators import describe
 from halfstar.operators.audit import audit
 from halfstar.operators.ranking import top
@@ -55,14 +54,14 @@ def release_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies, raters, mean, spread and mean rating date of each release decade."""
-    sides = describe.with_traits(read_ratings(spark, data_dir), read_movies(spark, data_dir))
-    return describe.summary(describe.statistics_by(*sides, decade()), "decade")
+    ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
+    return describe.summary(describe.statistics_by_decade(ratings, movies), "decade")
 
 
 def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres ranked by mean rating, with movies, raters, spread, mean year and mean date."""
-    sides = describe.with_traits(read_ratings(spark, data_dir), read_movies(spark, data_dir))
-    genres = describe.statistics_by_genre(*sides).withColumnRenamed("label", "genre")
+    ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
+    genres = describe.statistics_by_genre(ratings, movies).withColumnRenamed("label", "genre")
     return top(genres, [F.desc("mean_rating"), "genre"], len(GENRES)).select(
         "genre",
         "place",

@@ -32,7 +32,9 @@ def read_lines(
     if matching_paths(spark, f"{path}/file_name=*"):
         parts = reader.schema("line string, file_name string").text(path)
         return parts.selectExpr("coalesce(file_name, '') AS file_name", "line")
-    return reader.schema("line string").text(path).select("_metadata.file_name", "line")
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+    return reader.schema("line string").text(path).selectExpr(name, "line")
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
