@@ -30,7 +30,7 @@ def all_jobs() -> dict[str, Job]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand per job. Its required parameters are arguments, and the others are options."""
-    parser = argparse.ArgumentParser(prog="halfstar", description="Movie rating analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="halfstar", description="Movie rating analytics.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
@@ -44,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
                 option = "--" + parameter.name.replace("_", "-")
                 kind = str if default is None else type(default)
                 command.add_argument(option, type=kind, default=default, help=f"default: {default}")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="write the result as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=50, help="default: 50")
     return parser
 

@@ -56,7 +56,5 @@ def rmse(prediction: str = "prediction", actual: str = "rating") -> Column:
 
 def weighted_bits(mask: str, weights: Sequence[float]) -> Column:
     """The sum of `weights[i]` over the bits i that are set in an integer column."""
-    terms = [
-        f"bit_get({mask}, {bit}) * {float(weight)!r}D" for bit, weight in enumerate(weights) if weight
-    ]
+    terms = (f"bit_get({mask}, {i}) * {float(w)!r}D" for i, w in enumerate(weights) if w)
     return F.expr(" + ".join(terms) or "0D")

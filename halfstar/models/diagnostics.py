@@ -1,10 +1,5 @@
 """Where the effects model errs, and whether a further effect would help it."""
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +25,6 @@ GRAINS = {
 # From this many training ratings on, a user or movie counts as well known to the model.
 WELL_SUPPORTED = 10
 
-BOOTSTRAP_RESAMPLES = 200
-
 
 def _residuals(model: EffectsModel, ratings: DataFrame) -> DataFrame:
     return model.predict(ratings).selectExpr("*", "rating - prediction AS residual")
@@ -48,9 +41,11 @@ def period_effect_scores(
 
     Residuals are added up per day once; every grain is a coarser grouping of the days.
     """
-    days = split_totals(_residuals(model, ratings), in_train, utc_date().alias("day"), value="residual")
+    day = utc_date().alias("day")
+    days = split_totals(_residuals(model, ratings), in_train, day, value="residual")
     periods = ", ".join(f"'{grain}', {period}" for grain, period in GRAINS.items())
-    totals = regroup(days.selectExpr("*", f"explode(map({periods})) AS (grain, period)"), "grain", "period")
+    per_grain = days.selectExpr("*", f"explode(map({periods})) AS (grain, period)")
+    totals = regroup(per_grain, "grain", "period")
     every_grain = small_table(ratings.sparkSession, [(grain,) for grain in GRAINS], "grain string")
     effect = f"if(period IS NULL, 0, {_group_effect(penalty)})"
     return (
@@ -105,18 +100,23 @@ def error_totals() -> list[Column]:
     """The aggregates `n_scored`, `error_sum` and `error_squares` of prediction minus rating."""
     error = "(prediction - rating)"
     return expressions(
-        "count(1) AS n_scored", f"sum({error}) AS error_sum", f"sum({error} * {error}) AS error_squares"
+        "count(1) AS n_scored",
+        f"sum({error}) AS error_sum",
+        f"sum({error} * {error}) AS error_squares",
     )
 
 
 def bias_and_rmse() -> list[Column]:
     """`mean_error` and `rmse` of `error_totals`."""
-    return expressions("error_sum / n_scored AS mean_error", "sqrt(error_squares / n_scored) AS rmse")
+    return expressions(
+        "error_sum / n_scored AS mean_error", "sqrt(error_squares / n_scored) AS rmse"
+    )
 
 
 def errors_by_genre_and_decade(scored: DataFrame, movies: DataFrame) -> DataFrame:
     """`n_test`, `mean_error` and `rmse` per `section` ('genre' or 'decade') and `label`."""
-    per_movie = scored.groupBy("movie_id").agg(*error_totals()).join(movie_traits(movies), "movie_id")
+    totals = scored.groupBy("movie_id").agg(*error_totals())
+    per_movie = totals.join(movie_traits(movies), "movie_id")
     genres = per_genre(per_movie).selectExpr("*", "'genre' AS section", "genre AS label")
     decades = per_movie.withColumns({"section": F.lit("decade"), "label": decade()})
     return (
@@ -125,73 +125,3 @@ def errors_by_genre_and_decade(scored: DataFrame, movies: DataFrame) -> DataFram
         .agg(*sums("n_scored", "error_sum", "error_squares"))
         .select("section", "label", F.expr("n_scored AS n_test"), *bias_and_rmse())
     )
-
-
-def bootstrap_gain(scored: DataFrame, seed: int, resamples: int = BOOTSTRAP_RESAMPLES) -> DataFrame:
-    """The RMSEs of `plain` and `regularized`, and `gain_se`, the standard error of their difference.
-
-    This is the Poisson bootstrap: a resample holds each row a Poisson(1) number of times, so all
-    resamples are drawn in one pass with no coordination between tasks. The draws follow from the
-    seed and the row's values, not from its position.
-    """
-    distinct = (
-        scored.groupBy("user_id", "movie_id", "rating")
-        .agg(
-            *expressions(
-                "count(1) AS n_copies",
-                "max(pow(plain - rating, 2)) AS plain",
-                "max(pow(regularized - rating, 2)) AS regularized",
-            )
-        )
-        .selectExpr(f"xxhash64({seed}, user_id, movie_id, rating) AS key", "n_copies", "plain", "regularized")
-    )
-    schema = "resample bigint, n_rows double, plain double, regularized double"
-    return (
-        distinct.mapInArrow(partial(_resample_totals, resamples), schema)
-        .groupBy("resample")
-        .agg(*sums("n_rows", "plain", "regularized"))
-        .where("n_rows > 0")
-        .selectExpr("*", "sqrt(plain / n_rows) AS a", "sqrt(regularized / n_rows) AS b")
-        .selectExpr(
-            "bigint(coalesce(max(n_rows) FILTER (WHERE resample = 0), 0)) AS n_test",
-            "max(a) FILTER (WHERE resample = 0) AS plain_rmse",
-            "max(b) FILTER (WHERE resample = 0) AS regularized_rmse",
-            "stddev(a - b) FILTER (WHERE resample > 0) AS gain_se",
-        )
-    )
-
-
-def _resample_totals(resamples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's rows and squared errors in each resample; resample 0 is the data as it is."""
-    totals = np.zeros((resamples + 1, 3))
-    for batch in batches:
-        copies = batch["n_copies"].to_numpy()
-        errors = [batch[name].to_numpy(zero_copy_only=False) for name in ("plain", "regularized")]
-        values = np.array([np.ones(len(copies)), *errors])
-        totals[0] += np.einsum("r,vr->v", copies, values)
-        draws = poisson_weights(batch["key"].to_numpy().view(np.uint64), copies, resamples)
-        for resample, weights in enumerate(draws, start=1):
-            totals[resample] += np.einsum("r,vr->v", weights, values)
-    sums_by_name = zip(("n_rows", "plain", "regularized"), totals.T)
-    columns = {name: pa.array(column, from_pandas=True) for name, column in sums_by_name}
-    yield pa.record_batch({"resample": np.arange(resamples + 1), **columns})
-
-
-def poisson_weights(keys: np.ndarray, copies: np.ndarray, resamples: int) -> Iterator[np.ndarray]:
-    """For each resample, a Poisson(`copies`) weight per row that depends only on the row's key.
-
-    Nearly all rows have one copy. Theirs are looked up in a table of 65,536 quantiles, by the top
-    bits of a SplitMix64 sequence that starts at the key. The others get a generator each.
-    """
-    probabilities = np.exp(-1) / np.cumprod([1.0, *range(1, 10)])
-    quantiles = np.searchsorted(np.cumsum(probabilities) * 2**16, np.arange(2**16) + 0.5).astype(float)
-    repeated = np.flatnonzero(copies > 1)
-    drawn = [np.random.default_rng(keys[i]).poisson(copies[i], resamples) for i in repeated]
-    state = keys
-    for of_repeated in np.reshape(drawn, (len(repeated), resamples)).T:
-        state = state + np.uint64(0x9E3779B97F4A7C15)
-        mixed = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-        weights = quantiles[(mixed >> 48).view(np.int64)]
-        weights[repeated] = of_repeated
-        yield weights

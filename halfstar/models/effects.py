@@ -57,7 +57,7 @@ class EffectsModel:
         )
 
     def pair_residuals(self, ratings: DataFrame) -> DataFrame:
-        """A scratch table of the rated pairs, with the mean of rating minus prediction as `value`."""
+        """A scratch table of the rated pairs, with their mean residual as `value`."""
         pairs = self.predict(ratings).groupBy("user_id", "movie_id")
         return materialize(pairs.agg(F.expr("float(avg(rating - prediction)) AS value")))
 
@@ -108,8 +108,8 @@ class MovieTotals:
 
     def with_effect(self, penalty: float) -> DataFrame:
         """The table with `mean_rating` and `movie_effect`."""
-        mean_rating = F.expr("rating_sum / movie_support")
-        return self.table.withColumns({"mean_rating": mean_rating, "movie_effect": self.effect(penalty)})
+        means = self.table.selectExpr("*", "rating_sum / movie_support AS mean_rating")
+        return means.withColumn("movie_effect", self.effect(penalty))
 
 
 def add_up_movies(ratings: DataFrame) -> DataFrame:
@@ -130,13 +130,8 @@ def fit_user_effects(
     train: DataFrame, mean: float | None, movies: DataFrame, penalty: float
 ) -> EffectsModel:
     """Complete a model whose mean and movie effects are given."""
-    users = (
-        attach(train, movie_id=movies)
-        .withColumn("mean", number(mean))
-        .groupBy("user_id")
-        .agg(F.expr("count(1) AS user_support"), _user_effect("movie_effect", penalty, "user_effect"))
-    )
-    return EffectsModel(mean, penalty, movies, materialize(users))
+    users = _user_effects(train, mean, movies, {"effect": penalty})
+    return EffectsModel(mean, penalty, movies, users)
 
 
 def predict_at_penalties(
@@ -147,22 +142,13 @@ def predict_at_penalties(
     The models share their passes and joins, so a second penalty costs one more column.
     """
     totals = MovieTotals.of(train)
-    mean = number(totals.mean)
     movies = totals.table.withColumns(
         {f"movie_{name}": totals.effect(penalty) for name, penalty in penalties.items()}
     ).drop("rating_sum")
-    user_effects = (
-        _user_effect(f"movie_{name}", penalty, f"user_{name}") for name, penalty in penalties.items()
-    )
-    users = (
-        attach(train, movie_id=movies)
-        .withColumn("mean", mean)
-        .groupBy("user_id")
-        .agg(F.expr("count(1) AS user_support"), *user_effects)
-    )
+    users = _user_effects(train, totals.mean, movies, penalties)
     return (
-        attach(rows, movie_id=movies, user_id=materialize(users))
-        .withColumn("mean", mean)
+        attach(rows, movie_id=movies, user_id=users)
+        .withColumn("mean", number(totals.mean))
         .selectExpr(
             *rows.columns,
             "coalesce(movie_support, 0) AS movie_support",
@@ -172,5 +158,17 @@ def predict_at_penalties(
     )
 
 
-def _user_effect(movie_effect: str, penalty: float, name: str) -> Column:
-    return F.expr(f"sum(rating - mean - {movie_effect}) / (count(1) + {penalty}D) AS {name}")
+def _user_effects(
+    train: DataFrame, mean: float | None, movies: DataFrame, penalties: Mapping[str, float]
+) -> DataFrame:
+    """A scratch table with `user_support`, and `user_<name>` fitted after `movie_<name>`."""
+    effects = (
+        f"sum(rating - mean - movie_{name}) / (count(1) + {penalty}D) AS user_{name}"
+        for name, penalty in penalties.items()
+    )
+    return materialize(
+        attach(train, movie_id=movies)
+        .withColumn("mean", number(mean))
+        .groupBy("user_id")
+        .agg(*expressions("count(1) AS user_support", *effects))
+    )

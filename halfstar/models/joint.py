@@ -15,13 +15,15 @@ What remains is one linear system in t, with a row per movie:
 where H t adds up, per movie, what the user effects leave of t. Conjugate gradients solve it in
 about ten passes over the ratings. The preconditioner is the same matrix with the movies' numbers
 of ratings in place of H, inverted by the Woodbury identity. Every vector is a column of a table
-that is written after each pass, so the lineage stays short and a lost executor costs one task.
+that is written after each pass, so the lineage stays short and no pass has to be repeated.
 """
 
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -69,174 +71,174 @@ def fit_jointly(
     penalty: float = DEFAULT_PENALTY,
     tolerance: float = TOLERANCE,
 ) -> JointFit:
-    """Fit until convergence around the fixed training mean; with `movies`, also genres and decade."""
+    """Fit the effects around the fixed training mean; given `movies`, genres and decade too."""
     if penalty <= 0:
         raise ValueError("Jointly fitted effects are unique only with a positive penalty")
     totals, hot = concurrently(
-        train.sparkSession, lambda: MovieTotals.of(train), lambda: hot_keys(train, "user_id")
+        train.sparkSession,
+        partial(MovieTotals.of, train),
+        partial(hot_keys, train, "user_id", "movie_id"),
     )
     if totals.mean is None:
         return JointFit(fit_effects(train, penalty), {}, 0)
 
-    rated = totals.table.select("movie_id", "movie_support")
-    if movies is None:
-        rated = rated.withColumn("terms", F.lit(linear.UNKNOWN_MOVIE_TERMS))
-        attributes = _Attributes.none()
-    else:
+    rated = totals.table.selectExpr(
+        "movie_id", "movie_support", f"movie_support + {penalty}D AS diagonal"
+    )
+    if movies is not None:
         rated = materialize(linear.with_regressors(rated, movies).drop("release_year"))
-        attributes = _Attributes.of(rated, penalty)
+    attributes = _Attributes.none() if movies is None else _Attributes.of(rated, penalty)
 
-    with _held_by_user(train, hot["user_id"], penalty) as ratings:
-        right_side = ratings.leftovers(F.col("rating") - totals.mean)
-        solution, effects, iterations = _solve(ratings, rated, right_side, attributes, tolerance)
+    with _held_by_user(train, hot, penalty) as ratings:
+        solution, effects, iterations = _solve(ratings, totals.mean, rated, attributes, tolerance)
     log.info("The effects converged after %d iterations", iterations)
 
     if movies is not None:
-        from_attributes = _Attributes.spread(effects).alias("from_attributes")
-        catalogue = linear.regressors(movies).select("movie_id", from_attributes)
-        solution = materialize(
-            solution.join(catalogue, "movie_id", "full").selectExpr(
-                "movie_id", "movie_support", "coalesce(movie_effect, from_attributes) AS movie_effect"
-            )
-        )
+        solution = materialize(_with_unrated_movies(solution, movies, effects))
     model = fit_user_effects(train, totals.mean, solution, penalty)
     return JointFit(model, dict(zip(linear.TERMS[1:], effects.tolist())), iterations)
 
 
+def _with_unrated_movies(solution: DataFrame, movies: DataFrame, effects: np.ndarray) -> DataFrame:
+    """A listed movie without training ratings still has the effects of its attributes."""
+    listed = linear.regressors(movies).select("movie_id", _spread(effects).alias("prior"))
+    return solution.join(listed, "movie_id", "full").selectExpr(
+        "movie_id", "movie_support", "coalesce(movie_effect, prior) AS movie_effect"
+    )
+
+
+def _spread(weights: np.ndarray) -> Column:
+    """X times a vector: each movie's sum of the weights of its attributes."""
+    return weighted_bits("terms", [0.0, *weights])
+
+
 @dataclass(frozen=True)
 class _RatingsByUser:
-    """The ratings of ordinary users, partitioned by user, and apart from them those of hot users."""
+    """The ratings of ordinary users, partitioned by user, and beside them those of hot users."""
 
-    ordinary: DataFrame
-    hot: DataFrame | None
+    of_ordinary_users: DataFrame
+    of_hot_users: DataFrame
+    hot: dict[str, list]
     penalty: float
 
     def leftovers(self, value: Column, **lookups: DataFrame) -> DataFrame:
         """Per rating: `movie_id`, and as `leftover` the value less its user's shrunk mean."""
 
         def valued(rows: DataFrame) -> DataFrame:
-            return attach(rows, **lookups).select("user_id", "movie_id", value.alias("value"))
+            joined = attach(rows, hot=self.hot, **lookups)
+            return joined.select("user_id", "movie_id", value.alias("value"))
 
-        user = Window.partitionBy("user_id")
-        rows = valued(self.ordinary).withColumns(
-            {"total": F.sum("value").over(user), "n": F.count("*").over(user)}
+        totals = {"total": F.sum("value"), "n": F.count("*")}
+        rows = valued(self.of_ordinary_users).withColumns(
+            {name: total.over(Window.partitionBy("user_id")) for name, total in totals.items()}
         )
-        if self.hot is not None:
-            hot = valued(self.hot)
-            totals = hot.groupBy("user_id").agg(*expressions("sum(value) AS total", "count(1) AS n"))
+        if self.hot["user_id"]:
+            hot = valued(self.of_hot_users)
             # One row per hot user, of which there are at most MAX_HOT_KEYS.
-            rows = rows.unionByName(hot.join(F.broadcast(totals), "user_id"))
+            per_user = hot.groupBy("user_id").agg(*(c.alias(name) for name, c in totals.items()))
+            rows = rows.unionByName(hot.join(F.broadcast(per_user), "user_id"))
         return rows.selectExpr("movie_id", f"value - total / (n + {self.penalty}D) AS leftover")
 
 
 @contextmanager
-def _held_by_user(train: DataFrame, hot_users: list, penalty: float) -> Iterator[_RatingsByUser]:
+def _held_by_user(train: DataFrame, hot: dict, penalty: float) -> Iterator[_RatingsByUser]:
     rows = train.select("user_id", "movie_id", "rating")
-    is_hot = F.col("user_id").isin(hot_users)
-    ordinary = rows.where(~is_hot).repartition("user_id").sortWithinPartitions("user_id").persist()
-    hot = rows.where(is_hot).persist()
+    is_hot = F.col("user_id").isin(hot["user_id"])
+    ordinary = rows.where(~is_hot).repartition("user_id").sortWithinPartitions("user_id")
+    held = [ordinary.persist(), rows.where(is_hot).persist()]
     try:
-        yield _RatingsByUser(ordinary, hot if hot_users else None, penalty)
+        yield _RatingsByUser(*held, hot, penalty)
     finally:
-        ordinary.unpersist()
-        hot.unpersist()
+        for part in held:
+            part.unpersist()
 
 
 @dataclass(frozen=True)
 class _Attributes:
-    """The small matrices of the system; D is the diagonal of numbers of ratings plus L."""
+    """The small matrices of the system. D is the diagonal of the numbers of ratings plus L."""
 
     recovery: np.ndarray  # A
     scaled_gram: np.ndarray  # X' D^-1 X
     correction: np.ndarray  # C in the preconditioner's inverse, D^-1 + D^-1 X C X' D^-1
 
     @classmethod
-    def none(cls) -> "_Attributes":
+    def none(cls) -> Self:
         return cls(*np.zeros((3, 0, 0)))
 
     @classmethod
-    def of(cls, rated: DataFrame, penalty: float) -> "_Attributes":
+    def of(cls, rated: DataFrame, penalty: float) -> Self:
         size = len(linear.TERMS) - 1
         grams = np.zeros((2, size, size))
         cells = linear.per_matrix_cell(rated).where("i > 0").groupBy("i", "j")
-        weights = expressions("count(1)", f"sum(1 / (movie_support + {penalty}D))")
-        for i, j, *totals in cells.agg(*weights).collect():
+        for i, j, *totals in cells.agg(*expressions("count(1)", "sum(1 / diagonal)")).collect():
             grams[:, i - 1, j - 1] = grams[:, j - 1, i - 1] = totals
         ridge = grams[0] + np.eye(size)
         return cls(np.linalg.inv(ridge), grams[1], np.linalg.inv(ridge / penalty - grams[1]))
 
-    @staticmethod
-    def spread(weights: np.ndarray) -> Column:
-        """X times a vector: each movie's sum of the weights of its attributes."""
-        return weighted_bits("terms", [0.0, *weights])
-
-
-def _pass_over(
-    state: DataFrame, leftovers: DataFrame, plus: Column, n_attributes: int, **totals: str
-) -> tuple[DataFrame, dict, np.ndarray]:
-    """Write the state with `product`, each movie's summed leftovers plus an expression.
-
-    The named totals and X' D^-1 product are taken while the table is written.
-    """
-    kept = [name for name in state.columns if name != "movie_id"]
-    per_movie = (
-        stack(state, leftovers)
-        .groupBy("movie_id")
-        .agg(*expressions(*(f"max({name}) AS {name}" for name in kept), "sum(leftover) AS product"))
-        .withColumn("product", F.col("product") + plus)
-    )
-    by_attribute = {
-        f"attribute_{i}": f"sum(bit_get(terms, {i + 1}) * product / diagonal)"
-        for i in range(n_attributes)
-    }
-    state, found = materialize_with_totals(per_movie, n_movies="count(1)", **totals, **by_attribute)
-    return state, found, np.array([found[name] for name in by_attribute])
-
 
 def _solve(
     ratings: _RatingsByUser,
+    mean: float,
     rated: DataFrame,
-    right_side: DataFrame,
     attributes: _Attributes,
     tolerance: float,
 ) -> tuple[DataFrame, np.ndarray, int]:
-    """Preconditioned conjugate gradients with one Spark action per iteration.
+    """Preconditioned conjugate gradients, with one Spark action per iteration.
 
-    The columns `x`, `r`, `p` and `product` are the solution, the residual, the search direction
-    and the matrix times that direction. Their images under X' follow by linearity.
+    The columns `t`, `r`, `p` and `q` are the solution, the residual, the search direction and the
+    matrix times that direction. X't, X'p and X' D^-1 r follow from X' D^-1 q by linearity, and the
+    next residual's norm from three inner products, so none of them needs a pass of its own.
     """
-    penalty, size = ratings.penalty, len(attributes.recovery)
-    state = rated.selectExpr("*", f"movie_support + {penalty}D AS diagonal", "0D AS x", "0D AS p")
-    state, _, scaled_r = _pass_over(state, right_side, F.lit(0.0), size)
-    state = state.withColumnRenamed("product", "r")
-    image_of_x, image_of_p, momentum = np.zeros(size), np.zeros(size), 0.0
+    size = len(attributes.recovery)
+    state = rated.selectExpr("*", "0D AS t", "0D AS p")
+    state, _, scaled_r = _pass(state, ratings.leftovers(F.col("rating") - mean), F.lit(0.0), size)
+    state = state.withColumnRenamed("q", "r")
+    image_of_t, image_of_p, beta = np.zeros(size), np.zeros(size), 0.0
+    t, r, p, q = map(F.col, "trpq")
 
     for iteration in range(1, MAX_ITERATIONS + 1):
         lift = attributes.correction @ scaled_r
-        direction = (F.col("r") + attributes.spread(lift)) / F.col("diagonal") + F.col("p") * momentum
-        image_of_p = scaled_r + attributes.scaled_gram @ lift + momentum * image_of_p
-        state = state.withColumn("p", direction)
-        state, dot, scaled_product = _pass_over(
+        state = state.withColumn("p", (r + _spread(lift)) / F.col("diagonal") + p * beta)
+        image_of_p = scaled_r + attributes.scaled_gram @ lift + beta * image_of_p
+        state, found, scaled_q = _pass(
             state,
-            ratings.leftovers(F.col("p"), movie_id=state.select("movie_id", "p")),
-            (F.col("p") - attributes.spread(attributes.recovery @ image_of_p)) * penalty,
+            ratings.leftovers(p, movie_id=state.select("movie_id", "p")),
+            (p - _spread(attributes.recovery @ image_of_p)) * ratings.penalty,
             size,
             largest_move="max(abs(r) / diagonal)",
-            p_product="sum(p * product)",
-            r_r="sum(r * r / diagonal)",
-            r_product="sum(r * product / diagonal)",
-            product_product="sum(product * product / diagonal)",
+            pq="sum(p * q)",
+            rr="sum(r * r / diagonal)",
+            rq="sum(r * q / diagonal)",
+            qq="sum(q * q / diagonal)",
         )
-        norm = float(dot["r_r"] + scaled_r @ lift)
-        step = norm / dot["p_product"] if dot["p_product"] else 0.0
-        state = state.withColumns(
-            {"x": F.col("x") + F.col("p") * step, "r": F.col("r") - F.col("product") * step}
-        ).drop("product")
-        image_of_x = image_of_x + step * image_of_p
-        if dot["largest_move"] < tolerance:
-            solution = state.selectExpr("movie_id", "movie_support", "x AS movie_effect")
-            return solution, attributes.recovery @ image_of_x, iteration
-        scaled_r = scaled_r - step * scaled_product
-        next_norm = dot["r_r"] - 2 * step * dot["r_product"] + step**2 * dot["product_product"]
-        momentum = float(next_norm + scaled_r @ attributes.correction @ scaled_r) / norm
+        norm = float(found["rr"] + scaled_r @ lift)
+        alpha = norm / found["pq"] if found["pq"] else 0.0
+        state = state.withColumns({"t": t + p * alpha, "r": r - q * alpha}).drop("q")
+        image_of_t, scaled_r = image_of_t + alpha * image_of_p, scaled_r - alpha * scaled_q
+        if found["largest_move"] < tolerance:
+            solution = state.selectExpr("movie_id", "movie_support", "t AS movie_effect")
+            return solution, attributes.recovery @ image_of_t, iteration
+        next_rr = found["rr"] - 2 * alpha * found["rq"] + alpha**2 * found["qq"]
+        beta = float(next_rr + scaled_r @ attributes.correction @ scaled_r) / norm
     raise RuntimeError(f"The effects did not converge in {MAX_ITERATIONS} iterations")
+
+
+def _pass(
+    state: DataFrame, leftovers: DataFrame, plus: Column, n_attributes: int, **totals: str
+) -> tuple[DataFrame, dict, np.ndarray]:
+    """Write the state with `q`, each movie's summed leftovers plus an expression.
+
+    The named totals and X' D^-1 q are taken while the table is written.
+    """
+    kept = (f"max({name}) AS {name}" for name in state.columns if name != "movie_id")
+    per_movie = (
+        stack(state, leftovers)
+        .groupBy("movie_id")
+        .agg(*expressions(*kept, "sum(leftover) AS q"))
+        .withColumn("q", F.col("q") + plus)
+    )
+    by_attribute = {
+        f"q_{i}": f"sum(bit_get(terms, {i + 1}) * q / diagonal)" for i in range(n_attributes)
+    }
+    state, found = materialize_with_totals(per_movie, n_movies="count(1)", **totals, **by_attribute)
+    return state, found, np.array([found[name] for name in by_attribute])

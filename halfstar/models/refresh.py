@@ -52,10 +52,9 @@ def add_days(store: Store, feed: DataFrame, before: date | None = None) -> list[
 def current_effects(store: Store, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Per movie: `n_ratings`, `n_new` (those from the feed), `mean_rating` and `effect`."""
     saved = store.current()
-    return (
-        MovieTotals(saved.read("totals"), saved.notes["mean"])
-        .with_effect(penalty)
-        .selectExpr("movie_id", "movie_support AS n_ratings", "n_new", "mean_rating", "movie_effect AS effect")
+    effects = MovieTotals(saved.read("totals"), saved.notes["mean"]).with_effect(penalty)
+    return effects.selectExpr(
+        "movie_id", "movie_support AS n_ratings", "n_new", "mean_rating", "movie_effect AS effect"
     )
 
 

@@ -54,11 +54,10 @@ def statistics_by_decade(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     years = movie_years(movies)
     rated_movies = movie_totals(ratings).join(years, "movie_id", "left")
     no_decade = len(DECADES)
-    masks = years.withColumn("era", decade_index()).selectExpr("movie_id", "shiftleft(1, era) AS mask")
     raters = (
-        attach(ratings, movie_id=masks)
+        attach(ratings, movie_id=years.select("movie_id", decade_index().alias("era")))
         .groupBy("user_id")
-        .agg(F.expr(f"bit_or(coalesce(mask, {1 << no_decade})) AS mask"))
+        .agg(F.expr(f"bit_or(shiftleft(1, coalesce(era, {no_decade}))) AS mask"))
         .selectExpr("*", f"explode(sequence(0, {no_decade})) AS era")
         .where("bit_get(mask, era) = 1")
         .selectExpr("user_id", f"get(array{DECADES}, era) AS label")
@@ -112,7 +111,7 @@ def _with_measures(totals: DataFrame) -> DataFrame:
 
 def summary(statistics: DataFrame, name: str, time: str = "mean_date") -> DataFrame:
     """Statistics for reading: the label as `name`, mean and spread rounded with halves to even."""
-    rounded = {column: F.bround(column, SUMMARY_DECIMALS) for column in ("mean_rating", "sd_rating")}
+    rounded = {c: F.bround(c, SUMMARY_DECIMALS) for c in ("mean_rating", "sd_rating")}
     return statistics.withColumns(rounded).selectExpr(f"label AS {name}", *SUMMARY_COLUMNS, time)
 
 
@@ -138,7 +137,9 @@ def rating_shares(split: DataFrame) -> DataFrame:
 
 def means_by(ratings: DataFrame, key: str) -> DataFrame:
     """`n_ratings` and `mean_rating` per value of `key`."""
-    return ratings.groupBy(key).agg(*expressions("count(1) AS n_ratings", "avg(rating) AS mean_rating"))
+    return ratings.groupBy(key).agg(
+        *expressions("count(1) AS n_ratings", "avg(rating) AS mean_rating")
+    )
 
 
 def mean_histogram(means: DataFrame, name: str, width: float = 0.25) -> DataFrame:
@@ -157,6 +158,35 @@ def year_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def year_trend(means: DataFrame, reach: int) -> DataFrame:
+    """The dated rows of `year_means` with `trend`, a locally weighted straight line through them.
+
+    The line for a year is fitted to the ratings of the years less than `reach` away, with tricube
+    weights. A year without such neighbours keeps its own mean.
+    """
+    weight = f"n_ratings * pow(1 - pow(abs(gap) / {reach}, 3), 3) AS w"
+    on_line = "(wxx * wy - wx * wxy) / (w * wxx - wx * wx)"
+    return (
+        means.where("release_year IS NOT NULL")
+        .selectExpr("*", f"explode(sequence({1 - reach}, {reach - 1})) AS gap")
+        .selectExpr("*", weight)
+        .groupBy(F.expr("release_year - gap AS release_year"))
+        .agg(
+            *expressions(
+                "max(n_ratings) FILTER (WHERE gap = 0) AS n_ratings",
+                "max(mean_rating) FILTER (WHERE gap = 0) AS mean_rating",
+                "sum(w) AS w",
+                "sum(w * gap) AS wx",
+                "sum(w * gap * gap) AS wxx",
+                "sum(w * mean_rating) AS wy",
+                "sum(w * gap * mean_rating) AS wxy",
+            )
+        )
+        .where("n_ratings IS NOT NULL")
+        .selectExpr(*means.columns, f"if(wxx > 0, {on_line}, mean_rating) AS trend")
+    )
+
+
 def genre_profiles(ratings: DataFrame, movies: DataFrame, key: str) -> DataFrame:
     """`means_by` with a column per genre: 1 if any of the key's ratings has it, else 0."""
     ever_rated = (

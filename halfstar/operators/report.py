@@ -25,7 +25,8 @@ def report_tables(split: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
         lambda: materialize(_movie_summary(working, traits)),
         lambda: materialize(_user_summary(working, traits)),
     )
-    stats = toplists.in_catalogue(rated_movies.select("movie_id", "n_raters", "mean_rating"), movies)
+    means = rated_movies.select("movie_id", "n_raters", "mean_rating")
+    stats = toplists.in_catalogue(means, movies)
     return {
         "statistics": _statistics(rated_movies, users),
         "split_balance": describe.balance_table(split),
@@ -64,27 +65,28 @@ def _user_summary(ratings: DataFrame, traits: DataFrame) -> DataFrame:
 
 
 def _statistics(rated_movies: DataFrame, users: DataFrame) -> DataFrame:
-    user_years = users.selectExpr("user_id", "explode(years) AS year").selectExpr(
-        "user_id", "nullif(year, 0) AS release_year"
-    )
-    movie_rows = _labelled(rated_movies, rated_movies, rated_movies.withColumn("decade", decade()))
+    years = users.selectExpr("user_id", "explode(years) AS year")
+    user_years = years.selectExpr("user_id", "nullif(year, 0) AS release_year")
     user_decades = user_years.select("user_id", decade().alias("decade")).distinct()
-    return describe.statistics_by_label(movie_rows, _labelled(users, user_years, user_decades)).select(
+    statistics = describe.statistics_by_label(
+        _labelled(rated_movies, rated_movies, rated_movies.withColumn("decade", decade())),
+        _labelled(users, user_years, user_decades),
+    )
+    return statistics.select(
         "label.*", "n_ratings", *describe.SUMMARY_COLUMNS, "mean_date", "mean_release_year"
     )
 
 
 def _labelled(whole: DataFrame, by_year: DataFrame, by_decade: DataFrame) -> DataFrame:
     """The rows of all four sections, with a `label` that holds the section and the label proper."""
-    sections = (
-        (whole, "all", "'all'"),
-        (by_year, "year", "string(release_year)"),
-        (by_decade, "decade", "decade"),
-        (per_genre(whole), "genre", "genre"),
-    )
+
+    def section(rows: DataFrame, name: str, label: str) -> DataFrame:
+        both = f"struct('{name}' AS section, coalesce({label}, 'unknown') AS label)"
+        return rows.withColumn("label", F.expr(both))
+
     return describe.stack(
-        *(
-            rows.selectExpr("*", f"('{name}' AS section, nvl({label}, 'unknown') AS label) AS label")
-            for rows, name, label in sections
-        )
+        section(whole, "all", "'all'"),
+        section(by_year, "year", "string(release_year)"),
+        section(by_decade, "decade", "decade"),
+        section(per_genre(whole), "genre", "genre"),
     )

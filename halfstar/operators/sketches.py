@@ -96,12 +96,11 @@ def raters_over_time(sketches: DataFrame) -> DataFrame:
 def mean_quantiles(means: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per `pct`: an `estimate` of that percentile of `mean_rating`, and `n_means`."""
     shares = [percent / 100 for percent in percents]
-    return means.agg(
-        F.lit(list(percents)).alias("pct"),
-        F.percentile_approx("mean_rating", shares, QUANTILE_ACCURACY).alias("estimates"),
-        F.count("*").alias("n_means"),
-    ).selectExpr("posexplode(pct) AS (i, pct)", "n_means", "estimates").selectExpr(
-        "pct", "n_means", "estimates[i] AS estimate"
+    estimates = F.percentile_approx("mean_rating", shares, QUANTILE_ACCURACY)
+    return (
+        means.agg(estimates.alias("estimates"), F.count("*").alias("n_means"))
+        .select("*", F.posexplode(F.lit(list(percents))).alias("i", "pct"))
+        .selectExpr("pct", "n_means", "estimates[i] AS estimate")
     )
 
 
@@ -112,9 +111,9 @@ def most_rated(ratings: DataFrame, share: float) -> DataFrame:
     of it therefore misses no such movie, and includes none with less than half of it.
     """
     tracked = int(_FREQUENT_ITEM_ERROR / (share / 4)) + 1
-    most = int(2 / share) + 1
+    sketch = f"approx_top_k(movie_id, {int(2 / share) + 1}, {tracked})"
     return (
-        ratings.selectExpr(f"approx_top_k(movie_id, {most}, {tracked}) AS top", "count(1) AS n_total")
+        ratings.selectExpr(f"{sketch} AS top", "count(1) AS n_total")
         .selectExpr("inline(top) AS (movie_id, approx_ratings)", "n_total")
         .where(F.col("approx_ratings") > F.col("n_total") * (0.75 * share))
     )

@@ -3,9 +3,9 @@
 The catalogue and the user base grow with the ratings, so no lookup table is assumed to be small.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import shuffle_partitions
@@ -15,6 +15,9 @@ from halfstar.sources.scratch import materialize, materialize_with_totals
 PROBE_SHARE = 0.01
 MAX_HOT_KEYS = 10_000
 
+# Salts are hashed to partitions; several per partition even out the collisions.
+SALTS_PER_PARTITION = 4
+
 # The most repeats of one row that `fan_out` makes at a time.
 FAN_OUT_STEP = 10_000
 
@@ -22,8 +25,8 @@ FAN_OUT_STEP = 10_000
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark puts the table's size within `spark.sql.autoBroadcastJoinThreshold`.
 
-    The size of a stored table is that of its files. The result of a join is always taken to be
-    large; `materialize` it to have it measured.
+    The size of a stored table is that of its files. The result of a join is taken to be large;
+    `materialize` it to have it measured.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
@@ -44,15 +47,18 @@ def hot_keys(rows: DataFrame, *keys: str) -> dict[str, list]:
     }
 
 
-def salt(rows: DataFrame, key: str, hot: Sequence) -> Column:
-    """0 for ordinary keys; for hot and null keys, a number that follows the input partition.
+def with_salt(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """Add `salt`: 0 for ordinary keys, and for hot and null keys a number that spreads their rows.
 
-    Unlike a hash of the row it parts exact copies. Unlike a random number it does not depend on
-    the order of rows, so a task that is run again sends every row where it went before.
+    It comes from the row's ids and, to part exact copies, from its input partition. Unlike a random
+    number it does not depend on the order of rows, so a task that is run again after an executor
+    was lost sends every row where it went before.
     """
-    spread = F.col(key).isin(list(hot)) | F.isnull(key)
-    lane = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
-    return F.when(spread, lane).otherwise(0)
+    n_salts = _n_salts(rows)
+    ids = ", ".join(name for name in rows.columns if name == key or name.endswith("_id"))
+    spread = F.expr(f"pmod(hash({ids}) % {n_salts} + spark_partition_id(), {n_salts})")
+    is_hot = F.col(key).isin(list(hot)) | F.isnull(key)
+    return rows.withColumn("salt", F.when(is_hot, spread).otherwise(0))
 
 
 def salted_join(
@@ -61,23 +67,30 @@ def salted_join(
     """A left or inner join that spreads the rows of the `hot` keys over all partitions."""
     if not hot:
         return rows.join(lookup, key, how)
-    last_salt = shuffle_partitions(rows.sparkSession) - 1
-    salts = F.sequence(F.lit(0), F.when(F.col(key).isin(list(hot)), last_salt).otherwise(0))
-    return (
-        rows.withColumn("salt", salt(rows, key, hot))
-        .join(lookup.withColumn("salt", F.explode(salts)), [key, "salt"], how)
-        .drop("salt")
-    )
+    last_salt = F.when(F.col(key).isin(list(hot)), _n_salts(rows) - 1).otherwise(0)
+    per_salt = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return with_salt(rows, key, hot).join(per_salt, [key, "salt"], how).drop("salt")
+
 
+def _n_salts(rows: DataFrame) -> int:
+    return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
-def attach(rows: DataFrame, how: str = "left", **lookups: DataFrame) -> DataFrame:
+
+def attach(
+    rows: DataFrame,
+    how: str = "left",
+    hot: Mapping[str, Sequence] | None = None,
+    **lookups: DataFrame,
+) -> DataFrame:
     """Join lookup tables to a large table, each on the column that it is passed as.
 
     `attach(ratings, movie_id=movies, user_id=users)` broadcasts a lookup whose size allows it.
-    A larger one is joined by a shuffle in which the hot keys of `rows` are salted.
+    A larger one is joined by a shuffle in which the hot keys of `rows` are salted. A caller who
+    has the `hot_keys` already can pass them and save a pass.
     """
     large = [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]
-    hot = hot_keys(rows, *large) if large else {}
+    if large and hot is None:
+        hot = hot_keys(rows, *large)
     for key, lookup in lookups.items():
         if key in large:
             rows = salted_join(rows, lookup, key, hot[key], how)
@@ -100,12 +113,11 @@ def fan_out(rows: DataFrame, count: str, name: str, step: int = FAN_OUT_STEP) ->
         return first
     stride = step * step
     further = F.expr(f"explode(sequence(start, least(start + {stride - 1}, {count}), {step}L))")
-    return first.unionByName(
-        materialize(
-            first.where(f"{name} + {step} <= {count}")
-            .repartition(shuffle_partitions(rows.sparkSession), name)
-            .selectExpr("*", f"explode(sequence({name} + {step}, {count}, {stride}L)) AS start")
-            .withColumn(name, further)
-            .drop("start")
-        )
+    rest = (
+        first.where(f"{name} + {step} <= {count}")
+        .repartition(shuffle_partitions(rows.sparkSession), name)
+        .selectExpr("*", f"explode(sequence({name} + {step}, {count}, {stride}L)) AS start")
+        .withColumn(name, further)
+        .drop("start")
     )
+    return first.unionByName(materialize(rest))

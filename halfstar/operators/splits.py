@@ -42,7 +42,8 @@ def guard_holdout(ratings: DataFrame, candidate: Column) -> DataFrame:
     )
 
     def judge(rows: DataFrame) -> DataFrame:
-        return attach(rows.withColumn("candidate", candidate), user_id=users, movie_id=movies).selectExpr(
+        marked = attach(rows.withColumn("candidate", candidate), user_id=users, movie_id=movies)
+        return marked.selectExpr(
             *ratings.columns,
             "if(NOT candidate OR new_user OR new_movie, 'working', 'holdout') AS subset",
             "CASE WHEN new_user AND new_movie THEN 'both' WHEN new_user THEN 'user'"

@@ -49,7 +49,8 @@ EVENTS = f"""counted_events AS (
 def catalogue(source: str = "movies") -> str:
     """`catalogue` (with year and decade), `standard` (the genres) and `movie_genres`."""
     return rf"""dated AS (
-    SELECT *, try_cast(regexp_extract(title, '\(([1|2][0|9][0-9][0-9])\)', 1) AS INT) AS release_year
+    SELECT *, try_cast(regexp_extract(title, '\(([1|2][0|9][0-9][0-9])\)', 1) AS INT)
+        AS release_year
     FROM {source}),
 catalogue AS (
     SELECT *, CASE WHEN release_year < 1910 THEN 1910 WHEN release_year > 2000 THEN 2000

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators import ingest
+from halfstar.operators.describe import stack
 from halfstar.operators.merge import merge_movies
 from halfstar.operators.splits import check_same_size
 from halfstar.session import concurrently
@@ -21,7 +22,7 @@ from halfstar.streaming.file_load import load_new_rating_files
 
 
 def write_ratings(version: Version, rating_files: str) -> DataFrame:
-    """Write `rating_lines`, whose partitions are the ratings and their quarantine; return the former."""
+    """Write `rating_lines`, partitioned into ratings and quarantine, and return the ratings."""
     lines = ingest.sort_rating_lines(read_lines(version.spark, rating_files))
     return ingest.loaded_ratings(version.write("rating_lines", lines, partition_by="status"))
 
@@ -33,13 +34,17 @@ def write_movies(version: Version, movie_files: str) -> DataFrame:
     return version.read("movies")
 
 
-def ingest_ratings(spark: SparkSession, rating_files: str, output_dir: str | None = None) -> DataFrame:
+def ingest_ratings(
+    spark: SparkSession, rating_files: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the good lines of the rating files as typed, dated ratings and quarantine the rest."""
     with job_store(spark, output_dir, "ingested_ratings").new_version() as version:
         return write_ratings(version, rating_files)
 
 
-def ingest_movies(spark: SparkSession, movie_files: str, output_dir: str | None = None) -> DataFrame:
+def ingest_movies(
+    spark: SparkSession, movie_files: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one row per movie of the catalogue files, with release year and decade."""
     with job_store(spark, output_dir, "ingested_movies").new_version() as version:
         return write_movies(version, movie_files)
@@ -51,7 +56,9 @@ def rejected_lines(
     """Quarantine every unusable line with its reason, and store the counts per file and reason."""
     of_ratings = ingest.rejected_ratings(ingest.sort_rating_lines(read_lines(spark, rating_files)))
     _, of_movies = ingest.sort_movie_lines(read_lines(spark, movie_files))
-    rejected = of_ratings.selectExpr("'rating' AS kind", "*").union(of_movies.selectExpr("'movie'", "*"))
+    rejected = stack(
+        of_ratings.selectExpr("'rating' AS kind", "*"), of_movies.selectExpr("'movie' AS kind", "*")
+    )
     with job_store(spark, output_dir, "quarantine").new_version() as version:
         stored = version.write("lines", rejected)
         counts = stored.groupBy("kind", "file_name", "reason").agg(F.count("*").alias("n_lines"))
@@ -74,8 +81,10 @@ def build_analysis_table(
     return wide
 
 
-def resume_rating_load(spark: SparkSession, rating_files: str, output_dir: str | None = None) -> DataFrame:
-    """Load the rating files that are new since the last start, and account for every file so far."""
+def resume_rating_load(
+    spark: SparkSession, rating_files: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the rating files that are new since the last start, and account for all so far."""
     folder = job_folder(spark, output_dir, "rating_load")
     return ingest.load_summary(load_new_rating_files(spark, rating_files, folder))
 

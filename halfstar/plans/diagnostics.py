@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.clock import in_training_tenth
 from halfstar.models import diagnostics
+from halfstar.models.bootstrap import bootstrap_gain
 from halfstar.models.effects import DEFAULT_PENALTY, fit_effects, predict_at_penalties
 from halfstar.operators.splits import train_and_test
 from halfstar.sources.tables import read_movies, read_ratings
 
-_WITHOUT_AND_WITH_PENALTY = {"plain": 0.0, "regularized": DEFAULT_PENALTY}
+
+def _plain_and_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test = train_and_test(read_ratings(spark, data_dir))
+    return predict_at_penalties(train, test, {"plain": 0.0, "regularized": DEFAULT_PENALTY})
 
 
 def rating_date_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +30,8 @@ def genre_combination_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test RMSE by how often training saw the user and the movie, without and with a penalty."""
-    train, test = train_and_test(read_ratings(spark, data_dir))
-    return diagnostics.errors_by_support(predict_at_penalties(train, test, _WITHOUT_AND_WITH_PENALTY))
+    """The test RMSE, plain and regularized, by how often training saw the user and the movie."""
+    return diagnostics.errors_by_support(_plain_and_regularized(spark, data_dir))
 
 
 def error_by_genre_decade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,5 +43,4 @@ def error_by_genre_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regularization_gain_bootstrap(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """The test RMSE without and with a penalty, and the standard error of their difference."""
-    train, test = train_and_test(read_ratings(spark, data_dir))
-    return diagnostics.bootstrap_gain(predict_at_penalties(train, test, _WITHOUT_AND_WITH_PENALTY), seed)
+    return bootstrap_gain(_plain_and_regularized(spark, data_dir), seed)

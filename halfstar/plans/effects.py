@@ -45,13 +45,17 @@ def effects_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test RMSE of the mean and of the three plain effects models, from one scan."""
     train, test = train_and_test(read_ratings(spark, data_dir))
     errors = (rmse(prediction).alias(model) for model, prediction in EFFECTS_PREDICTIONS.items())
-    scores = fit_effects(train, penalty=0.0).predict(test).agg(F.expr("count(1) AS n_test"), *errors)
+    scored = fit_effects(train, penalty=0.0).predict(test)
+    scores = scored.agg(F.expr("count(1) AS n_test"), *errors)
     per_model = scores.unpivot("n_test", list(EFFECTS_PREDICTIONS), "model", "rmse")
     return per_model.select("model", "n_test", "rmse")
 
 
 def regularized_effects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = DEFAULT_PENALTY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
     """Fit and store effects that are shrunk towards zero where they rest on few ratings."""
     train, _ = train_and_test(read_ratings(spark, data_dir))
@@ -61,7 +65,10 @@ def regularized_effects(
 
 
 def batch_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = DEFAULT_PENALTY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
     """Fit and save the model on all ratings, then answer the score requests from what was saved."""
     models = job_store(spark, output_dir, "scoring_model")
@@ -86,7 +93,10 @@ def score_with_saved_model(
 
 
 def converged_effects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = DEFAULT_PENALTY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
     """Every movie's and user's adjusted mean, from effects fitted jointly on all ratings.
 
@@ -95,12 +105,17 @@ def converged_effects(
     fit = fit_jointly(read_ratings(spark, data_dir), penalty=penalty)
     with job_store(spark, output_dir, "converged_effects").new_version() as version:
         fit.save(version)
-    adjusted_mean = (number(fit.model.mean) + F.col("effect")).alias("adjusted_mean")
-    return fit.model.effects().select("kind", "entity_id", F.expr("support AS n_ratings"), adjusted_mean)
+    effects = fit.model.effects().withColumn("mean", number(fit.model.mean))
+    return effects.selectExpr(
+        "kind", "entity_id", "support AS n_ratings", "mean + effect AS adjusted_mean"
+    )
 
 
 def joint_genre_effects_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = DEFAULT_PENALTY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
     """Test predictions from genre, decade, movie and user effects that were fitted together.
 
@@ -110,4 +125,5 @@ def joint_genre_effects_model(
     fit = fit_jointly(train, read_movies(spark, data_dir), penalty)
     with job_store(spark, output_dir, "joint_genre_effects").new_version() as version:
         fit.save(version)
-        return write_predictions(version, fit.model.predict(test).select(*RATING_COLUMNS, "prediction"))
+        predictions = fit.model.predict(test).select(*RATING_COLUMNS, "prediction")
+        return write_predictions(version, predictions)

@@ -16,7 +16,9 @@ def approx_raters_by_genre_decade(spark: SparkSession, data_dir: str) -> DataFra
     return sketches.audience_by_genre_and_decade(ratings, movies)
 
 
-def approx_cumulative_raters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_cumulative_raters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a sketch of each month's raters; from those, count raters by month, year and ever."""
     monthly = sketches.monthly_sketches(read_ratings(spark, data_dir))
     stored = job_store(spark, output_dir, "rater_sketches").publish("months", monthly)
@@ -26,11 +28,12 @@ def approx_cumulative_raters(spark: SparkSession, data_dir: str, output_dir: str
 def approx_mean_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the movies' and of the users' mean ratings."""
     ratings = read_ratings(spark, data_dir)
-    of_movies, of_users = (
-        sketches.mean_quantiles(means_by(ratings, f"{kind}_id"), PERCENTS).selectExpr(f"'{kind}' AS kind", "*")
-        for kind in ("movie", "user")
-    )
-    return of_movies.union(of_users)
+
+    def quantiles_of(kind: str) -> DataFrame:
+        quantiles = sketches.mean_quantiles(means_by(ratings, f"{kind}_id"), PERCENTS)
+        return quantiles.selectExpr(f"'{kind}' AS kind", "*")
+
+    return quantiles_of("movie").union(quantiles_of("user"))
 
 
 def approx_most_rated_movies(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:

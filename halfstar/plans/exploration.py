@@ -52,6 +52,11 @@ def release_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.year_means(read_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
+def release_year_trend(spark: SparkSession, data_dir: str, reach: int = 15) -> DataFrame:
+    """The mean rating by release year with a smoothed trend, which evens out thinly rated years."""
+    return describe.year_trend(release_year_means(spark, data_dir), reach)
+
+
 def decade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies, raters, mean, spread and mean rating date of each release decade."""
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
@@ -80,7 +85,9 @@ def monthly_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.monthly_activity(read_ratings(spark, data_dir))
 
 
-def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def exploration_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the report on the working set: statistics, split balance, histograms and top lists.
 
     The statistics overall and by year, decade and genre are returned.

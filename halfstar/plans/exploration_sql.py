@@ -65,6 +65,21 @@ WITH {COUNTED}, {catalogue()}
 SELECT release_year, count(*) AS n_ratings, avg(rating) AS mean_rating
 FROM counted LEFT JOIN catalogue USING (movie_id) GROUP BY release_year"""
 
+RELEASE_YEAR_TREND = f"""
+WITH means AS ({RELEASE_YEAR_MEANS}),
+near AS (
+    SELECT a.*, b.release_year - a.release_year AS x, b.mean_rating AS y,
+        b.n_ratings * pow(1 - pow(abs(x) / 15, 3), 3) AS w
+    FROM means AS a JOIN means AS b ON abs(b.release_year - a.release_year) < 15),
+centred AS (
+    SELECT *, sum(w * x) OVER own / sum(w) OVER own AS mx,
+        sum(w * y) OVER own / sum(w) OVER own AS my
+    FROM near WINDOW own AS (PARTITION BY release_year))
+SELECT release_year, n_ratings, mean_rating,
+    my - mx * coalesce(sum(w * (x - mx) * (y - my)) / nullif(sum(w * pow(x - mx, 2)), 0), 0)
+        AS trend
+FROM centred GROUP BY release_year, n_ratings, mean_rating, mx, my"""
+
 DECADE_STATS = f"""
 WITH {COUNTED}, {catalogue()}
 SELECT decade, {SUMMARY}, {MEAN_DATE}

@@ -39,7 +39,9 @@ def full_analysis_run(
         return stage(name, fingerprint(spark, files), lambda version: write(version, files))
 
     lines, catalogue = concurrently(
-        spark, partial(ingest_stage, "ratings", write_ratings), partial(ingest_stage, "movies", write_movies)
+        spark,
+        partial(ingest_stage, "ratings", write_ratings),
+        partial(ingest_stage, "movies", write_movies),
     )
     ratings, movies = ingest.loaded_ratings(lines.read("rating_lines")), catalogue.read("movies")
     inputs = f"ratings {lines.notes['inputs']}, movies {catalogue.notes['inputs']}, seed {seed}"
@@ -50,13 +52,14 @@ def full_analysis_run(
     def modelling() -> EffectsModel:
         comparison = stage("comparison", inputs, partial(_write_comparison, sets, movies))
         tuned = TunedPenalty(**comparison.notes["tuned"])
-        final = stage("final_model", inputs, lambda version: write_final_model(version, sets, tuned))
+        final = stage("final_model", inputs, partial(write_final_model, sets=sets, tuned=tuned))
         return EffectsModel.load(final)
 
     model, _ = concurrently(
         spark, modelling, partial(stage, "report", inputs, partial(_write_report, sets, movies))
     )
-    return model.predict(sets).select(*sets.columns, number(model.penalty).alias("penalty"), "prediction")
+    predictions = model.predict(sets).withColumn("penalty", number(model.penalty))
+    return predictions.select(*sets.columns, "penalty", "prediction")
 
 
 def _stage(

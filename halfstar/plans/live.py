@@ -13,40 +13,52 @@ from halfstar.streaming import jobs
 from halfstar.streaming.feed import read_feed
 
 
-def stream_ingest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Validate, deduplicate and enrich arriving ratings, and append each once to a table."""
     folder = job_folder(spark, output_dir, "live_ratings")
     job = jobs.ingest_job(read_feed(spark, data_dir), read_movies(spark, data_dir), folder)
     return job.catch_up().drop("rated_at", "received_at")
 
 
-def stream_movie_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_movie_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each movie's running count, distinct raters, mean and spread."""
     folder = job_folder(spark, output_dir, "live_movie_stats")
     return jobs.movie_stats_job(read_feed(spark, data_dir), folder).catch_up()
 
 
-def stream_top_movie_per_genre(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_top_movie_per_genre(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a board of each genre's best-rated movie among the new ratings."""
     folder = job_folder(spark, output_dir, "live_genre_board")
     job = jobs.genre_board_job(read_feed(spark, data_dir), read_movies(spark, data_dir), folder)
     return job.catch_up()
 
 
-def stream_daily_genre_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_genre_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count and average new ratings per genre on the day they were made, however late they come."""
     folder = job_folder(spark, output_dir, "live_daily_genres")
     job = jobs.daily_genre_job(read_feed(spark, data_dir), read_movies(spark, data_dir), folder)
     return job.catch_up()
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep every user's current rating of each movie, despite late and repeated events."""
     folder = job_folder(spark, output_dir, "live_latest_ratings")
     return jobs.latest_ratings_job(read_feed(spark, data_dir), folder).catch_up()
 
 
-def stream_prediction_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_prediction_error(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Watch, day by day, how well the model of the history predicts arriving ratings.
 
     The model is fitted and saved by the first run, so that all days are scored by the same one.

@@ -1,4 +1,4 @@
-"""What the queries of `recommendations` return, in SQL that tries all pairs: for small data only."""
+"""What the queries of `recommendations` return, in SQL that tries all pairs of small data."""
 
 from halfstar.plans.common_sql import CANDIDATE, COUNTED, effects
 

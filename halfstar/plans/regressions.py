@@ -61,11 +61,15 @@ def linear_year_level_model(spark: SparkSession, data_dir: str) -> DataFrame:
         (row.release_year, row.n_train, row.n_test, fit.levels.get(row.release_year), fit.test_rmse)
         for row in sorted(years.dated)
     ]
-    schema = "release_year int, n_train bigint, n_test bigint, fitted_rating double, test_rmse double"
+    schema = (
+        "release_year int, n_train bigint, n_test bigint, fitted_rating double, test_rmse double"
+    )
     return small_table(spark, rows, schema)
 
 
-def linear_plus_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def linear_plus_effects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every test rating as predicted by genres and decade, without and with the two effects."""
     train, test = train_and_test(read_ratings(spark, data_dir))
     totals, effects = concurrently(
@@ -87,7 +91,9 @@ def linear_plus_effects(spark: SparkSession, data_dir: str, output_dir: str | No
         return write_predictions(version, predictions)
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit the eleven simple predictors and store their test RMSEs."""
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
     contenders, _ = compare_simple_models(ratings, in_training_tenth(), movies)

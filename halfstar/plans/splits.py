@@ -17,7 +17,9 @@ def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
         (stratum.number, stratum.lower, stratum.upper, stratum.size, stratum.quota(sampling.TENTH))
         for stratum in sampling.find_strata(read_ratings(spark, data_dir))
     ]
-    schema = "stratum int, lower_bound double, upper_bound double, n_ratings bigint, n_to_draw bigint"
+    schema = (
+        "stratum int, lower_bound double, upper_bound double, n_ratings bigint, n_to_draw bigint"
+    )
     return small_table(spark, rows, schema)
 
 
@@ -31,11 +33,13 @@ def holdout_split(
 ) -> DataFrame:
     """Store a working set and a stratified hold-out whose users and movies all occur in it."""
     ratings = read_ratings(spark, data_dir)
-    split = splits.random_holdout(ratings, seed).select(*RATING_COLUMNS, "stratum", "drawn", "subset")
+    split = splits.random_holdout(ratings, seed).drop("copy")
     with job_store(spark, output_dir, "holdout_split").new_version() as version:
         stored = version.write("ratings", split, partition_by="subset")
         concurrently(
-            spark, partial(splits.check_same_size, stored, ratings), partial(splits.check_guarded, stored)
+            spark,
+            partial(splits.check_same_size, stored, ratings),
+            partial(splits.check_guarded, stored),
         )
     return stored
 
@@ -65,7 +69,7 @@ def split_descriptives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_balance_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same statistics with the three sets side by side, to see whether the split is balanced."""
+    """Statistics of the full, working and hold-out sets side by side, to judge their balance."""
     return describe.balance_table(splits.clock_holdout(read_ratings(spark, data_dir)))
 
 

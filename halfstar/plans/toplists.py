@@ -29,12 +29,16 @@ def top_movies(
     return toplists.best_of_all_time(movie_stats(spark, data_dir), n, min_raters)
 
 
-def top_movie_per_decade(spark: SparkSession, data_dir: str, min_raters: int = MIN_RATERS) -> DataFrame:
+def top_movie_per_decade(
+    spark: SparkSession, data_dir: str, min_raters: int = MIN_RATERS
+) -> DataFrame:
     """The best-rated movie of each release decade among those with enough raters."""
     return toplists.best_per_decade(movie_stats(spark, data_dir), min_raters=min_raters)
 
 
-def top_movie_per_genre(spark: SparkSession, data_dir: str, min_raters: int = MIN_RATERS) -> DataFrame:
+def top_movie_per_genre(
+    spark: SparkSession, data_dir: str, min_raters: int = MIN_RATERS
+) -> DataFrame:
     """The best-rated movie of each genre among those with enough raters, with a display label."""
     return toplists.best_per_genre(movie_stats(spark, data_dir), min_raters=min_raters)
 

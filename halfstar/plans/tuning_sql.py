@@ -53,12 +53,14 @@ rest AS (SELECT * FROM range(5) AS t(trial) JOIN counted ON {LAST_DIGIT} % 5 <>
 {effects_by_trial("rest", "folds", _QUARTER_STEPS)},
 errors AS (SELECT movie_penalty AS penalty, trial, {rmse()} AS rmse FROM scored GROUP BY ALL)
 SELECT *, {_is_best("mean_rmse", "penalty")}
-FROM (SELECT penalty, avg(rmse) AS mean_rmse, stddev_samp(rmse) AS sd_rmse FROM errors GROUP BY 1)"""
+FROM (SELECT penalty, avg(rmse) AS mean_rmse, stddev_samp(rmse) AS sd_rmse
+    FROM errors GROUP BY penalty)"""
 
 MIN_RATERS_SWEEP = f"""
 WITH {TRAIN_TEST},
 known AS (
-    SELECT movie_id, count(DISTINCT user_id) AS n_raters, avg(rating) AS mean FROM train GROUP BY 1),
+    SELECT movie_id, count(DISTINCT user_id) AS n_raters, avg(rating) AS mean
+    FROM train GROUP BY movie_id),
 errors AS (
     SELECT min_raters::INT AS min_raters,
         (SELECT count(*) FROM known WHERE n_raters >= t.min_raters) AS n_trusted,

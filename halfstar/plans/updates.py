@@ -13,13 +13,16 @@ from halfstar.sources.store import job_store
 from halfstar.sources.tables import read_ratings, read_table
 
 
-def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_rating_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Upsert the feed into the stored current ratings, and say what happened to each pair."""
     store = job_store(spark, output_dir, "current_ratings")
     if store.latest() is None:
         history = latest_ratings(read_ratings(spark, data_dir))
         store.publish("ratings", history.selectExpr("*", "bigint(NULL) AS event_id"))
-    merged = merge_events(store.current().read("ratings"), read_table(spark, data_dir, "rating_feed"))
+    feed = read_table(spark, data_dir, "rating_feed")
+    merged = merge_events(store.current().read("ratings"), feed)
     return store.publish("ratings", merged).drop("event_id")
 
 

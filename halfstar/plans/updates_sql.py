@@ -11,7 +11,8 @@ SELECT user_id, movie_id, rating, rated_at,
     CASE WHEN bool_and(event_id IS NOT NULL) OVER pair THEN 'inserted'
         WHEN event_id IS NOT NULL THEN 'updated' ELSE 'kept' END AS outcome
 FROM everything WINDOW pair AS (PARTITION BY user_id, movie_id)
-QUALIFY row_number() OVER (pair ORDER BY rated_at DESC, event_id DESC NULLS LAST, rating DESC) = 1"""
+QUALIFY row_number() OVER (pair ORDER BY rated_at DESC, event_id DESC NULLS LAST, rating DESC) = 1
+"""
 
 REFRESH_MOVIE_EFFECTS = f"""
 WITH {_BOTH}

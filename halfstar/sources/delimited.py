@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions.clock import utc_date
-from halfstar.sources.files import matching_paths
+from halfstar.sources.files import exists
 
 SEPARATOR = "::"
 
@@ -29,7 +29,7 @@ def read_lines(
     Pass `spark.readStream` as the reader to follow the files as they arrive.
     """
     reader = reader or spark.read
-    if matching_paths(spark, f"{path}/file_name=*"):
+    if exists(spark, f"{path}/file_name=*"):
         parts = reader.schema("line string, file_name string").text(path)
         return parts.selectExpr("coalesce(file_name, '') AS file_name", "line")
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.

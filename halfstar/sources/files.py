@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can read: local, HDFS or object store."""
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -12,10 +13,16 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
+def matches_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, last name first, from one listing."""
     file_system, location = locate(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+    for found in reversed(file_system.globStatus(location) or []):
+        yield found.getPath().toString()
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path or glob pattern."""
+    return any(matches_descending(spark, pattern))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

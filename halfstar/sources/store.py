@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfstar.session import concurrently
-from halfstar.sources.files import create_text, matching_paths, read_text
+from halfstar.sources.files import create_text, exists, matches_descending, read_text
 from halfstar.sources.scratch import scratch_path
 
 MANIFEST = "manifest.json"
@@ -61,18 +61,18 @@ class Store:
     spark: SparkSession
     folder: str
 
-    def published_folders(self) -> list[str]:
-        """The folders of the finished versions, oldest first."""
-        manifests = matching_paths(self.spark, f"{self.folder}/version-*/{MANIFEST}")
-        return [path.removesuffix(f"/{MANIFEST}") for path in manifests]
+    def published_folders(self) -> Iterator[str]:
+        """The folders of the finished versions, newest first."""
+        folders = matches_descending(self.spark, f"{self.folder}/version-*")
+        return (folder for folder in folders if exists(self.spark, f"{folder}/{MANIFEST}"))
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
-        folders = self.published_folders()
-        if not folders:
+        folder = next(self.published_folders(), None)
+        if folder is None:
             return None
-        manifest = json.loads(read_text(self.spark, f"{folders[-1]}/{MANIFEST}"))
-        return Version(self.spark, folders[-1], **manifest)
+        manifest = json.loads(read_text(self.spark, f"{folder}/{MANIFEST}"))
+        return Version(self.spark, folder, **manifest)
 
     def current(self) -> Version:
         """The newest finished version, which has to exist."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from halfstar.functions.scale import on_scale
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
+PAIR = ["user_id", "movie_id"]
 
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
@@ -37,7 +38,9 @@ def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies")
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A table of a few rows, such as coefficients or scores, held in the query plan itself.
 
     Going through Arrow tells Spark the table's size and spares it starting Python workers.

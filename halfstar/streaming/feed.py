@@ -22,9 +22,12 @@ STATE_SETTINGS = {
 MAX_BATCH_BYTES = 4 * 2**30
 
 
-def read_feed(spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """`<data_dir>/rating_feed.parquet` as a stream: one file, or a folder that files are added to."""
-    reader = spark.readStream.schema(SCHEMAS["rating_feed"]).option("maxBytesPerTrigger", max_batch_bytes)
+def read_feed(
+    spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """`<data_dir>/rating_feed.parquet` as a stream: one file, or a folder that gains files."""
+    reader = spark.readStream.schema(SCHEMAS["rating_feed"])
+    reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     # Spark takes a plain path for a folder; as a pattern it may name a single file too.
     return reader.parquet(f"{data_dir}/{{rating_feed.parquet}}")
 

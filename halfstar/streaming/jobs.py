@@ -35,7 +35,8 @@ def ingest_job(feed: DataFrame, movies: DataFrame, folder: str) -> StreamJob:
         ratings.add(enrich(counted, with_release(movies)), batch_id)
         quarantine.add(events.where("reason IS NOT NULL"), batch_id)
 
-    return StreamJob(first_deliveries(feed).withColumn("reason", reason), store_batch, ratings.read, folder)
+    judged = first_deliveries(feed).withColumn("reason", reason)
+    return StreamJob(judged, store_batch, ratings.read, folder)
 
 
 def movie_stats_job(feed: DataFrame, folder: str) -> StreamJob:
@@ -73,11 +74,8 @@ def movie_stats_job(feed: DataFrame, folder: str) -> StreamJob:
         totals.add(new_facts.groupBy("movie_id").agg(*additions), batch_id)
 
     def statistics() -> DataFrame:
-        return (
-            totals.read()
-            .withColumns(mean_and_spread())
-            .select("movie_id", "n_ratings", "n_raters", "mean_rating", "sd_rating", "last_rated_at")
-        )
+        columns = ("movie_id", "n_ratings", "n_raters", "mean_rating", "sd_rating", "last_rated_at")
+        return totals.read().withColumns(mean_and_spread()).select(*columns)
 
     return StreamJob(facts, store_batch, statistics, folder)
 

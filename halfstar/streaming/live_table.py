@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -42,7 +43,8 @@ class LiveTable:
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
         latest = self.store.current()
-        folders = [folder for folder in self.store.published_folders() if folder <= latest.folder]
-        paths = [f"{folder}/part" for folder in folders[-latest.notes["n_parts"] :]]
-        parts = self.store.spark.read.schema(StructType.fromJson(latest.schemas["part"])).parquet(*paths)
+        folders = (folder for folder in self.store.published_folders() if folder <= latest.folder)
+        paths = [f"{folder}/part" for folder in islice(folders, latest.notes["n_parts"])]
+        schema = StructType.fromJson(latest.schemas["part"])
+        parts = self.store.spark.read.schema(schema).parquet(*paths)
         return self.combine(parts) if self.combine and len(paths) > 1 else parts

@@ -12,13 +12,14 @@ from tests.support import session_settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a time zone far from UTC, on which no result may depend."""
+    """A local session that refuses cross joins, in a time zone on which no result may depend."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
     )

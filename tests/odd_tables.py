@@ -45,7 +45,9 @@ def write_odd_tables(folder):
     users = [None, None, HOT_USER, 1, 2, 555_555]
     requests = [(i, rng.choice(users), rng.choice([*movie_ids, 90, 91])) for i in range(300)]
     feed = _feed(rng, movie_ids, ratings)
-    return write_tables(folder, ratings=ratings, movies=movies, rating_feed=feed, score_requests=requests)
+    return write_tables(
+        folder, ratings=ratings, movies=movies, rating_feed=feed, score_requests=requests
+    )
 
 
 def _stars(rng):

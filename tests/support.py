@@ -52,7 +52,9 @@ def run_sql(sql, data_dir):
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Compare two DataFrames or Arrow tables as bags of rows, with their names and types."""
-    tables = [table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected)]
+    tables = [
+        table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected)
+    ]
     assert tables[0].schema.names == tables[1].schema.names
     assert tables[0].schema.types == tables[1].schema.types
     pd.testing.assert_frame_equal(*map(_in_order, tables), rtol=0, atol=tolerance)

@@ -10,7 +10,7 @@ def run(spark, *words):
 
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, small_dir, tmp_path):
-    run(spark, "top_movies", small_dir, "--n", "3", "--min-raters", "100", "--save", f"{tmp_path}/top")
+    run(spark, "top_movies", small_dir, "--n=3", "--min-raters=100", f"--save={tmp_path}/top")
     saved = spark.read.parquet(f"{tmp_path}/top").collect()
     assert len(saved) == 3 and all(row.n_raters >= 100 for row in saved)
 

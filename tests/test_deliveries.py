@@ -79,7 +79,8 @@ def test_good_rating_lines_are_typed_and_a_rerun_stores_the_same(spark, rating_f
         stored = deliveries.ingest_ratings(spark, rating_files, str(tmp_path / "out"))
         assert rows_of(stored) == sorted(GOOD_RATINGS.values(), key=str)
     lines = Store(spark, f"{tmp_path}/out/ingested_ratings").current().read("rating_lines")
-    assert dict(lines.where("status = 'rejected'").select("line", "reason").collect()) == BAD_RATINGS
+    quarantine = lines.where("status = 'rejected'").select("line", "reason")
+    assert dict(quarantine.collect()) == BAD_RATINGS
 
 
 def test_movie_texts_are_kept_as_written(spark, movie_file):
@@ -143,7 +144,11 @@ def test_a_load_that_stops_within_a_file_leaves_none_of_it(spark, tmp_path):
 
 
 def test_a_new_edition_is_merged_once(spark, movie_file, tmp_path):
-    stored = [(10, 'The "Kite", a\\b (1995)', "Drama|Live-Action"), (11, None, ""), (12, None, None)]
+    stored = [
+        (10, 'The "Kite", a\\b (1995)', "Drama|Live-Action"),
+        (11, None, ""),
+        (12, None, None),
+    ]
     data_dir = write_tables(tmp_path / "data", movies=stored)
     first, second = (
         deliveries.merge_catalogue(spark, data_dir, movie_file, f"{tmp_path}/out") for _ in range(2)

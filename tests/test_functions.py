@@ -56,7 +56,9 @@ def test_tags_that_share_a_column_name_are_refused():
 
 
 def test_genre_mask_has_a_bit_per_genre(spark):
-    masks = evaluate(spark, "genres string", [*genres.GENRES, "Action|Western", None], genres.genre_mask())
+    masks = evaluate(
+        spark, "genres string", [*genres.GENRES, "Action|Western", None], genres.genre_mask()
+    )
     assert masks == [*(1 << bit for bit in range(19)), 1 + (1 << 18), 0]
 
 
@@ -74,8 +76,10 @@ def test_splits_read_the_written_digits_of_negative_times(spark):
 
 def test_scale(spark):
     values = [0.5, 5.0, 0.0, 5.5, 3.7, float("nan"), float("inf"), None]
-    assert evaluate(spark, "rating double", values, scale.on_scale()) == [True, True, *[False] * 5, None]
-    assert evaluate(spark, "x double", [-3.0, 2.2, 7.0, None], scale.clipped("x")) == [0.5, 2.2, 5.0, None]
+    counts = evaluate(spark, "rating double", values, scale.on_scale())
+    assert counts == [True, True, False, False, False, False, False, None]
+    clipped = evaluate(spark, "x double", [-3.0, 2.2, 7.0, None], scale.clipped("x"))
+    assert clipped == [0.5, 2.2, 5.0, None]
 
 
 def test_bins_are_closed_on_the_right(spark):
@@ -84,13 +88,18 @@ def test_bins_are_closed_on_the_right(spark):
 
 
 def test_rmse_is_null_if_a_prediction_is_missing(spark):
-    rows = small_table(spark, [(1.0, 4.0), (3.0, 4.0), (None, 4.0)], "prediction double, rating double")
+    rows = small_table(
+        spark, [(1.0, 4.0), (3.0, 4.0), (None, 4.0)], "prediction double, rating double"
+    )
     assert rows.agg(measures.rmse()).first()[0] is None
     assert rows.dropna().agg(measures.rmse()).first()[0] == pytest.approx(5**0.5)
 
 
 def test_spread_is_null_for_one_rating_and_zero_for_equal_ones(spark):
-    rows = small_table(spark, [(1, 3.5), *[(2, 3.5)] * 7, (3, 1.0), (3, 2.0)], "id int, rating double")
-    spreads = rows.groupBy("id").agg(*measures.rating_totals()).withColumns(measures.mean_and_spread())
+    rows = small_table(
+        spark, [(1, 3.5), *[(2, 3.5)] * 7, (3, 1.0), (3, 2.0)], "id int, rating double"
+    )
+    totals = rows.groupBy("id").agg(*measures.rating_totals())
+    spreads = totals.withColumns(measures.mean_and_spread())
     found = dict(spreads.select("id", F.round("sd_rating", 12)).collect())
     assert found == {1: None, 2: 0.0, 3: round(0.5**0.5, 12)}

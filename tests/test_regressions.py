@@ -54,7 +54,9 @@ def test_coefficients(spark, data_dir, query, terms):
     assert [row.term for row in rows] == list(terms)
     found = {row.term: row.coefficient for row in rows if row.coefficient is not None}
     assert found == pytest.approx(least_squares(train, terms), abs=1e-9)
-    assert rows[0].test_rmse == pytest.approx(rmse(fitted(train, test, terms), test.rating), abs=1e-9)
+    assert rows[0].test_rmse == pytest.approx(
+        rmse(fitted(train, test, terms), test.rating), abs=1e-9
+    )
 
 
 def test_a_redundant_term_gives_way_to_the_earlier_ones():

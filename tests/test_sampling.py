@@ -44,7 +44,8 @@ def test_strata_and_their_draws_on_few_rows(spark, values, expected):
 
 
 def test_a_sample_has_the_exact_size_and_parts_copies(spark, odd_dir):
-    ratings, sample = counted_ratings(odd_dir), split_jobs.stratified_sample(spark, odd_dir).toPandas()
+    ratings = counted_ratings(odd_dir)
+    sample = split_jobs.stratified_sample(spark, odd_dir).toPandas()
     assert Counter(sample.stratum) == tenths(strata_of(ratings))
     assert bag(sample) <= bag(ratings)
     [(copied, n_copies)] = bag(ratings).most_common(1)

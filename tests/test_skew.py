@@ -76,5 +76,5 @@ def test_places_run_through_all_partitions(spark, many_partitions):
 def test_top_lists_cut_ties_by_the_key(spark):
     scores = spark.range(10).selectExpr("id", "id % 2 AS parity", "id div 4 AS score")
     order = [F.desc("score"), "id"]
-    assert [(row.place, row.id) for row in top(scores, order, 3).collect()] == [(1, 8), (2, 9), (3, 4)]
+    assert {row.place: row.id for row in top(scores, order, 3).collect()} == {1: 8, 2: 9, 3: 4}
     assert {row.id for row in top_per_group(scores, "parity", order, 2).collect()} == {8, 4, 9, 5}

@@ -23,7 +23,9 @@ class Feed:
 
     def __init__(self, odd_dir, folder):
         self.events = pq.read_table(f"{odd_dir}/rating_feed.parquet")
-        self.data_dir = shutil.copytree(odd_dir, str(folder), ignore=shutil.ignore_patterns("*feed*"))
+        self.data_dir = shutil.copytree(
+            odd_dir, str(folder), ignore=shutil.ignore_patterns("*feed*")
+        )
         (folder / "rating_feed.parquet").mkdir()
 
     def deliver(self, number):
@@ -89,7 +91,9 @@ def test_events_that_do_not_count_are_quarantined_once(spark, odd_dir, tmp_path)
 
 def test_parts_are_folded_into_one_from_time_to_time(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    table = LiveTable(store, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_parts=3)
+    table = LiveTable(
+        store, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_parts=3
+    )
     n_parts = []
     for batch_id in range(5):
         table.add(spark.range(batch_id + 1).selectExpr("id", "1L AS n"), batch_id)

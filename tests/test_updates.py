@@ -31,7 +31,8 @@ def test_the_greater_event_id_wins_across_merges(spark, tmp_path):
     for event_id, stars, expected in [(8, 2.0, 2.0), (7, 3.0, 2.0), (9, 1.0, 1.0)]:
         feed = [(event_id, 1, 1, stars, 100, NOON)]
         data_dir = write_tables(tmp_path / str(event_id), ratings=ratings, rating_feed=feed)
-        assert updates.merge_rating_feed(spark, data_dir, f"{tmp_path}/out").first().rating == expected
+        merged = updates.merge_rating_feed(spark, data_dir, f"{tmp_path}/out")
+        assert merged.first().rating == expected
 
 
 def test_a_failed_merge_leaves_the_earlier_table(spark, odd_dir, tmp_path):
