@@ -19,6 +19,12 @@ from halfstar.sources.store import Version
 
 DEFAULT_PENALTY = 5.0
 
+# The figures of all ratings, as aggregates over the totals per movie.
+OVERALL = {
+    "n_ratings": "coalesce(sum(movie_support), 0)",
+    "mean": "sum(rating_sum) / sum(movie_support)",
+}
+
 
 @dataclass(frozen=True)
 class EffectsModel:
@@ -88,18 +94,17 @@ class EffectsModel:
 
 @dataclass(frozen=True)
 class MovieTotals:
-    """`movie_support` and `rating_sum` per movie, and the mean of all those ratings."""
+    """`movie_support` and `rating_sum` per movie, and the number and mean of all those ratings."""
 
     table: DataFrame
+    n_ratings: int
     mean: float | None
 
     @classmethod
     def of(cls, ratings: DataFrame) -> Self:
-        """Add up the ratings; the overall mean comes from the same pass."""
-        table, overall = materialize_with_totals(
-            add_up_movies(ratings), mean="sum(rating_sum) / sum(movie_support)"
-        )
-        return cls(table, overall["mean"])
+        """Add up the ratings; the overall figures come from the same pass."""
+        table, overall = materialize_with_totals(add_up_movies(ratings), **OVERALL)
+        return cls(table, **overall)
 
     def effect(self, penalty: float) -> Column:
         """The movie effect, as an expression over `table`."""

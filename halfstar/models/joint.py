@@ -40,7 +40,7 @@ from halfstar.models.effects import (
 )
 from halfstar.operators.describe import stack
 from halfstar.operators.skew import attach, hot_keys
-from halfstar.session import concurrently
+from halfstar.session import concurrently, parts_for
 from halfstar.sources.scratch import materialize, materialize_with_totals
 from halfstar.sources.store import Version
 
@@ -50,6 +50,8 @@ log = logging.getLogger(__name__)
 TOLERANCE = 1e-9
 MAX_ITERATIONS = 500
 
+RATINGS_PER_TASK = 8_000_000
+
 
 @dataclass(frozen=True)
 class JointFit:
@@ -89,7 +91,7 @@ def fit_jointly(
         rated = materialize(linear.with_regressors(rated, movies).drop("release_year"))
     attributes = _Attributes.none() if movies is None else _Attributes.of(rated, penalty)
 
-    with _held_by_user(train, hot, penalty) as ratings:
+    with _held_by_user(train, totals.n_ratings, hot, penalty) as ratings:
         solution, effects, iterations = _solve(ratings, totals.mean, rated, attributes, tolerance)
     log.info("The effects converged after %d iterations", iterations)
 
@@ -141,11 +143,13 @@ class _RatingsByUser:
 
 
 @contextmanager
-def _held_by_user(train: DataFrame, hot: dict, penalty: float) -> Iterator[_RatingsByUser]:
+def _held_by_user(
+    train: DataFrame, size: int, hot: dict, penalty: float
+) -> Iterator[_RatingsByUser]:
     rows = train.select("user_id", "movie_id", "rating")
     is_hot = F.col("user_id").isin(hot["user_id"])
-    ordinary = rows.where(~is_hot).repartition("user_id").sortWithinPartitions("user_id")
-    held = [ordinary.persist(), rows.where(is_hot).persist()]
+    ordinary = rows.where(~is_hot).repartition(parts_for(size, RATINGS_PER_TASK), "user_id")
+    held = [ordinary.sortWithinPartitions("user_id").persist(), rows.where(is_hot).persist()]
     try:
         yield _RatingsByUser(*held, hot, penalty)
     finally:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.clock import received_date
 from halfstar.functions.measures import sums
-from halfstar.models.effects import DEFAULT_PENALTY, MovieTotals, add_up_movies
+from halfstar.models.effects import DEFAULT_PENALTY, OVERALL, MovieTotals, add_up_movies
 from halfstar.operators.merge import event_counts
 from halfstar.sources.scratch import observed
 from halfstar.sources.store import Store
@@ -52,14 +52,14 @@ def add_days(store: Store, feed: DataFrame, before: date | None = None) -> list[
 def current_effects(store: Store, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Per movie: `n_ratings`, `n_new` (those from the feed), `mean_rating` and `effect`."""
     saved = store.current()
-    effects = MovieTotals(saved.read("totals"), saved.notes["mean"]).with_effect(penalty)
+    effects = MovieTotals(saved.read("totals"), **saved.notes["overall"]).with_effect(penalty)
     return effects.selectExpr(
         "movie_id", "movie_support AS n_ratings", "n_new", "mean_rating", "movie_effect AS effect"
     )
 
 
 def _publish(store: Store, totals: DataFrame, days: list[str]) -> None:
-    watched, overall = observed(totals, mean="sum(rating_sum) / sum(movie_support)")
+    watched, overall = observed(totals, **OVERALL)
     with store.new_version() as version:
         version.write("totals", watched)
-        version.notes.update(overall.get, days=sorted(days))
+        version.notes.update(overall=overall.get, days=sorted(days))

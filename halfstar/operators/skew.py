@@ -13,6 +13,7 @@ from halfstar.sources.scratch import materialize, materialize_with_totals
 
 # Hot keys are looked for in a sample. It decides where rows are sent, never which rows count.
 PROBE_SHARE = 0.01
+MIN_SIGHTINGS = 5
 MAX_HOT_KEYS = 10_000
 
 # Salts are hashed to partitions; several per partition even out the collisions.
@@ -41,8 +42,9 @@ def hot_keys(rows: DataFrame, *keys: str) -> dict[str, list]:
     sketches = (f"approx_top_k({key}, {most}, {16 * most})" for key in keys)
     probe = rows.select(*keys).sample(PROBE_SHARE, seed=0)
     n_rows, *commonest = probe.selectExpr("count(1)", *sketches).first()
+    needed = max(n_rows / most, MIN_SIGHTINGS)
     return {
-        key: [value for value, count in counts if count * most >= n_rows]
+        key: [value for value, count in counts if count >= needed]
         for key, counts in zip(keys, commonest)
     }
 

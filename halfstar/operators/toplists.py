@@ -1,10 +1,11 @@
-"""The best-rated movies: of all time, per decade and per genre."""
+"""The best-rated movies: of all time, per decade and per genre. Every list has its best first."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.genres import display_name, genre_mask
+from halfstar.functions.genres import GENRES, display_name, genre_mask
 from halfstar.functions.measures import expressions
+from halfstar.functions.titles import DECADES
 from halfstar.operators.catalogue import per_genre, with_release
 from halfstar.operators.ranking import top, top_per_group, with_place
 
@@ -57,7 +58,8 @@ def best_of_all_time(
 def best_per_decade(stats: DataFrame, n: int = 1, min_raters: int = MIN_RATERS) -> DataFrame:
     """The `n` best well-known movies of each decade; movies without a year take no part."""
     dated = well_known(stats, min_raters).where("decade IS NOT NULL")
-    return top_per_group(dated, "decade", best_first(), n).select(
+    winners = top_per_group(dated, "decade", best_first(), n)
+    return top(winners, best_first(), n * len(DECADES)).select(
         "decade", "movie_id", "title", "n_raters", "mean_rating"
     )
 
@@ -65,7 +67,8 @@ def best_per_decade(stats: DataFrame, n: int = 1, min_raters: int = MIN_RATERS)
 def best_per_genre(stats: DataFrame, n: int = 1, min_raters: int = MIN_RATERS) -> DataFrame:
     """The `n` best well-known movies of each genre, with a `label` like 'Drama: <title>'."""
     entries = per_genre(well_known(stats, min_raters).withColumn("genre_mask", genre_mask()))
+    winners = top_per_group(entries, "genre", best_first(), n)
     label = F.concat(display_name(), F.lit(": "), "title").alias("label")
-    return top_per_group(entries, "genre", best_first(), n).select(
+    return top(winners, [*best_first(), "genre"], n * len(GENRES)).select(
         "genre", "movie_id", "title", label, "n_raters", "mean_rating"
     )

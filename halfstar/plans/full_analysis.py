@@ -16,6 +16,7 @@ from halfstar.operators.report import report_tables
 from halfstar.plans.deliveries import write_movies, write_ratings
 from halfstar.session import concurrently
 from halfstar.sources.delimited import fingerprint
+from halfstar.sources.files import exists
 from halfstar.sources.store import Store, Version, job_folder
 from halfstar.sources.tables import RATING_COLUMNS
 
@@ -27,15 +28,16 @@ def full_analysis_run(
 ) -> DataFrame:
     """Run the whole analysis, and return every rating with its subset and final prediction.
 
-    The input folder holds `ratings*` and `movies*`, as files or folders of files. Each stage
-    (`ratings`, `movies`, `split`, `report`, `comparison`, `final_model`) publishes its tables in a
-    folder of its own under `<output_dir>/analysis`. A stage that has been published for the same
-    files and seed is reused, so a run that was stopped goes on with what is unfinished.
+    The input folder holds the files `ratings.dat` and `movies.dat`, or the folders `ratings` and
+    `movies`. Each stage (`ratings`, `movies`, `split`, `report`, `comparison`, `final_model`)
+    publishes its tables in a folder of its own under `<output_dir>/analysis`. A stage that has been
+    published for the same files and seed is reused, so a run that was stopped goes on with what is
+    unfinished.
     """
     stage = partial(_stage, spark, job_folder(spark, output_dir, "analysis"))
 
     def ingest_stage(name: str, write: Callable[[Version, str], DataFrame]) -> Version:
-        files = f"{input_dir}/{name}*"
+        files = _input_files(spark, input_dir, name)
         return stage(name, fingerprint(spark, files), lambda version: write(version, files))
 
     lines, catalogue = concurrently(
@@ -62,6 +64,11 @@ def full_analysis_run(
     return predictions.select(*sets.columns, "penalty", "prediction")
 
 
+def _input_files(spark: SparkSession, input_dir: str, name: str) -> str:
+    single_file = f"{input_dir}/{name}.dat"
+    return single_file if exists(spark, single_file) else f"{input_dir}/{name}"
+
+
 def _stage(
     spark: SparkSession, folder: str, name: str, inputs: str, write: Callable[[Version], object]
 ) -> Version:

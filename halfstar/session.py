@@ -1,5 +1,6 @@
-"""Starting a Spark session and sharing it between independent steps."""
+"""Starting a Spark session and spreading work over it."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -7,16 +8,26 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MIN_PARTS = 8
+
 
 def build_session(app_name: str = "halfstar") -> SparkSession:
     """A session for the command line; master and sizing come from `spark-submit`."""
-    return (
+    spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -24,6 +35,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parts_for(size: float, per_part: int) -> int:
+    """Into how many parts to cut work of a known size.
+
+    The answer does not depend on the session, so neither do results that depend on the parts.
+    """
+    return max(math.ceil(size / per_part), MIN_PARTS)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 

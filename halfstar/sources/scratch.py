@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.session import is_local
 from halfstar.sources.files import locate
 
 _RUN_FOLDER = f"halfstar-{uuid.uuid4().hex}"
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
     return context.getCheckpointDir()
@@ -44,7 +45,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a scratch table."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    # Without dictionaries ids are written faster, and a file's size is close to that of its rows.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

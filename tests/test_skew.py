@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.operators import skew
 from halfstar.operators.ranking import top, top_per_group, with_place
 from halfstar.sources.scratch import materialize
+from halfstar.sources.tables import read_ratings
 from tests.support import assert_same_rows, session_settings
 
 N_ROWS = 60_000
@@ -42,6 +43,10 @@ def test_hot_keys_are_the_large_ones(rows):
     assert found == {"key": [7, None], "even": []}
 
 
+def test_the_odd_tables_have_hot_users_and_movies(spark, odd_dir):
+    assert all(skew.hot_keys(read_ratings(spark, odd_dir), "user_id", "movie_id").values())
+
+
 def test_only_tables_within_the_sessions_limit_are_broadcast(spark, lookup):
     assert skew.fits_broadcast(lookup)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
