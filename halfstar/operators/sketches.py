@@ -11,7 +11,9 @@ from halfstar.functions.measures import expressions, sums
 from halfstar.functions.titles import DECADES, decade_index
 from halfstar.operators.catalogue import movie_traits
 from halfstar.operators.describe import stack
+from halfstar.operators.frequent import rough_counts, with_lane
 from halfstar.operators.skew import attach
+from halfstar.sources.tables import small_table
 
 # HyperLogLog sketches of 2^14 registers: 8 KiB each, with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -19,9 +21,6 @@ SKETCH_BITS = 14
 # The rank of an estimated quantile is off by at most 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 2_000
 
-# `approx_top_k` counts to within 3.5 * rows / slots, and has more slots than it tracks items.
-_FREQUENT_ITEM_ERROR = 3.5
-
 
 def audience_by_genre_and_decade(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings, raters and movies per `genre` and `decade`, either of which may be 'all'.
@@ -38,9 +37,9 @@ def audience_by_genre_and_decade(ratings: DataFrame, movies: DataFrame) -> DataF
         for bit in range(len(genres))
     )
     raters = (
-        attach(ratings, movie_id=traits)
+        with_lane(attach(ratings, movie_id=traits))
         .withColumn("genre_mask", with_all)
-        .groupBy("era")
+        .groupBy("era", "lane")
         .agg(F.expr(f"array({sketches}) AS sketches"))
         .selectExpr("era", "posexplode(sketches) AS (genre_bit, raters)")
     )
@@ -69,8 +68,13 @@ def audience_by_genre_and_decade(ratings: DataFrame, movies: DataFrame) -> DataF
 
 def monthly_sketches(ratings: DataFrame) -> DataFrame:
     """Per `month_start`: `n_ratings` and `raters`, a mergeable sketch of the month's users."""
-    return ratings.groupBy(F.trunc(utc_date(), "month").alias("month_start")).agg(
-        *expressions("count(1) AS n_ratings", f"hll_sketch_agg(user_id, {SKETCH_BITS}) AS raters")
+    sketch = f"hll_sketch_agg(user_id, {SKETCH_BITS}) AS raters"
+    return (
+        with_lane(ratings)
+        .groupBy(F.trunc(utc_date(), "month").alias("month_start"), "lane")
+        .agg(*expressions("count(1) AS n_ratings", sketch))
+        .groupBy("month_start")
+        .agg(*sums("n_ratings"), F.expr("hll_union_agg(raters) AS raters"))
     )
 
 
@@ -110,10 +114,7 @@ def most_rated(ratings: DataFrame, share: float) -> DataFrame:
     Counts are within a quarter of that share of the truth. Reporting those above three quarters
     of it therefore misses no such movie, and includes none with less than half of it.
     """
-    tracked = int(_FREQUENT_ITEM_ERROR / (share / 4)) + 1
-    sketch = f"approx_top_k(movie_id, {int(2 / share) + 1}, {tracked})"
-    return (
-        ratings.selectExpr(f"{sketch} AS top", "count(1) AS n_total")
-        .selectExpr("inline(top) AS (movie_id, approx_ratings)", "n_total")
-        .where(F.col("approx_ratings") > F.col("n_total") * (0.75 * share))
-    )
+    n_total, [counts] = rough_counts(ratings, ["movie_id"], error=share / 4)
+    rows = [(movie, n, n_total) for movie, n in counts.most_common() if n > 0.75 * share * n_total]
+    schema = "movie_id bigint, approx_ratings bigint, n_total bigint"
+    return small_table(ratings.sparkSession, rows, schema)

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.frequent import rough_counts
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, materialize_with_totals
 
@@ -39,13 +40,12 @@ def hot_keys(rows: DataFrame, *keys: str) -> dict[str, list]:
     One pass over these columns feeds a sketch of fixed size for each.
     """
     most = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    sketches = (f"approx_top_k({key}, {most}, {16 * most})" for key in keys)
     probe = rows.select(*keys).sample(PROBE_SHARE, seed=0)
-    n_rows, *commonest = probe.selectExpr("count(1)", *sketches).first()
+    n_rows, found = rough_counts(probe, keys, error=1 / (2 * most))
     needed = max(n_rows / most, MIN_SIGHTINGS)
     return {
-        key: [value for value, count in counts if count >= needed]
-        for key, counts in zip(keys, commonest)
+        key: [value for value, count in counts.most_common(most) if count >= needed]
+        for key, counts in zip(keys, found)
     }
 
 

@@ -1,9 +1,10 @@
 """Reading the rating feed as a stream, and running a job on it."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,13 +33,22 @@ def read_feed(
     return reader.parquet(f"{data_dir}/{{rating_feed.parquet}}")
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each event once.
+def first_deliveries(stream: DataFrame, key: Sequence[str] = ("event_id",)) -> DataFrame:
+    """Each row once, where rows with the same key are copies of each other.
 
     There is no watermark. A redelivery carries the times of the original and can come at any
     time, so a watermark would have to drop late events or let old ones count twice.
+
+    Spark sends all copies of a row to one state partition without combining them first. They are
+    thinned out where they are read, so that a flood of one event does not become one task's work.
     """
-    return feed.dropDuplicates(["event_id"])
+    return stream.mapInArrow(_distinct_rows, stream.schema).dropDuplicates(list(key))
+
+
+def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
 
 
 @dataclass(frozen=True)

@@ -46,15 +46,12 @@ def movie_stats_job(feed: DataFrame, folder: str) -> StreamJob:
     the state store lets each key through once. A popular movie's raters are thus spread over all
     state partitions and never held as one set.
     """
-    facts = (
-        feed.where(event_counts())
-        .selectExpr(
-            "movie_id",
-            "stack(2, true, event_id, rating, rated_at, false, user_id, NULL, NULL)"
-            " AS (is_rating, id, rating, rated_at)",
-        )
-        .dropDuplicates(["movie_id", "is_rating", "id"])
+    both_ways = feed.where(event_counts()).selectExpr(
+        "movie_id",
+        "stack(2, true, event_id, rating, rated_at, false, user_id, NULL, NULL)"
+        " AS (is_rating, id, rating, rated_at)",
     )
+    facts = first_deliveries(both_ways, key=["movie_id", "is_rating", "id"])
     totals = LiveTable(
         Store(feed.sparkSession, f"{folder}/movie_totals"),
         lambda rows: rows.groupBy("movie_id").agg(

@@ -89,6 +89,13 @@ def test_events_that_do_not_count_are_quarantined_once(spark, odd_dir, tmp_path)
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_flood_of_copies_does_not_reach_the_state_store(spark, odd_dir, tmp_path):
+    query = jobs.movie_stats_job(read_feed(spark, odd_dir), str(tmp_path)).start(availableNow=True)
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsUpdated > 0 and state.customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_parts_are_folded_into_one_from_time_to_time(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     table = LiveTable(
