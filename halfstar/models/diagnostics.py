@@ -9,7 +9,7 @@ from halfstar.functions.titles import decade
 from halfstar.models.effects import DEFAULT_PENALTY, EffectsModel
 from halfstar.models.totals import pooled_rmse, regroup, split_totals
 from halfstar.operators.catalogue import movie_traits, per_genre
-from halfstar.operators.describe import stack
+from halfstar.operators.reshape import stack
 from halfstar.sources.scratch import materialize_with_totals
 from halfstar.sources.tables import small_table
 

@@ -38,7 +38,7 @@ from halfstar.models.effects import (
     fit_effects,
     fit_user_effects,
 )
-from halfstar.operators.describe import stack
+from halfstar.operators.reshape import stack
 from halfstar.operators.skew import attach, hot_keys
 from halfstar.session import concurrently, parts_for
 from halfstar.sources.scratch import materialize, materialize_with_totals
@@ -46,8 +46,8 @@ from halfstar.sources.store import Version
 
 log = logging.getLogger(__name__)
 
-# The fit has converged once refitting any one movie would move it by less than this.
-TOLERANCE = 1e-9
+# The fit takes one last step once refitting any one movie would move it by less than this.
+TOLERANCE = 1e-8
 MAX_ITERATIONS = 500
 
 RATINGS_PER_TASK = 8_000_000

@@ -7,7 +7,7 @@ from halfstar.functions.clock import utc_date
 from halfstar.functions.measures import expressions
 from halfstar.functions.scale import on_scale
 from halfstar.operators.catalogue import movie_years
-from halfstar.operators.describe import stack
+from halfstar.operators.reshape import stack
 from halfstar.sources.tables import RATING_COLUMNS
 
 FINDINGS = {

@@ -5,8 +5,6 @@ raters needs single ratings. For that they carry a bit per genre or decade, and
 per user, so no rating is repeated per genre and one row per user is shuffled.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from halfstar.functions.measures import expressions, mean_and_spread, rating_tot
 from halfstar.functions.scale import bin_centre
 from halfstar.functions.titles import DECADES, decade, decade_index
 from halfstar.operators.catalogue import movie_traits, movie_years, per_genre
+from halfstar.operators.reshape import stack
 from halfstar.operators.skew import attach
 from halfstar.sources.tables import small_table
 
@@ -26,11 +25,6 @@ SUMMARY_COLUMNS = ("n_movies", "n_raters", "raters_per_movie", "mean_rating", "s
 SUMMARY_DECIMALS = 3
 
 
-def stack(*tables: DataFrame) -> DataFrame:
-    """All rows of the tables; a column that one of them lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
 def movie_totals(ratings: DataFrame, *keys: str) -> DataFrame:
     """The `TOTALS` per movie and further keys."""
     return ratings.groupBy("movie_id", *keys).agg(

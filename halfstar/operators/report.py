@@ -7,6 +7,7 @@ from halfstar.functions.measures import expressions, mean_and_spread, sums
 from halfstar.functions.titles import decade
 from halfstar.operators import describe, toplists
 from halfstar.operators.catalogue import movie_traits, per_genre
+from halfstar.operators.reshape import stack
 from halfstar.operators.skew import attach
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
@@ -84,7 +85,7 @@ def _labelled(whole: DataFrame, by_year: DataFrame, by_decade: DataFrame) -> Dat
         both = f"struct('{name}' AS section, coalesce({label}, 'unknown') AS label)"
         return rows.withColumn("label", F.expr(both))
 
-    return describe.stack(
+    return stack(
         section(whole, "all", "'all'"),
         section(by_year, "year", "string(release_year)"),
         section(by_decade, "decade", "decade"),

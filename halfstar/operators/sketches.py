@@ -10,8 +10,8 @@ from halfstar.functions.genres import GENRES
 from halfstar.functions.measures import expressions, sums
 from halfstar.functions.titles import DECADES, decade_index
 from halfstar.operators.catalogue import movie_traits
-from halfstar.operators.describe import stack
 from halfstar.operators.frequent import rough_counts, with_lane
+from halfstar.operators.reshape import stack
 from halfstar.operators.skew import attach
 from halfstar.sources.tables import small_table
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators import ingest
-from halfstar.operators.describe import stack
 from halfstar.operators.merge import merge_movies
+from halfstar.operators.reshape import stack
 from halfstar.operators.splits import check_same_size
 from halfstar.session import concurrently
 from halfstar.sources.delimited import read_lines

@@ -31,7 +31,10 @@ def stratified_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> Data
 def holdout_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1
 ) -> DataFrame:
-    """Store a working set and a stratified hold-out whose users and movies all occur in it."""
+    """Store a working set and a stratified hold-out whose users and movies all occur in it.
+
+    The two tables are the partitions `subset=working` and `subset=holdout` of `ratings`.
+    """
     ratings = read_ratings(spark, data_dir)
     split = splits.random_holdout(ratings, seed).drop("copy")
     with job_store(spark, output_dir, "holdout_split").new_version() as version:
@@ -47,7 +50,10 @@ def holdout_split(
 def train_test_holdout_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1
 ) -> DataFrame:
-    """Store a guarded hold-out, a training tenth of the rest, and the other nine tenths as test."""
+    """Store a guarded hold-out, a training tenth of the rest, and the other nine tenths as test.
+
+    The three tables are the partitions of `ratings` by `subset`.
+    """
     ratings = read_ratings(spark, data_dir)
     sets = splits.random_modelling_sets(ratings, seed)
     sets = sets.selectExpr(*RATING_COLUMNS, "drawn AS first_draw", "subset")

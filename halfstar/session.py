@@ -1,7 +1,7 @@
 """Starting a Spark session and spreading work over it."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -11,20 +11,39 @@ from pyspark.sql import SparkSession
 MIN_PARTS = 8
 
 
-def build_session(app_name: str = "halfstar") -> SparkSession:
-    """A session for the command line; master and sizing come from `spark-submit`."""
-    spark = (
+def session_builder(app_name: str = "halfstar") -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs and cannot be changed later.
+
+    The jobs also run in any other session.
+    """
+    return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
+        # A job of many steps compiles more than the 100 classes that Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Noting the Python line of every column expression makes wide plans slow to build.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+
+
+def build_session(app_name: str = "halfstar") -> SparkSession:
+    """A session for the command line; master and sizing come from `spark-submit`."""
+    spark = session_builder(app_name).getOrCreate()
+    defaults = {"spark.sql.autoBroadcastJoinThreshold": "32m"}
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    apply_defaults(spark, defaults)
     return spark
 
 
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Make those of the settings that the session leaves open, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

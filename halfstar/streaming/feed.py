@@ -1,13 +1,13 @@
 """Reading the rating feed as a stream, and running a job on it."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from halfstar.session import apply_defaults
 from halfstar.sources.tables import SCHEMAS
 
 # Event ids are remembered for good, which is more than an executor's heap should hold.
@@ -67,8 +67,13 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job, for example with `processingTime="1 minute"`."""
         writer = self.rows.writeStream.foreachBatch(self._handle_batch).trigger(**trigger)
-        with _defaults(self.rows.sparkSession, STATE_SETTINGS):
+        # A stream copies the session's settings when it starts, so they can be taken back after.
+        borrowed = apply_defaults(self.rows.sparkSession, STATE_SETTINGS)
+        try:
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        finally:
+            for key in borrowed:
+                self.rows.sparkSession.conf.unset(key)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
@@ -82,16 +87,3 @@ class StreamJob:
             self.store_batch(batch, batch_id)
         finally:
             batch.unpersist()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -15,8 +15,8 @@ from halfstar.functions.scale import on_scale
 from halfstar.models.diagnostics import bias_and_rmse, error_totals
 from halfstar.models.effects import EffectsModel
 from halfstar.operators.catalogue import enrich, movie_traits, per_genre, with_release
-from halfstar.operators.describe import stack
 from halfstar.operators.merge import event_counts, latest_events
+from halfstar.operators.reshape import stack
 from halfstar.operators.skew import attach
 from halfstar.operators.toplists import best_per_genre, in_catalogue
 from halfstar.sources.store import Store

@@ -3,8 +3,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from halfstar.session import session_builder
 from halfstar.sources.scratch import discard_scratch
 from tests.odd_tables import write_odd_tables
 from tests.support import session_settings, write_tables
@@ -14,10 +14,10 @@ from tests.support import session_settings, write_tables
 def spark():
     """A local session that refuses cross joins, in a time zone on which no result may depend."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
