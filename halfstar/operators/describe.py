@@ -71,14 +71,18 @@ def statistics_by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return statistics_by_label(per_genre(rated_movies, "label"), per_genre(raters, "label"))
 
 
-def statistics_by_subset(split: DataFrame) -> DataFrame:
-    """The statistics of a guarded split, with the labels 'full', 'working' and 'holdout'.
+def movies_and_raters(split: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `TOTALS` per `subset` and movie, and a row per `subset` and user."""
+    return movie_totals(split, "subset"), split.select("subset", "user_id").distinct()
+
+
+def statistics_by_subset(rated_movies: DataFrame, raters: DataFrame) -> DataFrame:
+    """The statistics 'full', 'working' and 'holdout', from a guarded split's `movies_and_raters`.
 
     The hold-out has no user or movie of its own, so the full set has the distinct counts of the
     working set and needs no pass of its own.
     """
-    rows = split.withColumnRenamed("subset", "label")
-    parts = _add_up(movie_totals(rows, "label"), rows.select("label", "user_id").distinct())
+    parts = _add_up(*(rows.withColumnRenamed("subset", "label") for rows in (rated_movies, raters)))
     return _with_measures(
         parts.withColumn("label", F.expr("explode(array('full', label))"))
         .groupBy("label")
@@ -109,13 +113,13 @@ def summary(statistics: DataFrame, name: str, time: str = "mean_date") -> DataFr
     return statistics.withColumns(rounded).selectExpr(f"label AS {name}", *SUMMARY_COLUMNS, time)
 
 
-def balance_table(split: DataFrame) -> DataFrame:
-    """One row per statistic, with the full, working and hold-out sets side by side."""
+def balance_table(rated_movies: DataFrame, raters: DataFrame) -> DataFrame:
+    """`statistics_by_subset` with one row per statistic, and the three sets side by side."""
     names = (*SUMMARY_COLUMNS, "mean_day")
     values = f"array({', '.join(f'double({name})' for name in names)})"
     sets = ("full", "working", "holdout")
     return (
-        summary(statistics_by_subset(split), "subset", time="mean_day")
+        summary(statistics_by_subset(rated_movies, raters), "subset", time="mean_day")
         .selectExpr(*(f"max({values}) FILTER (WHERE subset = '{s}') AS {s}_set" for s in sets))
         .selectExpr(f"posexplode(array{names}) AS (i, statistic)", "*")
         .selectExpr("statistic", *(f"{s}_set[i] AS {s}_set" for s in sets))

@@ -16,21 +16,21 @@ from halfstar.sources.scratch import materialize
 def report_tables(split: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     """The report on a guarded split into 'working' and 'holdout', by table name.
 
-    Two tables compare the subsets. All others describe the working set alone, and are derived
-    from two summaries of it that are computed once, one per movie and one per user.
+    Two tables compare the subsets, and the others describe the working set alone. All but the
+    rating histogram come from two summaries that are computed once, per movie and per user.
     """
-    working = split.where("subset = 'working'")
     traits = movie_traits(movies)
-    rated_movies, users = concurrently(
+    summaries = concurrently(
         split.sparkSession,
-        lambda: materialize(_movie_summary(working, traits)),
-        lambda: materialize(_user_summary(working, traits)),
+        lambda: materialize(_movie_summary(split, traits)),
+        lambda: materialize(_user_summary(split, traits)),
     )
+    rated_movies, users = (summary.where("subset = 'working'") for summary in summaries)
     means = rated_movies.select("movie_id", "n_raters", "mean_rating")
     stats = toplists.in_catalogue(means, movies)
     return {
         "statistics": _statistics(rated_movies, users),
-        "split_balance": describe.balance_table(split),
+        "split_balance": describe.balance_table(*summaries),
         "rating_histogram": describe.rating_shares(split),
         "movie_mean_histogram": describe.mean_histogram(rated_movies, "n_movies"),
         "user_mean_histogram": describe.mean_histogram(users, "n_users"),
@@ -40,21 +40,21 @@ def report_tables(split: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _movie_summary(ratings: DataFrame, traits: DataFrame) -> DataFrame:
+def _movie_summary(split: DataFrame, traits: DataFrame) -> DataFrame:
     return (
-        describe.movie_totals(ratings, "user_id")
-        .groupBy("movie_id")
+        describe.movie_totals(split, "subset", "user_id")
+        .groupBy("movie_id", "subset")
         .agg(*sums(*describe.TOTALS), F.count("*").alias("n_raters"))
         .withColumns(mean_and_spread())
         .join(traits, "movie_id", "left")
     )
 
 
-def _user_summary(ratings: DataFrame, traits: DataFrame) -> DataFrame:
+def _user_summary(split: DataFrame, traits: DataFrame) -> DataFrame:
     """A user's mean, genres and release years, of which there are 400 at most; 0 is no year."""
     return (
-        attach(ratings, movie_id=traits)
-        .groupBy("user_id")
+        attach(split, movie_id=traits)
+        .groupBy("user_id", "subset")
         .agg(
             *expressions(
                 "avg(rating) AS mean_rating",

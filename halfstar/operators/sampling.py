@@ -75,7 +75,6 @@ def number_copies(ratings: DataFrame) -> DataFrame:
 class Draw:
     """The outcome of a draw, as expressions over the rows that took part."""
 
-    n_rows: int
     stratum: Column
     drawn: Column
 
@@ -89,7 +88,7 @@ def draw(copies: DataFrame, seed: int, share: Fraction = TENTH, lottery: str = "
         raise ValueError(f"The share must be above 0 and at most 1, not {share}")
     strata = find_strata(copies)
     if not strata:
-        return Draw(0, F.lit(1), F.lit(False))
+        return Draw(F.lit(1), F.lit(False))
     stratum = F.expr(" + ".join(["1", *(f"int(rating > {s.upper}D)" for s in strata[:-1])]))
     # Two rows can hold the last winning ticket, about once in a million draws from a trillion
     # rows. The lottery is then held again.
@@ -99,7 +98,7 @@ def draw(copies: DataFrame, seed: int, share: Fraction = TENTH, lottery: str = "
         tickets = copies.select(stratum.alias("stratum"), ticket.alias("ticket"))
         cuts = last_winning_tickets(tickets, strata, share)
         if cuts is not None:
-            return Draw(sum(s.size for s in strata), stratum, ticket <= _by_stratum(cuts, stratum))
+            return Draw(stratum, ticket <= _by_stratum(cuts, stratum))
 
 
 def _by_stratum(values: Sequence[int], stratum: Column) -> Column:

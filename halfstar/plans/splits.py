@@ -71,12 +71,14 @@ def holdout_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_descriptives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies, raters, mean, spread and mean date of the full, working and hold-out sets."""
     split = splits.clock_holdout(read_ratings(spark, data_dir))
-    return describe.summary(describe.statistics_by_subset(split), "subset")
+    statistics = describe.statistics_by_subset(*describe.movies_and_raters(split))
+    return describe.summary(statistics, "subset")
 
 
 def split_balance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the full, working and hold-out sets side by side, to judge their balance."""
-    return describe.balance_table(splits.clock_holdout(read_ratings(spark, data_dir)))
+    split = splits.clock_holdout(read_ratings(spark, data_dir))
+    return describe.balance_table(*describe.movies_and_raters(split))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
