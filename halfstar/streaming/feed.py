@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from halfstar.session import apply_defaults
 from halfstar.sources.tables import SCHEMAS
@@ -23,11 +23,16 @@ STATE_SETTINGS = {
 MAX_BATCH_BYTES = 4 * 2**30
 
 
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file; by default Spark skips one that is a week behind."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def read_feed(
     spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """`<data_dir>/rating_feed.parquet` as a stream: one file, or a folder that gains files."""
-    reader = spark.readStream.schema(SCHEMAS["rating_feed"])
+    reader = file_stream_reader(spark).schema(SCHEMAS["rating_feed"])
     reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     # Spark takes a plain path for a folder; as a pattern it may name a single file too.
     return reader.parquet(f"{data_dir}/{{rating_feed.parquet}}")

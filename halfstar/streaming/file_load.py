@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.ingest import sort_rating_lines
 from halfstar.sources.delimited import read_lines
+from halfstar.streaming.feed import file_stream_reader
 
 FILES_PER_BATCH = 1_000
 
@@ -17,9 +18,7 @@ def load_new_rating_files(
     files in `<output_dir>/progress`. Its file sink shows readers only the batches that were
     completed, so an interrupted file leaves no rows and is loaded by the next start.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark passes over a file that is a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = file_stream_reader(spark).option("maxFilesPerTrigger", files_per_batch)
     lines = sort_rating_lines(read_lines(spark, rating_files, reader))
     table = f"{output_dir}/rating_lines"
     (

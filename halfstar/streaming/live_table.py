@@ -29,7 +29,9 @@ class LiveTable:
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it was stored just before a stop and is now offered again."""
         latest = self.store.latest()
-        if latest and latest.notes["batch_id"] >= batch_id:
+        if latest and latest.notes["batch_id"] > batch_id:
+            raise ValueError(f"{self.store.folder} is ahead of the stream, whose progress is lost")
+        if latest and latest.notes["batch_id"] == batch_id:
             # The stream's state only advances when the batch is read to its end.
             rows.write.format("noop").mode("append").save()
             return

@@ -1,5 +1,6 @@
 """Live tables end up the same whatever the batches, and wherever a job is stopped."""
 
+import os
 import shutil
 
 import pyarrow.parquet as pq
@@ -19,7 +20,7 @@ N_FILES = 3
 
 
 class Feed:
-    """The odd tables, with a feed whose files are delivered one by one."""
+    """The odd tables, with a feed whose files arrive one by one, each older than the last."""
 
     def __init__(self, odd_dir, folder):
         self.events = pq.read_table(f"{odd_dir}/rating_feed.parquet")
@@ -30,7 +31,10 @@ class Feed:
 
     def deliver(self, number):
         part = self.events.take(list(range(number, len(self.events), N_FILES)))
-        pq.write_table(part, f"{self.data_dir}/rating_feed.parquet/{number}.parquet")
+        path = f"{self.data_dir}/rating_feed.parquet/{number}.parquet"
+        pq.write_table(part, path)
+        written_at = 1_700_000_000 - number * 30 * 86_400
+        os.utime(path, (written_at, written_at))
 
 
 @pytest.fixture
@@ -107,3 +111,12 @@ def test_parts_are_folded_into_one_from_time_to_time(spark, tmp_path):
         n_parts.append(store.current().notes["n_parts"])
     assert n_parts == [1, 2, 3, 1, 2]
     assert dict(table.read().collect()) == {0: 5, 1: 4, 2: 3, 3: 2, 4: 1}
+
+
+def test_a_table_refuses_a_stream_that_has_lost_its_progress(spark, tmp_path):
+    table = LiveTable(Store(spark, str(tmp_path)))
+    for batch_id in (0, 1, 1):
+        table.add(spark.range(1), batch_id)
+    with pytest.raises(ValueError, match="progress"):
+        table.add(spark.range(1), 0)
+    assert table.read().count() == 2
