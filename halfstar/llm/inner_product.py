@@ -55,24 +55,26 @@ def top_inner_products(
             F.spark_partition_id().alias("shard"), "vec_id", "vector", "norm"
         )
     )
-    queries = queries.selectExpr("row AS query", "vec_id AS query_id", "vector", "norm")
+    block = f"pmod(hash(row), {n_blocks}) AS block"
+    queries = queries.selectExpr("row AS query", "vec_id AS query_id", "vector", "norm", block)
 
-    def search(visits: DataFrame, shards: DataFrame) -> DataFrame:
-        visits = visits.withColumn("block", F.pmod(F.hash("query"), F.lit(n_blocks)))
-        tiles = shards.join(visits.select("shard", "block").distinct(), "shard")
+    def search(visits: DataFrame, tiles: DataFrame) -> DataFrame:
         by_tile = visits.toDF(*visits.columns).groupBy("shard", "block")
         return by_tile.cogroup(tiles.groupBy("shard", "block")).applyInArrow(
             lambda asking, found: _search_tile(asking, found, k), HITS
         )
 
     opening = queries.withColumns({"shard": F.lit(0), "floor": F.lit(None).cast("long")})
-    first_hits = materialize(search(opening, shards.where("shard = 0")))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    longest = shards.where("shard = 0").withColumn("block", every_block)
+    first_hits = materialize(search(opening, longest))
     floors = first_hits.groupBy("query").agg(
         F.when(F.count("*") == k, F.min("score")).alias("floor")
     )
     queries = materialize(queries.join(floors, "query", "left"))
     later = queries.withColumn("shard", F.explode(_shards_in_reach(shards, n_shards)))
-    hits = first_hits.union(search(later, shards.where("shard > 0")))
+    visited = shards.join(later.select("shard", "block").distinct(), "shard")
+    hits = first_hits.union(search(later, visited))
 
     best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)

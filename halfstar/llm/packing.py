@@ -65,7 +65,7 @@ def pack_documents(
     input is partitioned.
 
     Null and empty texts are just `end_id`, and texts of any length are packed whole. Null ids come
-    first, rows with the same id go by their token ids, and each repeated row is packed. Other
+    first, the shorter of two rows with the same id first, and each repeated row is packed. Other
     columns are ignored. An empty table gives an empty result.
     """
     encoder = Encoder(tokenizer_path)
@@ -96,7 +96,7 @@ def pack_documents(
     return (
         docs.mapInArrow(encode, "shard long, doc_id long, ids binary")
         .repartition("shard")
-        .sortWithinPartitions("shard", "doc_id", "ids")
+        .sortWithinPartitions("shard", "doc_id", F.length("ids"), "ids")
         .mapInArrow(lambda batches: packer.pack(batches), PIECES + ", ids array<int>" * with_ids)
     )
 
