@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions.clock import utc_date
-from halfstar.sources.files import exists
 
 SEPARATOR = "::"
 
+# The folder of a file in parts, and what Spark's writers put in place of an empty name.
+PARTS_PREFIX = "file_name="
+UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+
 # The accepted spellings of the numeric fields. Spaces around a field are ignored.
 ID_PATTERN = r"[0-9]{1,18}"
 RATING_PATTERN = r"0*([1-5](\.0+)?|[0-4]\.50*)"
@@ -25,21 +28,32 @@ def read_lines(
 ) -> DataFrame:
     """`file_name` and `line` of the text files at a path, folder or glob pattern.
 
-    A file too large for one writer may be delivered in parts, as a folder `file_name=<name>`.
+    Subfolders are read too, and plain and compressed files may lie side by side. A file too large
+    for one writer may be delivered in parts, as a folder `file_name=<name>`. As everywhere in
+    Spark, a name that starts with a dot or an underscore marks a file as no data.
+
     Pass `spark.readStream` as the reader to follow the files as they arrive.
     """
-    reader = reader or spark.read
-    if exists(spark, f"{path}/file_name=*"):
-        parts = reader.schema("line string, file_name string").text(path)
-        return parts.selectExpr("coalesce(file_name, '') AS file_name", "line")
-    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    return reader.schema("line string").text(path).selectExpr(name, "line")
+    folder = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
+    # Spark gives the path as a URI, and its writers escape the name in a folder once more.
+    of_parts = _unescaped(_unescaped(F.substr(folder, F.lit(len(PARTS_PREFIX) + 1))))
+    name = (
+        F.when(~folder.startswith(PARTS_PREFIX), _unescaped(F.col("_metadata.file_name")))
+        .when(folder == PARTS_PREFIX + UNNAMED, "")
+        .otherwise(of_parts)
+    )
+    lines = (reader or spark.read).schema("line string").text(path, recursiveFileLookup=True)
+    return lines.select(name.alias("file_name"), "line")
+
+
+def _unescaped(text: Column) -> Column:
+    """The text with its percent escapes resolved. A plus sign stands for itself."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when a file at the path is added, removed or rewritten; none is read."""
-    listing = spark.read.format("binaryFile").load(path)
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     n_files, digest = listing.selectExpr(
         "count(1)", "hex(bit_xor(xxhash64(path, length, modificationTime)))"
     ).first()

@@ -118,6 +118,26 @@ def test_files_may_come_compressed_or_in_parts(spark, tmp_path):
     assert rows_of(deliveries.resume_rating_load(spark, f"{tmp_path}/in")) == [("007", 2, 1, 7.0)]
 
 
+def test_plain_compressed_and_parted_files_in_one_folder_all_load(spark, tmp_path):
+    folder, output_dir = tmp_path / "in", f"{tmp_path}/out"
+    write_lines(folder / "small.dat", ["1::2::3::4", "1::2::3::5", "bad"])
+    assert deliveries.resume_rating_load(spark, str(folder), output_dir).count() == 1
+    write_lines(folder / "file_name=big 5%.dat" / "p0", ["1::2::1::6"])
+    write_lines(folder / "file_name=big 5%.dat" / "p1", ["1::2::1::7", ""])
+    write_lines(folder / "monday" / "deep.dat", ["1::2::2::8"])
+    (folder / "packed.gz").write_bytes(gzip.compress(b"1::2::4::9\n"))
+    assert rows_of(deliveries.resume_rating_load(spark, str(folder), output_dir)) == [
+        ("big 5%.dat", 2, 1, 2.0),
+        ("deep.dat", 1, 0, 2.0),
+        ("packed.gz", 1, 0, 4.0),
+        ("small.dat", 2, 1, 6.0),
+    ]
+    good = deliveries.ingest_ratings(spark, str(folder), output_dir)
+    lines = Store(spark, f"{output_dir}/ingested_ratings").current().read("rating_lines")
+    assert sorted(row.rated_at for row in good.collect()) == [4, 5, 6, 7, 8, 9]
+    assert lines.where("status = 'rejected'").count() == 2
+
+
 def test_a_resumed_load_takes_every_file_once(spark, rating_files, tmp_path):
     def load():
         return rows_of(deliveries.resume_rating_load(spark, rating_files, str(tmp_path / "out")))
