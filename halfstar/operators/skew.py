@@ -3,9 +3,11 @@
 The catalogue and the user base grow with the ratings, so no lookup table is assumed to be small.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Iterator, Mapping, Sequence
+from functools import cache, partial
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.frequent import rough_counts
@@ -23,6 +25,10 @@ SALTS_PER_PARTITION = 4
 # The most repeats of one row that `fan_out` makes at a time.
 FAN_OUT_STEP = 10_000
 
+# The hot values of one column with their shares of the rows, and those by column.
+Shares = Mapping[Hashable, float]
+Hot = Mapping[str, Shares]
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark puts the table's size within `spark.sql.autoBroadcastJoinThreshold`.
@@ -34,54 +40,77 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_keys(rows: DataFrame, *keys: str) -> dict[str, list]:
+def hot_keys(rows: DataFrame, *keys: str) -> dict[str, Shares]:
     """For each key column, the values (null too) that would fill half a shuffle partition or more.
 
-    One pass over these columns feeds a sketch of fixed size for each.
+    Each comes with its share of the rows. One pass over the columns feeds a sketch for each.
     """
     most = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
     probe = rows.select(*keys).sample(PROBE_SHARE, seed=0)
     n_rows, found = rough_counts(probe, keys, error=1 / (2 * most))
     needed = max(n_rows / most, MIN_SIGHTINGS)
     return {
-        key: [value for value, count in counts.most_common(most) if count >= needed]
+        key: {value: count / n_rows for value, count in counts.most_common(most) if count >= needed}
         for key, counts in zip(keys, found)
     }
 
 
-def with_salt(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
+class HotKeys(Mapping):
+    """The `hot_keys` of a job's ratings, found when a join first needs them and then shared."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str] = ("user_id", "movie_id")):
+        self._keys, self._lock = keys, Lock()
+        self._find = cache(partial(hot_keys, rows, *keys))
+
+    def __getitem__(self, key: str) -> Shares:
+        with self._lock:
+            return self._find()[key]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._keys)
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+
+def with_salt(rows: DataFrame, key: str, hot: Shares) -> DataFrame:
     """Add `salt`: 0 for ordinary keys, and for hot and null keys a number that spreads their rows.
 
     It comes from the row's ids and, to part exact copies, from its input partition. Unlike a random
     number it does not depend on the order of rows, so a task that is run again after an executor
     was lost sends every row where it went before.
     """
-    n_salts = _n_salts(rows)
     ids = ", ".join(name for name in rows.columns if name == key or name.endswith("_id"))
-    spread = F.expr(f"pmod(hash({ids}) % {n_salts} + spark_partition_id(), {n_salts})")
-    is_hot = F.col(key).isin(list(hot)) | F.isnull(key)
-    return rows.withColumn("salt", F.when(is_hot, spread).otherwise(0))
+    ticket = F.expr(f"bigint(hash({ids})) + spark_partition_id()")
+    return rows.withColumn("salt", F.pmod(ticket, _n_salts(rows, key, hot)).cast("int"))
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "left"
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Shares, how: str = "left"
 ) -> DataFrame:
-    """A left or inner join that spreads the rows of the `hot` keys over all partitions."""
+    """A left or inner join that spreads the rows of each `hot` key in proportion to its share."""
     if not hot:
         return rows.join(lookup, key, how)
-    last_salt = F.when(F.col(key).isin(list(hot)), _n_salts(rows) - 1).otherwise(0)
-    per_salt = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salts = F.explode(F.sequence(F.lit(0), _n_salts(rows, key, hot) - 1))
+    per_salt = lookup.where(F.isnotnull(key)).withColumn("salt", salts)
     return with_salt(rows, key, hot).join(per_salt, [key, "salt"], how).drop("salt")
 
 
-def _n_salts(rows: DataFrame) -> int:
-    return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+def _n_salts(rows: DataFrame, key: str, hot: Shares) -> Column:
+    """A key's share of the salts, as a power of two. All hot keys together get a few per partition."""
+    n_salts, by_number = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), {}
+    for value, share in hot.items():
+        by_number.setdefault(1 << int(share * n_salts).bit_length(), []).append(value)
+    choice = F.when(F.isnull(key), n_salts)
+    for number, values in by_number.items():
+        choice = choice.when(F.col(key).isin(values), number)
+    return choice.otherwise(1)
 
 
 def attach(
     rows: DataFrame,
     how: str = "left",
-    hot: Mapping[str, Sequence] | None = None,
+    hot: Hot | None = None,
     **lookups: DataFrame,
 ) -> DataFrame:
     """Join lookup tables to a large table, each on the column that it is passed as.

@@ -40,7 +40,25 @@ def largest_partition(table):
 
 def test_hot_keys_are_the_large_ones(rows):
     found = skew.hot_keys(rows.withColumn("even", F.monotonically_increasing_id()), "key", "even")
-    assert found == {"key": [7, None], "even": []}
+    assert found == {"key": pytest.approx({7: 1 / 3, None: 1 / 6}, abs=0.07), "even": {}}
+
+
+def test_a_lookup_row_is_copied_in_proportion_to_its_keys_share(spark, many_partitions):
+    rows = spark.range(N_ROWS).selectExpr("id AS row_id", "id % 3 AS key")
+    salted = skew.with_salt(rows, "key", {0: 0.4, 1: 0.02})
+    assert dict(salted.groupBy("key").agg(F.max("salt") + 1).collect()) == {0: 64, 1: 4, 2: 1}
+
+
+def test_a_job_looks_for_hot_keys_once_and_only_if_it_shuffles(spark, rows, lookup, monkeypatch):
+    searches, search = [], skew.hot_keys
+    monkeypatch.setattr(skew, "hot_keys", lambda *given: searches.append(1) or search(*given))
+    hot = skew.HotKeys(rows, ["key"])
+    skew.attach(rows, hot=hot, key=lookup)
+    assert not searches
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for how in ("left", "inner"):
+            skew.attach(rows, how, hot, key=lookup)
+    assert len(searches) == 1
 
 
 def test_the_odd_tables_have_hot_users_and_movies(spark, odd_dir):
