@@ -8,6 +8,7 @@ versions are kept is up to the owner of the folder.
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -38,6 +39,11 @@ class Version:
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def name(self) -> str:
+        """The version's folder within its store."""
+        return self.folder.rpartition("/")[2]
+
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table and return it as stored."""
         rows.write.parquet(f"{self.folder}/{name}", partitionBy=partition_by)
@@ -61,18 +67,13 @@ class Store:
     spark: SparkSession
     folder: str
 
-    def published_folders(self) -> Iterator[str]:
-        """The folders of the finished versions, newest first."""
-        folders = matches_descending(self.spark, f"{self.folder}/version-*")
-        return (folder for folder in folders if exists(self.spark, f"{folder}/{MANIFEST}"))
-
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
-        folder = next(self.published_folders(), None)
-        if folder is None:
-            return None
-        manifest = json.loads(read_text(self.spark, f"{folder}/{MANIFEST}"))
-        return Version(self.spark, folder, **manifest)
+        for folder in matches_descending(self.spark, f"{self.folder}/version-*"):
+            if exists(self.spark, f"{folder}/{MANIFEST}"):
+                manifest = json.loads(read_text(self.spark, f"{folder}/{MANIFEST}"))
+                return Version(self.spark, folder, **manifest)
+        return None
 
     def current(self) -> Version:
         """The newest finished version, which has to exist."""
@@ -99,6 +100,24 @@ class Store:
             return version.write(name, rows)
 
 
+@dataclass(frozen=True)
+class WritersStore(Store):
+    """A store as its one writer sees it. Once that has published, the folder is not listed again."""
+
+    _newest: deque[Version] = field(default_factory=partial(deque, maxlen=1))
+
+    def latest(self) -> Version | None:
+        return self._newest[0] if self._newest else super().latest()
+
+    @contextmanager
+    def new_version(self) -> Iterator[Version]:
+        with super().new_version() as version:
+            # If publishing fails, only the folder can tell how far it got.
+            self._newest.clear()
+            yield version
+        self._newest.append(version)
+
+
 def job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """The folder `<output_dir>/<name>`, or a new scratch folder if no `output_dir` is given."""
     return f"{output_dir}/{name}" if output_dir else scratch_path(spark, name)

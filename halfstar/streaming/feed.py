@@ -1,14 +1,15 @@
 """Reading the rating feed as a stream, and running a job on it."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from halfstar.session import apply_defaults
-from halfstar.sources.tables import SCHEMAS
+from halfstar.sources.files import exists
+from halfstar.sources.tables import SCHEMAS, small_table
 
 # Event ids are remembered for good, which is more than an executor's heap should hold.
 STATE_SETTINGS = {
@@ -44,16 +45,18 @@ def first_deliveries(stream: DataFrame, key: Sequence[str] = ("event_id",)) -> D
     There is no watermark. A redelivery carries the times of the original and can come at any
     time, so a watermark would have to drop late events or let old ones count twice.
 
-    Spark sends all copies of a row to one state partition without combining them first. They are
-    thinned out where they are read, so that a flood of one event does not become one task's work.
+    `dropDuplicates` would send a flood of one event to one task, copy by copy. An aggregate combines
+    the copies where they are read. It notes the earliest and the latest batch that held a key, by
+    the batch's time, and the key is new while those are the same. It needs the update output mode.
     """
-    return stream.mapInArrow(_distinct_rows, stream.schema).dropDuplicates(list(key))
-
-
-def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()
+    values = (F.first(name).alias(name) for name in stream.columns if name not in key)
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*key)
+        .agg(*values, F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .select(stream.columns)
+    )
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,8 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job, for example with `processingTime="1 minute"`."""
-        writer = self.rows.writeStream.foreachBatch(self._handle_batch).trigger(**trigger)
+        updates = self.rows.writeStream.outputMode("update")
+        writer = updates.foreachBatch(self._handle_batch).trigger(**trigger)
         # A stream copies the session's settings when it starts, so they can be taken back after.
         borrowed = apply_defaults(self.rows.sparkSession, STATE_SETTINGS)
         try:
@@ -81,8 +85,11 @@ class StreamJob:
                 self.rows.sparkSession.conf.unset(key)
 
     def catch_up(self) -> DataFrame:
-        """Process all that has arrived, stop, and return the result."""
+        """Process all that has arrived, stop, and return the result, which is empty before any file."""
         self.start(availableNow=True).awaitTermination()
+        spark = self.rows.sparkSession
+        if not exists(spark, f"{self.folder}/progress/commits/[0-9]*"):
+            self.store_batch(small_table(spark, [], self.rows.schema), -1)
         return self.result()
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:

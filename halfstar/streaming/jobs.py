@@ -19,15 +19,15 @@ from halfstar.operators.merge import event_counts, latest_events
 from halfstar.operators.reshape import stack
 from halfstar.operators.skew import attach
 from halfstar.operators.toplists import best_per_genre, in_catalogue
-from halfstar.sources.store import Store
+from halfstar.sources.store import WritersStore
 from halfstar.streaming.feed import StreamJob, first_deliveries
 from halfstar.streaming.live_table import LiveTable
 
 
 def ingest_job(feed: DataFrame, movies: DataFrame, folder: str) -> StreamJob:
     """Append each event that counts, with its movie, to `ratings`; the rest to `quarantine`."""
-    ratings = LiveTable(Store(feed.sparkSession, f"{folder}/ratings"))
-    quarantine = LiveTable(Store(feed.sparkSession, f"{folder}/quarantine"))
+    ratings = LiveTable(WritersStore(feed.sparkSession, f"{folder}/ratings"))
+    quarantine = LiveTable(WritersStore(feed.sparkSession, f"{folder}/quarantine"))
     reason = F.when(F.isnull("user_id"), "user").when(on_scale(), None).otherwise("rating")
 
     def store_batch(events: DataFrame, batch_id: int) -> None:
@@ -53,7 +53,7 @@ def movie_stats_job(feed: DataFrame, folder: str) -> StreamJob:
     )
     facts = first_deliveries(both_ways, key=["movie_id", "is_rating", "id"])
     totals = LiveTable(
-        Store(feed.sparkSession, f"{folder}/movie_totals"),
+        WritersStore(feed.sparkSession, f"{folder}/movie_totals"),
         lambda rows: rows.groupBy("movie_id").agg(
             *sums("n_ratings", "n_raters", "rating_sum", "square_sum"),
             F.expr("max(last_rated_at) AS last_rated_at"),
@@ -84,7 +84,7 @@ def genre_board_job(feed: DataFrame, movies: DataFrame, folder: str) -> StreamJo
     overtaken by a movie that the batch did not touch.
     """
     stats = movie_stats_job(feed, folder)
-    boards = Store(feed.sparkSession, f"{folder}/board")
+    boards = WritersStore(feed.sparkSession, f"{folder}/board")
 
     def store_batch(new_facts: DataFrame, batch_id: int) -> None:
         stats.store_batch(new_facts, batch_id)
@@ -99,7 +99,7 @@ def daily_genre_job(feed: DataFrame, movies: DataFrame, folder: str) -> StreamJo
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("rating_date", "genre").agg(*sums("n_ratings", "n_late", "rating_sum"))
 
-    totals = LiveTable(Store(feed.sparkSession, f"{folder}/daily_totals"), add_up)
+    totals = LiveTable(WritersStore(feed.sparkSession, f"{folder}/daily_totals"), add_up)
 
     def store_batch(events: DataFrame, batch_id: int) -> None:
         dated = events.select(
@@ -124,7 +124,7 @@ def latest_ratings_job(feed: DataFrame, folder: str) -> StreamJob:
 
     Choosing the latest event is immune to repeats, so this job needs no state store.
     """
-    current = LiveTable(Store(feed.sparkSession, f"{folder}/current_ratings"), latest_events)
+    current = LiveTable(WritersStore(feed.sparkSession, f"{folder}/current_ratings"), latest_events)
 
     def store_batch(events: DataFrame, batch_id: int) -> None:
         current.add(latest_events(events), batch_id)
@@ -135,7 +135,7 @@ def latest_ratings_job(feed: DataFrame, folder: str) -> StreamJob:
 def prediction_error_job(feed: DataFrame, model: EffectsModel, folder: str) -> StreamJob:
     """Score each event with a fixed model, and keep its bias and RMSE per day of receipt."""
     totals = LiveTable(
-        Store(feed.sparkSession, f"{folder}/error_totals"),
+        WritersStore(feed.sparkSession, f"{folder}/error_totals"),
         lambda rows: rows.groupBy("received_date").agg(
             *sums("n_scored", "error_sum", "error_squares", "n_cold")
         ),

@@ -1,30 +1,31 @@
 """A stored table that takes each batch of a stream exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from halfstar.sources.store import Store
+from halfstar.sources.store import Store, Version
 
-MAX_PARTS = 16
+PARTS_PER_TIER = 8
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Each batch is published as one part, so a batch costs its own size and not the table's.
+    """Each batch is published as one part, and the newest manifest names the parts that count.
 
-    Without `combine` the table is all its parts. With it, the table has one row per key:
+    Without `combine` the table is all those parts. With it, the table has one row per key:
     `combine` merges rows of the same key, by adding them up or by choosing the latest, and must
-    not care about their order or grouping. It is applied on reading, and to fold the parts into
-    one whenever there are `max_parts` of them.
+    not care about their order or grouping.
+
+    `parts_per_tier` parts of one tier are folded into one part of the next. So the number of parts,
+    and how often a row is rewritten, grow only with the logarithm of the number of batches.
     """
 
     store: Store
     combine: Callable[[DataFrame], DataFrame] | None = None
-    max_parts: int = MAX_PARTS
+    parts_per_tier: int = PARTS_PER_TIER
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it was stored just before a stop and is now offered again."""
@@ -35,18 +36,25 @@ class LiveTable:
             # The stream's state only advances when the batch is read to its end.
             rows.write.format("noop").mode("append").save()
             return
-        n_parts = latest.notes["n_parts"] if latest else 0
-        if self.combine and n_parts >= self.max_parts:
-            rows, n_parts = self.combine(rows.unionByName(self.read())), 0
+        tiers, tier = latest.notes["parts"] if latest else {}, 0
+        while list(tiers.values()).count(tier) >= max(self.parts_per_tier - 1, 1):
+            tier += 1
+        kept = {name: own for name, own in tiers.items() if own >= tier}
+        if tier:
+            rows = self._combined(rows.unionByName(self._parts(latest, tiers.keys() - kept.keys())))
         with self.store.new_version() as version:
             version.write("part", rows)
-            version.notes.update(batch_id=batch_id, n_parts=n_parts + 1)
+            version.notes.update(batch_id=batch_id, parts=kept | {version.name: tier})
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
         latest = self.store.current()
-        folders = (folder for folder in self.store.published_folders() if folder <= latest.folder)
-        paths = [f"{folder}/part" for folder in islice(folders, latest.notes["n_parts"])]
-        schema = StructType.fromJson(latest.schemas["part"])
-        parts = self.store.spark.read.schema(schema).parquet(*paths)
-        return self.combine(parts) if self.combine and len(paths) > 1 else parts
+        parts = self._parts(latest, latest.notes["parts"])
+        return self._combined(parts) if len(latest.notes["parts"]) > 1 else parts
+
+    def _parts(self, latest: Version, names: Iterable[str]) -> DataFrame:
+        reader = self.store.spark.read.schema(StructType.fromJson(latest.schemas["part"]))
+        return reader.parquet(*(f"{self.store.folder}/{name}/part" for name in names))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows) if self.combine else rows

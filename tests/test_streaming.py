@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.plans import live, live_sql
 from halfstar.plans.common_sql import ON_SCALE
-from halfstar.sources.store import Store
+from halfstar.sources.store import Store, WritersStore
 from halfstar.streaming import jobs
 from halfstar.streaming.feed import STATE_SETTINGS, read_feed
 from halfstar.streaming.live_table import LiveTable
@@ -55,6 +55,7 @@ def feed(odd_dir, tmp_path):
 )
 def test_each_restart_catches_up_with_what_has_arrived(spark, feed, tmp_path, job):
     sql = getattr(live_sql, job.__name__.upper())
+    assert job(spark, feed.data_dir, f"{tmp_path}/out").collect() == []
     for number in range(N_FILES):
         feed.deliver(number)
         assert_same_rows(job(spark, feed.data_dir, f"{tmp_path}/out"), run_sql(sql, feed.data_dir))
@@ -96,23 +97,36 @@ def test_events_that_do_not_count_are_quarantined_once(spark, odd_dir, tmp_path)
 def test_a_flood_of_copies_does_not_reach_the_state_store(spark, odd_dir, tmp_path):
     query = jobs.movie_stats_job(read_feed(spark, odd_dir), str(tmp_path)).start(availableNow=True)
     query.awaitTermination()
-    [state] = query.lastProgress.stateOperators
-    assert state.numRowsUpdated > 0 and state.customMetrics["numDroppedDuplicateRows"] == 0
+    plan = query._jsq.explainInternal(False)
+    before_the_shuffle = plan.rpartition("Exchange")[2]
+    assert "StateStoreSave" in plan and "HashAggregate" in before_the_shuffle
+    assert "Arrow" not in plan and "Python" not in plan
 
 
 def test_parts_are_folded_into_one_from_time_to_time(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     table = LiveTable(
-        store, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_parts=3
+        store, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), parts_per_tier=3
     )
     n_parts = []
     for batch_id in range(5):
         table.add(spark.range(batch_id + 1).selectExpr("id", "1L AS n"), batch_id)
-        n_parts.append(store.current().notes["n_parts"])
-    assert n_parts == [1, 2, 3, 1, 2]
+        n_parts.append(len(store.current().notes["parts"]))
+    assert n_parts == [1, 2, 1, 2, 3]
     assert dict(table.read().collect()) == {0: 5, 1: 4, 2: 3, 3: 2, 4: 1}
 
 
+def test_an_append_only_table_keeps_few_parts_and_lists_no_folder(spark, tmp_path, monkeypatch):
+    table = LiveTable(WritersStore(spark, str(tmp_path)), parts_per_tier=2)
+    table.add(spark.range(1), 0)
+    with monkeypatch.context() as patch:
+        patch.delattr("halfstar.sources.store.matches_descending")
+        for batch_id in range(1, 11):
+            table.add(spark.range(batch_id, batch_id + 1), batch_id)
+            assert len(table.store.current().notes["parts"]) == (batch_id + 1).bit_count()
+    assert_same_rows(LiveTable(Store(spark, str(tmp_path))).read(), spark.range(11))
+
+
 def test_a_table_refuses_a_stream_that_has_lost_its_progress(spark, tmp_path):
     table = LiveTable(Store(spark, str(tmp_path)))
     for batch_id in (0, 1, 1):
