@@ -8,8 +8,11 @@ from halfstar.functions.genres import GENRES, genre_mask, tags
 from halfstar.functions.titles import decade, release_year
 from halfstar.operators.ranking import with_place
 from halfstar.operators.skew import attach
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
+LEAD_SIZES = (1, 2, 4, 8, 16)
+
 
 def with_release(movies: DataFrame) -> DataFrame:
     """Add `release_year` and `decade`; both are null if the title gives no year."""
@@ -71,24 +74,43 @@ def tag_bridge(movies: DataFrame) -> DataFrame:
     )
 
 
-def _tags_inside(vocabulary: DataFrame) -> DataFrame:
+def _tags_inside(pieces: DataFrame) -> DataFrame:
     """The pairs of a `piece` and a `tag` of the vocabulary that it contains.
 
-    Comparing every tag with every other is quadratic in a vocabulary of free text. Instead, each
-    position of a piece looks up how long the tags that begin with its character are, and the
-    substrings of those lengths are matched by equality.
+    Comparing every tag with every other is quadratic in a vocabulary of free text. Instead, a tag
+    is filed under its lead: its first 1, 2, 4, 8 or 16 bytes, as many as it has. Each position of a
+    piece looks up how long the tags are whose lead starts there, and only the substrings of those
+    lengths are cut out and matched in full. Positions travel without the text of their piece.
     """
-    lengths = vocabulary.groupBy(F.expr("left(piece, 1) AS initial")).agg(
-        F.expr("collect_set(length(piece)) AS lengths")
+    vocabulary = materialize(
+        pieces.selectExpr("piece", "binary(piece) AS bytes", "monotonically_increasing_id() AS id")
+    )
+    sizes = f"array{LEAD_SIZES}"
+    own_lead = f"substr(bytes, 1, array_max(filter({sizes}, n -> n <= length(bytes))))"
+    lengths = vocabulary.groupBy(F.expr(f"xxhash64({own_lead}) AS lead")).agg(
+        F.expr("collect_set(length(bytes)) AS lengths")
+    )
+    positions = (
+        vocabulary.repartition(shuffle_partitions(pieces.sparkSession), "id")
+        .selectExpr("id", "bytes", "explode(sequence(1, length(bytes))) AS start")
+        .selectExpr("id", "start", f"substr(bytes, start, {LEAD_SIZES[-1]}) AS ahead")
+        .selectExpr("*", f"explode({sizes}) AS size")
+        .where("size <= length(ahead)")
+        .selectExpr("id AS piece_id", "start", "xxhash64(substr(ahead, 1, size)) AS lead")
+    )
+    sightings = (
+        attach(positions, "inner", lead=materialize(lengths))
+        .groupBy(F.col("piece_id").alias("id"))
+        .agg(F.expr("collect_list((start, lengths)) AS sightings"))
     )
-    positions = vocabulary.selectExpr(
-        "piece", "explode(sequence(1, length(piece))) AS start"
-    ).selectExpr("*", "substr(piece, start, 1) AS initial")
     return (
-        attach(positions, "inner", initial=lengths)
-        .selectExpr("piece", "start", "explode(lengths) AS size")
-        .where("start + size - 1 <= length(piece)")
-        .selectExpr("piece", "substr(piece, start, size) AS tag")
-        .transform(attach, "inner", tag=vocabulary.selectExpr("piece AS tag"))
+        vocabulary.join(sightings, "id")
+        .selectExpr("id AS piece_id", "bytes", "inline(sightings)")
+        .selectExpr("*", "explode(lengths) AS size")
+        .where("start + size - 1 <= length(bytes)")
+        .selectExpr("piece_id", "string(substr(bytes, start, size)) AS tag")
         .distinct()
+        .join(vocabulary.selectExpr("piece AS tag"), "tag", "left_semi")
+        .join(vocabulary.selectExpr("id AS piece_id", "piece"), "piece_id")
+        .select("piece", "tag")
     )
