@@ -15,18 +15,18 @@ What remains is one linear system in t, with a row per movie:
 where H t adds up, per movie, what the user effects leave of t. Conjugate gradients solve it in
 about ten passes over the ratings. The preconditioner is the same matrix with the movies' numbers
 of ratings in place of H, inverted by the Woodbury identity. Every vector is a column of a table
-that is written after each pass, so the lineage stays short and no pass has to be repeated.
+that is written after each pass, so the lineage stays short and no pass has to be repeated. The
+ratings are laid out by user once, and a pass ships only vector entries to them.
 """
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.measures import expressions, weighted_bits
@@ -38,9 +38,9 @@ from halfstar.models.effects import (
     fit_effects,
     fit_user_effects,
 )
+from halfstar.operators.blocked import BlockedRatings
 from halfstar.operators.reshape import stack
-from halfstar.operators.skew import attach, hot_keys
-from halfstar.session import concurrently, parts_for
+from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize, materialize_with_totals
 from halfstar.sources.store import Version
 
@@ -50,7 +50,9 @@ log = logging.getLogger(__name__)
 TOLERANCE = 1e-8
 MAX_ITERATIONS = 500
 
-RATINGS_PER_TASK = 8_000_000
+BLOCK_RATINGS = 2_000_000
+
+_SUMS = "is_user boolean, id bigint, total double, n bigint"
 
 
 @dataclass(frozen=True)
@@ -72,14 +74,16 @@ def fit_jointly(
     movies: DataFrame | None = None,
     penalty: float = DEFAULT_PENALTY,
     tolerance: float = TOLERANCE,
+    block_ratings: int = BLOCK_RATINGS,
 ) -> JointFit:
     """Fit the effects around the fixed training mean; given `movies`, genres and decade too."""
     if penalty <= 0:
         raise ValueError("Jointly fitted effects are unique only with a positive penalty")
-    totals, hot = concurrently(
+    rows = train.select("user_id", "movie_id", "rating")
+    totals, blocks = concurrently(
         train.sparkSession,
         partial(MovieTotals.of, train),
-        partial(hot_keys, train, "user_id", "movie_id"),
+        partial(BlockedRatings.of, rows, "user_id", "movie_id", block_ratings),
     )
     if totals.mean is None:
         return JointFit(fit_effects(train, penalty), {}, 0)
@@ -91,8 +95,8 @@ def fit_jointly(
         rated = materialize(linear.with_regressors(rated, movies).drop("release_year"))
     attributes = _Attributes.none() if movies is None else _Attributes.of(rated, penalty)
 
-    with _held_by_user(train, totals.n_ratings, hot, penalty) as ratings:
-        solution, effects, iterations = _solve(ratings, totals.mean, rated, attributes, tolerance)
+    ratings = _RatingsByUser(blocks, penalty)
+    solution, effects, iterations = _solve(ratings, totals.mean, rated, attributes, tolerance)
     log.info("The effects converged after %d iterations", iterations)
 
     if movies is not None:
@@ -116,45 +120,48 @@ def _spread(weights: np.ndarray) -> Column:
 
 @dataclass(frozen=True)
 class _RatingsByUser:
-    """The ratings of ordinary users, partitioned by user, and beside them those of hot users."""
+    """The ratings in blocks by user, where they stay for all passes."""
 
-    of_ordinary_users: DataFrame
-    of_hot_users: DataFrame
-    hot: dict[str, list]
+    blocks: BlockedRatings
     penalty: float
 
-    def leftovers(self, value: Column, **lookups: DataFrame) -> DataFrame:
-        """Per rating: `movie_id`, and as `leftover` the value less its user's shrunk mean."""
+    def leftovers(self, state: DataFrame, mean: float | None = None) -> DataFrame:
+        """Per movie and block: the sum, as `leftover`, of a value less its user's shrunk mean.
 
-        def valued(rows: DataFrame) -> DataFrame:
-            joined = attach(rows, hot=self.hot, **lookups)
-            return joined.select("user_id", "movie_id", value.alias("value"))
+        The value of a rating is its movie's `p`, or given the `mean` its deviation from that.
+        """
+        in_block = partial(_leftovers_in_block, self.penalty, mean)
+        found = self.blocks.map_with(state.select("movie_id", "p"), in_block, _SUMS)
+        if self.blocks.any_split:
+            found = materialize(found)
+            of_split_users = (
+                found.where("is_user")
+                .groupBy(F.col("id").alias("user_id"))
+                .agg(F.expr(f"-sum(total) / (sum(n) + {self.penalty}D) AS owed"))
+            )
+            found = found.union(self.blocks.map_with(of_split_users, _owed_in_block, _SUMS))
+        return found.where("NOT is_user").selectExpr("id AS movie_id", "total AS leftover")
 
-        totals = {"total": F.sum("value"), "n": F.count("*")}
-        rows = valued(self.of_ordinary_users).withColumns(
-            {name: total.over(Window.partitionBy("user_id")) for name, total in totals.items()}
-        )
-        if self.hot["user_id"]:
-            hot = valued(self.of_hot_users)
-            # One row per hot user, of which there are at most MAX_HOT_KEYS.
-            per_user = hot.groupBy("user_id").agg(*(c.alias(name) for name, c in totals.items()))
-            rows = rows.unionByName(hot.join(F.broadcast(per_user), "user_id"))
-        return rows.selectExpr("movie_id", f"value - total / (n + {self.penalty}D) AS leftover")
-
-
-@contextmanager
-def _held_by_user(
-    train: DataFrame, size: int, hot: dict, penalty: float
-) -> Iterator[_RatingsByUser]:
-    rows = train.select("user_id", "movie_id", "rating")
-    is_hot = F.col("user_id").isin(hot["user_id"])
-    ordinary = rows.where(~is_hot).repartition(parts_for(size, RATINGS_PER_TASK), "user_id")
-    held = [ordinary.sortWithinPartitions("user_id").persist(), rows.where(is_hot).persist()]
-    try:
-        yield _RatingsByUser(*held, hot, penalty)
-    finally:
-        for part in held:
-            part.unpersist()
+
+def _leftovers_in_block(penalty: float, mean: float | None, rows: pa.Table) -> pa.Table:
+    """The sums per movie, and those of the split users, whose means are not known yet."""
+    values = rows["p"].to_numpy() if mean is None else rows["rating"].to_numpy() - mean
+    users = rows["user_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    shrunk_means = np.bincount(users, values) / (np.bincount(users) + penalty)
+    is_split = rows["is_split"].to_numpy()
+    of_movies = _sums_by("movie_id", rows, values - np.where(is_split, 0, shrunk_means[users]))
+    of_users = _sums_by("user_id", rows.filter(is_split), values[is_split])
+    return pa.concat_tables([of_movies, of_users])
+
+
+def _owed_in_block(rows: pa.Table) -> pa.Table:
+    return _sums_by("movie_id", rows, rows["owed"].to_numpy())
+
+
+def _sums_by(key: str, rows: pa.Table, values: np.ndarray) -> pa.Table:
+    ids, owners, counts = np.unique(rows[key].to_numpy(), return_inverse=True, return_counts=True)
+    is_user, totals = np.full(len(ids), key == "user_id"), np.bincount(owners, values).astype(float)
+    return pa.table({"is_user": is_user, "id": ids, "total": totals, "n": counts})
 
 
 @dataclass(frozen=True)
@@ -195,7 +202,7 @@ def _solve(
     """
     size = len(attributes.recovery)
     state = rated.selectExpr("*", "0D AS t", "0D AS p")
-    state, _, scaled_r = _pass(state, ratings.leftovers(F.col("rating") - mean), F.lit(0.0), size)
+    state, _, scaled_r = _pass(state, ratings.leftovers(state, mean), F.lit(0.0), size)
     state = state.withColumnRenamed("q", "r")
     image_of_t, image_of_p, beta = np.zeros(size), np.zeros(size), 0.0
     t, r, p, q = map(F.col, "trpq")
@@ -206,7 +213,7 @@ def _solve(
         image_of_p = scaled_r + attributes.scaled_gram @ lift + beta * image_of_p
         state, found, scaled_q = _pass(
             state,
-            ratings.leftovers(p, movie_id=state.select("movie_id", "p")),
+            ratings.leftovers(state),
             (p - _spread(attributes.recovery @ image_of_p)) * ratings.penalty,
             size,
             largest_move="max(abs(r) / diagonal)",

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.session import is_local
+from halfstar.session import is_local, shuffle_partitions
 from halfstar.sources.files import locate
 
 _RUN_FOLDER = f"halfstar-{uuid.uuid4().hex}"
@@ -50,6 +50,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """The number of buckets in the tables of `write_bucketed`."""
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(shuffle_partitions(spark), most)
+
+
+def write_bucketed(rows: DataFrame, key: str, path: str, **options: str) -> DataFrame:
+    """Store rows at a new path so that grouping or joining them by `key` never shuffles them."""
+    spark, name = rows.sparkSession, f"halfstar_{uuid.uuid4().hex}"
+    rows.write.bucketBy(bucket_count(spark), key).saveAsTable(name, "parquet", path=path, **options)
+    stored = spark.table(name)
+    # The DataFrame keeps the files and their bucketing, so the catalogue entry can go.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def observed(rows: DataFrame, **totals: str | Column) -> tuple[DataFrame, Observation]:
     """The same rows, and named aggregates that are filled in when the rows are written."""
     observation = Observation()
