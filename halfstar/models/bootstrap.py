@@ -71,18 +71,30 @@ def _resample_totals(resamples: int, batches: Iterator[pa.RecordBatch]) -> Itera
 def poisson_weights(keys: np.ndarray, copies: np.ndarray, resamples: int) -> Iterator[np.ndarray]:
     """For each resample, a Poisson(`copies`) weight per row that depends only on the row's key.
 
-    Nearly all rows have one copy. Theirs are looked up in a table of 65,536 quantiles, by the top
-    bits of a SplitMix64 sequence that starts at the key. The others get a generator each.
+    A SplitMix64 sequence that starts at the key gives uniform numbers, which are looked up in the
+    distribution for the row's number of copies. Nearly all rows have one, and a faster table.
     """
-    distribution = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 10)]))
-    quantiles = np.searchsorted(distribution * 2**16, np.arange(2**16) + 0.5).astype(float)
+    single = np.searchsorted(_poisson_table(1)[1] * 2**16, np.arange(2**16) + 0.5).astype(float)
     repeated = np.flatnonzero(copies > 1)
-    drawn = [np.random.default_rng(keys[i]).poisson(copies[i], resamples) for i in repeated]
+    means, table_of = np.unique(np.append(copies[repeated], 1), return_inverse=True)
+    tables = [_poisson_table(mean) for mean in means]
+    # Table i is laid out from i to i + 1, so that one search serves all rows.
+    values = np.concatenate([counts for counts, _ in tables])
+    levels = np.concatenate([i + shares for i, (_, shares) in enumerate(tables)])
     state = keys
-    for of_repeated in np.reshape(drawn, (len(repeated), resamples)).T:
+    for _ in range(resamples):
         state = state + _SPLITMIX[0]
         mixed = (state ^ (state >> 30)) * _SPLITMIX[1]
         mixed = (mixed ^ (mixed >> 27)) * _SPLITMIX[2]
-        weights = quantiles[(mixed >> 48).view(np.int64)]
-        weights[repeated] = of_repeated
+        weights = single[(mixed >> 48).view(np.int64)]
+        uniform = ((mixed[repeated] >> 40) + 0.5) / 2**24
+        weights[repeated] = values[np.searchsorted(levels, table_of[:-1] + uniform)]
         yield weights
+
+
+def _poisson_table(mean: int) -> tuple[np.ndarray, np.ndarray]:
+    """The counts within eight standard deviations of the mean, and their cumulative shares."""
+    reach = int(8 * mean**0.5) + 4
+    counts = np.arange(max(mean - reach, 0), mean + reach)
+    heights = np.cumprod(np.append(1.0, mean / counts[1:]))
+    return counts, np.cumsum(heights) / heights.sum()
