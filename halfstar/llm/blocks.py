@@ -6,7 +6,6 @@ about six bytes per hash and no positions, and a hash that a third of all docume
 sent only once by each block.
 """
 
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,9 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from halfstar.llm.arrays import offsets_of, opens_run, row_bytes
-from halfstar.session import shuffle_partitions
 from halfstar.sources.files import locate
-from halfstar.sources.scratch import materialize_with_totals, scratch_path
+from halfstar.sources.scratch import (
+    bucket_count,
+    materialize_with_totals,
+    scratch_path,
+    write_bucketed,
+)
 
 BLOCK_BYTES = 4 << 20
 
@@ -72,19 +75,11 @@ def store_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
             yield pa.record_batch([*batch.columns, first + block, place], schema.names)
 
     spark = docs.sparkSession
-    n_buckets = min(
-        shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    )
-    name, path = f"halfstar_blocks_{uuid.uuid4().hex}", scratch_path(spark, "blocks")
-    docs.mapInArrow(number, schema).write.bucketBy(n_buckets, "block").saveAsTable(
-        name, "parquet", path=path, compression="zstd"
-    )
-    rows = spark.table(name)
-    # The DataFrame keeps the files and their bucketing, so the catalogue entry can go.
-    spark.sql(f"DROP TABLE {name}")
+    path = scratch_path(spark, "blocks")
+    rows = write_bucketed(docs.mapInArrow(number, schema), "block", path, compression="zstd")
     file_system, folder = locate(spark, path)
     stored_bytes = file_system.getContentSummary(folder).getLength()
-    n_ranges = max(stored_bytes // STORED_BYTES_PER_RANGE, 3 * n_buckets)
+    n_ranges = max(stored_bytes // STORED_BYTES_PER_RANGE, 3 * bucket_count(spark))
     return Blocks(rows, min(n_ranges.bit_length(), 32), lambda: file_system.delete(folder, True))
 
 

@@ -1,7 +1,8 @@
 """A toxicity classifier that is kept from blaming the mere mention of a group.
 
-The model is a sparse logistic regression on which words, word beginnings and word pairs a text
-holds. Weights are never negative, so no amount of harmless text can bury an insult.
+The model is a sparse logistic regression on words, word beginnings and word pairs. Each counts in
+two ways: by its presence, which suits insults, and by its density, which suits words that are
+harmless now and then. Weights are never negative, so harmless text cannot cancel an insult.
 
 Groups are named more often in abuse than elsewhere, and a plain classifier learns their names. With
 counterfactual logit pairing (Garg et al., 2019), each labelled sentence that names a group is paired
@@ -20,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.measures import TIE_DECIMALS
 from halfstar.llm.additive import prior_log_odds, sigmoid
-from halfstar.llm.arrays import HashSet, mix, offsets_of, opens_run, owners_of, text_slices
+from halfstar.llm.arrays import HashSet, mix, offsets_of, owners_of, text_slices
 from halfstar.llm.scoring import score_texts
 from halfstar.llm.tables import labelled_sample
 from halfstar.llm.text import Texts, Words, eight_bytes, widen
@@ -43,21 +45,27 @@ IDENTITY_TERMS = (
 
 MAX_TRAINING_ROWS = 20_000
 
-# Bounds on what is fitted: sentence pairs per sampled text, and features looked at and kept.
+# Bounds on what is fitted: sentence pairs per sampled text, features looked at, and columns kept.
 MAX_PAIRS_PER_TEXT = 8
 MAX_CANDIDATES = 1 << 18
-MAX_FEATURES = 4096
+MAX_COLUMNS = 4096
 
 # Word beginnings of these many bytes carry what is learned over to other forms of a word.
-STEM_BYTES = (4, 5)
+STEM_BYTES = (4, 5, 6, 7)
+
+# A feature's density runs from 0 to 1, which it reaches at this many occurrences per word.
+FULL_DENSITY = 0.02
 
 N_STEPS = 400
 STEP_SIZE = 0.3
 
+# Insults come in company. Hiding this share of a text's features makes each one count on its own.
+DROPOUT = 0.3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are `bias` plus the `weights` of the sorted `features` it holds."""
+    """Sorted `features`, each with a row of `weights` for presence and density, and a `bias`."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -65,8 +73,9 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
-        rows, columns = _held(texts, HashSet(self.features))
-        return sigmoid(self.bias + np.bincount(rows, self.weights[columns], len(texts)))
+        rows, columns, values = _design(texts, HashSet(self.features))
+        sums = np.bincount(rows, values * self.weights.ravel()[columns], len(texts))
+        return sigmoid(self.bias + sums)
 
 
 def fit_toxicity(
@@ -88,13 +97,13 @@ def fit_toxicity(
     sample, found = materialize_with_totals(
         labelled_sample(docs, labels, "toxic", max_rows), toxic_share="avg(label)"
     )
-    features = _telling_features(sample, found["toxic_share"] or 0.0)
+    features, is_used = _telling_features(sample, found["toxic_share"] or 0.0)
     swapper = IdentitySwapper(identity_terms)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = HashSet(features)
         for batch in text_slices(batches):
-            yield _examples(batch["doc_id"], batch["label"], known, batch["text"])
+            yield _examples(batch["doc_id"], batch["label"], known, is_used, batch["text"])
             pairs = [
                 (row, *pair)
                 for row, text in enumerate(batch["text"].to_pylist())
@@ -103,12 +112,13 @@ def fit_toxicity(
             if pairs:
                 rows, *versions = map(pa.array, zip(*pairs))
                 no_labels = pa.nulls(len(pairs), pa.int32())
-                yield _examples(batch["doc_id"].take(rows), no_labels, known, *versions)
+                yield _examples(batch["doc_id"].take(rows), no_labels, known, is_used, *versions)
 
-    schema = "doc_id long, label int, columns array<int>, signs array<byte>"
+    schema = "doc_id long, label int, columns array<int>, values array<float>"
     table = sample.mapInArrow(examples, schema).toArrow().sort_by("doc_id")
-    weights, bias = _descend(table, len(features), pairing, sparsity)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    weights, bias = _descend(table, len(is_used), pairing, sparsity)
+    weights = weights.reshape(-1, 2)
+    return ToxicityModel(features[weights.any(axis=1)], weights[weights.any(axis=1)], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, carry: Sequence[str] = ()) -> DataFrame:
@@ -156,9 +166,12 @@ def _is_separator(data: np.ndarray) -> np.ndarray:
     return between
 
 
-def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _words(texts: pa.Array) -> Words:
+    return Words(Texts(pc.utf8_lower(texts)), is_separator=_is_separator)
+
+
+def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, the hashes of all its occurrences and their rows."""
-    words = Words(Texts(pc.utf8_lower(texts)), is_separator=_is_separator)
     hashes, rows = words.hashes(), owners_of(words.counts)
     yield hashes, rows
     together = rows[:-1] == rows[1:]
@@ -169,22 +182,25 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield mix(beginnings[long_enough] & ((1 << 8 * size) - 1)), rows[long_enough]
 
 
-def _held(texts: pa.Array, known: HashSet) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and the place of a known feature that it holds, in order."""
-    keys = []
-    for hashes, rows in _occurrences(texts):
+def _design(texts: pa.Array, known: HashSet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, columns and values: a known feature's presence in column 2i, its density in 2i + 1."""
+    words, keys = _words(texts), []
+    for hashes, rows in _occurrences(words):
         present, places = known.find(hashes)
         keys.append(rows[present] << 32 | places)
-    keys = np.sort(np.concatenate(keys))
-    return np.divmod(keys[opens_run(keys)], 1 << 32)
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    rows, places = np.divmod(keys, 1 << 32)
+    density = np.minimum(counts / (FULL_DENSITY * words.counts[rows]), 1)
+    values = np.column_stack([np.ones(len(keys)), density])
+    return rows.repeat(2), (2 * places[:, None] + [0, 1]).ravel(), values.ravel()
 
 
-def _telling_features(sample: DataFrame, toxic_share: float) -> np.ndarray:
-    """Of the features that recur in toxic texts, those most clearly tied to the label, sorted."""
+def _telling_features(sample: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features most clearly tied to the label, and which of their columns are."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            for hashes, rows in _occurrences(batch["text"]):
+            for hashes, rows in _occurrences(_words(batch["text"])):
                 _, first = np.unique(mix(hashes) + rows.view(np.uint64), return_index=True)
                 yield pa.record_batch({"feature": hashes[first].view(np.int64)})
 
@@ -199,63 +215,67 @@ def _telling_features(sample: DataFrame, toxic_share: float) -> np.ndarray:
     )
     candidates = np.sort(recurring.toArrow()["feature"].to_numpy().view(np.uint64))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = HashSet(candidates), np.zeros((2, len(candidates)), np.int64)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, (excess, squares) = HashSet(candidates), np.zeros((2, 2 * len(candidates)))
         for batch in text_slices(batches):
-            rows, places = _held(batch["text"], known)
-            np.add.at(counts, (batch["label"].to_numpy()[rows], places), 1)
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch([seen, *counts[:, seen]], ["place", "n_clean", "n_toxic"])
-
-    n_texts = F.sum(F.col("n_clean") + F.col("n_toxic"))
-    excess = (F.sum("n_toxic") - toxic_share * n_texts) / F.sqrt(n_texts)
+            rows, columns, values = _design(batch["text"], known)
+            np.add.at(excess, columns, values * (batch["label"].to_numpy()[rows] - toxic_share))
+            np.add.at(squares, columns, values**2)
+        seen = np.flatnonzero(squares)
+        yield pa.record_batch({"column": seen, "excess": excess[seen], "squares": squares[seen]})
+
+    # The score statistic of a column on its own, damped for those that are hardly ever above 0.
+    evidence = F.round(F.sum("excess") / F.sqrt(F.sum("squares") + 0.5), TIE_DECIMALS)
     best = (
-        sample.mapInArrow(count, "place long, n_clean long, n_toxic long")
-        .groupBy("place")
-        .agg(excess.alias("excess"))
-        .where(F.col("excess") > 3 * (toxic_share * (1 - toxic_share)) ** 0.5)
-        .orderBy(F.desc("excess"), "place")
-        .limit(MAX_FEATURES)
+        sample.mapInArrow(add_up, "column long, excess double, squares double")
+        .groupBy("column")
+        .agg(evidence.alias("evidence"))
+        .where(F.col("evidence") > 3 * (toxic_share * (1 - toxic_share)) ** 0.5)
+        .orderBy(F.desc("evidence"), "column")
+        .limit(MAX_COLUMNS)
     )
-    return candidates[np.sort(best.toArrow()["place"].to_numpy())]
+    is_used = np.zeros((len(candidates), 2), bool)
+    is_used.flat[best.toArrow()["column"].to_numpy()] = True
+    return candidates[is_used.any(axis=1)], is_used[is_used.any(axis=1)].ravel()
 
 
 def _examples(
-    doc_ids: pa.Array, labels: pa.Array, known: HashSet, texts: pa.Array, minus: pa.Array = None
+    doc_ids: pa.Array, labels: pa.Array, known: HashSet, is_used: np.ndarray, *versions: pa.Array
 ) -> pa.RecordBatch:
-    """Sparse rows with 1 for each feature of a text, and -1 for each of its counterpart."""
-    rows, columns = _held(texts, known)
-    signs = np.ones(len(rows), np.int8)
-    if minus is not None:
-        rows, columns = np.hstack([(rows, columns), _held(minus, known)])
-        signs = np.pad(signs, (0, len(rows) - len(signs)), constant_values=-1)
+    """Sparse rows with the used columns of a text, less those of its second version if given."""
+    designs = [_design(texts, known) for texts in versions]
+    rows, columns, values = (np.concatenate(parts) for parts in zip(*designs))
+    values[len(designs[0][0]) :] *= -1
     order = np.argsort(rows, kind="stable")
-    bounds = offsets_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
+    order = order[is_used[columns[order]]]
+    bounds = offsets_of(np.bincount(rows[order], minlength=len(labels))).astype(np.int32)
     return pa.record_batch(
         {
             "doc_id": doc_ids,
             "label": labels,
             "columns": pa.ListArray.from_arrays(bounds, columns[order].astype(np.int32)),
-            "signs": pa.ListArray.from_arrays(bounds, signs[order]),
+            "values": pa.ListArray.from_arrays(bounds, values[order].astype(np.float32)),
         }
     )
 
 
 def _descend(
-    examples: pa.Table, n_features: int, pairing: float, sparsity: float
+    examples: pa.Table, n_columns: int, pairing: float, sparsity: float
 ) -> tuple[np.ndarray, float]:
     """The weights and the bias, by projected Adam steps. Rows without a label are pairs."""
     is_text = examples["label"].is_valid().to_numpy()
     labels = examples["label"].fill_null(0).to_numpy()
     rows = owners_of(pc.list_value_length(examples["columns"]).to_numpy())
-    columns, signs = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "signs"))
-
-    values = np.append(np.zeros(n_features), prior_log_odds(labels[is_text]))
-    mean, square = np.zeros((2, n_features + 1))
-    for step in range(1, N_STEPS + 1 if n_features else 0):
-        sums = np.bincount(rows, signs * values[columns], len(examples))
+    columns, cells = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
+
+    values = np.append(np.zeros(n_columns), prior_log_odds(labels[is_text]))
+    in_pair, rng = ~is_text[rows], np.random.default_rng(0)
+    mean, square = np.zeros((2, n_columns + 1))
+    for step in range(1, N_STEPS + 1 if n_columns else 0):
+        shown = cells * (in_pair | (rng.random(len(cells)) >= DROPOUT))
+        sums = np.bincount(rows, shown * values[columns], len(examples))
         slopes = np.where(is_text, sigmoid(sums + values[-1]) - labels, 2 * pairing * sums)
-        gradient = np.bincount(columns, signs * slopes[rows], n_features) + sparsity
+        gradient = np.bincount(columns, shown * slopes[rows], n_columns) + sparsity
         gradient = np.append(gradient, slopes[is_text].sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
