@@ -42,8 +42,11 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name)
             else:
                 option = "--" + parameter.name.replace("_", "-")
-                kind = str if default is None else type(default)
-                command.add_argument(option, type=kind, default=default, help=f"default: {default}")
+                example, n_values = (default[0], "+") if type(default) is tuple else (default, None)
+                kind = str if example is None else type(example)
+                command.add_argument(
+                    option, type=kind, nargs=n_values, default=default, help=f"default: {default}"
+                )
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=50, help="default: 50")
     return parser

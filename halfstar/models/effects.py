@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.measures import expressions, number
-from halfstar.operators.skew import attach
+from halfstar.operators.skew import Hot, attach
 from halfstar.sources.scratch import materialize, materialize_with_totals
 from halfstar.sources.store import Version
 
@@ -44,6 +44,7 @@ class EffectsModel:
         rows: DataFrame,
         movie_columns: DataFrame | None = None,
         user_columns: DataFrame | None = None,
+        hot: Hot | None = None,
     ) -> DataFrame:
         """Add `mean`, both supports and effects (0 if unseen) and the unclipped `prediction`.
 
@@ -57,7 +58,7 @@ class EffectsModel:
         parts = ("movie_support", "movie_effect", "user_support", "user_effect")
         filled = {part: F.expr(f"coalesce({part}, 0)") for part in parts}
         return (
-            attach(rows, movie_id=movies, user_id=users)
+            attach(rows, hot=hot, movie_id=movies, user_id=users)
             .withColumns({"mean": number(self.mean), **filled})
             .selectExpr("*", "mean + movie_effect + user_effect AS prediction")
         )
@@ -124,18 +125,26 @@ def add_up_movies(ratings: DataFrame) -> DataFrame:
     )
 
 
-def fit_effects(train: DataFrame, penalty: float = DEFAULT_PENALTY) -> EffectsModel:
-    """Fit the movie effects and then the user effects, in one pass each."""
-    totals = MovieTotals.of(train)
+def fit_effects(
+    train: DataFrame,
+    penalty: float = DEFAULT_PENALTY,
+    totals: MovieTotals | None = None,
+    hot: Hot | None = None,
+) -> EffectsModel:
+    """Fit the movie effects and then the user effects, in one pass each.
+
+    A caller who has the training rows' `totals` already saves the first pass.
+    """
+    totals = totals or MovieTotals.of(train)
     movies = totals.with_effect(penalty).select("movie_id", "movie_support", "movie_effect")
-    return fit_user_effects(train, totals.mean, movies, penalty)
+    return fit_user_effects(train, totals.mean, movies, penalty, hot)
 
 
 def fit_user_effects(
-    train: DataFrame, mean: float | None, movies: DataFrame, penalty: float
+    train: DataFrame, mean: float | None, movies: DataFrame, penalty: float, hot: Hot | None = None
 ) -> EffectsModel:
     """Complete a model whose mean and movie effects are given."""
-    users = _user_effects(train, mean, movies, {"effect": penalty})
+    users = _user_effects(train, mean, movies, {"effect": penalty}, hot)
     return EffectsModel(mean, penalty, movies, users)
 
 
@@ -164,7 +173,11 @@ def predict_at_penalties(
 
 
 def _user_effects(
-    train: DataFrame, mean: float | None, movies: DataFrame, penalties: Mapping[str, float]
+    train: DataFrame,
+    mean: float | None,
+    movies: DataFrame,
+    penalties: Mapping[str, float],
+    hot: Hot | None = None,
 ) -> DataFrame:
     """A scratch table with `user_support`, and `user_<name>` fitted after `movie_<name>`."""
     effects = (
@@ -172,7 +185,7 @@ def _user_effects(
         for name, penalty in penalties.items()
     )
     return materialize(
-        attach(train, movie_id=movies)
+        attach(train, hot=hot, movie_id=movies)
         .withColumn("mean", number(mean))
         .groupBy("user_id")
         .agg(*expressions("count(1) AS user_support", *effects))

@@ -1,8 +1,9 @@
 """Movie effects that are kept current from daily batches, without reading the history again.
 
 What is stored are each movie's count and sum, to which a day is simply added. The effects are
-derived on reading, because a change of the overall mean moves all of them. The days that have
-been added are published together with the totals, so a day counts once wherever a run stops.
+derived on reading, because a change of the overall mean moves all of them. The ids of the events
+that a run adds are published together with its totals, so an event counts once wherever a run
+stops, and however often or in how many pieces its day is offered.
 """
 
 from datetime import date
@@ -14,38 +15,50 @@ from halfstar.functions.clock import received_date
 from halfstar.functions.measures import sums
 from halfstar.models.effects import DEFAULT_PENALTY, OVERALL, MovieTotals, add_up_movies
 from halfstar.operators.merge import event_counts
-from halfstar.sources.scratch import observed
-from halfstar.sources.store import Store
+from halfstar.sources.scratch import materialize_with_totals, observed
+from halfstar.sources.store import Store, Version
 
 
 def start_from_history(store: Store, ratings: DataFrame) -> None:
     """Store the totals of the history, unless the store has been started before."""
     if store.latest() is None:
-        _publish(store, add_up_movies(ratings).selectExpr("*", "0L AS n_new"), days=[])
+        with store.new_version() as version:
+            _write_totals(version, add_up_movies(ratings).selectExpr("*", "0L AS n_new"), days={})
 
 
-def add_days(store: Store, feed: DataFrame, before: date | None = None) -> list[str]:
-    """Add the feed's days of receipt that are not yet in the totals, and return them.
+def add_events(store: Store, feed: DataFrame, before: date | None = None) -> list[str]:
+    """Add the feed's events that are not yet in the totals, and return their days of receipt.
 
-    A day is added whole and once, so pass the day that is still open as `before`. A backlog of
-    several days costs one pass, not one per day.
+    Events received on the day `before` or later are left for another run. A backlog of several
+    days is added at once, and is checked only against the stored ids of those days.
     """
     saved = store.current()
-    events = feed.where(event_counts()).withColumn("day", received_date().cast("string"))
-    pending = events.where(~F.col("day").isin(saved.notes["days"]))
+    runs_by_day = saved.notes["days"]
+    day = received_date().cast("string").alias("day")
+    events = feed.where(event_counts()).select("event_id", "movie_id", "rating", day)
     if before is not None:
-        pending = pending.where(F.col("day") < before.isoformat())
-    days = sorted(row.day for row in pending.select("day").distinct().collect())
+        events = events.where(F.col("day") < before.isoformat())
+    known = [row.day for row in events.select("day").distinct().collect() if row.day in runs_by_day]
+    events = events.dropDuplicates(["event_id"])
+    if known:
+        tables = {f"{store.folder}/{run}/events" for day in known for run in runs_by_day[day]}
+        applied = store.spark.read.parquet(*tables).where(F.col("day").isin(known))
+        events = events.join(applied, "event_id", "left_anti")
+
+    pending, found = materialize_with_totals(events, days="concat_ws(' ', collect_set(day))")
+    days = sorted(found["days"].split())
     if days:
-        delivered_once = pending.select("event_id", "movie_id", "rating").distinct()
-        additions = add_up_movies(delivered_once).selectExpr("*", "movie_support AS n_new")
+        additions = add_up_movies(pending).selectExpr("*", "movie_support AS n_new")
         totals = (
             saved.read("totals")
             .unionByName(additions)
             .groupBy("movie_id")
             .agg(*sums("movie_support", "rating_sum", "n_new"))
         )
-        _publish(store, totals, saved.notes["days"] + days)
+        with store.new_version() as version:
+            version.write("events", pending.select("event_id", "day"))
+            grown = {day: [*runs_by_day.get(day, []), version.name] for day in days}
+            _write_totals(version, totals, runs_by_day | grown)
     return days
 
 
@@ -58,8 +71,8 @@ def current_effects(store: Store, penalty: float = DEFAULT_PENALTY) -> DataFrame
     )
 
 
-def _publish(store: Store, totals: DataFrame, days: list[str]) -> None:
+def _write_totals(version: Version, totals: DataFrame, days: dict[str, list[str]]) -> None:
+    """`days` names, for each day of receipt, the versions that hold ids of its events."""
     watched, overall = observed(totals, **OVERALL)
-    with store.new_version() as version:
-        version.write("totals", watched)
-        version.notes.update(overall=overall.get, days=sorted(days))
+    version.write("totals", watched)
+    version.notes.update(overall=overall.get, days=days)

@@ -24,6 +24,9 @@ SUMMARY_COLUMNS = ("n_movies", "n_raters", "raters_per_movie", "mean_rating", "s
 # The precision of means and deviations in the summaries that are meant for reading.
 SUMMARY_DECIMALS = 3
 
+# The trend at a release year is drawn from the years less than this far away.
+TREND_REACH = 15
+
 
 def movie_totals(ratings: DataFrame, *keys: str) -> DataFrame:
     """The `TOTALS` per movie and further keys."""
@@ -148,15 +151,16 @@ def mean_histogram(means: DataFrame, name: str, width: float = 0.25) -> DataFram
 
 def year_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """`n_ratings` and `mean_rating` per `release_year`; unknown years share the null row."""
-    return (
-        movie_totals(ratings)
-        .join(movie_years(movies), "movie_id", "left")
-        .groupBy("release_year")
-        .agg(*sums("n_ratings"), F.expr("sum(rating_sum) / sum(n_ratings) AS mean_rating"))
-    )
+    return pool_years(movie_totals(ratings).join(movie_years(movies), "movie_id", "left"))
+
+
+def pool_years(rated_movies: DataFrame) -> DataFrame:
+    """`year_means` from the `TOTALS` and `release_year` of each movie."""
+    mean = F.expr("sum(rating_sum) / sum(n_ratings) AS mean_rating")
+    return rated_movies.groupBy("release_year").agg(*sums("n_ratings"), mean)
 
 
-def year_trend(means: DataFrame, reach: int) -> DataFrame:
+def year_trend(means: DataFrame, reach: int = TREND_REACH) -> DataFrame:
     """The dated rows of `year_means` with `trend`, a locally weighted straight line through them.
 
     The line for a year is fitted to the ratings of the years less than `reach` away, with tricube

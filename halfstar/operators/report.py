@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.genres import NO_GENRES
 from halfstar.functions.measures import expressions, mean_and_spread, sums
 from halfstar.functions.titles import decade
 from halfstar.operators import describe, toplists
-from halfstar.operators.catalogue import movie_traits, per_genre
+from halfstar.operators.catalogue import movie_traits, per_genre, tag_bridge, with_release
+from halfstar.operators.ranking import top_per_group, with_place
 from halfstar.operators.reshape import stack
 from halfstar.operators.skew import attach
 from halfstar.session import concurrently
@@ -34,12 +36,51 @@ def report_tables(split: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
         "rating_histogram": describe.rating_shares(split),
         "movie_mean_histogram": describe.mean_histogram(rated_movies, "n_movies"),
         "user_mean_histogram": describe.mean_histogram(users, "n_users"),
+        "release_year_trend": describe.year_trend(describe.pool_years(rated_movies)),
         "top_movies": toplists.best_of_all_time(stats),
         "top_movie_per_decade": toplists.best_per_decade(stats),
         "top_movie_per_genre": toplists.best_per_genre(stats),
     }
 
 
+def tag_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """For each rated tag of the catalogue's own vocabulary: statistics, place and best movie.
+
+    The vocabulary may be of any size. Only the count of raters needs single ratings, and they
+    carry a number in place of the tag's text.
+    """
+    spark = ratings.sparkSession
+    per_rater = describe.movie_totals(ratings, "user_id")
+    per_movie = per_rater.groupBy("movie_id").agg(
+        *sums(*describe.TOTALS), F.count("*").alias("n_raters")
+    )
+    listed = with_release(movies).join(per_movie, "movie_id").withColumns(mean_and_spread())
+    bridge, rated = concurrently(
+        spark,
+        lambda: materialize(tag_bridge(movies).where(F.col("tag") != NO_GENRES)),
+        lambda: materialize(listed.drop("genres")),
+    )
+    labels = materialize(
+        bridge.select("tag").distinct().withColumn("label", F.monotonically_increasing_id())
+    )
+    bridge = materialize(attach(bridge, "inner", tag=labels).select("movie_id", "label"))
+    tagged = bridge.join(rated, "movie_id")
+    raters = attach(ratings, "inner", movie_id=bridge).select("label", "user_id").distinct()
+    best = top_per_group(toplists.well_known(tagged), "label", toplists.best_first(), 1).selectExpr(
+        "label", *(f"{name} AS top_{name}" for name in ("movie_id", "title", "mean_rating"))
+    )
+    statistics = describe.statistics_by_label(tagged, raters).join(labels, "label")
+    return with_place(statistics.join(best, "label", "left"), [F.desc("mean_rating"), "tag"]).select(
+        "tag",
+        F.col("place").cast("int"),
+        "n_movies",
+        "mean_release_year",
+        *describe.SUMMARY_COLUMNS[1:],
+        "mean_date",
+        *best.columns[1:],
+    )
+
+
 def _movie_summary(split: DataFrame, traits: DataFrame) -> DataFrame:
     return (
         describe.movie_totals(split, "subset", "user_id")

@@ -84,6 +84,8 @@ def draw(copies: DataFrame, seed: int, share: Fraction = TENTH, lottery: str = "
 
     Draws that differ in the seed or in the name of the lottery are independent.
     """
+    # Through its text, so that 0.1 is a tenth and not the nearest binary fraction.
+    share = Fraction(str(share))
     if not 0 < share <= 1:
         raise ValueError(f"The share must be above 0 and at most 1, not {share}")
     strata = find_strata(copies)

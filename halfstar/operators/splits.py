@@ -7,25 +7,28 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.clock import in_holdout_tenth, in_training_tenth
 from halfstar.operators.sampling import TENTH, draw, number_copies
-from halfstar.operators.skew import attach, fits_broadcast
+from halfstar.operators.skew import Hot, attach, fits_broadcast
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import FailedCheck
 
 
 def strangers(ratings: DataFrame, held_out: Column) -> DataFrame:
     """`kind` ('user' or 'movie') and `id` of those that occur in held-out rows only."""
+    unseen = _users_and_movies(ratings, held_out).where("unseen")
+    return unseen.selectExpr("if(is_user, 'user', 'movie') AS kind", "id")
+
+
+def _users_and_movies(ratings: DataFrame, held_out: Column) -> DataFrame:
     sides = F.expr("stack(2, true, user_id, false, movie_id) AS (is_user, id)")
     return (
         ratings.withColumn("held_out", held_out)
         .select("held_out", sides)
         .groupBy("is_user", "id")
-        .agg(F.expr("bool_and(held_out) AS unseen"))
-        .where("unseen")
-        .selectExpr("if(is_user, 'user', 'movie') AS kind", "id")
+        .agg(F.expr("bool_and(held_out) AS unseen"), F.expr("count(1) AS n_ratings"))
     )
 
 
-def guard_holdout(ratings: DataFrame, candidate: Column) -> DataFrame:
+def guard_holdout(ratings: DataFrame, candidate: Column, hot: Hot | None = None) -> DataFrame:
     """Add `subset` ('working' or 'holdout') and `returned_for`.
 
     A model can say nothing about a user or movie that it never saw. A candidate is therefore held
@@ -42,8 +45,8 @@ def guard_holdout(ratings: DataFrame, candidate: Column) -> DataFrame:
     )
 
     def judge(rows: DataFrame) -> DataFrame:
-        marked = attach(rows.withColumn("candidate", candidate), user_id=users, movie_id=movies)
-        return marked.selectExpr(
+        marked = rows.withColumn("candidate", candidate)
+        return attach(marked, hot=hot, user_id=users, movie_id=movies).selectExpr(
             *ratings.columns,
             "if(NOT candidate OR new_user OR new_movie, 'working', 'holdout') AS subset",
             "CASE WHEN new_user AND new_movie THEN 'both' WHEN new_user THEN 'user'"
@@ -67,33 +70,42 @@ def train_and_holdout(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ratings.where(~in_holdout_tenth()), ratings.where(in_holdout_tenth())
 
 
-def clock_holdout(ratings: DataFrame) -> DataFrame:
+def clock_holdout(ratings: DataFrame, hot: Hot | None = None) -> DataFrame:
     """Add `subset`: a guarded 'holdout' of the times that end in 90 to 99, else 'working'."""
-    return guard_holdout(ratings, in_holdout_tenth()).drop("returned_for")
+    return guard_holdout(ratings, in_holdout_tenth(), hot).drop("returned_for")
 
 
-def clock_modelling_sets(ratings: DataFrame) -> DataFrame:
+def clock_modelling_sets(ratings: DataFrame, hot: Hot | None = None) -> DataFrame:
     """`clock_holdout` with its working rows as 'train' if the time ends in 0, else 'test'."""
-    return _divide_working(clock_holdout(ratings), in_training_tenth())
+    return _divide_working(clock_holdout(ratings, hot), in_training_tenth())
 
 
-def random_holdout(ratings: DataFrame, seed: int, share: Fraction = TENTH) -> DataFrame:
-    """Add `copy`, `stratum`, `drawn` and `subset`: a stratified, guarded hold-out."""
-    copies = number_copies(ratings)
+def random_holdout(
+    ratings: DataFrame, seed: int, share: Fraction = TENTH, hot: Hot | None = None
+) -> DataFrame:
+    """Add `copy`, `stratum`, `drawn` and `subset`: a stratified, guarded hold-out.
+
+    To draw several times from the same ratings, pass them through `number_copies` once.
+    """
+    copies = ratings if "copy" in ratings.columns else number_copies(ratings)
     outcome = draw(copies, seed, share)
     marked = copies.withColumns({"stratum": outcome.stratum, "drawn": outcome.drawn})
-    return guard_holdout(marked, F.col("drawn")).drop("returned_for")
+    return guard_holdout(marked, F.col("drawn"), hot).drop("returned_for")
 
 
 def random_modelling_sets(
-    ratings: DataFrame, seed: int, holdout_share: Fraction = TENTH, train_share: Fraction = TENTH
+    ratings: DataFrame,
+    seed: int,
+    holdout_share: Fraction = TENTH,
+    train_share: Fraction = TENTH,
+    hot: Hot | None = None,
 ) -> DataFrame:
     """`random_holdout`, then a second draw from the working rows for 'train'; the rest is 'test'.
 
     By default the small part is the training set, which makes fitting cheap and leaves nine
     tenths of the working rows to tell the models apart.
     """
-    split = random_holdout(ratings, seed, holdout_share)
+    split = random_holdout(ratings, seed, holdout_share, hot)
     outcome = draw(split.where("subset = 'working'"), seed, train_share, lottery="train")
     return _divide_working(split, outcome.drawn)
 
@@ -106,13 +118,26 @@ def _divide_working(split: DataFrame, in_train: Column) -> DataFrame:
 def check_same_size(result: DataFrame, source: DataFrame) -> None:
     """Fail if ratings were lost or doubled on the way from `source` to `result`."""
     sides = result.selectExpr("true AS kept").union(source.selectExpr("false AS kept"))
-    n_result, n_source = sides.selectExpr("count_if(kept)", "count_if(NOT kept)").first()
+    check_count(*sides.selectExpr("count_if(kept)", "count_if(NOT kept)").first())
+
+
+def check_count(n_result: int, n_source: int) -> None:
+    """Like `check_same_size`, for tables that have been counted already."""
     if n_result != n_source:
         raise FailedCheck(f"{n_source} ratings went in, but {n_result} came out")
 
 
-def check_guarded(split: DataFrame) -> None:
-    """Fail if a user or movie of the hold-out occurs nowhere else."""
-    n_strangers = strangers(split, F.expr("subset = 'holdout'")).count()
+def check_guarded(split: DataFrame, n_ratings: int | None = None) -> None:
+    """Fail if a user or movie of the hold-out occurs nowhere else.
+
+    Given the number of ratings that went in, the same pass checks that none was lost or doubled.
+    """
+    n_strangers, n_found = (
+        _users_and_movies(split, F.expr("subset = 'holdout'"))
+        .selectExpr("count_if(unseen)", "coalesce(sum(if(is_user, n_ratings, 0)), 0)")
+        .first()
+    )
+    if n_ratings is not None:
+        check_count(n_found, n_ratings)
     if n_strangers:
         raise FailedCheck(f"{n_strangers} users or movies occur in the hold-out only")

@@ -7,7 +7,7 @@ from halfstar.functions.genres import GENRES
 from halfstar.operators import describe
 from halfstar.operators.audit import audit
 from halfstar.operators.ranking import top
-from halfstar.operators.report import report_tables
+from halfstar.operators.report import report_tables, tag_report
 from halfstar.operators.splits import clock_holdout
 from halfstar.sources.store import job_store
 from halfstar.sources.tables import read_movies, read_ratings, read_table
@@ -52,7 +52,9 @@ def release_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.year_means(read_ratings(spark, data_dir), read_movies(spark, data_dir))
 
 
-def release_year_trend(spark: SparkSession, data_dir: str, reach: int = 15) -> DataFrame:
+def release_year_trend(
+    spark: SparkSession, data_dir: str, reach: int = describe.TREND_REACH
+) -> DataFrame:
     """The mean rating by release year with a smoothed trend, which evens out thinly rated years."""
     return describe.year_trend(release_year_means(spark, data_dir), reach)
 
@@ -80,6 +82,17 @@ def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalogue_tag_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the statistics, rank and best-rated movie of every tag that the catalogue uses.
+
+    Unlike `genre_stats`, this is not tied to the standard genres.
+    """
+    report = tag_report(read_ratings(spark, data_dir), read_movies(spark, data_dir))
+    return job_store(spark, output_dir, "tag_report").publish("tags", report)
+
+
 def monthly_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating volume, active and new raters, and mean rating by the month of rating."""
     return describe.monthly_activity(read_ratings(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the queries of `exploration` return, in SQL."""
 
-from halfstar.functions.genres import GENRES, flag_name
+from halfstar.functions.genres import GENRES, NO_GENRES, flag_name
 from halfstar.plans.common_sql import (
     COUNTED,
     DISTINCT_COUNTS,
@@ -95,6 +95,25 @@ SELECT genre, row_number() OVER (ORDER BY avg(rating) DESC, genre)::INT AS place
 FROM counted JOIN catalogue USING (movie_id) JOIN movie_genres USING (movie_id)
 GROUP BY genre"""
 
+CATALOGUE_TAG_REPORT = f"""
+WITH {COUNTED}, {catalogue()},
+tags AS (SELECT DISTINCT unnest(string_split(genres, '|')) AS tag FROM movies),
+tagged AS (
+    SELECT * FROM catalogue JOIN tags ON contains(genres, tag) JOIN counted USING (movie_id)
+    WHERE tag NOT IN ('', '{NO_GENRES}')),
+statistics AS (
+    SELECT tag, row_number() OVER (ORDER BY avg(rating) DESC, tag)::INT AS place,
+        count(DISTINCT movie_id) AS n_movies,
+        round_even(avg(release_year), 0)::INT AS mean_release_year,
+        count(DISTINCT user_id) AS n_raters, {RATERS_PER_MOVIE},
+        avg(rating) AS mean_rating, stddev_samp(rating) AS sd_rating, {MEAN_DATE}
+    FROM tagged GROUP BY tag),
+best AS (
+    SELECT tag, movie_id AS top_movie_id, title AS top_title, avg(rating) AS top_mean_rating
+    FROM tagged GROUP BY tag, movie_id, title HAVING count(DISTINCT user_id) >= 10
+    QUALIFY row_number() OVER (PARTITION BY tag ORDER BY avg(rating) DESC, movie_id) = 1)
+SELECT * FROM statistics LEFT JOIN best USING (tag)"""
+
 MONTHLY_RATING_STATS = f"""
 WITH {COUNTED},
 monthly AS (SELECT *, date_trunc('month', {RATING_DATE})::DATE AS month_start FROM counted),

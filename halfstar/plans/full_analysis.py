@@ -1,7 +1,8 @@
 """The whole analysis as one restartable job: text files in; splits, reports and a model out."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.measures import number
 from halfstar.models.comparison import compare_simple_models, leaderboard, write_final_model
-from halfstar.models.effects import EffectsModel
-from halfstar.models.tuning import TunedPenalty
+from halfstar.models.effects import EffectsModel, fit_effects
+from halfstar.models.tuning import PENALTIES, TunedPenalty
 from halfstar.operators import ingest, splits
 from halfstar.operators.report import report_tables
+from halfstar.operators.sampling import TENTH
+from halfstar.operators.skew import Hot, HotKeys
 from halfstar.plans.deliveries import write_movies, write_ratings
 from halfstar.session import concurrently
 from halfstar.sources.delimited import fingerprint
@@ -24,15 +27,21 @@ log = logging.getLogger(__name__)
 
 
 def full_analysis_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = 1
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    seed: int = 1,
+    holdout_share: Fraction = TENTH,
+    train_share: Fraction = TENTH,
+    penalties: Sequence[float] = PENALTIES,
 ) -> DataFrame:
     """Run the whole analysis, and return every rating with its subset and final prediction.
 
     The input folder holds the files `ratings.dat` and `movies.dat`, or the folders `ratings` and
     `movies`. Each stage (`ratings`, `movies`, `split`, `report`, `comparison`, `final_model`)
     publishes its tables in a folder of its own under `<output_dir>/analysis`. A stage that has been
-    published for the same files and seed is reused, so a run that was stopped goes on with what is
-    unfinished.
+    published for the same files and settings is reused, so a run that was stopped goes on with what
+    is unfinished.
     """
     stage = partial(_stage, spark, job_folder(spark, output_dir, "analysis"))
 
@@ -46,21 +55,26 @@ def full_analysis_run(
         partial(ingest_stage, "movies", write_movies),
     )
     ratings, movies = ingest.loaded_ratings(lines.read("rating_lines")), catalogue.read("movies")
-    inputs = f"ratings {lines.notes['inputs']}, movies {catalogue.notes['inputs']}, seed {seed}"
-
-    split = stage("split", inputs, partial(_write_split, ratings, movies, seed))
+    inputs = (
+        f"ratings {lines.notes['inputs']}, movies {catalogue.notes['inputs']}, seed {seed},"
+        f" shares {holdout_share} and {train_share}"
+    )
+    hot = HotKeys(ratings)
+    draw = partial(splits.random_modelling_sets, ratings, seed, holdout_share, train_share, hot)
+    split = stage("split", inputs, partial(_write_split, ratings, movies, draw))
     sets = split.read("analysis").select(*RATING_COLUMNS, "subset")
 
     def modelling() -> EffectsModel:
-        comparison = stage("comparison", inputs, partial(_write_comparison, sets, movies))
+        tuning = f"{inputs}, penalties {sorted(penalties)}"
+        comparison = stage("comparison", tuning, partial(_write_comparison, sets, movies, penalties))
         tuned = TunedPenalty(**comparison.notes["tuned"])
-        final = stage("final_model", inputs, partial(write_final_model, sets=sets, tuned=tuned))
+        final = stage("final_model", tuning, partial(_write_model, sets, tuned, hot))
         return EffectsModel.load(final)
 
     model, _ = concurrently(
         spark, modelling, partial(stage, "report", inputs, partial(_write_report, sets, movies))
     )
-    predictions = model.predict(sets).withColumn("penalty", number(model.penalty))
+    predictions = model.predict(sets, hot=hot).withColumn("penalty", number(model.penalty))
     return predictions.select(*sets.columns, "penalty", "prediction")
 
 
@@ -84,8 +98,10 @@ def _stage(
     return version
 
 
-def _write_split(ratings: DataFrame, movies: DataFrame, seed: int, version: Version) -> None:
-    sets = splits.random_modelling_sets(ratings, seed).select(*RATING_COLUMNS, "subset")
+def _write_split(
+    ratings: DataFrame, movies: DataFrame, draw: Callable[[], DataFrame], version: Version
+) -> None:
+    sets = draw().select(*RATING_COLUMNS, "subset")
     stored = version.write("analysis", ingest.analysis_table(sets, movies), partition_by="subset")
     splits.check_same_size(stored, ratings)
 
@@ -95,8 +111,16 @@ def _write_report(sets: DataFrame, movies: DataFrame, version: Version) -> None:
     version.write_all(report_tables(two_way, movies))
 
 
-def _write_comparison(sets: DataFrame, movies: DataFrame, version: Version) -> None:
-    working = sets.where("subset != 'holdout'")
-    contenders, tuned = compare_simple_models(working, F.expr("subset = 'train'"), movies)
+def _write_comparison(
+    sets: DataFrame, movies: DataFrame, penalties: Sequence[float], version: Version
+) -> None:
+    working, in_train = sets.where("subset != 'holdout'"), F.expr("subset = 'train'")
+    contenders, tuned = compare_simple_models(working, in_train, movies, penalties)
     version.write("leaderboard", leaderboard(version.spark, contenders))
+    version.write("penalty_curve", tuned.curve_table(version.spark))
     version.notes["tuned"] = tuned._asdict()
+
+
+def _write_model(sets: DataFrame, tuned: TunedPenalty, hot: Hot, version: Version) -> None:
+    model = fit_effects(sets.where("subset = 'train'"), tuned.penalty, hot=hot)
+    write_final_model(version, sets, tuned, model, hot)

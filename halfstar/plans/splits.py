@@ -1,20 +1,23 @@
 """Drawing the modelling sets, and checking that they resemble each other."""
 
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.clock import in_holdout_tenth
 from halfstar.operators import describe, sampling, splits
+from halfstar.operators.sampling import TENTH
 from halfstar.session import concurrently
+from halfstar.sources.scratch import observed
 from halfstar.sources.store import job_store
 from halfstar.sources.tables import RATING_COLUMNS, read_ratings, small_table
 
 
-def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quantile strata of the rating, with their sizes and what a draw of a tenth takes."""
+def rating_strata(spark: SparkSession, data_dir: str, share: Fraction = TENTH) -> DataFrame:
+    """The quantile strata of the rating, with their sizes and what a draw of `share` takes."""
     rows = [
-        (stratum.number, stratum.lower, stratum.upper, stratum.size, stratum.quota(sampling.TENTH))
+        (stratum.number, stratum.lower, stratum.upper, stratum.size, stratum.quota(share))
         for stratum in sampling.find_strata(read_ratings(spark, data_dir))
     ]
     schema = (
@@ -23,43 +26,52 @@ def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def stratified_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
-    """A reproducible tenth of the ratings, of exact size, that keeps their distribution."""
-    return sampling.stratified_sample(read_ratings(spark, data_dir), seed)
+def stratified_sample(
+    spark: SparkSession, data_dir: str, seed: int = 1, share: Fraction = TENTH
+) -> DataFrame:
+    """A reproducible share of the ratings, of exact size, that keeps their distribution."""
+    return sampling.stratified_sample(read_ratings(spark, data_dir), seed, share)
 
 
 def holdout_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 1,
+    holdout_share: Fraction = TENTH,
 ) -> DataFrame:
     """Store a working set and a stratified hold-out whose users and movies all occur in it.
 
     The two tables are the partitions `subset=working` and `subset=holdout` of `ratings`.
     """
     ratings = read_ratings(spark, data_dir)
-    split = splits.random_holdout(ratings, seed).drop("copy")
+    draw = partial(splits.random_holdout, ratings, seed, holdout_share)
+    split, n_ratings = concurrently(spark, draw, ratings.count)
     with job_store(spark, output_dir, "holdout_split").new_version() as version:
-        stored = version.write("ratings", split, partition_by="subset")
-        concurrently(
-            spark,
-            partial(splits.check_same_size, stored, ratings),
-            partial(splits.check_guarded, stored),
-        )
+        stored = version.write("ratings", split.drop("copy"), partition_by="subset")
+        splits.check_guarded(stored, n_ratings)
     return stored
 
 
 def train_test_holdout_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 1,
+    holdout_share: Fraction = TENTH,
+    train_share: Fraction = TENTH,
 ) -> DataFrame:
-    """Store a guarded hold-out, a training tenth of the rest, and the other nine tenths as test.
+    """Store a guarded hold-out, a training share of the rest, and all other ratings as test.
 
     The three tables are the partitions of `ratings` by `subset`.
     """
     ratings = read_ratings(spark, data_dir)
-    sets = splits.random_modelling_sets(ratings, seed)
+    sets = splits.random_modelling_sets(ratings, seed, holdout_share, train_share)
     sets = sets.selectExpr(*RATING_COLUMNS, "drawn AS first_draw", "subset")
     with job_store(spark, output_dir, "modelling_sets").new_version() as version:
+        sets, written = observed(sets, n_ratings="count(1)")
         stored = version.write("ratings", sets, partition_by="subset")
-        splits.check_same_size(stored, ratings)
+        splits.check_count(written.get["n_ratings"], ratings.count())
     return stored
 
 

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models import refresh
+from halfstar.models import promotion, refresh
 from halfstar.operators.merge import latest_ratings, merge_events
 from halfstar.sources.store import job_store
 from halfstar.sources.tables import read_ratings, read_table
@@ -29,12 +29,33 @@ def merge_rating_feed(
 def refresh_movie_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, open_day: str | None = None
 ) -> DataFrame:
-    """Add the feed's new days to the saved movie totals, and return the current effects.
+    """Add the feed's new events to the saved movie totals, and return the current effects.
 
     Events received on `open_day` (written like 2012-01-28) or later wait for a later run.
     """
     store = job_store(spark, output_dir, "movie_totals")
     refresh.start_from_history(store, read_ratings(spark, data_dir))
     before = date.fromisoformat(open_day) if open_day else None
-    refresh.add_days(store, read_table(spark, data_dir, "rating_feed"), before)
+    refresh.add_events(store, read_table(spark, data_dir, "rating_feed"), before)
     return refresh.current_effects(store)
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_days: int = 7
+) -> DataFrame:
+    """Retrain with the feed, and put the new model into service if it wins on the latest days.
+
+    'current' is fitted on the history, and 'candidate' also on the feed before its last
+    `test_days` days. Both are saved under `retraining` with their comparison. The folder
+    `model_in_service`, which `score_with_saved_model` reads, starts with the current model and
+    changes only when a candidate wins.
+    """
+    history, feed = read_ratings(spark, data_dir), read_table(spark, data_dir, "rating_feed")
+    with job_store(spark, output_dir, "retraining").new_version() as version:
+        name, winner = promotion.write_contest(version, history, feed, test_days)
+    service = job_store(spark, output_dir, "model_in_service")
+    if name == "candidate" or service.latest() is None:
+        with service.new_version() as promoted:
+            winner.save(promoted)
+            promoted.notes.update(model=name, contest=version.name)
+    return version.read("comparison")

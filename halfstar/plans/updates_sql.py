@@ -1,6 +1,6 @@
 """What the queries of `updates` return on their first run, in SQL."""
 
-from halfstar.plans.common_sql import COUNTED, EVENTS
+from halfstar.plans.common_sql import COUNTED, EVENTS, effects_by_trial, rmse
 
 _BOTH = f"""{COUNTED}, {EVENTS},
 everything AS (SELECT * FROM counted UNION ALL BY NAME SELECT * FROM counted_events)"""
@@ -19,3 +19,21 @@ WITH {_BOTH}
 SELECT movie_id, count(*) AS n_ratings, count(event_id) AS n_new, avg(rating) AS mean_rating,
     sum(rating - (SELECT avg(rating) FROM everything)) / (count(*) + 5) AS effect
 FROM everything GROUP BY movie_id"""
+
+RETRAIN_AND_PROMOTE = f"""
+WITH {_BOTH},
+marked AS (SELECT *, received_date > max(received_date) OVER () - 7 AS is_test FROM everything),
+models AS (SELECT unnest(['current', 'candidate']) AS trial),
+train AS (SELECT * FROM marked, models WHERE event_id IS NULL OR trial = 'candidate' AND NOT is_test),
+test AS (SELECT * FROM marked, models WHERE is_test),
+{effects_by_trial("train", "test")},
+scores AS (
+    SELECT trial AS model,
+        (SELECT count(*) FROM train WHERE trial = models.trial) AS n_train,
+        (SELECT count(*) FROM test WHERE trial = models.trial) AS n_test,
+        (SELECT {rmse()} FROM scored WHERE trial = models.trial) AS rmse
+    FROM models)
+SELECT *, (model = 'candidate') = coalesce(
+    (SELECT round(rmse, 9) FROM scores WHERE model = 'candidate')
+    < (SELECT round(rmse, 9) FROM scores WHERE model = 'current'), false) AS in_service
+FROM scores"""

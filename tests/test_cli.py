@@ -1,5 +1,7 @@
 """The command line."""
 
+from fractions import Fraction
+
 import pytest
 
 from halfstar import cli
@@ -15,6 +17,12 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, small_dir, tmp_pat
     assert len(saved) == 3 and all(row.n_raters >= 100 for row in saved)
 
 
+def test_shares_and_lists_are_options_too():
+    words = ["full_analysis_run", "in", "--train-share=0.9", "--penalties", "1", "2.5"]
+    options = cli.build_parser().parse_args(words)
+    assert (options.train_share, options.penalties) == (Fraction(9, 10), [1.0, 2.5])
+
+
 def test_a_result_is_printed_by_default(spark, small_dir, capsys):
     run(spark, "genre_reach", small_dir)
     assert "Film-Noir" in capsys.readouterr().out

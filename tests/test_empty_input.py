@@ -26,6 +26,9 @@ from halfstar.cli import all_jobs
         ("naive_bayes_ratings", 0),
         ("regression_tree_predictions", 0),
         ("latent_factor_recommendations", 0),
+        ("catalogue_tag_report", 0),
+        ("retrain_and_promote", 2),
+        ("split_experiments", 123),
         ("stream_top_movie_per_genre", 0),
     ],
 )

@@ -1,13 +1,17 @@
 """Stored tables that are brought up to date run by run."""
 
 import shutil
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
+import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
+from halfstar.models.effects import EffectsModel
 from halfstar.plans import updates, updates_sql
 from halfstar.sources.store import Store
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, counted_ratings, run_sql, write_tables
 
 NOON = datetime(2012, 1, 1, 12, tzinfo=UTC)
 
@@ -48,8 +52,57 @@ def test_a_failed_merge_leaves_the_earlier_table(spark, odd_dir, tmp_path):
 def test_days_added_one_by_one_equal_one_fit(spark, odd_dir, feed_without_history, tmp_path):
     output_dir, store = f"{tmp_path}/out", Store(spark, f"{tmp_path}/out/movie_totals")
     updates.refresh_movie_effects(spark, odd_dir, output_dir, open_day="2012-01-02")
-    assert store.current().notes["days"] == ["2012-01-01"]
+    assert list(store.current().notes["days"]) == ["2012-01-01"]
     for open_day in ("2012-01-03", "2012-01-03", None, None):
         effects = updates.refresh_movie_effects(spark, feed_without_history, output_dir, open_day)
     assert store.current().number == 3
     assert_same_rows(effects, run_sql(updates_sql.REFRESH_MOVIE_EFFECTS, odd_dir))
+
+
+def test_a_day_that_was_seen_at_noon_is_completed_later(spark, odd_dir, tmp_path):
+    feed = pq.read_table(f"{odd_dir}/rating_feed.parquet")
+    morning = shutil.copytree(odd_dir, f"{tmp_path}/morning")
+    pq.write_table(feed.filter(pc.field("received_at") < NOON), f"{morning}/rating_feed.parquet")
+    for data_dir in (morning, odd_dir, odd_dir, morning):
+        effects = updates.refresh_movie_effects(spark, data_dir, f"{tmp_path}/out")
+
+    history, events = counted_ratings(odd_dir), feed.to_pandas().drop_duplicates("event_id")
+    rows = pd.concat([history, events[events.user_id.notna() & events.rating.isin(history.rating)]])
+    by_movie = (rows.rating - rows.rating.mean()).groupby(rows.movie_id)
+    found = effects.toPandas().set_index("movie_id")
+    assert found.n_ratings.to_dict() == by_movie.size().to_dict()
+    assert found.effect.to_dict() == pytest.approx(dict(by_movie.sum() / (by_movie.size() + 5)))
+
+
+def promotion_tables(folder, last_stars):
+    """A history with mean 3, an older event that moves it to 4, and a test event by strangers."""
+    week_later = NOON + timedelta(days=6, hours=12)
+    feed = [(1, 2, 2, 5.0, 0, NOON)] * 2 + [(2, 3, 3, last_stars, 0, week_later)]
+    feed += [(3, None, 3, 1.0, 0, week_later + timedelta(days=30))]
+    return write_tables(folder, ratings=[(1, 1, 3.0, 0)], rating_feed=feed)
+
+
+def test_only_a_finished_win_changes_the_model_in_service(spark, tmp_path, monkeypatch):
+    def run(last_stars):
+        data_dir = promotion_tables(tmp_path / str(last_stars), last_stars)
+        return sorted(updates.retrain_and_promote(spark, data_dir, f"{tmp_path}/out").collect())
+
+    def mean_in_service():
+        return EffectsModel.load(Store(spark, f"{tmp_path}/out/model_in_service").current()).mean
+
+    def save_and_stop(model, version, save=EffectsModel.save):
+        save(model, version)
+        if "model_in_service" in version.folder:
+            raise OSError("stopped by the test")
+
+    assert run(3.5) == [("candidate", 2, 1, 0.5, False), ("current", 1, 1, 0.5, True)]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by"):
+        patch.setattr(EffectsModel, "save", save_and_stop)
+        run(4.0)
+    assert mean_in_service() == 3
+    for _ in range(2):
+        assert run(4.0) == [("candidate", 2, 1, 0.0, True), ("current", 1, 1, 1.0, False)]
+        assert mean_in_service() == 4
+    contest = Store(spark, f"{tmp_path}/out/retraining").current().folder
+    saved = (Store(spark, f"{contest}/{name}").current() for name in ("current", "candidate"))
+    assert [EffectsModel.load(version).mean for version in saved] == [3, 4]
