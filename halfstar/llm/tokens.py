@@ -7,19 +7,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from halfstar.llm.arrays import offsets_of, ranges
+from halfstar.llm.text import Texts, is_space
 
 # A worker remembers the ids of this many short words. The frequent ones come first, and stay.
 MAX_REMEMBERED = 500_000
-MAX_REMEMBERED_LENGTH = 32
+MAX_REMEMBERED_BYTES = 32
 
-WORDS_PER_CALL = 4096
+# Punctuation that is parted from a letter before it, so that a word is remembered only once.
+MARKS = b".,;:!?#$%&*)"
 
-# A tokenizer that encodes this text as it does its words one by one ignores white space.
-PROBE = " It's  a Test,\tisn't\r\nit? 12 3 'S é ́x ΟΔΟΣ Σ 日本 語 -- ... \x0b\x0c end "
+# New words are encoded many at a time, with a rare word between them to tell where each ends.
+WORDS_PER_CALL = 128
+DIVIDER = "~"
+
+# A tokenizer that encodes this text as it does its words one by one is used word by word.
+PROBE = " It's  a Test,\tisn't\r\nit? 12 3 'S é ́x ΟΔΟΣ Σ 日本 語 -- so... \x0b\x0c end "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,55 +40,58 @@ class Encoder:
 
     def __init__(self, path: str, plain_specials: bool = False):
         self._definition, self._plain_specials = Path(path).read_text("utf-8"), plain_specials
-        self._remembered: dict[str, bytes] = {}
+        self._remembered: dict[bytes, bytes] = {}
         tokenizer = self._load()
         self.n_ids = max(tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
-        whole, *words = (
-            tokenizer.encode(text, add_special_tokens=False).ids for text in [PROBE, *PROBE.split()]
-        )
-        self._by_word = whole == list(chain(*words))
+
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([PROBE, *added, *(f"it's{chr(mark)}x" for mark in MARKS)])
+        words = [word.decode() for word in _split(Texts([probe.encode()]))[0].to_pylist()]
+        whole, self._divider, *parts = _encode_each(tokenizer, [probe, DIVIDER, *words])
+        self._by_word = whole == list(chain(*parts)) and len(self._divider) == 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and where each text's start. Null is empty."""
-        texts = texts.fill_null("")
         if not self._by_word:
-            return self._unpack(self._encode_each(texts.to_pylist()))
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids, offsets = self._unpack(self._recall(coded.dictionary.to_numpy(False).tolist()))
-        codes = coded.indices.to_numpy()
+            lists = _encode_each(self._tokenizer, texts.fill_null("").to_pylist())
+            return np.fromiter(chain(*lists), self.id_type), offsets_of(list(map(len, lists)))
+        words, first_words = _split(Texts(texts))
+        coded = words.dictionary_encode()
+        packed = self._recall(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, codes = np.frombuffer(b"".join(packed), self.id_type), coded.indices.to_numpy()
+        offsets = offsets_of(np.fromiter(map(len, packed), np.int64)) // self.id_type.itemsize
         counts = np.diff(offsets)[codes]
-        return ids[ranges(offsets[codes], counts)], offsets_of(counts)[words.offsets.to_numpy()]
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unknown, self._encode_each([words[place] for place in unknown])):
-            packed[place], word = ids, words[place]
-            if len(self._remembered) < MAX_REMEMBERED and len(word) <= MAX_REMEMBERED_LENGTH:
-                self._remembered[word] = ids
-        return packed
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(texts), WORDS_PER_CALL):
-            part = texts[start : start + WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            raw = np.fromiter(chain(*lists), self.id_type).tobytes()
-            bounds = offsets_of(list(map(len, lists))) * self.id_type.itemsize
-            packed += [raw[low:high] for low, high in pairwise(bounds.tolist())]
-        return packed
-
-    def _unpack(self, packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        offsets = offsets_of(list(map(len, packed))) // self.id_type.itemsize
-        return np.frombuffer(b"".join(packed), self.id_type), offsets
+        return ids[ranges(offsets[codes], counts)], offsets_of(counts)[first_words]
 
     def spellings(self) -> dict[str, int]:
         """The id of each token, by its spelling in the vocabulary."""
         return self._load().get_vocab()
 
+    def _recall(self, words: list[bytes]) -> list[bytes]:
+        remembered = self._remembered
+        packed = list(map(remembered.get, words))
+        unknown = [place for place, ids in enumerate(packed) if ids is None]
+        for start in range(0, len(unknown), WORDS_PER_CALL):
+            places = unknown[start : start + WORDS_PER_CALL]
+            new, has_room = [words[place] for place in places], len(remembered) < MAX_REMEMBERED
+            for place, word, ids in zip(places, new, self._encode_words(new)):
+                packed[place] = ids
+                if has_room and len(word) <= MAX_REMEMBERED_BYTES:
+                    remembered[word] = ids
+        return packed
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        line = f" {DIVIDER} ".encode().join(words).decode(errors="replace")
+        ids = np.array(_encode_each(self._tokenizer, [line])[0], self.id_type)
+        ends, raw, size = np.flatnonzero(ids == self._divider[0]), ids.tobytes(), ids.itemsize
+        if len(words) == 1:
+            return [raw]
+        if len(ends) != len(words) - 1:
+            return [self._encode_words([word])[0] for word in words]
+        bounds = [-size, *(ends * size).tolist(), len(raw)]
+        return [raw[before + size : end] for before, end in pairwise(bounds)]
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark gives each task its own core, so threads within a task would only compete.
@@ -96,3 +104,21 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+
+
+def _split(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, parted also before `MARKS`, and the number of each text's first."""
+    data = np.frombuffer(texts.raw, np.uint8)
+    visible = ~is_space(data)
+    is_mark = np.frombuffer(texts.raw.translate(bytes(byte in MARKS for byte in range(256))), bool)
+    opens = visible.copy()
+    opens[1:] &= ~visible[:-1] | is_mark[1:] & ((data[:-1] | 0x20) - ord("a") < 26)
+    content = data[visible]
+    offsets = np.append(np.flatnonzero(opens[visible]), len(content))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    return words, np.searchsorted(np.flatnonzero(opens), texts.offsets)
