@@ -5,7 +5,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,23 +17,29 @@ from halfstar.sources.scratch import discard_scratch
 Job = Callable[..., DataFrame]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The module's own public functions that take a session first, by name."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_public = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_public and list(inspect.signature(function).parameters)[:1] == ["spark"]:
+            jobs[name] = function
+    return jobs
+
+
 def all_jobs() -> dict[str, Job]:
-    """The public functions of `halfstar.plans` that take a session first, by name."""
+    """The jobs of all modules of `halfstar.plans`."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{found.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_public = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_public and list(inspect.signature(function).parameters)[:1] == ["spark"]:
-                jobs[name] = function
+        jobs |= jobs_of(importlib.import_module(f"{plans.__name__}.{found.name}"))
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A subcommand per job. Its required parameters are arguments, and the others are options."""
     parser = argparse.ArgumentParser(prog="halfstar", description="Movie rating analytics.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -61,9 +68,9 @@ def run(spark: SparkSession, job: Job, save: str | None, show: int, **arguments:
         result.show(show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the command line names, and remove its scratch tables afterwards."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
     with build_session(f"halfstar {options.job.__name__}") as spark:
