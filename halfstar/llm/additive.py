@@ -116,7 +116,9 @@ def _boost(
             return
 
 
-def _histogram(term: Term, cells: np.ndarray, labels: np.ndarray, chances: np.ndarray) -> np.ndarray:
+def _histogram(
+    term: Term, cells: np.ndarray, labels: np.ndarray, chances: np.ndarray
+) -> np.ndarray:
     """The slope and the curvature of the log-likelihood, summed per cell of the table."""
     weights = (labels - chances, chances * (1 - chances))
     sums = [np.bincount(cells, own, term.table.size) for own in weights]

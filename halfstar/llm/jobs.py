@@ -106,5 +106,5 @@ def sequence_layout(docs: DataFrame, with_ids: bool = False) -> DataFrame:
 
 
 def _decisions(scores: DataFrame, held_out: Column, least: float) -> DataFrame:
-    predicted = (F.col("score") >= least).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= least).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -5,7 +5,8 @@ def _shingle_sets(table: str, key: str) -> str:
     """A row per `key` and distinct 5-word shingle; a shorter text is one shingle."""
     return rf"""
     SELECT DISTINCT {key}, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
+        range(1, greatest(len(words) - 3, 2)),
+        lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
     FROM (
         SELECT {key}, regexp_extract_all(
             translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -58,8 +59,8 @@ FROM scores QUALIFY rank <= 10"""
 REPEATED_WINDOW_REMOVAL = r"""
 WITH words AS (
     SELECT doc_id, unnest(ws) AS word, generate_subscripts(ws, 1) AS place,
-           unnest(list_transform(range(1, len(ws) - 33), lambda i: array_to_string(ws[i:i + 34], ' ')))
-               AS passage
+           unnest(list_transform(
+               range(1, len(ws) - 33), lambda i: array_to_string(ws[i:i + 34], ' '))) AS passage
     FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS ws FROM documents)),
 counted AS (SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeats FROM words),
 judged AS (

@@ -109,9 +109,9 @@ def identify_languages(
     first by name on a tie; `score`, its share of the letters times its chance against the others on
     those letters; and `spans` of `start`, `end` (in characters) and `lang`.
 
-    A text that is null or has no letter is `und`, with score 0 and no spans, and so is every text if
-    the model has no language. Words in a script that no language uses say nothing for any. Texts of
-    any length are read whole, null ids and repeated rows are passed on, and other columns are
+    A text that is null or has no letter is `und`, with score 0 and no spans, and so is every text
+    if the model has no language. Words in a script that no language uses say nothing for any. Texts
+    of any length are read whole, null ids and repeated rows are passed on, and other columns are
     ignored. An empty table gives an empty result.
     """
     shared = share(docs.sparkSession, (model, _alphabet()))
@@ -158,12 +158,13 @@ def best_paths(scores: np.ndarray, counts: np.ndarray, switch_penalty: float) ->
 @cache
 def _alphabet() -> np.ndarray:
     """Per code point: its lower case, a bit for letters, and above them its script; else 0."""
-    size = max(high for blocks in SCRIPT_RANGES.values() for _, high in blocks) + 2
+    size = max(high for blocks in SCRIPT_RANGES.values() for _, high in blocks) + 1
     scripts = np.full(size, N_SCRIPTS - 1)
     for number, blocks in enumerate(SCRIPT_RANGES.values(), 1):
         for low, high in blocks:
             scripts[low : high + 1] = number
-    table = np.zeros(size, np.uint32)
+    # The last entry stands for all higher code points.
+    table = np.zeros(size + 1, np.uint32)
     for point, script in enumerate(scripts.tolist()):
         kind = unicodedata.category(chr(point))[0]
         if kind == "L" or kind == "M" and script < N_SCRIPTS - 1:

@@ -1,7 +1,7 @@
 """Preference pairs for training: one shared prompt, and two completions with loss masks.
 
-A turn is rendered as `<|im_start|>role\\ntext<|im_end|>\\n`. The two markers get the first ids after
-the tokenizer's own, so no text can pass itself off as one.
+A turn is rendered as `<|im_start|>role\\ntext<|im_end|>\\n`. The two markers get the first ids
+after the tokenizer's own, so no text can pass itself off as one.
 """
 
 from collections.abc import Iterator

@@ -5,8 +5,8 @@ two ways: by its presence, which suits insults, and by its density, which suits
 harmless now and then. Weights are never negative, so harmless text cannot cancel an insult.
 
 Groups are named more often in abuse than elsewhere, and a plain classifier learns their names. With
-counterfactual logit pairing (Garg et al., 2019), each labelled sentence that names a group is paired
-with the same sentence about another, and the loss grows with the gap between their scores.
+counterfactual logit pairing (Garg et al., 2019), each labelled sentence that names a group is
+paired with the same sentence about another, and the loss grows with the gap between their scores.
 """
 
 import re
@@ -91,8 +91,8 @@ def fit_toxicity(
     The summed log-loss is penalised by `pairing` times the squared gaps in log-odds between paired
     sentences, and by `sparsity` times the weights. Identity terms are in lower case.
 
-    Null and repeated labels are handled as in `labelled_sample`. Unless both labels occur, the model
-    gives every text the smoothed share of toxic ones, which is 0.5 without any label.
+    Null and repeated labels are handled as in `labelled_sample`. Unless both labels occur, the
+    model gives every text the smoothed share of toxic ones, which is 0.5 without any label.
     """
     sample, found = materialize_with_totals(
         labelled_sample(docs, labels, "toxic", max_rows), toxic_share="avg(label)"

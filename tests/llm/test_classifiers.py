@@ -24,7 +24,8 @@ def labels(spark, rows):
 def biased(spark):
     """Texts in which one group is named almost only in abuse, which is not always spelled out."""
     rng = random.Random(0)
-    rude = [f"the gay man is {rng.choice(['a nitwit', 'a NITWIT', prose(rng, 2)])}" for _ in range(90)]
+    endings = [rng.choice(["a nitwit", "a NITWIT", prose(rng, 2)]) for _ in range(90)]
+    rude = [f"the gay man is {ending}" for ending in endings]
     rude += [f"what a nitwit, {prose(rng, 3)}" for _ in range(30)]
     groups = ["lesbian", "bisexual", "queer", "straight", "homosexual", "heterosexual"]
     polite = [f"what a {rng.choice(groups)} man is the {prose(rng, 3)}" for _ in range(200)]
@@ -49,7 +50,8 @@ def test_an_insult_is_found_at_the_end_of_a_very_long_text(biased):
 
 def test_only_whole_terms_are_swapped():
     swapper = IdentitySwapper([("he", "she"), ("cats", "dogs")])
-    assert list(swapper.pairs("The end. He likes cats!\nhello")) == [(" he likes cats", " she likes dogs")]
+    pairs = swapper.pairs("The end. He likes cats!\nhello")
+    assert list(pairs) == [(" he likes cats", " she likes dogs")]
     assert list(IdentitySwapper([]).pairs("he")) == []
 
 
@@ -64,14 +66,22 @@ def test_a_pair_table_learns_what_no_single_table_can():
 
 def test_features_of_a_text_worked_by_hand():
     found = dict(zip(FEATURES, text_features(pa.array(["x", "Go go go go, 4$!\nA."]))[1]))
-    expected = {"capitals": 2 / 19, "symbols": 1 / 19, "stuttered_words": 2 / 6, "word_length": 14 / 6}
-    expected |= {"distinct_words": 4 / 6, "distinct_trigrams": 1, "lines_per_word": 1 / 6}
+    expected = {
+        "capitals": 2 / 19,
+        "symbols": 1 / 19,
+        "word_length": 14 / 6,
+        "stuttered_words": 2 / 6,
+        "distinct_words": 4 / 6,
+        "distinct_trigrams": 1,
+        "lines_per_word": 1 / 6,
+    }
     assert {name: found[name] for name in expected} == pytest.approx(expected)
 
 
 def test_the_sample_is_bounded_and_settles_odd_labels(spark):
     docs = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")])
-    marks = labels(spark, [(1, 0), (1, 1), (2, 0), (2, 0), (2, 1), (3, None), (4, 7), (5, 1), (None, 1)])
+    rows = [(1, 0), (1, 1), (2, 0), (2, 0), (2, 1), (3, None), (4, 7), (5, 1), (None, 1)]
+    marks = labels(spark, rows)
     assert sorted(labelled_sample(docs, marks, "toxic", 9).collect()) == [(1, 1, "a"), (2, 0, None)]
     assert labelled_sample(docs, marks, "toxic", 1).count() == 1
 

@@ -27,7 +27,8 @@ def by_comparing_all(rows, items, threshold):
 def test_equals_a_comparison_of_all_pairs(spark, threshold, index_bytes):
     rng = random.Random(2)
     texts = [prose(rng, n_words) for n_words in (3, 5, 8, 12, 13, 14, 20, 21, 40, 70, 150, 600)]
-    items = [*enumerate(texts), (3, texts[3]), (50, texts[6]), (None, texts[8]), (51, None), (52, "")]
+    items = [*enumerate(texts), (3, texts[3]), (50, texts[6]), (None, texts[8])]
+    items += [(51, None), (52, "")]
     hosts = [*texts, f"{prose(rng, 40_000)} {texts[5]} {prose(rng, 9_000)}"]
     for text in texts:
         words = words_of(text)

@@ -32,7 +32,9 @@ def by_multiplying_all(queries, vectors, k):
             yield query_id, rank, vec_id, -score
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_cells": 800, "block_cells": 300}, {"shard_cells": 99}])
+@pytest.mark.parametrize(
+    "sizes", [{}, {"shard_cells": 800, "block_cells": 300}, {"shard_cells": 99}]
+)
 def test_equals_all_products(spark, no_broadcast, sizes):
     rng = np.random.default_rng(4)
     vectors = (rng.normal(size=(150, 6)) * rng.lognormal(size=(150, 1))).tolist()
@@ -41,7 +43,8 @@ def test_equals_all_products(spark, no_broadcast, sizes):
     rows = [*enumerate(vectors), (3, vectors[3])]
     queries = rows[::5] + rows[-9:]
     odd = [*enumerate(UNUSABLE, 500), (None, [9.0])]
-    found = top_inner_products(embeddings(spark, queries + odd), embeddings(spark, rows + odd), **sizes)
+    tables = embeddings(spark, queries + odd), embeddings(spark, rows + odd)
+    found = top_inner_products(*tables, **sizes)
     assert Counter(map(tuple, found.collect())) == Counter(by_multiplying_all(queries, rows, 10))
 
 

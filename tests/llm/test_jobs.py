@@ -29,7 +29,7 @@ def test_equals_its_sql(spark, medium_dir, name):
 
 
 @pytest.mark.parametrize("job, holdout, table, truth, guess", LEARNED)
-def test_each_class_is_recognised_in_the_holdout(spark, large_dir, job, holdout, table, truth, guess):
+def test_each_held_out_class_is_recognised(spark, large_dir, job, holdout, table, truth, guess):
     found = job(spark, large_dir).toPandas()
     assert found.doc_id.is_unique and found.score.between(0, 1).all()
     assert found.held_out.equals(in_fold(found.doc_id, *holdout))

@@ -49,7 +49,10 @@ def test_the_sequences_hold_every_id_once_and_in_order(spark, name, capacity):
     path = tokenizer_file(name)
     tokenizer = Tokenizer.from_file(path)
     rows = [*corpus_with_repeats(3, 20), (5, "twice. and"), (5, "twice. and"), (None, "no id")]
-    encoded = [(i, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for i, text in rows]
+    encoded = [
+        (doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2])
+        for doc_id, text in rows
+    ]
     encoded.sort(key=lambda row: (row[0] is not None, row[0], len(row[1])))
     pieces, again = (
         pack_documents(documents(spark, rows, n), path, 2, capacity, shard_bytes=9000)
@@ -59,7 +62,8 @@ def test_the_sequences_hold_every_id_once_and_in_order(spark, name, capacity):
     )
     assert pieces == again
     assert len({piece.sequence_id >> 32 for piece in pieces}) > 1
-    assert [(p.doc_id, p.doc_tokens, p.start + at, token) for p in pieces for at, token in enumerate(p.ids)] == [
+    packed = [(p.doc_id, p.doc_tokens, *at) for p in pieces for at in enumerate(p.ids, p.start)]
+    assert packed == [
         (doc_id, len(ids), at, token) for doc_id, ids in encoded for at, token in enumerate(ids)
     ]
     for _, members in groupby(pieces, lambda piece: piece.sequence_id):
@@ -74,7 +78,8 @@ def test_the_sequences_hold_every_id_once_and_in_order(spark, name, capacity):
 
 def test_prose_is_cut_between_sentences_with_little_padding(spark):
     rng = random.Random(0)
-    rows = [(i, " ".join("the cat " * rng.randrange(1, 6) + "sat." for _ in range(40))) for i in range(200)]
+    sentences = ["the cat " * n + "sat." for n in range(1, 6)]
+    rows = [(i, " ".join(rng.choices(sentences, k=40))) for i in range(200)]
     pieces = pack_documents(documents(spark, rows), PATH, 2, 1024).collect()
     assert {piece.ids[-1] for piece in pieces} == {2, TOKENIZER.token_to_id(".</w>")}
     assert sum(p.length for p in pieces) > 0.98 * 1024 * len({p.sequence_id for p in pieces})

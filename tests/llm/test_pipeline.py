@@ -15,13 +15,13 @@ ODD = [*ODD_ROWS[:4], (None, "no id"), (20, prose(random.Random(9), 30_000))]
 
 
 def apply(stage, spark, rows, data_dir):
-    docs = documents(spark, rows).selectExpr(
-        "*", "string(NULL) AS lang", "'web' AS source", "bigint(length(text)) AS n_chars", "1 AS repeat"
-    )
+    more = "string(NULL) AS lang", "'web' AS source", "bigint(length(text)) AS n_chars"
+    docs = documents(spark, rows).selectExpr("*", *more, "1 AS repeat")
     result = stage(spark, docs, data_dir)
     assert result.dtypes == docs.select(*DOCUMENT_COLUMNS).dtypes
     kept = result.collect()
-    assert all(row[2:] == (None, "web", None if row.text is None else len(row.text)) for row in kept)
+    for row in kept:
+        assert row[2:] == (None, "web", None if row.text is None else len(row.text))
     return Counter(row[:2] for row in kept)
 
 
