@@ -70,7 +70,8 @@ def tag_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "label", *(f"{name} AS top_{name}" for name in ("movie_id", "title", "mean_rating"))
     )
     statistics = describe.statistics_by_label(tagged, raters).join(labels, "label")
-    return with_place(statistics.join(best, "label", "left"), [F.desc("mean_rating"), "tag"]).select(
+    ranked = with_place(statistics.join(best, "label", "left"), [F.desc("mean_rating"), "tag"])
+    return ranked.select(
         "tag",
         F.col("place").cast("int"),
         "n_movies",

@@ -97,7 +97,7 @@ def salted_join(
 
 
 def _n_salts(rows: DataFrame, key: str, hot: Shares) -> Column:
-    """A key's share of the salts, as a power of two. All hot keys together get a few per partition."""
+    """A key's share of the salts, as a power of two. There are a few salts per partition."""
     n_salts, by_number = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), {}
     for value, share in hot.items():
         by_number.setdefault(1 << int(share * n_salts).bit_length(), []).append(value)

@@ -66,8 +66,8 @@ def full_analysis_run(
 
     def modelling() -> EffectsModel:
         tuning = f"{inputs}, penalties {sorted(penalties)}"
-        comparison = stage("comparison", tuning, partial(_write_comparison, sets, movies, penalties))
-        tuned = TunedPenalty(**comparison.notes["tuned"])
+        compare = partial(_write_comparison, sets, movies, penalties)
+        tuned = TunedPenalty(**stage("comparison", tuning, compare).notes["tuned"])
         final = stage("final_model", tuning, partial(_write_model, sets, tuned, hot))
         return EffectsModel.load(final)
 

@@ -24,7 +24,8 @@ RETRAIN_AND_PROMOTE = f"""
 WITH {_BOTH},
 marked AS (SELECT *, received_date > max(received_date) OVER () - 7 AS is_test FROM everything),
 models AS (SELECT unnest(['current', 'candidate']) AS trial),
-train AS (SELECT * FROM marked, models WHERE event_id IS NULL OR trial = 'candidate' AND NOT is_test),
+train AS (
+    SELECT * FROM marked, models WHERE event_id IS NULL OR trial = 'candidate' AND NOT is_test),
 test AS (SELECT * FROM marked, models WHERE is_test),
 {effects_by_trial("train", "test")},
 scores AS (

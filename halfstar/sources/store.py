@@ -102,7 +102,7 @@ class Store:
 
 @dataclass(frozen=True)
 class WritersStore(Store):
-    """A store as its one writer sees it. Once that has published, the folder is not listed again."""
+    """A store as its one writer sees it. After it has published, it lists nothing again."""
 
     _newest: deque[Version] = field(default_factory=partial(deque, maxlen=1))
 

@@ -45,9 +45,9 @@ def first_deliveries(stream: DataFrame, key: Sequence[str] = ("event_id",)) -> D
     There is no watermark. A redelivery carries the times of the original and can come at any
     time, so a watermark would have to drop late events or let old ones count twice.
 
-    `dropDuplicates` would send a flood of one event to one task, copy by copy. An aggregate combines
-    the copies where they are read. It notes the earliest and the latest batch that held a key, by
-    the batch's time, and the key is new while those are the same. It needs the update output mode.
+    `dropDuplicates` would send a flood of one event to one task, copy by copy. An aggregate
+    combines the copies where they are read. It notes the times of the earliest and the latest batch
+    that held a key, and the key is new while those are the same. It needs the update output mode.
     """
     values = (F.first(name).alias(name) for name in stream.columns if name not in key)
     return (
@@ -85,7 +85,7 @@ class StreamJob:
                 self.rows.sparkSession.conf.unset(key)
 
     def catch_up(self) -> DataFrame:
-        """Process all that has arrived, stop, and return the result, which is empty before any file."""
+        """Process all that has arrived, stop, and return the result, even if nothing has."""
         self.start(availableNow=True).awaitTermination()
         spark = self.rows.sparkSession
         if not exists(spark, f"{self.folder}/progress/commits/[0-9]*"):

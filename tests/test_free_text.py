@@ -63,7 +63,7 @@ def test_a_vocabulary_of_overlapping_tags(spark):
 def test_a_vocabulary_of_long_free_text(spark, no_broadcast):
     rng = random.Random(17)
     texts = ["".join(rng.choices("abcde é🎬", k=rng.randrange(1, 2_000))) for _ in range(340)]
-    texts += [text[rng.randrange(len(text)) :][: 1 + i * i // 4] for i, text in enumerate(texts[:60])]
+    texts += [texts[i][rng.randrange(len(texts[i])) :][: 1 + i * i // 4] for i in range(60)]
     movies = frame(spark, "movies", [(i, None, text) for i, text in enumerate(texts)])
     assert sorted(map(tuple, tag_bridge(movies).collect())) == [
         (i, tag, tag == text)

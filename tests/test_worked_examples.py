@@ -72,8 +72,8 @@ def test_the_trend_follows_a_line_flattens_a_peak_and_leaves_a_lone_year(spark):
 
 
 def test_naive_bayes(spark):
-    movies = [(1, "A (1990)", "War"), (2, "B (1950)", "Drama"), (3, "C (1955)", "War"), (4, "D", None)]
-    movies = frame(spark, "movies", movies)
+    movies = [(1, "A (1990)", "War"), (2, "B (1950)", "Drama"), (3, "C (1955)", "War")]
+    movies = frame(spark, "movies", [*movies, (4, "D", None)])
     ratings = frame(spark, "ratings", [(1, 1, 5.0, 0), (1, 2, 1.0, 0), (1, 99, 3.0, 0)])
     found = RatingClasses.of(ratings, movies).probabilities(movies).where("rating = 5")
     # War, Drama and the decade each double or halve the odds of five stars.
@@ -94,7 +94,8 @@ def test_hit_rates(spark):
 
 def test_the_audit(spark):
     movies = frame(spark, "movies", [(1, "A (1971)", None), (2, "B", None)])
-    rows = [(1, 1, 4.0, 365 * DAY)] * 2 + [(1, 1, 3.7, 365 * DAY - 1), (2, 2, None, 0), (2, 3, 1.0, 0)]
+    rows = [(1, 1, 4.0, 365 * DAY)] * 2 + [(1, 1, 3.7, 365 * DAY - 1)]
+    rows += [(2, 2, None, 0), (2, 3, 1.0, 0)]
     assert dict(audit(frame(spark, "ratings", rows), movies).collect()) == {
         "total": 5,
         "null_rating": 1,
@@ -109,7 +110,7 @@ def test_the_audit(spark):
 
 def test_errors_fall_into_bands_of_support(spark):
     rows = [(0, 9, 4.0, 3.0, 4.0), (0, 1, 1.0, 8.0, 1.0), (10, 0, 2.0, 2.0, 2.5)]
-    schema = "user_support long, movie_support long, rating double, plain double, regularized double"
+    schema = "user_support int, movie_support int, rating double, plain double, regularized double"
     assert sorted(errors_by_support(small_table(spark, rows, schema)).collect()) == [
         ("0", "1-9", 2, 5.0, 0.0),
         ("10+", "0", 1, 0.0, 0.5),
