@@ -21,7 +21,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -62,7 +61,9 @@ SCAN_BYTES = 1 << 15
 SHARD_BYTES = 1 << 15
 MERGE_BYTES = 1 << 17
 
-# A segment without `bytes` is already known to be a repeat from `start` to `end`.
+STRINGS_AT_A_TIME = 1 << 17
+
+# A crowded `anchor` is null. A segment without `bytes` is already known to be a repeat.
 SEGMENTS = "anchor long, doc_id long, block long, start long, end long, bytes binary"
 CORPUS_ORDER = [("doc_id", "ascending"), ("block", "ascending"), ("start", "ascending")]
 SPAN = ["block", "start", "end"]
@@ -93,6 +94,7 @@ def remove_repeated_bytes(
     answers, _ = count_hashes(blocks.map(lambda rows: cutter.ask(rows), QUESTIONS))
     repeats = (
         blocks.map_with(answers, lambda rows, known: cutter.segments(rows, known), SEGMENTS)
+        .mapInArrow(lambda batches: _scatter_crowds(batches, length), SEGMENTS)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(lambda batches: _repeats(batches, length), "block long, start long, end long")
@@ -120,15 +122,10 @@ class _SegmentCutter:
         run, skipped = owners_of(n_pieces), ranges(0, n_pieces) * SEGMENT_STRINGS
         first = starts[run] + skipped
         ends = first + np.minimum(counts[run] - skipped, SEGMENT_STRINGS) + self.length - 1
-        distinct, copies = _collapse(_segment_table(rows, texts, first, ends, anchors[run]))
-
-        crowded_anchors = pa.array(anchors[tallies >= MARK].view(np.int64))
-        crowded = pc.is_in(distinct["anchor"], crowded_anchors)
-        first, ends = (distinct[name].filter(crowded).to_numpy() for name in ("start", "end"))
-        first = ranges(first, ends - first - self.length + 1)
-        singles, more_copies = _collapse(_segment_table(rows, texts, first, first + self.length))
-        settled = _settled(pa.concat_tables([copies, more_copies]))
-        return pa.concat_tables([distinct.filter(pc.invert(crowded)), singles, settled])
+        anchors = pa.array(anchors[run].view(np.int64), mask=tallies[run] >= MARK)
+        owners = rows.select(["doc_id", "block"]).take(texts.owners(first))
+        pieces = [texts.raw[start:end] for start, end in zip(first.tolist(), ends.tolist())]
+        return _to_send(anchors, owners, first, ends, pieces)
 
     def _runs(self, texts: Texts) -> tuple[np.ndarray, ...]:
         """Per run of strings with one anchor: first start, number of strings, anchor and tally."""
@@ -157,8 +154,9 @@ class _SegmentCutter:
         tallies[np.searchsorted(starts, again, "right") - 1] = 2
 
         # One in `crowd` different segments marks its anchor, however many copies each has.
-        flanks = mix(mix(grams[starts]) + grams[starts + counts - 1 + self.length - width])
-        tallies[flanks % self.crowd == 0] |= MARK
+        running = np.cumsum(grams)
+        ends = starts + counts - 1 + self.length - width
+        tallies[mix(running[ends] - running[starts] + grams[starts]) % self.crowd == 0] |= MARK
         keep = usable[starts]
         return starts[keep] + offset, counts[keep], mix(least[starts[keep]]), tallies[keep]
 
@@ -172,28 +170,42 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _segment_table(
-    rows: pa.Table,
-    texts: Texts,
+def _scatter_crowds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Replace each segment with a crowded anchor by its single strings, anchored by all bytes."""
+    for batch in batches:
+        yield batch.filter(batch["anchor"].is_valid())
+        crowded = pa.table(batch.filter(batch["anchor"].is_null()))
+        counts = crowded["end"].to_numpy() - crowded["start"].to_numpy() - length + 1
+        for first, last in cuts_by_weight(counts, STRINGS_AT_A_TIME):
+            part, n_strings = crowded[first:last], counts[first:last]
+            strings = [
+                piece[start : start + length]
+                for piece in part["bytes"].to_pylist()
+                for start in range(len(piece) - length + 1)
+            ]
+            anchors = np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64).view(np.int64)
+            owners = part.select(["doc_id", "block"]).take(owners_of(n_strings))
+            starts = ranges(part["start"].to_numpy(), n_strings)
+            yield from _to_send(anchors, owners, starts, starts + length, strings).to_batches()
+
+
+def _to_send(
+    anchors: pa.Array | np.ndarray,
+    owners: pa.Table,
     starts: np.ndarray,
     ends: np.ndarray,
-    anchors: np.ndarray | None = None,
+    pieces: list[bytes],
 ) -> pa.Table:
-    """Spans of a block as segments, sent by their anchors or else by a hash of all their bytes."""
-    pieces = [texts.raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-    if anchors is None:
-        anchors = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64)
-    owners = rows.select(["doc_id", "block"]).take(texts.owners(starts))
-    return pa.table(
-        {
-            "anchor": anchors.view(np.int64),
-            "doc_id": owners["doc_id"],
-            "block": owners["block"],
-            "start": starts,
-            "end": ends,
-            "bytes": pa.array(pieces, pa.binary()),
-        }
-    )
+    """`SEGMENTS` in which the later copies are merged into a few spans without bytes."""
+    columns = [anchors, *owners.columns, starts, ends, pa.array(pieces, pa.binary())]
+    distinct, copies = _collapse(pa.table(columns, ["anchor", "doc_id", *SPAN, "bytes"]))
+    blocks, starts, ends = (copies[name].to_numpy() for name in SPAN)
+    parts = [distinct]
+    for block in np.unique(blocks):
+        first, last = merge_spans(starts[blocks == block], ends[blocks == block])
+        unused, own = pa.nulls(len(first)), np.full(len(first), block)
+        parts.append(pa.table([own ^ first, unused, own, first, last, unused], distinct.schema))
+    return pa.concat_tables(parts)
 
 
 def _collapse(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
@@ -204,14 +216,6 @@ def _collapse(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
     return segments.filter(earliest), segments.filter(~earliest)
 
 
-def _settled(copies: pa.Table) -> pa.Table:
-    """The later copies within one block as few segments without bytes, spread over all tasks."""
-    starts, ends = merge_spans(copies["start"].to_numpy(), copies["end"].to_numpy())
-    block = copies["block"].to_numpy()[: len(starts)]
-    unused = pa.nulls(len(starts))
-    return pa.table([block ^ starts, unused, block, starts, ends, unused], copies.schema)
-
-
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The repeated spans among segments that are sorted by anchor, a bounded merge at a time."""
     waiting = []

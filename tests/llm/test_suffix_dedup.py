@@ -78,5 +78,15 @@ def test_a_flood_of_copies_from_many_blocks_does_not_fill_a_merge(monkeypatch):
     assert max(merged) == 1
 
 
+def test_a_template_with_one_varying_field_does_not_pile_up_under_one_anchor():
+    template = prose(random.Random(3), 60).encode()
+    texts = [template[:300] + b"%06d" % number + template[300:] for number in range(3000)]
+    rows = pa.table({"doc_id": range(len(texts)), "block": [0] * len(texts), "text": texts})
+    cutter = suffix_dedup._SegmentCutter(length=100, crowd=16, range_bits=0)
+    segments = cutter.segments(rows, answers=cutter.ask(rows))
+    sent = pa.Table.from_batches(suffix_dedup._scatter_crowds(segments.to_batches(), 100))
+    assert max(Counter(sent["anchor"].to_pylist()).values()) < 200
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
