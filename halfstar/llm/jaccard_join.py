@@ -6,7 +6,6 @@ corpus-wide shingle counts instead. Two linked sets must share one of the rarest
 sets that are connected by such shingles start in one region, and no link leaves it.
 """
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -25,8 +24,8 @@ from halfstar.llm.text import distinct_per_text, lower_shingles
 from halfstar.llm.voronoi import are_linked
 from halfstar.sources.scratch import materialize
 
-# The last three columns are null for a document that cannot have a link.
-SETS = "doc_id long, n_shingles long, fingerprint binary, rarest array<long>, shared binary"
+# The last two columns are null for a document that cannot have a link.
+SETS = "doc_id long, n_shingles long, fingerprint binary, shared binary"
 
 
 def jaccard_components(
@@ -49,10 +48,8 @@ def jaccard_components(
     join = _Join.prepare(docs, threshold, shingle_words, max_load)
     links = regions.spanning_links(join.first_regions(), join.threshold, max_load)
     components = connected_components(links.union(join.copies()))
-    return (
-        join.sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .selectExpr("doc_id", "n_shingles", "nvl(component, doc_id) AS component_id")
-    )
+    labelled = join.sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return labelled.selectExpr("doc_id", "n_shingles", "nvl(component, doc_id) AS component_id")
 
 
 def jaccard_pairs(
@@ -91,7 +88,7 @@ class _Join:
             .agg(
                 F.min("doc_id").alias("representative"),
                 F.first(regions.weight(max_load)).alias("weight"),
-                F.first("rarest").alias("rarest"),
+                F.first(regions.rarest_shingles(exact)).alias("rarest"),
             )
         )
         return _Join(exact, sets, materialize(distinct))
@@ -154,21 +151,17 @@ def _describe(
     offsets = offsets_of(sizes)
     n_shared = np.diff(offsets_of(counts > 1)[offsets])
     may_link = (sizes > 0) & are_linked(n_shared, sizes, threshold) & ids.is_valid().to_numpy()
-    fingerprints, rarest, shared = ([None] * len(sizes) for _ in range(3))
+    fingerprints, shared = [None] * len(sizes), [None] * len(sizes)
     for row in np.flatnonzero(may_link):
         own = slice(offsets[row], offsets[row + 1])
         by_rarity = hashes[own][np.argsort(counts[own], kind="stable")]
-        n_unique = len(by_rarity) - n_shared[row]
-        n_may_miss = len(by_rarity) - math.ceil(threshold * len(by_rarity))
         fingerprints[row] = xxhash.xxh3_128_digest(hashes[own])
-        rarest[row] = by_rarity[n_unique : n_may_miss + 1].view(np.int64)
-        shared[row] = by_rarity[n_unique:].tobytes()
+        shared[row] = by_rarity[-n_shared[row] :].tobytes()
     return pa.table(
         {
             "doc_id": ids,
             "n_shingles": sizes,
             "fingerprint": pa.array(fingerprints, pa.binary()),
-            "rarest": pa.array(rarest, pa.list_(pa.int64())),
             "shared": pa.array(shared, pa.binary()),
         }
     )

@@ -1,7 +1,8 @@
 """The recursive part of the Jaccard join: regions are split by pivots until each fits a task.
 
-A table of members has a row per region and set: `region`, `doc_id`, `n_shingles`, `shared`,
-`resident`, the set's `weight` and the region's `load`, which is the sum of its weights.
+A table of members has a row per region and set: `region`, `doc_id`, `n_shingles`, the `shared`
+shingles that others may hold (rarest first), `resident`, the set's `weight` and the region's `load`,
+which is the sum of its weights.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,9 @@ from halfstar.sources.scratch import materialize, materialize_with_totals
 MAX_LOAD = 1 << 19
 SET_WEIGHT = 256
 
+# A region that pivots cannot part sprawls if more than this many loads lie outside its core.
+SPRAWL = 4
+
 N_PIVOTS = 32
 MEMBER = ["doc_id", "n_shingles", "shared", "resident"]
 
@@ -32,6 +36,13 @@ def weight(max_load: int) -> Column:
     return F.least(F.col("n_shingles") + SET_WEIGHT, F.lit(max(max_load // 8, 1)))
 
 
+def rarest_shingles(threshold: Fraction) -> Column:
+    """The first of the `shared` shingles, so many that two linked sets have one in common."""
+    n_needed = f"(n_shingles * {threshold.numerator} - 1) div {threshold.denominator} + 1"
+    starts = f"sequence(1, int(length(shared) - 8 * ({n_needed})) + 1, 8)"
+    return F.expr(f"transform({starts}, start -> xxhash64(substr(shared, start, 8)))")
+
+
 def all_links(members: DataFrame, threshold: Fraction, max_load: int) -> DataFrame:
     """Each linked pair of members once: `left_id` <= `right_id`, and `similarity`."""
 
@@ -100,12 +111,18 @@ def _divide(
         large = members.where(F.col("load") > max_load)
         placed = materialize(_place_by_pivots(large, threshold, max_load, use_cores))
         core_links.append(placed.where("core IS NOT NULL").select("doc_id", "core"))
-        plans, found = materialize_with_totals(_plans(placed), n_split="count_if(splits)")
+        sprawls = f"NOT splits AND loose_load > {SPRAWL * max_load}"
+        plans, found = materialize_with_totals(
+            _plans(placed), n_split="count_if(splits)", n_sprawling=f"count_if({sprawls})"
+        )
         planned = attach(placed, "inner", region=plans)
-        ready.append(_tiles(planned.where("NOT splits"), max_load))
-        if not found["n_split"]:
+        members, stuck = _cells(planned.where("splits")), planned.where("NOT splits")
+        if found["n_sprawling"]:
+            groups, regrouped = _by_rare_shingle(planned.where(sprawls), threshold)
+            members, stuck = members.union(groups), stuck.join(regrouped, "region", "left_anti")
+        ready.append(_tiles(stuck, max_load))
+        if not found["n_split"] + found["n_sprawling"]:
             break
-        members = _cells(planned.where("splits"))
     small = reduce(DataFrame.unionByName, ready)
     return small.repartition("region").sortWithinPartitions("region", "doc_id"), core_links
 
@@ -155,7 +172,7 @@ def _place_by_pivots(
 
 
 def _plans(placed: DataFrame) -> DataFrame:
-    """Per region: whether it `splits` with a gain, the `cell_loads`, and the `core_load`."""
+    """Per region: whether it `splits` with a gain, the `cell_loads`, and the load off its core."""
     at_home = F.col("cell") == F.col("own")
     cells = (
         placed.withColumn("cell", F.explode("cells"))
@@ -166,10 +183,11 @@ def _plans(placed: DataFrame) -> DataFrame:
         )
     )
     work_left = F.coalesce(F.sum(F.pow(F.col("cell_load") / F.col("load"), 2)), F.lit(0))
+    loose_load = F.first("load") - F.coalesce(F.sum("core_load"), F.lit(0))
     return cells.groupBy("region").agg(
         (work_left <= GAIN).alias("splits"),
         F.map_from_entries(F.collect_list(F.struct("cell", "cell_load"))).alias("cell_loads"),
-        F.coalesce(F.sum("core_load"), F.lit(0)).alias("core_load"),
+        loose_load.alias("loose_load"),
     )
 
 
@@ -189,14 +207,42 @@ def _cells(planned: DataFrame) -> DataFrame:
     )
 
 
+def _by_rare_shingle(members: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The holders of each rare shingle as regions of their own, and the regions that they replace.
+
+    This takes apart a long chain of loosely related texts, of which pivots see only their own few
+    neighbours. Shingles with the same holders make one region. A region that would not gain stays.
+    """
+    members, key = members.withColumn("content", F.xxhash64(*MEMBER)), ["doc_id", "content"]
+    shingle = F.explode(rarest_shingles(threshold)).alias("shingle")
+    holders = members.select("region", "load", "weight", *key, shingle)
+    digests = (F.bit_xor(F.xxhash64(F.lit(n), *key)).alias(f"digest_{n}") for n in (0, 1))
+    groups = materialize(
+        holders.groupBy("region", "load", "shingle")
+        .agg(*digests, F.sum("weight").alias("group_load"), F.count("*").alias("n_holders"))
+        .where("n_holders > 1")
+        .groupBy("region", "load", "group_load", "digest_0", "digest_1")
+        .agg(F.min("shingle").alias("shingle"))
+    )
+    work_left = F.sum(F.pow(F.col("group_load") / F.col("load"), 2))
+    judged = groups.groupBy("region").agg((work_left <= GAIN).alias("gains"))
+    replaced = materialize(judged.where("gains").select("region"))
+    chosen = groups.join(replaced, "region").select("region", "shingle", "group_load")
+    places = holders.join(chosen, ["region", "shingle"]).drop("load", "weight")
+    new_members = members.join(places, ["region", *key]).selectExpr(
+        "xxhash64(region, shingle) AS region", *MEMBER, "weight", "group_load AS load"
+    )
+    return new_members, replaced
+
+
 def _tiles(planned: DataFrame, max_load: int) -> DataFrame:
     """Regions that pivots cannot part, cut into slices, with a new region per pair of slices.
 
     The core is connected already, so its slices meet only the others. A large group of near copies
     is nearly all core.
     """
-    n_loose = F.ceil(2 * (F.col("load") - F.col("core_load")) / max_load)
-    n_core = F.ceil(2 * F.col("core_load") / max_load)
+    n_loose = F.ceil(2 * F.col("loose_load") / max_load)
+    n_core = F.ceil(2 * (F.col("load") - F.col("loose_load")) / max_load)
     ticket, is_loose = F.xxhash64("doc_id", "shared"), F.isnull("core")
     own = F.when(is_loose, F.pmod(ticket, n_loose)).otherwise(n_loose + F.pmod(ticket, n_core))
     n_partners = F.when(is_loose, n_loose + n_core).otherwise(n_loose)

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from halfstar.llm import voronoi
+from halfstar.llm import regions, voronoi
 from halfstar.llm.components import connected_components
 from halfstar.llm.jaccard_join import jaccard_components, jaccard_pairs
 from halfstar.sources.tables import small_table
@@ -53,6 +53,23 @@ def test_components_equal_those_of_all_pairs(spark, no_broadcast, rows, max_load
     assert Counter(map(tuple, result.collect())) == Counter(expected)
 
 
+def test_a_long_chain_is_joined_without_pairing_all_its_slices(spark, monkeypatch):
+    sent, divide = [], regions._divide
+
+    def divide_and_count(*arguments, **options):
+        small, core_links = divide(*arguments, **options)
+        sent.append(small.count())
+        return small, core_links
+
+    monkeypatch.setattr(regions, "_divide", divide_and_count)
+    monkeypatch.setattr(regions, "N_PIVOTS", 2)
+    ribbon = [f"w{number}" for number in range(4_000)]
+    rows = [(start, " ".join(ribbon[start : start + 44])) for start in range(0, 3_950, 4)]
+    pairs, _ = jaccard_pairs(documents(spark, rows), max_load=5_000)
+    assert sorted(pairs.collect()) == [(start, start + 4, 36 / 44) for start, _ in rows[:-1]]
+    assert sent[0] < 20 * len(rows)
+
+
 def test_pairs_lose_no_link_between_different_sets(spark, rows):
     first_with, copies = {}, []
     for doc_id, text in sorted(rows):
