@@ -136,21 +136,22 @@ def best_paths(scores: np.ndarray, counts: np.ndarray, switch_penalty: float) ->
     positions = ranges(0, counts)
     bounds = offsets_of(np.bincount(positions))
     places = bounds[positions] + np.repeat(rank, counts)
-    steps = [
-        (slice(before, before + end - start), slice(start, end))
-        for before, start, end in zip(*(bounds[at:].tolist() for at in range(3)))
-    ]
+    moves = range(len(bounds) - 2)
+
+    def step(position: int) -> tuple[slice, slice]:
+        before, start, end = bounds[position : position + 3].tolist()
+        return slice(before, before + end - start), slice(start, end)
 
     # Per label, how far the best path that ends in it lies behind the best of all.
     behind = np.empty_like(scores)
     behind[:, places] = scores
-    for before, now in steps:
+    for before, now in map(step, moves):
         behind[:, before] -= behind[:, before].max(axis=0)
         behind[:, now] += np.maximum(behind[:, before], -switch_penalty)
 
     labels, columns = behind.argmax(axis=0), np.arange(len(places))
     may_stay = behind >= -switch_penalty
-    for before, now in reversed(steps):
+    for before, now in map(step, reversed(moves)):
         np.copyto(labels[before], labels[now], where=may_stay[labels[now], columns[before]])
     return labels[places]
 
