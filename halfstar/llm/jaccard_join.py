@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import regions
 from halfstar.llm.arrays import offsets_of
-from halfstar.llm.blocks import QUESTIONS, BlockHashes, count_hashes, store_blocks
+from halfstar.llm.blocks import (
+    BLOCK_BYTES,
+    QUESTIONS,
+    BlockHashes,
+    Blocks,
+    count_hashes,
+    store_blocks,
+)
 from halfstar.llm.components import connected_components
 from halfstar.llm.tables import id_and_text
 from halfstar.llm.text import distinct_per_text, lower_shingles
@@ -33,6 +40,7 @@ def jaccard_components(
     threshold: float = 0.8,
     shingle_words: int = 5,
     max_load: int = regions.MAX_LOAD,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Group the documents that are connected by a Jaccard similarity of `threshold` or more.
 
@@ -45,7 +53,7 @@ def jaccard_components(
     blank text links to nothing. So does a row with a null id, whose component is null. Rows with
     the same id share all their links. An empty table gives an empty result.
     """
-    join = _Join.prepare(docs, threshold, shingle_words, max_load)
+    join = _Join.prepare(docs, threshold, shingle_words, max_load, block_bytes)
     links = regions.spanning_links(join.first_regions(), join.threshold, max_load)
     components = connected_components(links.union(join.copies()))
     labelled = join.sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -57,6 +65,7 @@ def jaccard_pairs(
     threshold: float = 0.8,
     shingle_words: int = 5,
     max_load: int = regions.MAX_LOAD,
+    block_bytes: int = BLOCK_BYTES,
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different sets, and the documents that merely repeat a set.
 
@@ -64,7 +73,7 @@ def jaccard_pairs(
     `similarity`; the second maps every other `doc_id` to its `representative`. Sets and odd rows
     are as in `jaccard_components`, which is much cheaper on large groups of near copies.
     """
-    join = _Join.prepare(docs, threshold, shingle_words, max_load)
+    join = _Join.prepare(docs, threshold, shingle_words, max_load, block_bytes)
     return regions.all_links(join.first_regions(), join.threshold, max_load), join.copies()
 
 
@@ -77,11 +86,15 @@ class _Join:
     distinct: DataFrame
 
     @staticmethod
-    def prepare(docs: DataFrame, threshold: float, shingle_words: int, max_load: int) -> "_Join":
+    def prepare(
+        docs: DataFrame, threshold: float, shingle_words: int, max_load: int, block_bytes: int
+    ) -> "_Join":
         if not 0 < threshold <= 1 or shingle_words < 1:
             raise ValueError("threshold must lie in (0, 1], and shingle_words be positive")
         exact = Fraction(threshold).limit_denominator(1_000_000)
-        sets = _shingle_sets(docs, exact, shingle_words)
+        blocks = store_blocks(id_and_text(docs), block_bytes)
+        sets = _shingle_sets(blocks, exact, shingle_words)
+        blocks.discard()
         distinct = (
             sets.where("fingerprint IS NOT NULL")
             .groupBy("fingerprint")
@@ -121,9 +134,8 @@ class _Join:
         )
 
 
-def _shingle_sets(docs: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
+def _shingle_sets(blocks: Blocks, threshold: Fraction, shingle_words: int) -> DataFrame:
     """The stored table of `SETS`, with a row per input row."""
-    blocks = store_blocks(id_and_text(docs))
     range_bits = blocks.range_bits
 
     def ask(rows: pa.Table) -> pa.Table:
@@ -136,9 +148,7 @@ def _shingle_sets(docs: DataFrame, threshold: Fraction, shingle_words: int) -> D
         return _describe(rows["doc_id"], hashes, sizes, counts, threshold)
 
     answers, _ = count_hashes(blocks.map(ask, QUESTIONS))
-    sets = materialize(blocks.map_with(answers, describe, SETS))
-    blocks.discard()
-    return sets
+    return materialize(blocks.map_with(answers, describe, SETS))
 
 
 def _describe(
