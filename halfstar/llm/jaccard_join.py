@@ -32,7 +32,7 @@ from halfstar.llm.voronoi import are_linked
 from halfstar.sources.scratch import materialize
 
 # The last two columns are null for a document that cannot have a link.
-SETS = "doc_id long, n_shingles long, fingerprint binary, shared binary"
+SETS = "doc_id long, n_shingles long, commonness double, fingerprint binary, shared binary"
 
 
 def jaccard_components(
@@ -125,7 +125,7 @@ class _Join:
         loads = placed.groupBy("region").agg(
             F.sum("weight").alias("load"), F.count("*").alias("n_sets")
         )
-        contents = self.sets.select("fingerprint", "n_shingles", "shared")
+        contents = self.sets.select("fingerprint", "n_shingles", "commonness", "shared")
         return (
             placed.join(loads.where("n_sets > 1"), "region")
             .join(contents.dropDuplicates(["fingerprint"]), "fingerprint")
@@ -171,6 +171,7 @@ def _describe(
         {
             "doc_id": ids,
             "n_shingles": sizes,
+            "commonness": np.diff(offsets_of(counts)[offsets]) / np.maximum(sizes, 1),
             "fingerprint": pa.array(fingerprints, pa.binary()),
             "shared": pa.array(shared, pa.binary()),
         }

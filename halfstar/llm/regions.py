@@ -1,8 +1,8 @@
 """The recursive part of the Jaccard join: regions are split by pivots until each fits a task.
 
 A table of members has a row per region and set: `region`, `doc_id`, `n_shingles`, the `shared`
-shingles that others may hold (rarest first), `resident`, the set's `weight` and the region's `load`,
-which is the sum of its weights.
+shingles that others may hold (rarest first), their mean `commonness`, `resident`, the set's
+`weight` and the region's `load`, which is the sum of its weights.
 """
 
 from collections.abc import Iterator
@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import offsets_of, opens_run
-from halfstar.llm.voronoi import GAIN, Sets, are_linked, join_region, place, unite
+from halfstar.functions.measures import expressions
+from halfstar.llm.arrays import find, offsets_of, opens_run
+from halfstar.llm.voronoi import GAIN, SLACK, Sets, are_linked, join_region, place, unite
 from halfstar.operators.skew import attach
 from halfstar.sources.scratch import materialize, materialize_with_totals
 
@@ -24,11 +25,11 @@ from halfstar.sources.scratch import materialize, materialize_with_totals
 MAX_LOAD = 1 << 19
 SET_WEIGHT = 256
 
-# A region that pivots cannot part sprawls if more than this many loads lie outside its core.
+# A region that pivots cannot part sprawls if it leaves the comparisons of more tasks than this.
 SPRAWL = 4
 
 N_PIVOTS = 32
-MEMBER = ["doc_id", "n_shingles", "shared", "resident"]
+MEMBER = ["doc_id", "n_shingles", "shared", "commonness", "resident"]
 
 
 def weight(max_load: int) -> Column:
@@ -111,14 +112,13 @@ def _divide(
         large = members.where(F.col("load") > max_load)
         placed = materialize(_place_by_pivots(large, threshold, max_load, use_cores))
         core_links.append(placed.where("core IS NOT NULL").select("doc_id", "core"))
-        sprawls = f"NOT splits AND loose_load > {SPRAWL * max_load}"
         plans, found = materialize_with_totals(
-            _plans(placed), n_split="count_if(splits)", n_sprawling=f"count_if({sprawls})"
+            _plans(placed, max_load), n_split="count_if(splits)", n_sprawling="count_if(sprawls)"
         )
         planned = attach(placed, "inner", region=plans)
         members, stuck = _cells(planned.where("splits")), planned.where("NOT splits")
         if found["n_sprawling"]:
-            groups, regrouped = _by_rare_shingle(planned.where(sprawls), threshold)
+            groups, regrouped = _by_rare_shingle(planned.where("sprawls"), threshold)
             members, stuck = members.union(groups), stuck.join(regrouped, "region", "left_anti")
         ready.append(_tiles(stuck, max_load))
         if not found["n_split"] + found["n_sprawling"]:
@@ -138,10 +138,10 @@ def _place_by_pivots(
 
     def measure(rows: pa.Table, pivots: pa.Table) -> pa.Table:
         rows, pivots = rows.drop_columns("slice"), pivots.sort_by("number")
-        centres = Sets.of(pivots)
+        sets, centres = Sets.of(rows), Sets.of(pivots)
         common, union = np.zeros((2, 0, len(pivots)))
         if len(rows):
-            common, union = Sets.of(rows).compare(centres)
+            common, union = sets.compare(centres)
         own, enters = place(1 - common / union, rows["resident"].to_numpy(), threshold)
         between = are_linked(*centres.compare(centres), threshold)
         groups = unite(np.arange(len(pivots)), *np.nonzero(between))
@@ -150,16 +150,15 @@ def _place_by_pivots(
         core = pa.array(np.full(len(rows), pivots["doc_id"][largest].as_py()), mask=~in_core)
         bounds = offsets_of(enters.sum(axis=1)).astype(np.int32)
         cells = pa.ListArray.from_arrays(bounds, np.nonzero(enters)[1])
-        names = [*rows.column_names, "own", "cells", "core"]
-        return pa.table([*rows.columns, own, cells, core], names)
+        added = {"own": own, "cells": cells, "core": core}
+        kept = dict(zip(rows.column_names, rows.columns))
+        return pa.table(kept | {"shared": _moved_back(sets, centres.shared[0])} | added)
 
     members = members.select("region", *MEMBER, "weight", "load")
     n_slices = F.ceil(F.col("load") / max_load)
     ticket = F.xxhash64("region", "doc_id", "shared")
-    # Sets with few shingles of their own lie in the middle of their group, and make good pivots.
-    central_first = Window.partitionBy("region").orderBy(
-        F.desc(F.length("shared") / F.col("n_shingles")), ticket
-    )
+    # Sets of common shingles lie in the middle of their group, and make good pivots.
+    central_first = Window.partitionBy("region").orderBy(F.desc("commonness"), ticket)
     pivots = (
         members.withColumn("number", F.row_number().over(central_first))
         .where(F.col("number") <= N_PIVOTS)
@@ -171,8 +170,17 @@ def _place_by_pivots(
     )
 
 
-def _plans(placed: DataFrame) -> DataFrame:
-    """Per region: whether it `splits` with a gain, the `cell_loads`, and the load off its core."""
+def _moved_back(sets: Sets, of_pivot: np.ndarray) -> pa.Array:
+    """Each set with a pivot's shingles last. In its region they are common, if nowhere else."""
+    of_pivot, packed = np.sort(of_pivot), []
+    for shingles in sets.shared:
+        common, _ = find(of_pivot, shingles)
+        packed.append(np.delete(shingles, common).tobytes() + shingles[common].tobytes())
+    return pa.array(packed, pa.binary())
+
+
+def _plans(placed: DataFrame, max_load: int) -> DataFrame:
+    """Per region: whether it `splits` or `sprawls`, the `cell_loads`, and the load off its core."""
     at_home = F.col("cell") == F.col("own")
     cells = (
         placed.withColumn("cell", F.explode("cells"))
@@ -184,8 +192,10 @@ def _plans(placed: DataFrame) -> DataFrame:
     )
     work_left = F.coalesce(F.sum(F.pow(F.col("cell_load") / F.col("load"), 2)), F.lit(0))
     loose_load = F.first("load") - F.coalesce(F.sum("core_load"), F.lit(0))
+    n_tasks = (loose_load / max_load) * (F.first("load") / max_load)
     return cells.groupBy("region").agg(
         (work_left <= GAIN).alias("splits"),
+        ((work_left > GAIN) & (n_tasks > SPRAWL)).alias("sprawls"),
         F.map_from_entries(F.collect_list(F.struct("cell", "cell_load"))).alias("cell_loads"),
         loose_load.alias("loose_load"),
     )
@@ -210,28 +220,41 @@ def _cells(planned: DataFrame) -> DataFrame:
 def _by_rare_shingle(members: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """The holders of each rare shingle as regions of their own, and the regions that they replace.
 
-    This takes apart a long chain of loosely related texts, of which pivots see only their own few
-    neighbours. Shingles with the same holders make one region. A region that would not gain stays.
+    This takes apart a long chain of loosely related texts, and the fringe of a large group of near
+    copies. Shingles with the same holders make one region, and those within the core make none.
+    A region that would not gain stays.
     """
     members, key = members.withColumn("content", F.xxhash64(*MEMBER)), ["doc_id", "content"]
-    shingle = F.explode(rarest_shingles(threshold)).alias("shingle")
-    holders = members.select("region", "load", "weight", *key, shingle)
+    # Two sets whose first common shingle is this one share at most what follows it in either.
+    overlap = F.length("shared") / 8 - F.col("position")
+    largest_partner = overlap * (float(1 + 1 / threshold) + SLACK) - F.col("n_shingles")
+    holders = (
+        members.select("*", F.posexplode(rarest_shingles(threshold)).alias("position", "shingle"))
+        .withColumn("largest_partner", largest_partner)
+        .drop("shared", "cells", "cell_loads")
+    )
+    smallest = holders.groupBy("region", "shingle").agg(F.min("n_shingles").alias("smallest"))
+    holders = holders.join(smallest, ["region", "shingle"]).where("largest_partner >= smallest")
+
     digests = (F.bit_xor(F.xxhash64(F.lit(n), *key)).alias(f"digest_{n}") for n in (0, 1))
-    groups = materialize(
-        holders.groupBy("region", "load", "shingle")
-        .agg(*digests, F.sum("weight").alias("group_load"), F.count("*").alias("n_holders"))
-        .where("n_holders > 1")
-        .groupBy("region", "load", "group_load", "digest_0", "digest_1")
-        .agg(F.min("shingle").alias("shingle"))
+    totals = expressions(
+        "count(1) AS n_holders",
+        "sum(weight) AS group_load",
+        "sum(weight / load) * sum(if(core IS NULL, weight / loose_load, 0)) AS work",
     )
-    work_left = F.sum(F.pow(F.col("group_load") / F.col("load"), 2))
-    judged = groups.groupBy("region").agg((work_left <= GAIN).alias("gains"))
-    replaced = materialize(judged.where("gains").select("region"))
-    chosen = groups.join(replaced, "region").select("region", "shingle", "group_load")
-    places = holders.join(chosen, ["region", "shingle"]).drop("load", "weight")
-    new_members = members.join(places, ["region", *key]).selectExpr(
-        "xxhash64(region, shingle) AS region", *MEMBER, "weight", "group_load AS load"
+    groups = materialize(
+        holders.groupBy("region", "shingle")
+        .agg(*digests, *totals)
+        .where("n_holders > 1 AND work > 0")
+        .groupBy("region", "group_load", "digest_0", "digest_1")
+        .agg(*expressions("min(shingle) AS shingle", "max(work) AS work"))
     )
+    no_gain = groups.groupBy("region").agg(F.sum("work").alias("work")).where(f"work > {GAIN}")
+    replaced = materialize(members.select("region").distinct().join(no_gain, "region", "left_anti"))
+    places = holders.join(groups.join(replaced, "region"), ["region", "shingle"])
+    new_members = members.join(
+        places.select("region", *key, "shingle", "group_load"), ["region", *key]
+    ).selectExpr("xxhash64(region, shingle) AS region", *MEMBER, "weight", "group_load AS load")
     return new_members, replaced
 
 

@@ -26,8 +26,9 @@ def all_pairs(sets, threshold=Fraction(4, 5)):
 def smallest_reachable(links):
     groups = {}
     for left, right, *_ in links:
-        joined = groups.get(left, {left}) | groups.get(right, {right})
-        groups.update(dict.fromkeys(joined, joined))
+        if right not in groups.get(left, ()):
+            joined = groups.get(left, {left}) | groups.get(right, {right})
+            groups.update(dict.fromkeys(joined, joined))
     return {node: min(group) for node, group in groups.items()}
 
 
@@ -53,7 +54,9 @@ def test_components_equal_those_of_all_pairs(spark, no_broadcast, rows, max_load
     assert Counter(map(tuple, result.collect())) == Counter(expected)
 
 
-def test_a_long_chain_is_joined_without_pairing_all_its_slices(spark, monkeypatch):
+@pytest.fixture
+def sent(monkeypatch):
+    """Gains the number of sets, copies included, that each join sends to its final tasks."""
     sent, divide = [], regions._divide
 
     def divide_and_count(*arguments, **options):
@@ -62,6 +65,20 @@ def test_a_long_chain_is_joined_without_pairing_all_its_slices(spark, monkeypatc
         return small, core_links
 
     monkeypatch.setattr(regions, "_divide", divide_and_count)
+    return sent
+
+
+def test_the_fringe_of_a_large_group_is_not_paired_with_all_of_it(spark, sent):
+    rng = random.Random(8)
+    base = prose(rng, 150)
+    rows = [(i, edited(rng, base, i % 6)) for i in range(700)]
+    roots = smallest_reachable(all_pairs([(i, shingle_set(text)) for i, text in rows]))
+    result = jaccard_components(documents(spark, rows), max_load=12_000).drop("n_shingles")
+    assert dict(result.collect()) == {i: roots.get(i, i) for i, _ in rows}
+    assert sent[0] < 8 * len(rows)
+
+
+def test_a_long_chain_is_joined_without_pairing_all_its_slices(spark, sent, monkeypatch):
     monkeypatch.setattr(regions, "N_PIVOTS", 2)
     ribbon = [f"w{number}" for number in range(4_000)]
     rows = [(start, " ".join(ribbon[start : start + 44])) for start in range(0, 3_950, 4)]
