@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from halfstar.llm.arrays import cuts_by_weight, opens_run, owners_of, ranges
+from halfstar.llm.arrays import cuts_by_weight, opens_run, ranges
 
 # A bucket ends where lengths fall below this share of its first, within these sizes.
 BUCKET_SPREAD = 0.9

@@ -12,12 +12,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.measures import expressions
 from halfstar.llm.arrays import find, offsets_of, opens_run
 from halfstar.llm.voronoi import GAIN, SLACK, Sets, are_linked, join_region, place, unite
+from halfstar.operators.ranking import top_per_group
 from halfstar.operators.skew import attach
 from halfstar.sources.scratch import materialize, materialize_with_totals
 
@@ -137,7 +138,7 @@ def _place_by_pivots(
     """
 
     def measure(rows: pa.Table, pivots: pa.Table) -> pa.Table:
-        rows, pivots = rows.drop_columns("slice"), pivots.sort_by("number")
+        rows, pivots = rows.drop_columns("slice"), pivots.sort_by("place")
         sets, centres = Sets.of(rows), Sets.of(pivots)
         common, union = np.zeros((2, 0, len(pivots)))
         if len(rows):
@@ -157,13 +158,11 @@ def _place_by_pivots(
     members = members.select("region", *MEMBER, "weight", "load")
     n_slices = F.ceil(F.col("load") / max_load)
     ticket = F.xxhash64("region", "doc_id", "shared")
-    # Sets of common shingles lie in the middle of their group, and make good pivots.
-    central_first = Window.partitionBy("region").orderBy(F.desc("commonness"), ticket)
-    pivots = (
-        members.withColumn("number", F.row_number().over(central_first))
-        .where(F.col("number") <= N_PIVOTS)
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    )
+    # Sets of common shingles lie in the middle of the densest group. Random ones find the others.
+    central = top_per_group(members, "region", [F.desc("commonness"), ticket], N_PIVOTS // 2)
+    scattered = top_per_group(members, "region", [ticket], N_PIVOTS // 2)
+    pivots = central.union(scattered.withColumn("place", F.col("place") + N_PIVOTS))
+    pivots = pivots.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     slices = members.withColumn("slice", F.pmod(ticket, n_slices)).groupBy("region", "slice")
     return slices.cogroup(pivots.toDF(*pivots.columns).groupBy("region", "slice")).applyInArrow(
         measure, f"{members.schema.toDDL()}, own long, cells array<long>, core long"

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import pandas as pd
-import pytest
 
 import corpus_pipeline
 from halfstar.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
