@@ -29,10 +29,11 @@ from halfstar.llm.components import connected_components
 from halfstar.llm.tables import id_and_text
 from halfstar.llm.text import distinct_per_text, lower_shingles
 from halfstar.llm.voronoi import are_linked
+from halfstar.operators.skew import attach
 from halfstar.sources.scratch import materialize
 
 # The last two columns are null for a document that cannot have a link.
-SETS = "doc_id long, n_shingles long, commonness double, fingerprint binary, shared binary"
+SETS = "doc_id long, n_shingles long, commonness double, fingerprint string, shared binary"
 
 
 def jaccard_components(
@@ -107,16 +108,17 @@ class _Join:
         return _Join(exact, sets, materialize(distinct))
 
     def copies(self) -> DataFrame:
-        same_set = self.sets.select("doc_id", "fingerprint").join(self.distinct, "fingerprint")
+        rows = self.sets.select("doc_id", "fingerprint").where("fingerprint IS NOT NULL")
+        same_set = attach(rows, fingerprint=self.distinct.select("fingerprint", "representative"))
         return same_set.where("doc_id != representative").select("doc_id", "representative")
 
     def first_regions(self) -> DataFrame:
-        holders = self.distinct.select("representative", F.explode("rarest").alias("shingle"))
+        holders = self.distinct.selectExpr("representative AS doc_id", "explode(rarest) AS shingle")
         leaders = holders.groupBy("shingle").agg(
-            F.min("representative").alias("leader"), F.count("*").alias("n_holders")
+            F.min("doc_id").alias("leader"), F.count("*").alias("n_holders")
         )
-        edges = holders.join(leaders.where("n_holders > 1"), "shingle")
-        components = connected_components(edges.select("representative", "leader"))
+        edges = attach(holders, "inner", shingle=leaders.where("n_holders > 1"))
+        components = connected_components(edges.select("doc_id", "leader"))
         placed = materialize(
             self.distinct.join(components, F.col("representative") == F.col("node"), "left")
             .withColumn("region", F.coalesce("component", "representative"))
@@ -127,7 +129,7 @@ class _Join:
         )
         contents = self.sets.select("fingerprint", "n_shingles", "commonness", "shared")
         return (
-            placed.join(loads.where("n_sets > 1"), "region")
+            attach(placed, "inner", region=loads.where("n_sets > 1"))
             .join(contents.dropDuplicates(["fingerprint"]), "fingerprint")
             .withColumn("resident", F.lit(True))
             .select("region", *regions.MEMBER, "weight", "load")
@@ -165,14 +167,14 @@ def _describe(
     for row in np.flatnonzero(may_link):
         own = slice(offsets[row], offsets[row + 1])
         by_rarity = hashes[own][np.argsort(counts[own], kind="stable")]
-        fingerprints[row] = xxhash.xxh3_128_digest(hashes[own])
+        fingerprints[row] = xxhash.xxh3_128_hexdigest(hashes[own])
         shared[row] = by_rarity[-n_shared[row] :].tobytes()
     return pa.table(
         {
             "doc_id": ids,
             "n_shingles": sizes,
             "commonness": np.diff(offsets_of(counts)[offsets]) / np.maximum(sizes, 1),
-            "fingerprint": pa.array(fingerprints, pa.binary()),
+            "fingerprint": pa.array(fingerprints, pa.string()),
             "shared": pa.array(shared, pa.binary()),
         }
     )
