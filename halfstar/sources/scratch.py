@@ -7,15 +7,18 @@ chooses how to join it.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.session import is_local, shuffle_partitions
+from halfstar.session import apply_defaults, is_local, shuffle_partitions
 from halfstar.sources.files import locate
 
 _RUN_FOLDER = f"halfstar-{uuid.uuid4().hex}"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,15 +44,26 @@ def discard_scratch(spark: SparkSession) -> None:
     file_system.delete(own_folder, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them as a scratch table."""
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute the rows once and return them as a scratch table, written with these options."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     # Without dictionaries ids are written faster, and a file's size is close to that of its rows.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.option("parquet.enable.dictionary", "false").options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends, not some time later."""
+    borrowed = apply_defaults(spark, {_RELEASE_SHUFFLES: "true"})
+    try:
+        yield
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
+
+
 def bucket_count(spark: SparkSession) -> int:
     """The number of buckets in the tables of `write_bucketed`."""
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
