@@ -18,6 +18,7 @@ each of its strings is sent by a hash of its own.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,7 @@ from halfstar.llm.blocks import (
 )
 from halfstar.llm.tables import id_and_text
 from halfstar.llm.text import Texts, eight_bytes, widen
+from halfstar.sources.scratch import materialize, releasing_shuffles
 
 ANCHOR_BYTES = 32
 MAX_LENGTH = 4096
@@ -56,6 +58,9 @@ SEGMENT_STRINGS = 256
 # About this many different segments around an anchor make it crowded.
 CROWD = 2048
 
+# Segments overlap, and take four times the room of their text in a shuffle. So they go in waves.
+N_WAVES = 4
+
 # Sizes that keep the work on anchors and the work of a merge within the processor's cache.
 SCAN_BYTES = 1 << 15
 SHARD_BYTES = 1 << 15
@@ -74,12 +79,16 @@ RESULT = (
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 100, block_bytes: int = BLOCK_BYTES, crowd: int = CROWD
+    docs: DataFrame,
+    length: int = 100,
+    block_bytes: int = BLOCK_BYTES,
+    crowd: int = CROWD,
+    n_waves: int = N_WAVES,
 ) -> DataFrame:
     """Cut out every byte that lies in a string of `length` bytes that also starts earlier.
 
     Earlier means in a smaller `doc_id`, or further ahead in the same text; overlaps count, and no
-    string crosses texts. `block_bytes` and `crowd` shape the work, not the result.
+    string crosses texts. `block_bytes`, `crowd` and `n_waves` shape the work, not the result.
 
     Returns one row per input row: `doc_id`, the `kept` UTF-8 bytes (a cut may fall inside a
     character), `n_bytes`, `n_removed`, and the maximal removed `spans`. Other columns are ignored.
@@ -91,15 +100,25 @@ def remove_repeated_bytes(
         raise ValueError(f"length must be between 8 and {MAX_LENGTH}")
     blocks = store_blocks(id_and_text(docs), block_bytes)
     cutter = _SegmentCutter(length, crowd, blocks.range_bits)
-    answers, _ = count_hashes(blocks.map(lambda rows: cutter.ask(rows), QUESTIONS))
-    repeats = (
-        blocks.map_with(answers, lambda rows, known: cutter.segments(rows, known), SEGMENTS)
-        .mapInArrow(lambda batches: _scatter_crowds(batches, length), SEGMENTS)
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(lambda batches: _repeats(batches, length), "block long, start long, end long")
-    )
-    return blocks.map_with(repeats, _cut, RESULT)
+    with releasing_shuffles(docs.sparkSession):
+        answers, _ = count_hashes(blocks.map(cutter.ask, QUESTIONS))
+        segments = blocks.map_with(answers, cutter.segments, SEGMENTS)
+        # In the order of the text, overlapping segments compress to a fraction of their size.
+        segments = materialize(
+            segments.mapInArrow(partial(_scatter_crowds, length=length), SEGMENTS),
+            compression="zstd",
+        )
+        repeats = [
+            materialize(
+                segments.where(f"pmod(anchor, {n_waves}) = {wave}")
+                .repartition("anchor")
+                .sortWithinPartitions("anchor")
+                .mapInArrow(partial(_repeats, length=length), "block long, start long, end long"),
+                compression="zstd",
+            )
+            for wave in range(n_waves)
+        ]
+    return blocks.map_with(reduce(DataFrame.union, repeats), _cut, RESULT)
 
 
 @dataclass(frozen=True)
