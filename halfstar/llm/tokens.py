@@ -19,7 +19,7 @@ MAX_REMEMBERED_BYTES = 32
 # Punctuation that is parted from a letter before it, so that a word is remembered only once.
 MARKS = b".,;:!?#$%&*)"
 
-# New words are encoded many at a time, with a rare word between them to tell where each ends.
+# New words are encoded many at a time. Where spaces do not count, a rare word tells them apart.
 WORDS_PER_CALL = 128
 DIVIDER = "~"
 
@@ -47,16 +47,21 @@ class Encoder:
 
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
         probe = " ".join([PROBE, *added, *(f"it's{chr(mark)}x" for mark in MARKS)])
-        words = [word.decode() for word in _split(Texts([probe.encode()]))[0].to_pylist()]
-        whole, self._divider, *parts = _encode_each(tokenizer, [probe, DIVIDER, *words])
-        self._by_word = whole == list(chain(*parts)) and len(self._divider) == 1
+        whole, self._divider = _encode_each(tokenizer, [probe, DIVIDER])
+
+        def splits_alike(keep_spaces: bool) -> bool:
+            words = _split(Texts([probe.encode()]), keep_spaces)[0].cast(pa.large_string())
+            return whole == list(chain(*_encode_each(tokenizer, words.to_pylist())))
+
+        self._keep_spaces = len(self._divider) != 1 or not splits_alike(keep_spaces=False)
+        self._by_word = splits_alike(self._keep_spaces)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and where each text's start. Null is empty."""
         if not self._by_word:
             lists = _encode_each(self._tokenizer, texts.fill_null("").to_pylist())
             return np.fromiter(chain(*lists), self.id_type), offsets_of(list(map(len, lists)))
-        words, first_words = _split(Texts(texts))
+        words, first_words = _split(Texts(texts), self._keep_spaces)
         coded = words.dictionary_encode()
         packed = self._recall(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, codes = np.frombuffer(b"".join(packed), self.id_type), coded.indices.to_numpy()
@@ -82,15 +87,16 @@ class Encoder:
         return packed
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        line = f" {DIVIDER} ".encode().join(words).decode(errors="replace")
-        ids = np.array(_encode_each(self._tokenizer, [line])[0], self.id_type)
-        ends, raw, size = np.flatnonzero(ids == self._divider[0]), ids.tobytes(), ids.itemsize
-        if len(words) == 1:
-            return [raw]
-        if len(ends) != len(words) - 1:
-            return [self._encode_words([word])[0] for word in words]
-        bounds = [-size, *(ends * size).tolist(), len(raw)]
-        return [raw[before + size : end] for before, end in pairwise(bounds)]
+        texts = [word.decode(errors="replace") for word in words]
+        if not self._keep_spaces:
+            [together] = _encode_each(self._tokenizer, [f" {DIVIDER} ".join(texts)])
+            ids = np.array(together, self.id_type)
+            ends, raw, size = np.flatnonzero(ids == self._divider[0]), ids.tobytes(), ids.itemsize
+            if len(ends) == len(words) - 1:
+                bounds = [-size, *(ends * size).tolist(), len(raw)]
+                return [raw[before + size : end] for before, end in pairwise(bounds)]
+        one_by_one = _encode_each(self._tokenizer, texts)
+        return [np.array(ids, self.id_type).tobytes() for ids in one_by_one]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -107,18 +113,33 @@ class Encoder:
 
 
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    return [
+        encoding.ids
+        for start in range(0, len(texts), WORDS_PER_CALL)
+        for encoding in tokenizer.encode_batch_fast(
+            texts[start : start + WORDS_PER_CALL], add_special_tokens=False
+        )
+    ]
 
 
-def _split(texts: Texts) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, parted also before `MARKS`, and the number of each text's first."""
+def _split(texts: Texts, keep_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, parted also before `MARKS`, and the number of each text's first.
+
+    With `keep_spaces` no byte is dropped, and a word starts at a space that follows visible ASCII.
+    """
     data = np.frombuffer(texts.raw, np.uint8)
-    visible = ~is_space(data)
     is_mark = np.frombuffer(texts.raw.translate(bytes(byte in MARKS for byte in range(256))), bool)
-    opens = visible.copy()
-    opens[1:] &= ~visible[:-1] | is_mark[1:] & ((data[:-1] | 0x20) - ord("a") < 26)
-    content = data[visible]
-    offsets = np.append(np.flatnonzero(opens[visible]), len(content))
+    parted = is_mark[1:] & ((data[:-1] | 0x20) - ord("a") < 26)
+    if keep_spaces:
+        kept = np.ones(len(data), bool)
+        kept[texts.offsets[1:] - 1] = False
+        parted |= (data[1:] == ord(" ")) & (data[:-1] - ord("!") <= ord("~") - ord("!"))
+    else:
+        kept = ~is_space(data)
+    opens = kept.copy()
+    opens[1:] &= ~kept[:-1] | parted
+    content = data[kept]
+    offsets = np.append(np.flatnonzero(opens[kept]), len(content))
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
     words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
     return words, np.searchsorted(np.flatnonzero(opens), texts.offsets)

@@ -10,22 +10,36 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Prepend
 
 from halfstar.llm.packing import best_cuts, pack_documents
 from halfstar.llm.tokens import Encoder, tokenizer_file
 from tests.llm.support import corpus_with_repeats, documents
 
 PATH = tokenizer_file("word_bpe_49k.json")
-TOKENIZER, ENCODER = Tokenizer.from_file(PATH), Encoder(PATH)
-TRICKY = [*" \t\n\x0b\x0c\r\x1c\x85\xa0̸́=.'sSΣİ1é日🙂", "<|endoftext|>", "'ll", "word"]
+TOKENIZER = Tokenizer.from_file(PATH)
+BOTH_KINDS = [
+    (Tokenizer.from_file(path), Encoder(path))
+    for path in (PATH, tokenizer_file("byte_bpe_50k.json"))
+]
+TRICKY = [*" \t\n\x0b\x0c\r\x1c\x85\xa0̸́=.~,'sSΣİ1é日🙂", "<|endoftext|>", "'ll", "word"]
 
 
 @settings(database=None, deadline=None)
 @given(st.lists(st.text() | st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1))
 def test_encoding_word_by_word_changes_no_id(texts):
-    ids, offsets = ENCODER.encode(pa.array(["skipped", *texts])[1:])
-    expected = [TOKENIZER.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
+    for tokenizer, encoder in BOTH_KINDS:
+        ids, offsets = encoder.encode(pa.array(["skipped", *texts])[1:])
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
+
+
+def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
+    tokenizer = Tokenizer.from_file(PATH)
+    tokenizer.normalizer = Prepend("so ")
+    tokenizer.save(f"{tmp_path}/tokenizer.json")
+    ids, offsets = Encoder(f"{tmp_path}/tokenizer.json").encode(pa.array([None, "a b. c"]))
+    assert (ids.tolist(), offsets.tolist()) == (TOKENIZER.encode("so a b. c").ids, [0, 0, 5])
 
 
 @settings(database=None, deadline=None)
