@@ -17,7 +17,7 @@ LEARNING_RATE = 0.1
 # Added to a leaf's curvature, so that a leaf with few or well-explained rows takes a small step.
 DAMPING = 1.0
 
-# Rounds end once they lower the mean log-loss by less than this.
+# Boosting ends once a cycle lowers the mean log-loss by less than this.
 TOLERANCE = 1e-6
 
 
@@ -61,7 +61,7 @@ def prior_log_odds(labels: np.ndarray) -> float:
 
 
 def fit_additive(
-    values: np.ndarray, labels: np.ndarray, n_pairs: int = 4, n_rounds: int = 150
+    values: np.ndarray, labels: np.ndarray, n_pairs: int = 4, n_cycles: int = 150
 ) -> AdditiveModel:
     """Boost a table per feature, then one for each of the `n_pairs` pairs that add the most."""
     intercept = prior_log_odds(labels)
@@ -70,7 +70,7 @@ def fit_additive(
     log_odds = np.full(len(labels), intercept)
     fine, coarse = ([_edges(column, n) for column in values.T] for n in (N_BINS, N_PAIR_BINS))
     singles = [_empty_term((at,), fine) for at in range(len(fine))]
-    _boost(singles, _line_tree, values, labels, log_odds, n_rounds)
+    _boost(singles, _line_tree, values, labels, log_odds, n_cycles)
 
     def strength(term: Term) -> float:
         sums = _histogram(term, term.cells(values), labels, sigmoid(log_odds))
@@ -78,7 +78,7 @@ def fit_additive(
 
     pairs = [_empty_term(pair, coarse) for pair in combinations(range(len(fine)), 2)]
     pairs = sorted(pairs, key=strength, reverse=True)[:n_pairs]
-    _boost(pairs, _plane_tree, values, labels, log_odds, n_rounds)
+    _boost(pairs, _plane_tree, values, labels, log_odds, n_cycles)
     return AdditiveModel(intercept, singles + pairs)
 
 
@@ -101,11 +101,11 @@ def _boost(
     values: np.ndarray,
     labels: np.ndarray,
     log_odds: np.ndarray,
-    n_rounds: int,
+    n_cycles: int,
 ) -> None:
     """Add a small tree to each term in turn, keeping `log_odds` up to date."""
     cells = [term.cells(values) for term in terms]
-    for _ in range(n_rounds):
+    for _ in range(n_cycles):
         total_gain = 0.0
         for term, own in zip(terms, cells):
             gain, steps = grow(_histogram(term, own, labels, sigmoid(log_odds)))
