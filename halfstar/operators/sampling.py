@@ -79,16 +79,23 @@ class Draw:
     drawn: Column
 
 
-def draw(copies: DataFrame, seed: int, share: Fraction = TENTH, lottery: str = "sample") -> Draw:
+def draw(
+    copies: DataFrame,
+    seed: int,
+    share: Fraction = TENTH,
+    lottery: str = "sample",
+    strata: Sequence[Stratum] | None = None,
+) -> Draw:
     """Draw exactly `share`, rounded up, of every stratum of the rows of `number_copies`.
 
-    Draws that differ in the seed or in the name of the lottery are independent.
+    Draws that differ in the seed or in the name of the lottery are independent. A caller who
+    has the rows' `strata` already saves a pass.
     """
     # Through its text, so that 0.1 is a tenth and not the nearest binary fraction.
     share = Fraction(str(share))
     if not 0 < share <= 1:
         raise ValueError(f"The share must be above 0 and at most 1, not {share}")
-    strata = find_strata(copies)
+    strata = strata or find_strata(copies)
     if not strata:
         return Draw(F.lit(1), F.lit(False))
     stratum = F.expr(" + ".join(["1", *(f"int(rating > {s.upper}D)" for s in strata[:-1])]))

@@ -1,12 +1,13 @@
 """Dividing ratings into a working set and a final hold-out, and the former into train and test."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.clock import in_holdout_tenth, in_training_tenth
-from halfstar.operators.sampling import TENTH, draw, number_copies
+from halfstar.operators.sampling import TENTH, Stratum, draw, number_copies
 from halfstar.operators.skew import Hot, attach, fits_broadcast
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import FailedCheck
@@ -56,7 +57,11 @@ def guard_holdout(ratings: DataFrame, candidate: Column, hot: Hot | None = None)
     if fits_broadcast(unseen):
         return judge(ratings)
     others = ratings.where(~candidate).withColumn("subset", F.lit("working"))
-    judged = materialize(judge(ratings.where(candidate)))
+    candidates = ratings.where(candidate)
+    if hot is None:
+        # The search for hot keys then reads the candidates alone.
+        candidates = materialize(candidates)
+    judged = materialize(judge(candidates))
     return judged.unionByName(others, allowMissingColumns=True)
 
 
@@ -81,14 +86,18 @@ def clock_modelling_sets(ratings: DataFrame, hot: Hot | None = None) -> DataFram
 
 
 def random_holdout(
-    ratings: DataFrame, seed: int, share: Fraction = TENTH, hot: Hot | None = None
+    ratings: DataFrame,
+    seed: int,
+    share: Fraction = TENTH,
+    hot: Hot | None = None,
+    strata: Sequence[Stratum] | None = None,
 ) -> DataFrame:
     """Add `copy`, `stratum`, `drawn` and `subset`: a stratified, guarded hold-out.
 
     To draw several times from the same ratings, pass them through `number_copies` once.
     """
     copies = ratings if "copy" in ratings.columns else number_copies(ratings)
-    outcome = draw(copies, seed, share)
+    outcome = draw(copies, seed, share, strata=strata)
     marked = copies.withColumns({"stratum": outcome.stratum, "drawn": outcome.drawn})
     return guard_holdout(marked, F.col("drawn"), hot).drop("returned_for")
 

@@ -45,11 +45,13 @@ def holdout_split(
     The two tables are the partitions `subset=working` and `subset=holdout` of `ratings`.
     """
     ratings = read_ratings(spark, data_dir)
-    draw = partial(splits.random_holdout, ratings, seed, holdout_share)
-    split, n_ratings = concurrently(spark, draw, ratings.count)
+    copies, strata = concurrently(
+        spark, partial(sampling.number_copies, ratings), partial(sampling.find_strata, ratings)
+    )
+    split = splits.random_holdout(copies, seed, holdout_share, strata=strata)
     with job_store(spark, output_dir, "holdout_split").new_version() as version:
         stored = version.write("ratings", split.drop("copy"), partition_by="subset")
-        splits.check_guarded(stored, n_ratings)
+        splits.check_guarded(stored, sum(stratum.size for stratum in strata))
     return stored
 
 
