@@ -14,8 +14,12 @@ from halfstar.llm.arrays import offsets_of, opens_run
 # Three ranks and a position of a shard this size fit one 64-bit sort key.
 MAX_SHARD_BYTES = 1 << 16
 
-# A refinement step reads five symbols, which leave 24 bits of its sort key for the place.
-STEP, PLACE_BITS = 5, 24
+# A refinement step reads five symbols, which leave 24 bits of a number for a row or a place.
+STEP, ROW_BITS = 5, 24
+ROW_MASK = (1 << ROW_BITS) - 1
+
+# Settled rows are swept out after every so many steps, and after the last.
+STEPS_PER_SWEEP = 8
 
 
 @dataclass(frozen=True)
@@ -25,11 +29,17 @@ class Transform:
     symbols: np.ndarray
     row_of: np.ndarray
 
-    def last_to_first(self) -> np.ndarray:
-        """For each row, the row of the rotation that starts one byte earlier."""
-        earlier = np.empty(len(self.symbols), np.int64)
-        earlier[np.argsort(self.symbols, kind="stable")] = np.arange(len(self.symbols))
-        return earlier
+    def moves(self, step: int) -> np.ndarray:
+        """For each row, the `step` bytes before it, and below them the row that starts there."""
+        last_to_first = np.empty(len(self.symbols), np.int64)
+        last_to_first[np.argsort(self.symbols, kind="stable")] = np.arange(len(self.symbols))
+        known = {1: self.symbols.astype(np.int64) << ROW_BITS | last_to_first}
+        while (done := max(known)) < step:
+            more = min(done, step - done)
+            further = known[more].take(known[done] & ROW_MASK, mode="clip")
+            symbols = (further & ~ROW_MASK) << 8 * done | known[done] & ~ROW_MASK
+            known[done + more] = symbols | further & ROW_MASK
+        return known[step]
 
 
 def transform(shard: bytes) -> Transform:
@@ -40,24 +50,24 @@ def transform(shard: bytes) -> Transform:
     leading = np.ndarray(size, ">u8", shard + (shard[:8] * 8)[:8], strides=(1,)).astype(np.uint64)
     tied_rows = np.arange(size)
     keys, depth = leading >> 16 << 16 | tied_rows.view(np.uint64), 6
-    rotations, rank = np.empty(size, np.int64), np.empty(size, np.uint64)
+    row_of, rank = np.empty(size, np.int64), np.empty(size, np.uint64)
     while True:
         keys.sort()
         positions = (keys & 0xFFFF).view(np.int64)
         opens = opens_run(keys >> 16)
-        rotations[tied_rows] = positions
-        rank[positions] = np.maximum.accumulate(tied_rows * opens).view(np.uint64)
+        first_rows = np.maximum.accumulate(tied_rows * opens).view(np.uint64)
+        row_of[positions], rank[positions] = tied_rows, first_rows
         tied = _in_company(opens)
         if not len(tied) or depth >= size:
             break
         tied_rows, positions = tied_rows[tied], positions[tied]
-        keys = positions.view(np.uint64) | rank[positions] << 48
+        keys = positions.view(np.uint64) | first_rows[tied] << 48
         keys |= rank.take(positions + depth, mode="wrap") << 32
         keys |= rank.take(positions + 2 * depth, mode="wrap") << 16
         depth *= 3
-    row_of = np.empty(size, np.int64)
-    row_of[rotations] = np.arange(size)
-    return Transform(np.frombuffer(shard, np.uint8)[rotations - 1], row_of)
+    symbols = np.empty(size, np.uint8)
+    symbols[row_of] = np.frombuffer(shard[-1:] + shard[:-1], np.uint8)
+    return Transform(symbols, row_of)
 
 
 def repeated_intervals(
@@ -75,46 +85,33 @@ def repeated_intervals(
     share this prefix if they read the same symbols and shared the previous one; a row that shares
     it with no neighbour never will again, and leaves. No text is read.
     """
-    if len(starts) > 1 << PLACE_BITS:
-        raise ValueError(f"One merge follows at most {1 << PLACE_BITS} strings")
     bases = offsets_of([len(part.symbols) for part in transforms])
+    if bases[-1] > ROW_MASK:
+        raise ValueError(f"One merge holds at most {ROW_MASK} bytes")
     steps = [STEP] * (length // STEP) + [length % STEP] * (length % STEP > 0)
-    tables = {step: _step_tables(transforms, bases, step) for step in set(steps)}
-
+    moves = {
+        step: np.concatenate([part.moves(step) + base for part, base in zip(transforms, bases)])
+        for step in set(steps)
+    }
     end_rows = [np.roll(part.row_of, -length) + base for part, base in zip(transforms, bases)]
     rows = np.concatenate(end_rows)[starts]
-    followed = np.arange(len(starts))
-    interval = np.zeros(len(starts), np.int64)
-    places = np.arange(len(starts), dtype=np.uint64)
-    for step in steps:
-        preceding, earlier = tables[step]
-        keys = preceding.take(rows)
-        keys |= places[: len(rows)]
-        keys.sort()
-        source = (keys & ((1 << PLACE_BITS) - 1)).view(np.int64)
-        opens = opens_run(keys >> PLACE_BITS, interval.take(source))
-        shared = _in_company(opens)
-        source, opens = source.take(shared), opens.take(shared)
-        rows, followed = earlier.take(rows.take(source)), followed.take(source)
-        interval = np.cumsum(opens)
+    places = np.arange(len(starts))
+    followed, interval = places.astype(np.int32), np.zeros(len(starts), np.int64)
+    for number, step in enumerate(steps, start=1):
+        found = moves[step].take(rows, mode="clip")
+        keys = found & ~ROW_MASK | places[: len(rows)]
+        keys.view(np.uint64).sort()
+        source = keys & ROW_MASK
+        moved = (interval << ROW_BITS | found & ROW_MASK).take(source, mode="clip")
+        opens = opens_run(keys >> ROW_BITS, moved >> ROW_BITS)
+        rows, followed = moved & ROW_MASK, followed.take(source, mode="clip")
+        if (len(steps) - number) % STEPS_PER_SWEEP == 0:
+            shared = _in_company(opens)
+            rows, followed, opens = rows[shared], followed[shared], opens[shared]
+        interval = np.cumsum(opens.astype(np.int64))
     return followed, opens
 
 
-def _step_tables(
-    transforms: Sequence[Transform], bases: np.ndarray, step: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, the `step` bytes before it as the top of a sort key, and their own row."""
-    preceding, earlier = [], []
-    for part, base in zip(transforms, bases):
-        one_back, symbols = part.last_to_first(), part.symbols.astype(np.uint64)
-        key, rows = symbols, one_back
-        for _ in range(step - 1):
-            key, rows = key.take(one_back) << 8 | symbols, rows.take(one_back)
-        preceding.append(key << PLACE_BITS)
-        earlier.append(rows + base)
-    return np.concatenate(preceding), np.concatenate(earlier)
-
-
 def _in_company(opens: np.ndarray) -> np.ndarray:
     """The positions that belong to a run of two or more."""
     alone = opens.copy()

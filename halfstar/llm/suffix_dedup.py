@@ -46,7 +46,7 @@ from halfstar.llm.blocks import (
     store_blocks,
 )
 from halfstar.llm.tables import id_and_text
-from halfstar.llm.text import Texts, eight_bytes, widen
+from halfstar.llm.text import Texts, eight_bytes
 from halfstar.sources.scratch import materialize, releasing_shuffles
 
 ANCHOR_BYTES = 32
@@ -161,7 +161,7 @@ class _SegmentCutter:
     def _scan(self, raw: bytes, usable: np.ndarray, offset: int) -> tuple[np.ndarray, ...]:
         width = min(ANCHOR_BYTES, max(self.length // 2, 8))
         eights = eight_bytes(raw[offset : offset + len(usable) + self.length - 1])[:-7]
-        grams = widen(mix(eights.copy()), 8, width)
+        grams = _gram_hashes(eights, width)
         least = _sliding_minimum(grams, self.length - width + 1)
         opens = opens_run(least, usable)
         starts = np.flatnonzero(opens)
@@ -180,6 +180,16 @@ class _SegmentCutter:
         return starts[keep] + offset, counts[keep], mix(least[starts[keep]]), tallies[keep]
 
 
+def _gram_hashes(eights: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the `width` bytes at each position. It only routes, so it can be a cheap one."""
+    hashes, size = eights * 0x9E3779B97F4A7C15, 8
+    hashes ^= hashes >> 32
+    while size < width:
+        shift = min(size, width - size)
+        hashes, size = hashes[:-shift] * (0xBF58476D1CE4E5B9 + size) + hashes[shift:], size + shift
+    return hashes
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
