@@ -35,7 +35,8 @@ from halfstar.llm.tables import id_and_text
 from halfstar.llm.text import distinct_per_text, lower_shingles
 from halfstar.sources.scratch import materialize
 
-# The item text in one broadcast index. A larger benchmark takes a pass over the corpus per index.
+# The item text in one broadcast index. A larger benchmark takes a pass over the corpus per index,
+# and each index is released before the next is built.
 INDEX_BYTES = 8 << 20
 
 # An item this small is shorter than its signature, and is looked up by its shingles themselves.
@@ -79,9 +80,12 @@ def find_benchmark_items(
             for batch in text_slices(batches):
                 yield from index.value.matches(batch, threshold)
 
-        return id_and_text(docs).mapInArrow(search, MATCHES)
+        try:
+            return materialize(id_and_text(docs).mapInArrow(search, MATCHES))
+        finally:
+            index.destroy()
 
-    return reduce(DataFrame.union, (materialize(search_part(part)) for part in range(n_indexes)))
+    return reduce(DataFrame.union, map(search_part, range(n_indexes)))
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:

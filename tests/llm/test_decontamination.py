@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from halfstar.llm.decontamination import contamination_report, find_benchmark_items
+from halfstar.llm.sharing import share
 from halfstar.sources.tables import small_table
 from tests.llm.support import ODD_ROWS, documents, edited, prose, shingle_set, words_of
 
@@ -42,6 +43,21 @@ def test_equals_a_comparison_of_all_pairs(spark, threshold, index_bytes):
     assert Counter(map(tuple, found.collect())) == Counter(by_comparing_all(rows, items, threshold))
 
 
+def test_no_index_outlives_its_pass(spark, monkeypatch):
+    indexes = []
+
+    def share_and_watch(session, index):
+        assert not any(earlier._jbroadcast.isValid() for earlier in indexes)
+        indexes.append(share(session, index))
+        return indexes[-1]
+
+    monkeypatch.setattr("halfstar.llm.decontamination.share", share_and_watch)
+    rows = [(number, prose(random.Random(number), 20)) for number in range(4)]
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark, rows), index_bytes=800)
+    assert len(indexes) > 1 and not indexes[-1]._jbroadcast.isValid()
+    assert sorted(row[:2] for row in found.collect()) == [(number, number) for number, _ in rows]
+
+
 def test_the_report_has_a_row_per_document(spark):
     docs = documents(spark, [(1, "so a b c d e f g h"), (2, "a b c d e"), (3, None), (3, None)])
     items = benchmark(spark, [(1, "a b c d e f g h i"), (2, "B C D E F")])
