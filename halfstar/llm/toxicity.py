@@ -2,18 +2,19 @@
 
 The model is a sparse logistic regression on words, word beginnings and word pairs. Each counts in
 two ways: by its presence, which suits insults, and by its density, which suits words that are
-harmless now and then. Weights are never negative, so harmless text cannot cancel an insult.
+harmless now and then. Weights are never negative, so harmless text cannot cancel an insult. In
+scripts that are written without spaces, each character counts as a word.
 
 Groups are named more often in abuse than elsewhere, and a plain classifier learns their names. With
 counterfactual logit pairing (Garg et al., 2019), each labelled sentence that names a group is
 paired with the same sentence about another, and the loss grows with the gap between their scores.
 """
 
+import heapq
 import re
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,12 @@ MAX_COLUMNS = 4096
 # Word beginnings of these many bytes carry what is learned over to other forms of a word.
 STEM_BYTES = (4, 5, 6, 7)
 
+# A character of a script that puts no spaces between words, or a punctuation mark of full width.
+UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF1F}]"
+)
+
 # A feature's density runs from 0 to 1, which it reaches at this many occurrences per word.
 FULL_DENSITY = 0.02
 
@@ -85,11 +92,13 @@ def fit_toxicity(
     sparsity: float = 0.25,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_rows: int = MAX_TRAINING_ROWS,
+    max_pairs_per_text: int = MAX_PAIRS_PER_TEXT,
 ) -> ToxicityModel:
     """Learn `labels.toxic` from the texts of at most `max_rows` labelled documents.
 
     The summed log-loss is penalised by `pairing` times the squared gaps in log-odds between paired
-    sentences, and by `sparsity` times the weights. Identity terms are in lower case.
+    sentences, and by `sparsity` times the weights. Identity terms are in lower case. A text gives
+    at most `max_pairs_per_text` different pairs, drawn from all its sentences alike.
 
     Null and repeated labels are handled as in `labelled_sample`. Unless both labels occur, the
     model gives every text the smoothed share of toxic ones, which is 0.5 without any label.
@@ -107,7 +116,7 @@ def fit_toxicity(
             pairs = [
                 (row, *pair)
                 for row, text in enumerate(batch["text"].to_pylist())
-                for pair in islice(swapper.pairs(text or ""), MAX_PAIRS_PER_TEXT)
+                for pair in swapper.draw(text or "", max_pairs_per_text)
             ]
             if pairs:
                 rows, *versions = map(pa.array, zip(*pairs))
@@ -150,6 +159,13 @@ class IdentitySwapper:
             if swapped != sentence:
                 yield sentence, swapped
 
+    def draw(self, text: str, n_pairs: int) -> list[tuple[str, str]]:
+        """At most so many different `pairs`, picked by hash and so from anywhere in the text."""
+        # The text seeds the hash, so a sentence that many texts share does not win in them all.
+        seed = zlib.crc32(text.encode())
+        tickets = {(zlib.crc32(pair[0].encode(), seed), pair) for pair in self.pairs(text)}
+        return [pair for _, pair in heapq.nsmallest(n_pairs, tickets)]
+
     def _stand_in(self, match: re.Match) -> str:
         others = self._others[match[0]]
         context = match.string[max(match.start() - 40, 0) : match.end() + 40]
@@ -167,7 +183,8 @@ def _is_separator(data: np.ndarray) -> np.ndarray:
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words(Texts(pc.utf8_lower(texts)), is_separator=_is_separator)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), UNSPACED, r" \0 ")
+    return Words(Texts(spaced), is_separator=_is_separator)
 
 
 def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:

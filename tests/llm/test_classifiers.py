@@ -55,6 +55,31 @@ def test_only_whole_terms_are_swapped():
     assert list(IdentitySwapper([]).pairs("he")) == []
 
 
+def test_pairs_are_drawn_from_the_whole_text_and_each_once():
+    swapper = IdentitySwapper([("he", "she")])
+    text = "He nods. " * 500 + "".join(f"He counts {number}. " for number in range(1000))
+    drawn = swapper.draw(text, 20)
+    numbers = [int(sentence.split()[-1]) for sentence, _ in drawn if "counts" in sentence]
+    assert len(set(drawn)) == 20 and min(numbers) < 300 and max(numbers) > 700
+    assert swapper.draw("he nods.he nods.", 20) == [("he nods", "she nods")]
+
+
+def test_an_insult_is_found_in_a_script_without_spaces(spark):
+    rng = random.Random(0)
+
+    def sentence(inside=""):
+        filler = [chr(0x4E00 + rng.randrange(300)) for _ in range(30)]
+        filler.insert(rng.randrange(5, 25), inside)
+        return "".join(filler) + "。"
+
+    # On their own, the two characters of the insult are harmless.
+    texts = [sentence("笨蛋") for _ in range(40)] + [sentence(sign) for sign in "笨蛋" * 80]
+    marks = labels(spark, [(number, int(number < 40)) for number in range(len(texts))])
+    model = fit_toxicity(documents(spark, list(enumerate(texts))), marks)
+    rude, *polite = model.probabilities(pa.array(map(sentence, ["笨蛋", "笨", "蛋", ""])))
+    assert rude > 0.5 > max(polite)
+
+
 def test_a_pair_table_learns_what_no_single_table_can():
     values = np.random.default_rng(0).normal(size=(4000, 5))
     truth = ((values[:, 1] > 0) != (values[:, 3] > 0)).astype(int)
