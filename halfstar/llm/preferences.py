@@ -2,6 +2,9 @@
 
 A turn is rendered as `<|im_start|>role\\ntext<|im_end|>\\n`. The two markers get the first ids
 after the tokenizer's own, so no text can pass itself off as one.
+
+The turns are shuffled once, into parts of bounded size. Nearly every pair is a single part and is
+judged where it lies. Only longer ones are read a second time, to judge their parts together.
 """
 
 from collections.abc import Iterator
@@ -12,9 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.measures import expressions
 from halfstar.llm.arrays import ROW_BYTES, cuts_by_weight, offsets_of, ranges, row_bytes
 from halfstar.llm.sharing import share
 from halfstar.llm.tokens import Encoder
+from halfstar.operators.skew import attach
+from halfstar.sources.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SIDES = ("chosen", "rejected")
@@ -22,6 +28,14 @@ SIDES = ("chosen", "rejected")
 # A row holds the turns with this many consecutive numbers, so that no row grows without bound.
 PART_TURNS = 256
 
+# The status of a pair, from the `_outline` of its only part or from those of all its parts merged.
+STATUS = """CASE
+    WHEN NOT (has_chosen AND has_rejected) THEN 'unpaired'
+    WHEN parting IS NULL THEN 'identical'
+    WHEN chosen_responds AND rejected_responds THEN 'ok'
+    ELSE 'no_response'
+END"""
+
 RESULT = (
     "pair_id long, part long, status string, n_prompt_turns int,"
     " prompt string, prompt_ids array<int>,"
@@ -54,19 +68,16 @@ def format_preferences(
     and empty tables give an empty result.
     """
     turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
-    parts = (
-        turns.withColumn("part", F.expr(f"greatest(entry.turn, 0) div {int(part_turns)}"))
-        .repartition("pair_id", "part")
-        .groupBy("pair_id", "part")
-        .agg(*(_in_order(side).alias(side) for side in SIDES))
-        .withColumn("n_common", _common_prefix())
-    )
-    pairs = _pair_summaries(parts, trained_role)
-    n_prompt = F.expr("if(part > parting, 0, n_common)")
-    split = parts.join(pairs, "pair_id").select(
+    turns = turns.withColumn("part", F.expr(f"greatest(entry.turn, 0) div {int(part_turns)}"))
+    outline = _outline(trained_role)
+    long_pairs = materialize(turns.where("part > 0").select("pair_id").distinct())
+    verdicts = _joint_verdicts(_parts(attach(turns, "inner", pair_id=long_pairs)), outline)
+    parts = _parts(turns).join(verdicts, ["pair_id", "part"], "left").withColumns(outline)
+    n_prompt = F.expr("if(has_parted, 0, n_common)")
+    split = parts.select(
         "pair_id",
         "part",
-        "status",
+        F.coalesce("joint_status", F.expr(STATUS)).alias("status"),
         n_prompt.alias("n_prompt_turns"),
         F.slice("chosen", 1, n_prompt).alias("prompt"),
         *(_after(side, n_prompt).alias(side) for side in SIDES),
@@ -95,6 +106,16 @@ def _turns(conversations: DataFrame, side: str) -> DataFrame:
     )
 
 
+def _parts(turns: DataFrame) -> DataFrame:
+    """Per pair and part: the turns of each side in order, and `n_common` that both start with."""
+    return (
+        turns.repartition("pair_id", "part")
+        .groupBy("pair_id", "part")
+        .agg(*(_in_order(side).alias(side) for side in SIDES))
+        .withColumn("n_common", _common_prefix())
+    )
+
+
 def _in_order(side: str) -> Column:
     return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("entry"))))
 
@@ -108,27 +129,35 @@ def _after(side: str, n_turns: Column) -> Column:
     return F.slice(side, n_turns + 1, F.size(side))
 
 
-def _pair_summaries(parts: DataFrame, trained_role: str) -> DataFrame:
-    """Per pair: `parting`, the first part in which the sides differ, and the `status`."""
+def _outline(trained_role: str) -> dict[str, Column]:
+    """What a part says about its pair. `parting` is the part's number if the sides differ in it."""
 
-    def n_responses(turns: Column | str) -> Column:
-        return F.size(F.filter(turns, lambda turn: turn["role"] == trained_role))
+    def responds(turns: Column | str) -> Column:
+        return F.exists(turns, lambda turn: turn["role"] == trained_role)
 
     differs = F.col("n_common") < F.greatest(*map(F.size, SIDES))
-    parting = F.min(F.when(differs, F.col("part")))
-    present, responds = [], []
+    outline = {"parting": F.when(differs, F.col("part"))}
+    for side in SIDES:
+        outline[f"has_{side}"] = F.size(side) > 0
+        outline[f"{side}_responds"] = responds(_after(side, F.col("n_common")))
+        outline[f"{side}_response_part"] = F.when(responds(side), F.col("part"))
+    return outline
+
+
+def _joint_verdicts(parts: DataFrame, outline: dict[str, Column]) -> DataFrame:
+    """Per pair and part: the pair's `joint_status`, and whether it `has_parted` before the part."""
+    outlines = materialize(parts.withColumns(outline).select("pair_id", "part", *outline))
+    merged = ["min(parting) AS parting"]
     for side in SIDES:
-        at_once = n_responses(_after(side, F.col("n_common"))) > 0
-        later = F.max(F.when(n_responses(side) > 0, F.col("part"))) > parting
-        present.append(F.sum(F.size(side)) > 0)
-        responds.append(F.min_by(at_once, F.when(differs, F.col("part"))) | later)
-    status = (
-        F.when(~(present[0] & present[1]), "unpaired")
-        .when(F.isnull(parting), "identical")
-        .when(responds[0] & responds[1], "ok")
-        .otherwise("no_response")
+        later = f"max({side}_response_part) > min(parting)"
+        merged.append(f"bool_or(has_{side}) AS has_{side}")
+        merged.append(f"min_by({side}_responds, parting) OR {later} AS {side}_responds")
+    pairs = outlines.groupBy("pair_id").agg(*expressions(*merged))
+    return materialize(
+        outlines.select("pair_id", "part")
+        .join(pairs, "pair_id")
+        .selectExpr("pair_id", "part", f"{STATUS} AS joint_status", "part > parting AS has_parted")
     )
-    return parts.groupBy("pair_id").agg(parting.alias("parting"), status.alias("status"))
 
 
 def _text_bytes(turns: pa.ListArray) -> np.ndarray:

@@ -1,10 +1,13 @@
 """Preference pairs. All chat turns are made up for the tests."""
 
+import re
+
 import pytest
 from tokenizers import Tokenizer
 
 from halfstar.llm.preferences import SIDES, TURN_END, TURN_START, format_preferences
 from halfstar.llm.tokens import tokenizer_file
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
 TOKENIZER = tokenizer_file("byte_bpe_50k.json")
@@ -74,6 +77,15 @@ def test_odd_rows_and_forged_markers(spark):
     assert (row.status, row.chosen, row.rejected) == ("ok", rendered([RIGHT]), rendered([WRONG]))
 
 
+def test_the_texts_are_shuffled_once(spark, no_broadcast):
+    rows = [(1, 0, *THANKS), (1, 1, *RIGHT), (2, 0, *THANKS), (2, 300, *RIGHT)]
+    side = materialize(conversations(spark, rows))
+    plan = format_preferences(side, side, TOKENIZER)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+    # One shuffle gathers the turns, and the other brings the verdicts on long pairs to them.
+    assert keys == ["pair_id, part"] * 2
+
+
 def test_empty_tables(spark):
     nothing = conversations(spark, [])
     assert format_preferences(nothing, nothing, TOKENIZER).collect() == []
