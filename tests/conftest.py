@@ -58,3 +58,10 @@ def no_broadcast(spark):
     """Treat every table as too large to broadcast, as they are on a cluster."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep every shuffle partition apart, however small, as they are on a cluster."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
