@@ -1,20 +1,27 @@
-"""Each operator applied to its whole table in a folder, as a report with a row per document."""
+"""Each operator applied to its whole table in a folder, as a report."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.additive import AdditiveModel
+from halfstar.llm.bloom import FILTER_BYTES
+from halfstar.llm.collocations import rank_collocations
 from halfstar.llm.decontamination import contamination_report, find_benchmark_items
+from halfstar.llm.digests import id_list_digests
+from halfstar.llm.frequent_phrases import frequent_phrases
 from halfstar.llm.inner_product import top_inner_products
 from halfstar.llm.jaccard_join import jaccard_components
 from halfstar.llm.language import fit_languages, identify_languages
 from halfstar.llm.packing import pack_documents
+from halfstar.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from halfstar.llm.quality import fit_quality, score_quality
 from halfstar.llm.substring_dedup import remove_repeated_windows
 from halfstar.llm.suffix_dedup import remove_repeated_bytes
 from halfstar.llm.tables import in_fold, read_corpus_table
 from halfstar.llm.tokens import tokenizer_file
 from halfstar.llm.toxicity import fit_toxicity, score_toxicity
+from halfstar.llm.warc import read_warc, resolve_revisits, write_warc
+from halfstar.sources.store import FailedCheck, job_folder
 
 # The fold that each classifier never learns from, and out of how many.
 TOXICITY_HOLDOUT = (0, 5)
@@ -93,6 +100,48 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_layout(read_corpus_table(spark, data_dir, "documents"))
 
 
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct opening of the conversations, with what sharing it and all below it saves."""
+    return trie_report(build_prefix_trie(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as Zstandard WARC files, and list what reading those files back finds.
+
+    The files go to the new folder `<output_dir>/warc`. The job fails if any record is unsound.
+    """
+    folder = job_folder(spark, output_dir, "warc")
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = resolve_revisits(read_warc(spark, folder).drop("payload"))
+    if unsound := records.where("error IS NOT NULL").first():
+        raise FailedCheck(f"{unsound.archive} at byte {unsound.offset}: {unsound.error}")
+    return records.selectExpr(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "original_id AS refers_to"
+    )
+
+
+def top_collocations(
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 2000,
+    min_count: int = 100,
+    filter_bytes: int = FILTER_BYTES,
+) -> DataFrame:
+    """Each language's `n` frequent phrases of two to five words that hold together most."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    phrases = frequent_phrases(docs, min_count, filter_bytes=filter_bytes)
+    return rank_collocations(phrases.counts).where(F.col("rank") <= n)
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The figures of each node, with a digest of the ids of the conversations that end there."""
+    ends = id_list_digests(trie.ends, "node", "conv_id")
+    return trie.nodes.join(ends, "node", "left").selectExpr(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children"),
+        *("n_leaves", "saved_tokens", "nvl(sha256, sha2('', 256)) AS ends_sha256"),
+    )
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> AdditiveModel:
     """The quality classifier for these documents, from the folder's labels outside the hold-out."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels")

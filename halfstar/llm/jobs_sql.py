@@ -69,3 +69,46 @@ judged AS (
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+ARCHIVED_PAGES = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS hex,
+           max(page_id) OVER (PARTITION BY payload) AS response_id
+    FROM pages)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(list_transform(range(32), lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+           1 + ((('0x' || substr(hex, 1 + i // 4 * 5, 5))::BIGINT >> (15 - i % 4 * 5)) & 31)]), '')
+           AS payload_digest,
+       if(page_id = response_id, 'response', 'revisit') AS record_type,
+       nullif(response_id, page_id) AS refers_to
+FROM payloads"""
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents),
+sizes AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+occurrences AS (
+    SELECT lang, unnest(list_transform(
+        range(1, len(words) - k + 2), lambda i: array_to_string(words[i:i + k - 1], ' '))) AS phrase
+    FROM pieces, range(1, 6) lengths(k)),
+counts AS (SELECT lang, phrase, count(*) AS f FROM occurrences GROUP BY ALL HAVING f >= 100),
+cuts AS (
+    SELECT lang, phrase, f AS a, words, unnest(range(1, len(words))) AS k
+    FROM (SELECT *, string_split(phrase, ' ') AS words FROM counts) c
+    WHERE NOT EXISTS (
+        SELECT 1 FROM counts longer
+        WHERE longer.lang = c.lang AND longer.phrase <> c.phrase AND longer.f >= c.f
+          AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))),
+scores AS (
+    SELECT c.lang, c.phrase, a, head.f AS l, rest.f AS r, n,
+           (1000::HUGEINT * a * n // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM cuts c JOIN sizes USING (lang)
+    JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts rest ON rest.lang = c.lang AND rest.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scores QUALIFY rank <= 2000"""
