@@ -14,16 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import owners_of, ranges
-from halfstar.llm.norm_buckets import NO_FLOOR, SLACK, TileSearch
+from halfstar.llm.norm_buckets import NO_FLOOR, OVERFLOW, SLACK, TileSearch
 from halfstar.sources.scratch import materialize, materialize_with_totals
 
 # How many vector components a shard and a block of queries hold.
 SHARD_CELLS = 1 << 20
 BLOCK_CELLS = 1 << 18
 
-# No product of two vectors within this squared length overflows 64 bits.
-MAX_SQUARED_NORM = 2.0**62
-
 HITS = "query long, query_id long, vec_id long, score long"
 
 
@@ -41,10 +38,10 @@ def top_inner_products(
     scores are exact whole numbers. Returns `query_id`, `rank` from 1, `vec_id` and `score`; ties go
     to the smaller id, and a query with fewer than `k` candidates gets them all.
 
-    A row takes no part if its id, its vector or a component is null, if a component is not finite,
-    or if it is so long that a score could overflow. Shorter vectors, empty ones too, are filled up
-    with zeros. Repeated rows are separate queries and candidates. Other columns are ignored. If
-    either table is empty, so is the result.
+    A row takes no part if its id, its vector or a component is null, or if a component is not
+    finite. The job fails if a scaled component or a returned score does not fit 64 bits. Shorter
+    vectors, empty ones too, are filled up with zeros. Repeated rows are separate queries and
+    candidates. Other columns are ignored. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -78,15 +75,20 @@ def top_inner_products(
 
     best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    return ranked.select("query_id", "rank", "vec_id", _fitting(F.col("score"), "score"))
+
+
+def _fitting(value: Column, name: str) -> Column:
+    failure = F.raise_error(f"A {name} does not fit 64 bits; use a smaller scale")
+    return F.when(F.abs(value) < OVERFLOW, value).otherwise(failure).alias(name)
 
 
 def _quantized(rows: DataFrame, scale: int, cells_per_part: int) -> tuple[DataFrame, int]:
     """The stored usable rows with a unique `row`, and into how many parts they have to be cut."""
-    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
-    # A null component makes the sum null, and NaN is greater than any number.
-    usable = rows.where(F.isnotnull("vec_id") & (_squared_norm(scaled) < MAX_SQUARED_NORM))
-    floored = F.transform(scaled, lambda x: F.floor(x))
+    given = F.col("embedding").cast("array<double>")
+    # A null component makes the test null, and NaN is greater than any number.
+    usable = rows.where(F.isnotnull("vec_id") & F.forall(given, lambda x: F.abs(x) < math.inf))
+    floored = F.transform(given, lambda x: F.floor(_fitting(x * scale, "component")))
     whole = usable.select(F.col("vec_id").cast("long"), floored.alias("vector"))
     stored, found = materialize_with_totals(
         whole.withColumn("norm", F.sqrt(_squared_norm(F.col("vector").cast("array<double>"))))

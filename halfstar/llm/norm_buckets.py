@@ -8,7 +8,7 @@ divided by its own length and the bucket's greatest, is the least cosine that ca
 - coordinates: a direction that close to the query's has every coordinate in a narrow interval.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -31,6 +31,9 @@ SLACK = 1e-7
 
 NO_FLOOR = np.iinfo(np.int64).min
 
+# With its sign, this stands for any score that does not fit 64 bits.
+OVERFLOW = np.iinfo(np.int64).max
+
 
 class TileSearch:
     """The `k` best vectors so far for a set of queries. All components are whole numbers.
@@ -67,7 +70,7 @@ class TileSearch:
             cells = lists.counts[cheaper] * vectors.shape[1]
             for first, last in cuts_by_weight(cells, CELLS_AT_A_TIME):
                 asking, picked = lists.pairs(cheaper[first:last])
-                scores = np.einsum("ij,ij->i", self.queries[aimed[asking]], vectors[picked])
+                scores = self._exactly(np.vecdot, aimed[asking], vectors[picked], norms[0])
                 self.n_verified["coordinates"] += len(scores)
                 self._offer(aimed[asking], ids[picked], scores)
 
@@ -79,10 +82,17 @@ class TileSearch:
             n_vectors = n_long_enough[asking[-1]]
             self._scan(asking, vectors[:n_vectors], ids[:n_vectors], norms[0])
 
+    def _exactly(
+        self, multiply: Callable, asking: np.ndarray, vectors: np.ndarray, norm: float
+    ) -> np.ndarray:
+        """Products with vectors up to this `norm`, in the fastest type that holds them exactly."""
+        largest = self.norms[asking].max(initial=0) * norm
+        kind = np.float64 if largest < 2**52 else np.int64 if largest < 2**62 else object
+        scores = multiply(self.queries[asking].astype(kind), vectors.astype(kind))
+        return (scores.clip(-OVERFLOW, OVERFLOW) if kind is object else scores).astype(np.int64)
+
     def _scan(self, asking: np.ndarray, vectors: np.ndarray, ids: np.ndarray, norm: float) -> None:
-        # Doubles are exact for whole numbers below 2 ** 53, and much faster than integers.
-        kind = np.float64 if self.norms[asking].max() * norm < 2**52 else np.int64
-        scores = (self.queries[asking].astype(kind) @ vectors.astype(kind).T).astype(np.int64)
+        scores = self._exactly(np.matmul, asking, vectors.T, norm)
         self.n_verified["length"] += scores.size
         scores[self.query_ids[asking, None] == ids] = NO_FLOOR
         floors = self.floors[asking]

@@ -10,7 +10,7 @@ from halfstar.llm.inner_product import top_inner_products
 from halfstar.llm.norm_buckets import NO_FLOOR, TileSearch
 from halfstar.sources.tables import small_table
 
-UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [math.inf], [-math.inf], [1e30]]
+UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [math.inf], [-math.inf], [1e30, None]]
 
 
 def embeddings(spark, rows):
@@ -55,6 +55,20 @@ def test_negative_scores_and_fewer_candidates_than_places(spark):
         assert sorted(found.collect()) == sorted(by_multiplying_all(rows, rows, k))
 
 
+def test_very_long_vectors_take_part(spark):
+    rows = [(1, [1.0, 0.0]), (2, [3e6, 0.0]), (3, [0.5, 0.0]), (4, [0.0, 4e15]), (5, [-4e6, 0.0])]
+    found = top_inner_products(embeddings(spark, rows), embeddings(spark, rows), k=3).collect()
+    assert sorted(found) == sorted(by_multiplying_all(rows, rows, 3))
+    assert min(found) == (1, 1, 2, 3_000_000 * 1024**2)
+
+
+@pytest.mark.parametrize("other, what", [(4e6, "score"), (-4e6, "score"), (1e30, "component")])
+def test_a_real_overflow_fails_the_job(spark, other, what):
+    table = embeddings(spark, [(1, [3e6]), (2, [other])])
+    with pytest.raises(Exception, match=f"A {what} does not fit 64 bits"):
+        top_inner_products(table, table).collect()
+
+
 def test_both_filters_prune_and_lose_nothing():
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(20_000, 3))
