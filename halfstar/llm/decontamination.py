@@ -32,7 +32,8 @@ from halfstar.llm.arrays import (
 )
 from halfstar.llm.sharing import share
 from halfstar.llm.tables import id_and_text
-from halfstar.llm.text import distinct_per_text, lower_shingles
+from halfstar.llm.text import Texts, Words, distinct_per_text, lower_shingles, shingles
+from halfstar.operators.skew import attach
 from halfstar.sources.scratch import materialize
 
 # The item text in one broadcast index. A larger benchmark takes a pass over the corpus per index,
@@ -60,25 +61,29 @@ def find_benchmark_items(
 
     Returns `doc_id`, `item_id`, `n_shared`, `n_item_shingles` and `containment`. Other columns are
     ignored, and texts of any length are read whole. Null and blank texts match nothing, and an item
-    with fewer words than a shingle matches only a document of just those words. Null ids are passed
-    on. A repeated item counts once, while each repeated document has its own pairs. If either table
-    is empty, so is the result.
+    with fewer words than a shingle is found wherever those words stand together. Null ids are
+    passed on. A repeated item counts once, while each repeated document has its own pairs. If
+    either table is empty, so is the result.
     """
     if not (0 < threshold <= 1 and 0 < miss_chance < 1):
         raise ValueError("threshold must lie in (0, 1], and miss_chance in (0, 1)")
     n_hashes = math.ceil(math.log(miss_chance) / math.log(1 - threshold / 3))
-    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+    items = _distinct_items(items)
     total_bytes = items.select(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     n_indexes = total_bytes // index_bytes + 1
 
     def search_part(part: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_indexes)) == part)
         texts = chosen.where("text IS NOT NULL").toArrow()
-        index = share(docs.sparkSession, ItemIndex(texts, shingle_words, n_hashes))
+        index = share(docs.sparkSession, _by_shingle_size(texts, shingle_words, n_hashes))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
-                yield from index.value.matches(batch, threshold)
+                words = Words(Texts(batch["text"]), lower=True)
+                hashes = words.hashes()
+                for of_size in index.value:
+                    own = shingles(hashes, words.counts, of_size.shingle_words)
+                    yield from of_size.matches(batch["doc_id"], *own, threshold)
 
         try:
             return materialize(id_and_text(docs).mapInArrow(search, MATCHES))
@@ -88,6 +93,30 @@ def find_benchmark_items(
     return reduce(DataFrame.union, map(search_part, range(n_indexes)))
 
 
+def find_remnants(
+    docs: DataFrame, items: DataFrame, matches: DataFrame, shingle_words: int = 5
+) -> DataFrame:
+    """Of the `matches` that documents had before they were edited, those that left a trace.
+
+    Cutting part of an item out of a text takes the rest below any threshold, but it is still test
+    data. Returns `doc_id`, `item_id` and `n_shared` where a text still holds a shingle of the item.
+    Null document ids cannot be traced. Other odd rows are treated as in `find_benchmark_items`.
+    """
+
+    def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = (batch[name].cast("binary").to_pylist() for name in ("item_text", "text"))
+            counts = [_n_shared(*pair, shingle_words) for pair in zip(*sides)]
+            yield batch.select(["doc_id", "item_id"]).append_column("n_shared", pa.array(counts))
+
+    item = F.expr("nvl(string(item_id), '') AS item")
+    texts = materialize(_distinct_items(items).select(item, F.col("text").alias("item_text")))
+    suspects = materialize(attach(matches.select("doc_id", "item_id", item).distinct(), item=texts))
+    pairs = attach(id_and_text(docs), "inner", doc_id=suspects)
+    counted = pairs.mapInArrow(count_shared, "doc_id long, item_id long, n_shared long")
+    return counted.where("n_shared > 0")
+
+
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """Per row of `docs`: `contaminated`, `n_items` found, and their highest `containment`.
 
@@ -108,6 +137,24 @@ def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_items(items: DataFrame) -> DataFrame:
+    return items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+
+
+def _n_shared(item: bytes | None, text: bytes | None, shingle_words: int) -> int:
+    words = Words(Texts([item, text]), lower=True)
+    size = int(np.clip(words.counts[0], 1, shingle_words))
+    hashes, counts = shingles(words.hashes(), words.counts, size)
+    return len(np.intersect1d(*np.split(hashes, counts[:1])))
+
+
+def _by_shingle_size(items: pa.Table, shingle_words: int, n_hashes: int) -> list["ItemIndex"]:
+    """An index of the items that fill a shingle, and one for each smaller number of words."""
+    sizes = np.minimum(Words(Texts(items["text"])).counts, shingle_words)
+    in_use = np.unique(sizes[sizes > 0]).tolist()
+    return [ItemIndex(items.filter(sizes == size), size, n_hashes) for size in in_use]
+
+
 class ItemIndex:
     """The shingles of a bounded set of items, and which items have each MinHash key."""
 
@@ -131,9 +178,10 @@ class ItemIndex:
                 members[owners[order // keys.shape[1]]].astype(np.int32),
             )
 
-    def matches(self, docs: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
-        """The verified `MATCHES` of a batch of documents."""
-        hashes, counts = lower_shingles(docs["text"], self.shingle_words)
+    def matches(
+        self, doc_ids: pa.Array, hashes: np.ndarray, counts: np.ndarray, threshold: float
+    ) -> Iterator[pa.RecordBatch]:
+        """The verified `MATCHES` of a batch of documents, from their `shingles`."""
         offsets, found = offsets_of(counts), []
         for row, items in self._candidates(hashes, counts):
             sizes = self.sizes[items]
@@ -146,7 +194,7 @@ class ItemIndex:
             rows, items, n_shared, sizes = np.ascontiguousarray(np.hstack(found))
             yield pa.record_batch(
                 {
-                    "doc_id": docs["doc_id"].take(rows),
+                    "doc_id": doc_ids.take(rows),
                     "item_id": self.ids.take(items),
                     "n_shared": n_shared,
                     "n_item_shingles": sizes,

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from halfstar.llm.decontamination import contamination_report, find_benchmark_items
+from halfstar.llm.decontamination import contamination_report, find_benchmark_items, find_remnants
 from halfstar.llm.sharing import share
 from halfstar.sources.tables import small_table
 from tests.llm.support import ODD_ROWS, documents, edited, prose, shingle_set, words_of
@@ -16,12 +16,12 @@ def benchmark(spark, rows):
 
 
 def by_comparing_all(rows, items, threshold):
-    wanted = [(item_id, shingle_set(text)) for item_id, text in set(items)]
+    wanted = [(item_id, shingle_set(text), len(words_of(text)[:5])) for item_id, text in set(items)]
     for doc_id, text in rows:
-        own = shingle_set(text)
-        for item_id, item in wanted:
-            if item and (share := len(item & own) / len(item)) >= threshold:
-                yield doc_id, item_id, len(item & own), len(item), share
+        own = {size: shingle_set(text, size) for size in {size for *_, size in wanted}}
+        for item_id, item, size in wanted:
+            if item and (share := len(item & own[size]) / len(item)) >= threshold:
+                yield doc_id, item_id, len(item & own[size]), len(item), share
 
 
 @pytest.mark.parametrize("threshold, index_bytes", [(0.8, 1 << 20), (0.4, 5000)])
@@ -43,6 +43,24 @@ def test_equals_a_comparison_of_all_pairs(spark, threshold, index_bytes):
     assert Counter(map(tuple, found.collect())) == Counter(by_comparing_all(rows, items, threshold))
 
 
+def test_items_of_one_to_four_words_are_found_inside_long_texts(spark):
+    filler = prose(random.Random(3), 20_000)
+    items = list(enumerate(["Ishmael", "white whale", "call me later", "who wrote moby dick"], 1))
+    rows = [(number, f"{filler} {text.upper()}\n{filler}") for number, text in items]
+    rows += [(5, f"{filler} who wrote moby"), (6, f"dick {filler} white whale"), (7, "whale white")]
+    found = find_benchmark_items(documents(spark, rows, 1), benchmark(spark, items)).collect()
+    assert sorted(row[:2] for row in found) == [(1, 1), (2, 2), (3, 3), (4, 4), (6, 2)]
+
+
+def test_remnants_are_looked_for_only_where_the_item_was(spark):
+    items = benchmark(spark, [(1, "a b c d e f g h"), (None, "x y"), (None, None)])
+    before = documents(spark, [(doc_id, "a b c d e f g h x y") for doc_id in (1, 2, 3, 4, None)])
+    after = [(1, "so C d e f g h"), (2, "e f g h x y"), (3, "a b c d x"), (4, None)]
+    after += [(5, "a b c d e"), (None, "a b c d e")]
+    found = find_remnants(documents(spark, after), items, find_benchmark_items(before, items))
+    assert sorted(found.collect()) == [(1, 1, 2), (2, None, 1)]
+
+
 def test_no_index_outlives_its_pass(spark, monkeypatch):
     indexes = []
 
