@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from halfstar.functions.measures import TIE_DECIMALS
 from halfstar.llm.additive import prior_log_odds, sigmoid
 from halfstar.llm.arrays import HashSet, mix, offsets_of, owners_of, text_slices
+from halfstar.llm.bloom import BloomFilter
 from halfstar.llm.scoring import score_texts
+from halfstar.llm.sharing import share
 from halfstar.llm.tables import labelled_sample
 from halfstar.llm.text import Texts, Words, eight_bytes, widen
-from halfstar.sources.scratch import materialize_with_totals
+from halfstar.sources.scratch import materialize, materialize_with_totals, releasing_shuffles
 
 # Terms for groups of people. Those in one row can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -45,11 +47,10 @@ IDENTITY_TERMS = (
 )
 
 MAX_TRAINING_ROWS = 20_000
-
-# Bounds on what is fitted: sentence pairs per sampled text, features looked at, and columns kept.
 MAX_PAIRS_PER_TEXT = 8
-MAX_CANDIDATES = 1 << 18
-MAX_COLUMNS = 4096
+
+# A column is fitted if its tie to the label is this many standard errors strong.
+MIN_EVIDENCE = 3.0
 
 # Word beginnings of these many bytes carry what is learned over to other forms of a word.
 STEM_BYTES = (4, 5, 6, 7)
@@ -80,7 +81,7 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
-        rows, columns, values = _design(texts, HashSet(self.features))
+        rows, columns, values = _design(_words(texts), HashSet(self.features))
         sums = np.bincount(rows, values * self.weights.ravel()[columns], len(texts))
         return sigmoid(self.bias + sums)
 
@@ -93,20 +94,24 @@ def fit_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_rows: int = MAX_TRAINING_ROWS,
     max_pairs_per_text: int = MAX_PAIRS_PER_TEXT,
+    min_evidence: float = MIN_EVIDENCE,
 ) -> ToxicityModel:
     """Learn `labels.toxic` from the texts of at most `max_rows` labelled documents.
 
     The summed log-loss is penalised by `pairing` times the squared gaps in log-odds between paired
     sentences, and by `sparsity` times the weights. Identity terms are in lower case. A text gives
-    at most `max_pairs_per_text` different pairs, drawn from all its sentences alike.
+    at most `max_pairs_per_text` different pairs, drawn from all its sentences alike. Every feature
+    is fitted that recurs in toxic texts and is tied to the label by `min_evidence` standard errors,
+    so only the sample and `sparsity` limit the size of the model.
 
     Null and repeated labels are handled as in `labelled_sample`. Unless both labels occur, the
     model gives every text the smoothed share of toxic ones, which is 0.5 without any label.
     """
-    sample, found = materialize_with_totals(
-        labelled_sample(docs, labels, "toxic", max_rows), toxic_share="avg(label)"
-    )
-    features, is_used = _telling_features(sample, found["toxic_share"] or 0.0)
+    with releasing_shuffles(docs.sparkSession):
+        sample, found = materialize_with_totals(
+            labelled_sample(docs, labels, "toxic", max_rows), toxic_share="nvl(avg(label), 0)"
+        )
+        features, is_used = _telling_features(sample, found["toxic_share"], min_evidence)
     swapper = IdentitySwapper(identity_terms)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +130,7 @@ def fit_toxicity(
 
     schema = "doc_id long, label int, columns array<int>, values array<float>"
     table = sample.mapInArrow(examples, schema).toArrow().sort_by("doc_id")
-    weights, bias = _descend(table, len(is_used), pairing, sparsity)
+    weights, bias = _descend(PairedLoss(table, pairing, sparsity), len(is_used))
     weights = weights.reshape(-1, 2)
     return ToxicityModel(features[weights.any(axis=1)], weights[weights.any(axis=1)], bias)
 
@@ -199,9 +204,9 @@ def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield mix(beginnings[long_enough] & ((1 << 8 * size) - 1)), rows[long_enough]
 
 
-def _design(texts: pa.Array, known: HashSet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _design(words: Words, known: HashSet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, columns and values: a known feature's presence in column 2i, its density in 2i + 1."""
-    words, keys = _words(texts), []
+    keys = []
     for hashes, rows in _occurrences(words):
         present, places = known.find(hashes)
         keys.append(rows[present] << 32 | places)
@@ -212,55 +217,56 @@ def _design(texts: pa.Array, known: HashSet) -> tuple[np.ndarray, np.ndarray, np
     return rows.repeat(2), (2 * places[:, None] + [0, 1]).ravel(), values.ravel()
 
 
-def _telling_features(sample: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features most clearly tied to the label, and which of their columns are."""
+def _telling_features(
+    sample: DataFrame, toxic_share: float, min_evidence: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that are clearly tied to the label, and which of their columns are."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             for hashes, rows in _occurrences(_words(batch["text"])):
                 _, first = np.unique(mix(hashes) + rows.view(np.uint64), return_index=True)
-                yield pa.record_batch({"feature": hashes[first].view(np.int64)})
-
-    recurring = (
-        sample.where("label = 1")
-        .mapInArrow(distinct, "feature long")
-        .groupBy("feature")
-        .count()
-        .where("count > 1")
-        .orderBy(F.desc("count"), "feature")
-        .limit(MAX_CANDIDATES)
-    )
-    candidates = np.sort(recurring.toArrow()["feature"].to_numpy().view(np.uint64))
+                yield pa.record_batch({"key": hashes[first].view(np.int64)})
+
+    in_toxic = sample.where("label = 1").mapInArrow(distinct, "key long").groupBy("key").count()
+    recurring = materialize(in_toxic.where("count > 1").select("key"))
+    likely = share(sample.sparkSession, BloomFilter.of(recurring))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (excess, squares) = HashSet(candidates), np.zeros((2, 2 * len(candidates)))
-        for batch in text_slices(batches):
-            rows, columns, values = _design(batch["text"], known)
-            np.add.at(excess, columns, values * (batch["label"].to_numpy()[rows] - toxic_share))
-            np.add.at(squares, columns, values**2)
-        seen = np.flatnonzero(squares)
-        yield pa.record_batch({"column": seen, "excess": excess[seen], "squares": squares[seen]})
+        for batch in text_slices(batches, 4 << 20):
+            words = _words(batch["text"])
+            seen = [np.unique(own[likely.value.holds(own)]) for own, _ in _occurrences(words)]
+            keys = np.unique(np.concatenate(seen))
+            rows, columns, values = _design(words, HashSet(keys))
+            sums = {"excess": values * (batch["label"].to_numpy()[rows] - toxic_share)}
+            sums["squares"] = values**2
+            yield pa.record_batch(
+                {"key": keys.view(np.int64).repeat(2), "kind": np.tile([0, 1], len(keys))}
+                | {name: np.bincount(columns, terms).astype(float) for name, terms in sums.items()}
+            )
 
     # The score statistic of a column on its own, damped for those that are hardly ever above 0.
     evidence = F.round(F.sum("excess") / F.sqrt(F.sum("squares") + 0.5), TIE_DECIMALS)
-    best = (
-        sample.mapInArrow(add_up, "column long, excess double, squares double")
-        .groupBy("column")
+    telling = (
+        sample.mapInArrow(add_up, "key long, kind long, excess double, squares double")
+        .groupBy("key", "kind")
         .agg(evidence.alias("evidence"))
-        .where(F.col("evidence") > 3 * (toxic_share * (1 - toxic_share)) ** 0.5)
-        .orderBy(F.desc("evidence"), "column")
-        .limit(MAX_COLUMNS)
+        .where(F.col("evidence") > min_evidence * (toxic_share * (1 - toxic_share)) ** 0.5)
+        .join(recurring, "key")
+        .toArrow()
     )
-    is_used = np.zeros((len(candidates), 2), bool)
-    is_used.flat[best.toArrow()["column"].to_numpy()] = True
-    return candidates[is_used.any(axis=1)], is_used[is_used.any(axis=1)].ravel()
+    likely.destroy()
+    features, places = np.unique(telling["key"].to_numpy().view(np.uint64), return_inverse=True)
+    is_used = np.zeros((len(features), 2), bool)
+    is_used[places, telling["kind"].to_numpy()] = True
+    return features, is_used.ravel()
 
 
 def _examples(
     doc_ids: pa.Array, labels: pa.Array, known: HashSet, is_used: np.ndarray, *versions: pa.Array
 ) -> pa.RecordBatch:
     """Sparse rows with the used columns of a text, less those of its second version if given."""
-    designs = [_design(texts, known) for texts in versions]
+    designs = [_design(_words(texts), known) for texts in versions]
     rows, columns, values = (np.concatenate(parts) for parts in zip(*designs))
     values[len(designs[0][0]) :] *= -1
     order = np.argsort(rows, kind="stable")
@@ -276,24 +282,34 @@ def _examples(
     )
 
 
-def _descend(
-    examples: pa.Table, n_columns: int, pairing: float, sparsity: float
-) -> tuple[np.ndarray, float]:
-    """The weights and the bias, by projected Adam steps. Rows without a label are pairs."""
-    is_text = examples["label"].is_valid().to_numpy()
-    labels = examples["label"].fill_null(0).to_numpy()
-    rows = owners_of(pc.list_value_length(examples["columns"]).to_numpy())
-    columns, cells = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
+class PairedLoss:
+    """What `fit_toxicity` minimises, over sparse examples. Those without a label are pairs."""
+
+    def __init__(self, examples: pa.Table, pairing: float, sparsity: float):
+        self.pairing, self.sparsity = pairing, sparsity
+        self.is_text = examples["label"].is_valid().to_numpy()
+        self.labels = examples["label"].fill_null(0).to_numpy()
+        self.rows = owners_of(pc.list_value_length(examples["columns"]).to_numpy())
+        self.columns = pc.list_flatten(examples["columns"]).to_numpy().astype(np.int64)
+        self.cells = pc.list_flatten(examples["values"]).to_numpy()
+
+    def gradient(self, values: np.ndarray, is_shown: np.ndarray | bool = True) -> np.ndarray:
+        """The slopes at these weights, the last of which is the bias, with some cells hidden."""
+        shown = self.cells * is_shown
+        sums = np.bincount(self.rows, shown * values[self.columns], len(self.labels))
+        errors = sigmoid(sums + values[-1]) - self.labels
+        slopes = np.where(self.is_text, errors, 2 * self.pairing * sums)
+        of_weights = np.bincount(self.columns, shown * slopes[self.rows], len(values) - 1)
+        return np.append(of_weights + self.sparsity, errors[self.is_text].sum())
+
 
-    values = np.append(np.zeros(n_columns), prior_log_odds(labels[is_text]))
-    in_pair, rng = ~is_text[rows], np.random.default_rng(0)
+def _descend(loss: PairedLoss, n_columns: int) -> tuple[np.ndarray, float]:
+    """The weights and the bias, by projected Adam steps."""
+    values = np.append(np.zeros(n_columns), prior_log_odds(loss.labels[loss.is_text]))
+    in_pair, rng = ~loss.is_text[loss.rows], np.random.default_rng(0)
     mean, square = np.zeros((2, n_columns + 1))
     for step in range(1, N_STEPS + 1 if n_columns else 0):
-        shown = cells * (in_pair | (rng.random(len(cells)) >= DROPOUT))
-        sums = np.bincount(rows, shown * values[columns], len(examples))
-        slopes = np.where(is_text, sigmoid(sums + values[-1]) - labels, 2 * pairing * sums)
-        gradient = np.bincount(columns, shown * slopes[rows], n_columns) + sparsity
-        gradient = np.append(gradient, slopes[is_text].sum())
+        gradient = loss.gradient(values, in_pair | (rng.random(len(in_pair)) >= DROPOUT))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
         values -= STEP_SIZE * (1 - step / N_STEPS) * direction

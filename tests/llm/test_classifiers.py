@@ -1,6 +1,9 @@
 """The quality and toxicity classifiers. All sentences, the rude ones too, are made up."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +12,7 @@ import pytest
 from halfstar.llm.additive import fit_additive
 from halfstar.llm.quality import FEATURES, fit_quality, score_quality, text_features
 from halfstar.llm.tables import labelled_sample
-from halfstar.llm.toxicity import IdentitySwapper, fit_toxicity, score_toxicity
+from halfstar.llm.toxicity import IdentitySwapper, PairedLoss, fit_toxicity, score_toxicity
 from halfstar.sources.tables import small_table
 from tests.llm.support import ODD_ROWS, documents, prose
 
@@ -103,6 +106,79 @@ def test_features_of_a_text_worked_by_hand():
     assert {name: found[name] for name in expected} == pytest.approx(expected)
 
 
+def scrambled(value):
+    """The SplitMix64 finaliser in whole numbers."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value %= 2**64
+        value = (value ^ value >> shift) * factor
+    return value
+
+
+def plain_features(text):
+    """The number of words, and how often each word, word pair and word beginning occurs."""
+    words, hashes = [word.encode() for word in re.findall(r"[a-zé0-9]+", text.lower())], []
+    for word in words:
+        first, *rest = (int.from_bytes(word[n : n + 8], "little") for n in range(0, len(word), 8))
+        hashes.append((scrambled(first) + len(word)) % 2**64)
+        for more in rest:
+            hashes[-1] = scrambled(scrambled(hashes[-1]) ^ more)
+    pairs = [scrambled(one * 0x9E3779B97F4A7C15 + other) for one, other in zip(hashes, hashes[1:])]
+    stems = [word[:n] for word in words for n in (4, 5, 6, 7) if len(word) >= n]
+    stems = [scrambled(int.from_bytes(stem, "little")) for stem in stems]
+    return len(words), Counter(hashes + pairs + stems)
+
+
+def test_toxicity_scores_equal_a_loop_over_the_weights(spark, biased):
+    model = fit_toxicity(*biased)
+    weights = dict(zip(model.features.tolist(), model.weights.tolist()))
+    texts = [f"{prose(random.Random(n), 40 * n)} What a nitwit, nitwittery!" for n in range(9)]
+    docs = biased[0].union(documents(spark, list(enumerate(texts))))
+    for row in score_toxicity(docs, model, ["text"]).collect():
+        log_odds, (n_words, counts) = model.bias, plain_features(row.text)
+        for feature, count in counts.items():
+            presence, density = weights.get(feature, (0, 0))
+            log_odds += presence + density * min(count / (0.02 * n_words), 1)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
+def test_quality_scores_equal_a_loop_over_the_tables(biased):
+    model = fit_quality(*biased)
+    assert {len(term.features) for term in model.terms} == {1, 2}
+    for row in score_quality(biased[0], model, ["text"]).collect():
+        log_odds, [values] = model.intercept, text_features(pa.array([row.text]))
+        for term in model.terms:
+            entry = term.table.tolist()
+            for feature, edges in zip(term.features, term.edges):
+                entry = entry[len([edge for edge in edges if edge < values[feature]])]
+            log_odds += entry
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
+def test_the_gradient_equals_finite_differences_of_the_stated_loss():
+    rng, marks = np.random.default_rng(0), [1, 0, None, 0, None, 1]
+    matrix, point = rng.normal(size=(6, 4)), rng.normal(size=5)
+    examples = pa.table({"label": marks, "columns": [[0, 1, 2, 3]] * 6, "values": matrix.tolist()})
+
+    def loss(values):
+        total = 0.25 * values[:4].sum()
+        for mark, sum_of_row in zip(marks, matrix @ values[:4]):
+            chance = 1 / (1 + math.exp(-sum_of_row - values[4]))
+            total += 0.7 * sum_of_row**2 if mark is None else -math.log(abs(1 - mark - chance))
+        return total
+
+    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(5)]
+    assert PairedLoss(examples, 0.7, 0.25).gradient(point) == pytest.approx(slopes, abs=1e-6)
+
+
+def test_every_one_of_very_many_insults_is_learned(spark):
+    insults = [f"{number:x}z" for number in range(6000)]
+    texts = insults * 2 + ["fine"] * 8000
+    marks = labels(spark, [(number, int(text != "fine")) for number, text in enumerate(texts)])
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_toxicity(docs, marks, sparsity=0.01, min_evidence=0.5)
+    assert model.probabilities(pa.array(insults)).min() > 0.5 > model.probabilities(pa.array(["x"]))
+
+
 def test_the_sample_is_bounded_and_settles_odd_labels(spark):
     docs = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")])
     rows = [(1, 0), (1, 1), (2, 0), (2, 0), (2, 1), (3, None), (4, 7), (5, 1), (None, 1)]

@@ -1,6 +1,8 @@
 """Language identification on sentences made up for the tests, and Viterbi against all paths."""
 
-from itertools import pairwise, product
+import math
+from collections import Counter
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
@@ -52,6 +54,36 @@ def test_the_script_decides_where_no_trigram_is_known(spark, model):
     assert [(row.lang_pred, row.score) for row in found] == [("ru", 1), ("ja", 1), ("de", 0.25)]
 
 
+def trigrams(word):
+    return [f" {word} "[start : start + 3] for start in range(len(word))]
+
+
+def test_labels_and_scores_equal_a_loop_over_trigram_counts(spark, model):
+    counts = {
+        lang: Counter(trigram for word in SENTENCES[lang].split() for trigram in trigrams(word))
+        for lang in ("de", "en")
+    }
+
+    def score(word, lang):
+        shares = (counts[lang][trigram] / counts[lang].total() for trigram in trigrams(word))
+        return sum(math.log(0.99 * share + 0.01 / 2**16) for share in shares) / 3
+
+    texts = ["wa", "the nacht", "sie dachten that night", "das weather war fine und nichts", "ang"]
+    for text, row in zip(texts, identify(spark, model, texts, switch_penalty=4.0)):
+        words = text.split()
+        best = max(
+            product(counts, repeat=len(words)),
+            key=lambda path: sum(map(score, words, path)) - 4 * len(list(groupby(path))),
+        )
+        won = {lang: [w for w, label in zip(words, best) if label == lang] for lang in counts}
+        winner = max(counts, key=lambda lang: len("".join(won[lang])))
+        odds = {lang: math.exp(sum(score(w, lang) for w in won[winner])) for lang in counts}
+        share = len("".join(won[winner])) / len("".join(words))
+        assert [span.lang for span in row.spans] == [lang for lang, _ in groupby(best)]
+        assert row.lang_pred == winner
+        assert row.score == pytest.approx(share * odds[winner] / sum(odds.values()), rel=1e-4)
+
+
 def test_odd_rows(spark, model):
     assert model.languages == sorted(SENTENCES)
     for row in identify(spark, model, [None, "", " 12 ?! 🙂", "́ा"]):
