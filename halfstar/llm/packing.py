@@ -4,10 +4,12 @@ A sequence costs its padding plus a penalty for where it ends: nothing at the en
 little at the end of a sentence, much inside one. The cheapest way to reach a cut is a minimum over
 the cuts within one sequence length before it, and a monotone queue gives that in constant time.
 
-The corpus is cut into shards of consecutive ids, each packed at least cost on its own. A shard
-adds one partly filled sequence to several hundred full ones.
+The corpus is cut into shards of equal size by the prefix sums of its texts' sizes, and each is
+packed at least cost on its own. A sequence whose length is a power of two needs no padding, so what
+a shard has left over goes into such a short one instead of one that is half empty.
 """
 
+import math
 import re
 import zlib
 from collections import deque
@@ -20,18 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import ROW_BYTES, offsets_of, ranges, text_slices
+from halfstar.llm.arrays import ROW_BYTES, find, offsets_of, ranges, text_slices
 from halfstar.llm.sharing import share
 from halfstar.llm.tables import id_and_text
 from halfstar.llm.tokens import Encoder
+from halfstar.operators.running import with_running_totals
+from halfstar.sources.scratch import materialize_with_totals
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 
-# Shards start at every few of the ids that a draw by size picks. A corpus with more picks than the
-# limit gets longer shards, which are packed in several runs of bounded size.
-PICKS_PER_SHARD = 4
-MAX_PICKS = 1 << 19
-RUN_TOKENS = 1 << 22
+# Documents travel to their task by section, a run of whole shards. Where each section starts is
+# broadcast, like the bounds of a range partitioning. Their number has no bearing on the result.
+MAX_SECTIONS = 1 << 18
 
 # A sentence may be cut inside at every so many tokens, unless its end is that near.
 INNER_CUT_STEP = 16
@@ -51,12 +53,16 @@ def pack_documents(
     capacity: int = 4096,
     sentence_penalty: int = 8,
     inner_penalty: int = 64,
+    short_penalty: int | None = None,
     with_ids: bool = True,
     shard_bytes: int = SHARD_BYTES,
+    max_sections: int = MAX_SECTIONS,
 ) -> DataFrame:
     """Lay the documents, each followed by `end_id`, into sequences of at most `capacity` ids.
 
-    The penalties for cutting a document between and inside sentences are in ids of padding.
+    The penalties are in ids of padding: for cutting a document between and inside sentences, and
+    for a short sequence that goes without padding because its length is a power of two. The last is
+    a quarter of the capacity by default, which leaves at most one such sequence in a shard.
 
     Returns a row per piece: `doc_id`, `start` and `length` in its document, `ids_crc32` over the
     ids as little-endian 32-bit numbers, `doc_tokens`, `sequence_id`, `offset` in the sequence, the
@@ -73,67 +79,130 @@ def pack_documents(
         raise ValueError("capacity must be positive, and end_id an id of the tokenizer")
     ends_sentence = np.zeros(encoder.n_ids, bool)
     ends_sentence[[n for token, n in encoder.spellings().items() if SENTENCE_END.search(token)]] = 1
-    packer = _Packer(
-        capacity, sentence_penalty, inner_penalty, ends_sentence, encoder.id_type, with_ids
-    )
-    docs = id_and_text(docs)
-    shared = share(docs.sparkSession, (encoder, _shard_starts(docs, shard_bytes)))
+    if short_penalty is None:
+        short_penalty = capacity // 4
+    penalties = sentence_penalty, inner_penalty, short_penalty
+    packer = _Packer(capacity, *penalties, ends_sentence, encoder.id_type, with_ids)
+    docs = _in_order(docs)
+    layout = _Layout.of(docs, shard_bytes, max_sections)
+    shared, shard_size = share(docs.sparkSession, (encoder, layout)), layout.shard_size
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard_starts = shared.value
+        encoder, layout = shared.value
         for batch in text_slices(batches, 4 << 20):
             ids, offsets = encoder.encode(batch["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-            doc_ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
             yield pa.record_batch(
                 {
-                    "shard": np.searchsorted(shard_starts, doc_ids, "right"),
-                    "doc_id": batch["doc_id"],
+                    "section": layout.sections(batch["key"]),
+                    **{name: batch[name] for name in ("key", "size", "doc_id")},
                     "ids": [ids[start:end].tobytes() for start, end in pairwise(offsets)],
                 }
             )
 
+    schema = PIECES + ", ids array<int>" * with_ids
     return (
-        docs.mapInArrow(encode, "shard long, doc_id long, ids binary")
-        .repartition("shard")
-        .sortWithinPartitions("shard", "doc_id", F.length("ids"), "ids")
-        .mapInArrow(lambda batches: packer.pack(batches), PIECES + ", ids array<int>" * with_ids)
+        docs.mapInArrow(encode, "section long, key string, size long, doc_id long, ids binary")
+        .repartition("section")
+        .sortWithinPartitions("key")
+        .drop("key")
+        .mapInArrow(lambda batches: packer.pack(batches, shard_size), schema)
     )
 
 
-def best_cuts(positions: Sequence[int], penalties: Sequence[int], capacity: int) -> list[int]:
+def best_cuts(
+    positions: Sequence[int], penalties: Sequence[int], capacity: int, short_penalty: int
+) -> list[int]:
     """The cuts from the first to the last position with the least padding plus penalties.
 
-    Positions ascend, at most `capacity` apart. Of equally good cuts the later is taken.
+    Positions ascend, at most `capacity` apart. A sequence whose length is a power of two costs
+    `short_penalty` if that is less than its padding would be.
     """
     # Cutting at j after i costs total[i] + capacity - (positions[j] - positions[i]), so the best i
-    # in reach is the one with the least total[i] + positions[i]. The queue holds those, ascending.
-    queue, previous = deque([(positions[0], positions[0])]), {}
-    for position, penalty in zip(positions[1:], penalties[1:]):
-        while position - queue[0][1] > capacity:
+    # in reach is the one with the least value total[i] + positions[i]. The queue holds those.
+    values, previous, queue = [positions[0]], [0], deque([0])
+    shorts = _powers_of_two_apart(np.asarray(positions), capacity)
+    short_end, short_start = next(shorts)
+    for end in range(1, len(positions)):
+        position = positions[end]
+        while position - positions[queue[0]] > capacity:
             queue.popleft()
-        value, previous[position] = queue[0]
-        value += capacity + penalty
-        while queue and queue[-1][0] >= value:
+        start = queue[0]
+        value = values[start] + capacity
+        while short_end == end:
+            unpadded = values[short_start] + position - positions[short_start] + short_penalty
+            if unpadded < value:
+                start, value = short_start, unpadded
+            short_end, short_start = next(shorts)
+        value += penalties[end]
+        while queue and values[queue[-1]] >= value:
             queue.pop()
-        queue.append((value, position))
-    cuts = [positions[-1]]
-    while cuts[-1] in previous:
+        queue.append(end)
+        values.append(value)
+        previous.append(start)
+    cuts = [len(positions) - 1]
+    while cuts[-1]:
         cuts.append(previous[cuts[-1]])
-    return cuts[::-1]
-
-
-def _shard_starts(docs: DataFrame, shard_bytes: int) -> np.ndarray:
-    """Ascending ids that part the corpus into shards of about `shard_bytes`, fixed by its rows."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
-    ticket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52) / size
-    picks = (
-        docs.select("doc_id", ticket.alias("ticket"))
-        .where(F.isnotnull("doc_id") & (F.col("ticket") < PICKS_PER_SHARD / shard_bytes))
-        .orderBy("ticket", "doc_id")
-        .limit(MAX_PICKS)
-    )
-    return np.sort(picks.toArrow()["doc_id"].to_numpy())[PICKS_PER_SHARD::PICKS_PER_SHARD]
+    return [positions[cut] for cut in reversed(cuts)]
+
+
+def _powers_of_two_apart(positions: np.ndarray, capacity: int) -> Iterator[tuple[int, int]]:
+    """The later and the earlier index of each such pair, by the later one, and at last (0, 0)."""
+    gaps = [1 << power for power in range((capacity - 1).bit_length())]
+    pairs = [find(positions, positions - gap) for gap in reversed(gaps)]
+    ends, starts = np.hstack([np.zeros((2, 1), np.int64), *pairs])
+    order = np.roll(np.argsort(ends, kind="stable"), -1)
+    return zip(ends[order].tolist(), starts[order].tolist())
+
+
+def _in_order(docs: DataFrame) -> DataFrame:
+    """The documents with their `size`, and a `key` that sorts by id, size and hash of the text."""
+    unsigned_id = "nvl('1' || lpad(hex(doc_id ^ (1L << 63)), 16, '0'), repeat('0', 17))"
+    ties = "lpad(hex(size), 8, '0') || lpad(hex(xxhash64(text)), 16, '0')"
+    size = F.expr(f"nvl(octet_length(text), 0L) + {ROW_BYTES}")
+    sized = id_and_text(docs).withColumn("size", size)
+    return sized.selectExpr("*", f"{unsigned_id} || {ties} AS key")
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The size of a shard, and for each section its first key and the bytes that lie before it.
+
+    A document belongs to the shard in which its last byte lies.
+    """
+
+    shard_size: int
+    first_keys: np.ndarray
+    bytes_before: np.ndarray
+
+    @staticmethod
+    def of(docs: DataFrame, shard_bytes: int, max_sections: int) -> "_Layout":
+        rows = docs.groupBy("key", "size").agg(F.sum("size").alias("with_copies"))
+        rows, found = materialize_with_totals(rows, n_bytes="nvl(sum(with_copies), 1)")
+        n_shards = math.ceil(found["n_bytes"] / shard_bytes)
+        shard_size = math.ceil(found["n_bytes"] / n_shards)
+        step = shard_size * math.ceil(n_shards / max_sections)
+        starts = (
+            with_running_totals(rows, ["key"], so_far=F.col("with_copies"))
+            .selectExpr("key", "size", "so_far - with_copies AS before")
+            .where(f"before = 0 OR (before - 1) div {step} < (before + size - 1) div {step}")
+            .toArrow()
+            .sort_by("key")
+        )
+        return _Layout(shard_size, np.array(starts["key"], bytes), starts["before"].to_numpy())
+
+    def sections(self, keys: pa.Array) -> np.ndarray:
+        """The section of each key, named by the bytes that lie before it."""
+        return self.bytes_before[self.first_keys.searchsorted(np.array(keys, bytes), "right") - 1]
+
+
+def _with_shards(batches: Iterator[pa.RecordBatch], shard_size: int) -> Iterator[tuple]:
+    """The shard, document id and packed ids of each row of sorted sections."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for n_bytes, members in groupby(rows, lambda row: row[0]):
+        for _, size, doc_id, ids in members:
+            n_bytes += size
+            yield (n_bytes - 1) // shard_size, doc_id, ids
 
 
 @dataclass(frozen=True)
@@ -141,34 +210,21 @@ class _Packer:
     capacity: int
     sentence_penalty: int
     inner_penalty: int
+    short_penalty: int
     ends_sentence: np.ndarray
     id_type: np.dtype
     with_ids: bool
 
-    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for shard, members in groupby(rows, lambda row: row[0]):
-            next_sequence = shard << 32
-            for doc_ids, packed in self._runs(members):
-                pieces = self._pieces(doc_ids, packed, next_sequence)
-                next_sequence = pieces["sequence_id"][-1].as_py() + 1
-                yield pieces
-
-    def _runs(self, rows: Iterator[tuple]) -> Iterator[tuple[list, list[bytes]]]:
-        doc_ids, packed, n_bytes = [], [], 0
-        for _, doc_id, ids in rows:
-            if n_bytes >= RUN_TOKENS * self.id_type.itemsize:
-                yield doc_ids, packed
-                doc_ids, packed, n_bytes = [], [], 0
-            doc_ids.append(doc_id)
-            packed.append(ids)
-            n_bytes += len(ids) + ROW_BYTES
-        yield doc_ids, packed
+    def pack(self, batches: Iterator[pa.RecordBatch], shard_size: int) -> Iterator[pa.RecordBatch]:
+        for shard, members in groupby(_with_shards(batches, shard_size), lambda row: row[0]):
+            _, doc_ids, packed = map(list, zip(*members))
+            yield self._pieces(doc_ids, packed, shard << 32)
 
     def _pieces(self, doc_ids: list, packed: list[bytes], first_sequence: int) -> pa.RecordBatch:
         ids = np.frombuffer(b"".join(packed), self.id_type).astype("<u4")
         doc_starts = offsets_of(list(map(len, packed))) // self.id_type.itemsize
-        cuts = np.array(best_cuts(*self._possible_cuts(ids, doc_starts), self.capacity))
+        possible = self._possible_cuts(ids, doc_starts)
+        cuts = np.array(best_cuts(*possible, self.capacity, self.short_penalty))
         edges = np.union1d(cuts, doc_starts)
         doc = np.searchsorted(doc_starts, edges[:-1], "right") - 1
         sequence = np.searchsorted(cuts, edges[:-1], "right") - 1

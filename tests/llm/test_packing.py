@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 from itertools import combinations, groupby, pairwise
 
 import numpy as np
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Prepend
 
+from halfstar.llm import jobs
 from halfstar.llm.packing import best_cuts, pack_documents
 from halfstar.llm.tokens import Encoder, tokenizer_file
 from tests.llm.support import corpus_with_repeats, documents
@@ -43,17 +45,22 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 6), st.integers(0, 9)), min_size=1, max_size=9))
-def test_the_cuts_cost_no_more_than_any_others(steps):
+@given(
+    st.lists(st.tuples(st.integers(1, 6), st.integers(0, 9)), min_size=1, max_size=9),
+    st.integers(0, 6),
+)
+def test_the_cuts_cost_no_more_than_any_others(steps, short_penalty):
     positions = np.cumsum([0, *(gap for gap, _ in steps)]).tolist()
     penalty = dict(zip(positions, [0, *(price for _, price in steps)]))
 
+    waste = {n: min(6 - n, short_penalty) if n in (1, 2, 4) else 6 - n for n in range(1, 7)}
+
     def cost(cuts):
-        return sum(6 - (b - a) + penalty[b] if b - a <= 6 else np.inf for a, b in pairwise(cuts))
+        return sum(waste.get(b - a, np.inf) + penalty[b] for a, b in pairwise(cuts))
 
     inner = positions[1:-1]
     choices = (chosen for n in range(len(inner) + 1) for chosen in combinations(inner, n))
-    cuts = best_cuts(positions, list(penalty.values()), 6)
+    cuts = best_cuts(positions, list(penalty.values()), 6, short_penalty)
     assert (cuts[0], cuts[-1]) == (0, positions[-1])
     assert cost(cuts) == min(cost([0, *chosen, positions[-1]]) for chosen in choices)
 
@@ -69,10 +76,10 @@ def test_the_sequences_hold_every_id_once_and_in_order(spark, name, capacity):
     ]
     encoded.sort(key=lambda row: (row[0] is not None, row[0], len(row[1])))
     pieces, again = (
-        pack_documents(documents(spark, rows, n), path, 2, capacity, shard_bytes=9000)
+        pack_documents(docs, path, 2, capacity, shard_bytes=9000, max_sections=max_sections)
         .orderBy("sequence_id", "offset")
         .collect()
-        for n in (1, 5)
+        for docs, max_sections in ((documents(spark, rows, 1), 999), (documents(spark, rows, 5), 3))
     )
     assert pieces == again
     assert len({piece.sequence_id >> 32 for piece in pieces}) > 1
@@ -99,5 +106,33 @@ def test_prose_is_cut_between_sentences_with_little_padding(spark):
     assert sum(p.length for p in pieces) > 0.98 * 1024 * len({p.sequence_id for p in pieces})
 
 
+def test_shards_are_equal_whatever_the_ids(spark, many_partitions):
+    ids = [None] * 300 + [7] * 300 + [2**power for power in range(3, 63)] + [*range(-340, 0)]
+    rows = [(doc_id, f"text {number % 200:03}.") for number, doc_id in enumerate(ids)]
+    pieces = pack_documents(documents(spark, rows), PATH, 2, shard_bytes=7300).collect()
+    shards = Counter(piece.sequence_id >> 32 for piece in pieces if piece.start == 0)
+    assert shards == dict.fromkeys(range(10), 100)
+
+
+def test_the_job_holds_every_id_of_the_sample_table_with_little_padding(spark, medium_dir):
+    pieces = jobs.packed_sequences(spark, medium_dir).orderBy("doc_id", "start").collect()
+    texts = dict(spark.read.parquet(f"{medium_dir}/documents.parquet")["doc_id", "text"].collect())
+    for doc_id, own in groupby(pieces, lambda piece: piece.doc_id):
+        encoded = TOKENIZER.encode(texts.pop(doc_id), add_special_tokens=False)
+        ids = np.array([*encoded.ids, 2], "<u4")
+        end = 0
+        for piece in own:
+            start, end = end, end + piece.length
+            assert (piece.start, piece.ids_crc32) == (start, zlib.crc32(ids[start:end]))
+        assert end == piece.doc_tokens == len(ids)
+    filled = Counter()
+    for piece in pieces:
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert not texts and max(filled.values()) <= 4096
+    assert sum(4096 - n for n in filled.values() if n.bit_count() > 1) < 0.005 * filled.total()
+    assert sum(n < 3000 for n in filled.values()) <= len({number >> 32 for number in filled})
+
+
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, []), PATH, 2).collect() == []
