@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.skew import attach
 from halfstar.sources.scratch import materialize
 
 
@@ -10,31 +11,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and the smallest node of its `component`, from a table of two id columns.
 
     The smallest node of a component has no row, and edges with a null end are ignored. No step
-    adds edges or gathers the neighbours of a node: minima are aggregated, and the joins are of the
-    kind that adaptive execution splits when one node has most of the edges.
+    adds edges or gathers the neighbours of a node: minima are aggregated, and a node with a large
+    share of the edges is salted in the joins.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     edges = materialize(edges.where("node > parent").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.withColumnRenamed("parent", "component")
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+    return materialize(edges.groupBy("node").agg(F.min("parent").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node under the smallest neighbour of each of its parents."""
     above = _least_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(above, "parent", "left").selectExpr("node", "nvl(least, parent) AS parent")
+    return attach(edges, parent=above).selectExpr("node", "nvl(least, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and all its parents under the smallest of them."""
     return (
-        edges.join(_least_parents(edges), "node")
+        attach(edges, node=_least_parents(edges))
         .selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
         .distinct()
     )

@@ -3,7 +3,8 @@
 The join itself splits regions by pivots (`halfstar.llm.regions`). Pivots can tell nothing about
 unrelated texts, which all lie at distance 1 from each other, so the first regions come from
 corpus-wide shingle counts instead. Two linked sets must share one of the rarest shingles of each;
-sets that are connected by such shingles start in one region, and no link leaves it.
+sets that are connected by such shingles start in one region, and no link leaves it. Small groups
+start together in regions of even load, which the pivots then part.
 """
 
 from dataclasses import dataclass
@@ -26,11 +27,15 @@ from halfstar.llm.blocks import (
     store_blocks,
 )
 from halfstar.llm.components import connected_components
+from halfstar.llm.signatures import rarest_shingles
 from halfstar.llm.tables import id_and_text
 from halfstar.llm.text import distinct_per_text, lower_shingles
 from halfstar.llm.voronoi import are_linked
 from halfstar.operators.skew import attach
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_with_totals
+
+# Small groups are pooled into regions of about this share of what a task can join.
+POOL_SHARE = 1 / 16
 
 # The last two columns are null for a document that cannot have a link.
 SETS = "doc_id long, n_shingles long, commonness double, fingerprint string, shared binary"
@@ -55,7 +60,7 @@ def jaccard_components(
     the same id share all their links. An empty table gives an empty result.
     """
     join = _Join.prepare(docs, threshold, shingle_words, max_load, block_bytes)
-    links = regions.spanning_links(join.first_regions(), join.threshold, max_load)
+    links = regions.spanning_links(join.first_regions(max_load), join.threshold, max_load)
     components = connected_components(links.union(join.copies()))
     labelled = join.sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return labelled.selectExpr("doc_id", "n_shingles", "nvl(component, doc_id) AS component_id")
@@ -75,7 +80,7 @@ def jaccard_pairs(
     are as in `jaccard_components`, which is much cheaper on large groups of near copies.
     """
     join = _Join.prepare(docs, threshold, shingle_words, max_load, block_bytes)
-    return regions.all_links(join.first_regions(), join.threshold, max_load), join.copies()
+    return regions.all_links(join.first_regions(max_load), join.threshold, max_load), join.copies()
 
 
 @dataclass(frozen=True)
@@ -102,7 +107,7 @@ class _Join:
             .agg(
                 F.min("doc_id").alias("representative"),
                 F.first(regions.weight(max_load)).alias("weight"),
-                F.first(regions.rarest_shingles(exact)).alias("rarest"),
+                F.first(rarest_shingles(exact)).alias("rarest"),
             )
         )
         return _Join(exact, sets, materialize(distinct))
@@ -112,7 +117,7 @@ class _Join:
         same_set = attach(rows, fingerprint=self.distinct.select("fingerprint", "representative"))
         return same_set.where("doc_id != representative").select("doc_id", "representative")
 
-    def first_regions(self) -> DataFrame:
+    def first_regions(self, max_load: int) -> DataFrame:
         holders = self.distinct.selectExpr("representative AS doc_id", "explode(rarest) AS shingle")
         leaders = holders.groupBy("shingle").agg(
             F.min("doc_id").alias("leader"), F.count("*").alias("n_holders")
@@ -127,10 +132,16 @@ class _Join:
         loads = placed.groupBy("region").agg(
             F.sum("weight").alias("load"), F.count("*").alias("n_sets")
         )
+        pool_load = max_load * POOL_SHARE
+        loads, found = materialize_with_totals(
+            loads.where("n_sets > 1"), pooled=f"nvl(sum(if(load <= {pool_load}, load, 0)), 0)"
+        )
+        pool = f"xxhash64('pool', pmod(xxhash64(region), {int(found['pooled'] / pool_load) + 1}))"
         contents = self.sets.select("fingerprint", "n_shingles", "commonness", "shared")
         return (
-            attach(placed, "inner", region=loads.where("n_sets > 1"))
+            attach(placed, "inner", region=loads)
             .join(contents.dropDuplicates(["fingerprint"]), "fingerprint")
+            .withColumn("region", F.expr(f"if(load <= {pool_load}, {pool}, region)"))
             .withColumn("resident", F.lit(True))
             .select("region", *regions.MEMBER, "weight", "load")
         )

@@ -7,7 +7,7 @@ shingles that others may hold (rarest first), their mean `commonness`, `resident
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.measures import expressions
 from halfstar.llm.arrays import find, offsets_of, opens_run
-from halfstar.llm.voronoi import GAIN, SLACK, Sets, are_linked, join_region, place, unite
+from halfstar.llm.signatures import part_signatures, rare_signatures
+from halfstar.llm.voronoi import GAIN, Sets, are_linked, join_region, place, unite
 from halfstar.operators.ranking import top_per_group
 from halfstar.operators.skew import attach
 from halfstar.sources.scratch import materialize, materialize_with_totals
@@ -38,13 +39,6 @@ def weight(max_load: int) -> Column:
     return F.least(F.col("n_shingles") + SET_WEIGHT, F.lit(max(max_load // 8, 1)))
 
 
-def rarest_shingles(threshold: Fraction) -> Column:
-    """The first of the `shared` shingles, so many that two linked sets have one in common."""
-    n_needed = f"(n_shingles * {threshold.numerator} - 1) div {threshold.denominator} + 1"
-    starts = f"sequence(1, int(length(shared) - 8 * ({n_needed})) + 1, 8)"
-    return F.expr(f"transform({starts}, start -> xxhash64(substr(shared, start, 8)))")
-
-
 def all_links(members: DataFrame, threshold: Fraction, max_load: int) -> DataFrame:
     """Each linked pair of members once: `left_id` <= `right_id`, and `similarity`."""
 
@@ -118,9 +112,11 @@ def _divide(
         )
         planned = attach(placed, "inner", region=plans)
         members, stuck = _cells(planned.where("splits")), planned.where("NOT splits")
-        if found["n_sprawling"]:
-            groups, regrouped = _by_rare_shingle(planned.where("sprawls"), threshold)
-            members, stuck = members.union(groups), stuck.join(regrouped, "region", "left_anti")
+        for signatures in (rare_signatures, partial(part_signatures, max_load=max_load)):
+            if found["n_sprawling"] and not stuck.where("sprawls").isEmpty():
+                sprawling = stuck.where("sprawls").withColumn("content", F.xxhash64(*MEMBER))
+                groups, regrouped = _by_signature(sprawling, signatures(sprawling, threshold))
+                members, stuck = members.union(groups), stuck.join(regrouped, "region", "left_anti")
         ready.append(_tiles(stuck, max_load))
         if not found["n_split"] + found["n_sprawling"]:
             break
@@ -216,25 +212,13 @@ def _cells(planned: DataFrame) -> DataFrame:
     )
 
 
-def _by_rare_shingle(members: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The holders of each rare shingle as regions of their own, and the regions that they replace.
+def _by_signature(members: DataFrame, holders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `holders` of each signature as regions of their own, and the regions that they replace.
 
-    This takes apart a long chain of loosely related texts, and the fringe of a large group of near
-    copies. Shingles with the same holders make one region, and those within the core make none.
-    A region that would not gain stays.
+    Signatures with the same holders make one region, and those within the core make none. A region
+    that would not gain stays.
     """
-    members, key = members.withColumn("content", F.xxhash64(*MEMBER)), ["doc_id", "content"]
-    # Two sets whose first common shingle is this one share at most what follows it in either.
-    overlap = F.length("shared") / 8 - F.col("position")
-    largest_partner = overlap * (float(1 + 1 / threshold) + SLACK) - F.col("n_shingles")
-    holders = (
-        members.select("*", F.posexplode(rarest_shingles(threshold)).alias("position", "shingle"))
-        .withColumn("largest_partner", largest_partner)
-        .drop("shared", "cells", "cell_loads")
-    )
-    smallest = holders.groupBy("region", "shingle").agg(F.min("n_shingles").alias("smallest"))
-    holders = holders.join(smallest, ["region", "shingle"]).where("largest_partner >= smallest")
-
+    key = ["doc_id", "content"]
     digests = (F.bit_xor(F.xxhash64(F.lit(n), *key)).alias(f"digest_{n}") for n in (0, 1))
     totals = expressions(
         "count(1) AS n_holders",
@@ -242,18 +226,18 @@ def _by_rare_shingle(members: DataFrame, threshold: Fraction) -> tuple[DataFrame
         "sum(weight / load) * sum(if(core IS NULL, weight / loose_load, 0)) AS work",
     )
     groups = materialize(
-        holders.groupBy("region", "shingle")
+        holders.groupBy("region", "signature")
         .agg(*digests, *totals)
         .where("n_holders > 1 AND work > 0")
         .groupBy("region", "group_load", "digest_0", "digest_1")
-        .agg(*expressions("min(shingle) AS shingle", "max(work) AS work"))
+        .agg(*expressions("min(signature) AS signature", "max(work) AS work"))
     )
     no_gain = groups.groupBy("region").agg(F.sum("work").alias("work")).where(f"work > {GAIN}")
     replaced = materialize(members.select("region").distinct().join(no_gain, "region", "left_anti"))
-    places = holders.join(groups.join(replaced, "region"), ["region", "shingle"])
+    places = holders.join(groups.join(replaced, "region"), ["region", "signature"])
     new_members = members.join(
-        places.select("region", *key, "shingle", "group_load"), ["region", *key]
-    ).selectExpr("xxhash64(region, shingle) AS region", *MEMBER, "weight", "group_load AS load")
+        places.select("region", *key, "signature", "group_load"), ["region", *key]
+    ).selectExpr("xxhash64(region, signature) AS region", *MEMBER, "weight", "group_load AS load")
     return new_members, replaced
 
 

@@ -22,7 +22,7 @@ N_PIVOTS = 8
 CELL_RADIUS = 0.5
 
 # A region of so few sets is not split; one that will not split is compared in tiles of this side.
-LEAF_SETS = 16
+LEAF_SETS = 4
 TILE_SETS = 256
 MATRIX_CELLS = 1 << 21
 
@@ -116,7 +116,7 @@ def _split(
     sets: Sets, members: np.ndarray, resident: np.ndarray, threshold: Fraction
 ) -> list[tuple[np.ndarray, np.ndarray]] | None:
     """The cells of a region, or None if they would not save enough comparisons."""
-    pivots = np.random.default_rng(len(members)).choice(members, N_PIVOTS, replace=False)
+    pivots = np.random.default_rng(len(members)).permutation(members)[:N_PIVOTS]
     common, union = sets.take(members).compare(sets.take(pivots))
     own, enters = place(1 - common / union, resident, threshold)
     cells = [

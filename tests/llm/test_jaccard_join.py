@@ -1,6 +1,7 @@
 """The Jaccard join, against a comparison of all pairs."""
 
 import random
+import time
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -8,9 +9,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from halfstar.llm import regions, voronoi
+from halfstar.llm import components, jobs, regions, voronoi
 from halfstar.llm.components import connected_components
 from halfstar.llm.jaccard_join import jaccard_components, jaccard_pairs
+from halfstar.llm.signatures import rarest_shingles
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 from tests.llm.support import corpus_with_repeats, documents, edited, prose, shingle_set, words_of
 
@@ -56,15 +59,15 @@ def test_components_equal_those_of_all_pairs(spark, no_broadcast, rows, max_load
 
 @pytest.fixture
 def sent(monkeypatch):
-    """Gains the number of sets, copies included, that each join sends to its final tasks."""
+    """Gains the sets, copies included, that each join sends to its final tasks."""
     sent, divide = [], regions._divide
 
-    def divide_and_count(*arguments, **options):
+    def divide_and_keep(*arguments, **options):
         small, core_links = divide(*arguments, **options)
-        sent.append(small.count())
+        sent.append(small.toArrow())
         return small, core_links
 
-    monkeypatch.setattr(regions, "_divide", divide_and_count)
+    monkeypatch.setattr(regions, "_divide", divide_and_keep)
     return sent
 
 
@@ -75,7 +78,7 @@ def test_the_fringe_of_a_large_group_is_not_paired_with_all_of_it(spark, sent):
     roots = smallest_reachable(all_pairs([(i, shingle_set(text)) for i, text in rows]))
     result = jaccard_components(documents(spark, rows), max_load=12_000).drop("n_shingles")
     assert dict(result.collect()) == {i: roots.get(i, i) for i, _ in rows}
-    assert sent[0] < 8 * len(rows)
+    assert len(sent[0]) < 8 * len(rows)
 
 
 def test_a_long_chain_is_joined_without_pairing_all_its_slices(spark, sent, monkeypatch):
@@ -84,7 +87,49 @@ def test_a_long_chain_is_joined_without_pairing_all_its_slices(spark, sent, monk
     rows = [(start, " ".join(ribbon[start : start + 44])) for start in range(0, 3_950, 4)]
     pairs, _ = jaccard_pairs(documents(spark, rows), max_load=5_000)
     assert sorted(pairs.collect()) == [(start, start + 4, 36 / 44) for start, _ in rows[:-1]]
-    assert sent[0] < 20 * len(rows)
+    assert len(sent[0]) < 20 * len(rows)
+
+
+def test_texts_from_one_template_are_copied_a_fixed_number_of_times(spark, sent):
+    rng = random.Random(4)
+    choices = [rng.getrandbits(40) for _ in range(400)]
+    choices += [bits ^ sum(1 << n for n in rng.sample(range(40), 3 + bits % 3)) for bits in choices]
+    texts = [" ".join(f"a{n} b{n} c{n} d{n} e{x >> n & 1}" for n in range(40)) for x in choices]
+    pairs, _ = jaccard_pairs(documents(spark, list(enumerate(texts))), max_load=20_000)
+    expected = sorted(all_pairs(list(enumerate(map(shingle_set, texts)))))
+    assert sorted(pairs.collect()) == expected and len(expected) > 200
+    assert len(sent[0]) <= 9 * len(texts)
+
+
+def test_the_sample_documents_find_their_links_in_voronoi_cells(spark, medium_dir, sent):
+    rows = spark.read.parquet(f"{medium_dir}/documents.parquet")["doc_id", "text"].collect()
+    sets = [(doc_id, set(map(hash, shingle_set(text)))) for doc_id, text in rows]
+    roots = smallest_reachable(all_pairs(sets))
+    expected = [(doc_id, len(own), roots.get(doc_id, doc_id)) for doc_id, own in sets]
+    assert sorted(jobs.near_duplicate_groups(spark, medium_dir).collect()) == sorted(expected)
+    assert len(sent[0]) > voronoi.LEAF_SETS
+    for region in regions._regions(sent[0].to_batches()):
+        members, resident = np.arange(len(region)), region["resident"].to_numpy()
+        assert len(voronoi._split(voronoi.Sets.of(region), members, resident, Fraction(4, 5))) > 1
+
+
+def test_very_long_near_copies_are_linked_and_their_prefixes_read_in_linear_time(spark):
+    text = prose(random.Random(6), 400_000)
+    found = jaccard_components(documents(spark, [(1, text), (2, f"{text} and more")])).collect()
+    assert sorted(found) == [(1, 399_996, 1), (2, 399_998, 1)]
+
+    # Copying the shingles once for each of the rarest would take minutes.
+    shingles = [(2_000_000, random.Random(6).randbytes(16_000_000))]
+    stored = materialize(small_table(spark, shingles, "n_shingles long, shared binary"))
+    started = time.monotonic()
+    assert len(stored.select(rarest_shingles(Fraction(4, 5))).first()[0]) == 400_001
+    assert time.monotonic() - started < 20
+
+
+def test_a_node_with_half_of_all_edges_is_spread_out(spark, no_broadcast, many_partitions):
+    edges = spark.range(1, 80_000, 1, 16).selectExpr("id AS node", "id % 2 * (id - 1) AS parent")
+    tasks = components._large_star(edges).selectExpr("spark_partition_id() AS task", "parent")
+    assert max(Counter(row.task for row in tasks.collect()).values()) < 25_000
 
 
 def test_pairs_lose_no_link_between_different_sets(spark, rows):
