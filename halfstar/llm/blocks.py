@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfstar.llm.arrays import offsets_of, opens_run, row_bytes
@@ -26,8 +26,9 @@ from halfstar.sources.scratch import (
 )
 
 BLOCK_BYTES = 4 << 20
+BLOCK_BYTES_SETTING = "spark.halfstar.blockBytes"
 
-# The hashes of this much stored text are counted at a time: about a million.
+# The hashes of at least this much stored text are counted at a time: about a million.
 STORED_BYTES_PER_RANGE = 2 << 20
 
 QUESTIONS = "hash_range long, block long, keys binary, checks binary, tallies binary"
@@ -62,6 +63,14 @@ class Blocks:
         return both.applyInArrow(lambda rows, own: function(rows.sort_by("place"), own), schema)
 
 
+def session_block_bytes(spark: SparkSession) -> int:
+    """The size of a block that the session asks for in `spark.halfstar.blockBytes`, if any.
+
+    Every block writes to every range of hashes, so a larger corpus wants larger blocks.
+    """
+    return int(spark.conf.get(BLOCK_BYTES_SETTING, str(BLOCK_BYTES)))
+
+
 def store_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     """Write rows with a `text` to the shared folder, in blocks of about `block_bytes`."""
     schema = StructType([*docs.schema, *StructType.fromDDL("block long, place long")])
@@ -79,7 +88,8 @@ def store_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     rows = write_bucketed(docs.mapInArrow(number, schema), "block", path, compression="zstd")
     file_system, folder = locate(spark, path)
     stored_bytes = file_system.getContentSummary(folder).getLength()
-    n_ranges = max(stored_bytes // STORED_BYTES_PER_RANGE, 3 * bucket_count(spark))
+    per_range = max(STORED_BYTES_PER_RANGE, block_bytes // 2)
+    n_ranges = max(stored_bytes // per_range, 3 * bucket_count(spark))
     return Blocks(rows, min(n_ranges.bit_length(), 32), lambda: file_system.delete(folder, True))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.additive import AdditiveModel
+from halfstar.llm.blocks import session_block_bytes
 from halfstar.llm.bloom import FILTER_BYTES
 from halfstar.llm.collocations import rank_collocations
 from halfstar.llm.decontamination import contamination_report, find_benchmark_items
@@ -13,6 +14,7 @@ from halfstar.llm.inner_product import top_inner_products
 from halfstar.llm.jaccard_join import jaccard_components
 from halfstar.llm.language import fit_languages, identify_languages
 from halfstar.llm.packing import pack_documents
+from halfstar.llm.preferences import SIDES, format_preferences
 from halfstar.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from halfstar.llm.quality import fit_quality, score_quality
 from halfstar.llm.substring_dedup import remove_repeated_windows
@@ -31,13 +33,15 @@ LANGUAGE_HOLDOUT = (2, 4)
 MIN_TOXICITY = 0.5
 MIN_QUALITY = 0.7
 
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of 5-word shingles, and its group at a Jaccard similarity of 0.8."""
-    return jaccard_components(read_corpus_table(spark, data_dir, "documents"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_components(docs, block_bytes=session_block_bytes(spark))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +57,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors)
 
 
+def preference_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A prompt and two masked completions for each conversation of `chosen` and `rejected`."""
+    return chat_examples(*(read_corpus_table(spark, data_dir, side) for side in SIDES))
+
+
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 100-byte strings seen earlier, with a digest of the rest."""
-    return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents")).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeated_bytes(docs, block_bytes=session_block_bytes(spark)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -68,7 +78,8 @@ def repeated_window_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to repeated 35-word windows, with a digest of the other words."""
     text = F.coalesce("text", F.lit(""))
     single_spaced = F.trim(F.regexp_replace(text, r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return remove_repeated_windows(read_corpus_table(spark, data_dir, "documents")).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeated_windows(docs, block_bytes=session_block_bytes(spark)).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
 
@@ -142,6 +153,11 @@ def trie_report(trie: PrefixTrie) -> DataFrame:
     )
 
 
+def chat_examples(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The pairs of these conversations, formatted with the standard chat tokenizer."""
+    return format_preferences(chosen, rejected, tokenizer_file(CHAT_TOKENIZER))
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> AdditiveModel:
     """The quality classifier for these documents, from the folder's labels outside the hold-out."""
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels")

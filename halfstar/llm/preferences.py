@@ -4,7 +4,8 @@ A turn is rendered as `<|im_start|>role\\ntext<|im_end|>\\n`. The two markers ge
 after the tokenizer's own, so no text can pass itself off as one.
 
 The turns are shuffled once, into parts of bounded size. Nearly every pair is a single part and is
-judged where it lies. Only longer ones are read a second time, to judge their parts together.
+judged where it lies. Only longer ones are read a second time. Their parts are judged together,
+rendered apart, and joined into the pair's one row at the very end.
 """
 
 from collections.abc import Iterator
@@ -20,12 +21,12 @@ from halfstar.llm.arrays import ROW_BYTES, cuts_by_weight, offsets_of, ranges, r
 from halfstar.llm.sharing import share
 from halfstar.llm.tokens import Encoder
 from halfstar.operators.skew import attach
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_with_totals
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SIDES = ("chosen", "rejected")
 
-# A row holds the turns with this many consecutive numbers, so that no row grows without bound.
+# The turns with this many consecutive numbers are sorted, compared and encoded together.
 PART_TURNS = 256
 
 # The status of a pair, from the `_outline` of its only part or from those of all its parts merged.
@@ -36,7 +37,7 @@ STATUS = """CASE
     ELSE 'no_response'
 END"""
 
-RESULT = (
+RENDERED = (
     "pair_id long, part long, status string, n_prompt_turns int,"
     " prompt string, prompt_ids array<int>,"
     " chosen string, chosen_ids array<int>, chosen_mask array<boolean>,"
@@ -54,13 +55,13 @@ def format_preferences(
     """Split each pair of conversations after their longest common prefix of turns, and render it.
 
     Both tables have `conv_id`, `turn`, `role` and `text`; a pair has the same id and numbers its
-    turns alike. Returns `pair_id`, `part`, `status`, `n_prompt_turns`, the text and token ids of
+    turns alike. Returns `pair_id`, `status`, `n_prompt_turns`, the text and token ids of
     `prompt`, `chosen` and `rejected`, and for each completion a mask that is true on the text and
     the end marker of the turns of `trained_role`. The prompt is never trained on.
 
-    A pair is one row, with part 0, unless its turn numbers reach `part_turns`; then each column is
-    continued in the following parts. The status is the same in all of them: `ok`, `identical`,
-    `unpaired` if a side is missing, or `no_response` if a completion has nothing to train on.
+    A pair is one row, however long it is; `part_turns` only sizes the pieces of work. The status is
+    `ok`, `identical`, `unpaired` if a side is missing, or `no_response` if a completion has nothing
+    to train on.
 
     A null role is `unknown`, a null text is empty, a null turn number comes before turn 0, and
     rows with a null id belong to no pair. Repeated rows count once, and different rows with the
@@ -70,18 +71,6 @@ def format_preferences(
     turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
     turns = turns.withColumn("part", F.expr(f"greatest(entry.turn, 0) div {int(part_turns)}"))
     outline = _outline(trained_role)
-    long_pairs = materialize(turns.where("part > 0").select("pair_id").distinct())
-    verdicts = _joint_verdicts(_parts(attach(turns, "inner", pair_id=long_pairs)), outline)
-    parts = _parts(turns).join(verdicts, ["pair_id", "part"], "left").withColumns(outline)
-    n_prompt = F.expr("if(has_parted, 0, n_common)")
-    split = parts.select(
-        "pair_id",
-        "part",
-        F.coalesce("joint_status", F.expr(STATUS)).alias("status"),
-        n_prompt.alias("n_prompt_turns"),
-        F.slice("chosen", 1, n_prompt).alias("prompt"),
-        *(_after(side, n_prompt).alias(side) for side in SIDES),
-    )
     encoder = share(chosen.sparkSession, Encoder(tokenizer_path, plain_specials=True))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +79,43 @@ def format_preferences(
             for start, end in cuts_by_weight(sizes, 1 << 18):
                 yield _render_pairs(batch[start:end], encoder.value, trained_role)
 
-    return split.mapInArrow(render, RESULT)
+    def on_their_own(parts: DataFrame) -> DataFrame:
+        judged = parts.withColumns(outline).selectExpr("*", f"{STATUS} AS status")
+        return _split(judged, F.col("n_common")).mapInArrow(render, RENDERED).drop("part")
+
+    long_pairs, found = materialize_with_totals(
+        turns.where("part > 0").select("pair_id").distinct(), n_long="count(*)"
+    )
+    if not found["n_long"]:
+        return on_their_own(_parts(turns))
+    long_parts = materialize(_parts(attach(turns, "inner", pair_id=long_pairs)))
+    verdicts, key = _joint_verdicts(long_parts, outline), ["pair_id", "part"]
+    split = _split(long_parts.join(verdicts, key), F.expr("if(has_parted, 0, n_common)"))
+    joined = materialize(_one_row_per_pair(split.mapInArrow(render, RENDERED)))
+    return on_their_own(_parts(turns).join(verdicts, key, "left_anti")).unionByName(joined)
+
+
+def _split(parts: DataFrame, n_prompt: Column) -> DataFrame:
+    return parts.select(
+        *("pair_id", "part", "status"),
+        n_prompt.alias("n_prompt_turns"),
+        F.slice("chosen", 1, n_prompt).alias("prompt"),
+        *(_after(side, n_prompt).alias(side) for side in SIDES),
+    )
+
+
+def _one_row_per_pair(rendered: DataFrame) -> DataFrame:
+    """The texts and lists of each pair's parts, end to end."""
+    kinds = dict(rendered.drop("pair_id", "part", "status", "n_prompt_turns").dtypes)
+    pairs = rendered.groupBy("pair_id", "status").agg(
+        F.sum("n_prompt_turns").cast("int").alias("n_prompt_turns"),
+        F.sort_array(F.collect_list(F.struct("part", *kinds))).alias("parts"),
+    )
+    whole = {
+        name: F.array_join(f"parts.{name}", "") if kind == "string" else F.flatten(f"parts.{name}")
+        for name, kind in kinds.items()
+    }
+    return pairs.withColumns(whole).drop("parts")
 
 
 def _turns(conversations: DataFrame, side: str) -> DataFrame:
@@ -145,7 +170,7 @@ def _outline(trained_role: str) -> dict[str, Column]:
 
 
 def _joint_verdicts(parts: DataFrame, outline: dict[str, Column]) -> DataFrame:
-    """Per pair and part: the pair's `joint_status`, and whether it `has_parted` before the part."""
+    """Per pair and part: the pair's `status`, and whether it `has_parted` before the part."""
     outlines = materialize(parts.withColumns(outline).select("pair_id", "part", *outline))
     merged = ["min(parting) AS parting"]
     for side in SIDES:
@@ -156,7 +181,7 @@ def _joint_verdicts(parts: DataFrame, outline: dict[str, Column]) -> DataFrame:
     return materialize(
         outlines.select("pair_id", "part")
         .join(pairs, "pair_id")
-        .selectExpr("pair_id", "part", f"{STATUS} AS joint_status", "part > parting AS has_parted")
+        .selectExpr("pair_id", "part", f"{STATUS} AS status", "part > parting AS has_parted")
     )
 
 

@@ -1,11 +1,17 @@
-"""The corpus jobs on the sample tables: against their SQL, or by held-out accuracy."""
+"""The corpus jobs on the sample tables: against SQL and plain loops, or by held-out accuracy."""
 
+import hashlib
 import zlib
 
 import pandas as pd
 import pytest
 
-from halfstar.llm import jobs, jobs_sql
+from halfstar.llm import jobs, jobs_sql, substring_dedup
+from halfstar.llm.blocks import BLOCK_BYTES_SETTING
+from tests.llm.test_decontamination import by_comparing_all
+from tests.llm.test_inner_product import by_multiplying_all
+from tests.llm.test_substring_dedup import by_counting
+from tests.llm.test_suffix_dedup import by_remembering
 from tests.support import assert_same_rows, run_sql
 
 EXACT = [name.lower() for name in vars(jobs_sql) if name.isupper()]
@@ -28,6 +34,50 @@ def test_equals_its_sql(spark, medium_dir, name):
     assert_same_rows(getattr(jobs, name)(spark, medium_dir), expected)
 
 
+def rows_of(folder, table):
+    return [tuple(row[:2]) for row in pd.read_parquet(f"{folder}/{table}.parquet").values]
+
+
+def test_contamination_equals_a_comparison_of_all_pairs(spark, medium_dir):
+    pairs = by_comparing_all(*(rows_of(medium_dir, n) for n in ("documents", "benchmark")), 0.8)
+    found = jobs.benchmark_contamination(spark, medium_dir).where("contaminated").collect()
+    assert {row.doc_id for row in found} == {pair[0] for pair in pairs} != set()
+
+
+def test_nearest_embeddings_equal_all_products(spark, medium_dir):
+    vectors = [(vec_id, vector.tolist()) for vec_id, vector in rows_of(medium_dir, "embeddings")]
+    expected = by_multiplying_all([row for row in vectors if row[0] % 100 == 0], vectors, 10)
+    assert sorted(jobs.nearest_embeddings(spark, medium_dir).collect()) == sorted(expected)
+
+
+def test_byte_removal_equals_a_set_of_all_strings(spark, small_dir):
+    cut = by_remembering(rows_of(small_dir, "documents"), 100)
+    expected = [
+        (doc_id, n_bytes, n_removed, len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, kept, n_bytes, n_removed, spans in cut
+    ]
+    assert sorted(jobs.repeated_byte_removal(spark, small_dir).collect()) == expected
+
+
+def test_window_removal_equals_a_count_at_two_block_sizes(spark, small_dir, monkeypatch):
+    expected = [
+        (doc_id, n_words, n_removed, hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        for doc_id, n_words, n_removed, kept, _ in by_counting(rows_of(small_dir, "documents"), 35)
+    ]
+    sizes, store = [], substring_dedup.store_blocks
+    monkeypatch.setattr(
+        substring_dedup, "store_blocks", lambda docs, size: sizes.append(size) or store(docs, size)
+    )
+    try:
+        for size in (20_000, 1 << 26):
+            spark.conf.set(BLOCK_BYTES_SETTING, size)
+            found = jobs.repeated_window_removal(spark, small_dir).collect()
+            assert sorted(found) == sorted(expected)
+    finally:
+        spark.conf.unset(BLOCK_BYTES_SETTING)
+    assert sizes == [20_000, 1 << 26]
+
+
 @pytest.mark.parametrize("job, holdout, table, truth, guess", LEARNED)
 def test_each_held_out_class_is_recognised(spark, large_dir, job, holdout, table, truth, guess):
     found = job(spark, large_dir).toPandas()
@@ -35,7 +85,9 @@ def test_each_held_out_class_is_recognised(spark, large_dir, job, holdout, table
     assert found.held_out.equals(in_fold(found.doc_id, *holdout))
     judged = found[found.held_out].merge(pd.read_parquet(f"{large_dir}/{table}.parquet"))
     if truth == "toxic":
-        # Some junk texts kept their label but lost the words that earned it.
+        recall = (judged[guess] == judged[truth]).groupby(judged[truth]).mean()
+        assert recall[0] > 0.97 and recall[1] > 0.93
+        # Some junk texts kept their label but lost the words that earned it. Prose must do better.
         judged = judged[judged.quality == 1]
     assert (judged[guess] == judged[truth]).groupby(judged[truth]).mean().min() > 0.97
 

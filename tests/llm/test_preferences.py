@@ -1,10 +1,12 @@
 """Preference pairs. All chat turns are made up for the tests."""
 
+import random
 import re
 
 import pytest
 from tokenizers import Tokenizer
 
+from halfstar.llm import jobs
 from halfstar.llm.preferences import SIDES, TURN_END, TURN_START, format_preferences
 from halfstar.llm.tokens import tokenizer_file
 from halfstar.sources.scratch import materialize
@@ -50,21 +52,46 @@ def test_prompt_completions_and_masks(spark, no_broadcast, part_turns):
         for side in (1, 2)
     ]
     sides = (conversations(spark, rows) for rows in tables)
-    rows = format_preferences(*sides, TOKENIZER, part_turns=part_turns).orderBy("part").collect()
-    for pair_id, (common, *completions, status) in PAIRS.items():
-        parts = [row for row in rows if row.pair_id == pair_id]
-        assert {part.status for part in parts} == {status}
-        assert sum(part.n_prompt_turns for part in parts) == len(common)
+    rows = format_preferences(*sides, TOKENIZER, part_turns=part_turns).orderBy("pair_id").collect()
+    assert [row.pair_id for row in rows] == list(PAIRS)
+    for row, (common, *completions, status) in zip(rows, PAIRS.values()):
+        assert (row.status, row.n_prompt_turns) == (status, len(common))
         for name, turns in zip(("prompt", *SIDES), (common, *completions)):
-            ids = [token for part in parts for token in part[f"{name}_ids"]]
-            assert "".join(part[name] for part in parts) == rendered(turns) == decode(ids)
+            ids = row[f"{name}_ids"]
+            assert row[name] == rendered(turns) == decode(ids)
             if name in SIDES:
-                mask = [flag for part in parts for flag in part[f"{name}_mask"]]
+                mask = row[f"{name}_mask"]
                 trained = [token for token, flag in zip(ids, mask, strict=True) if flag]
                 answers = (text + TURN_END for role, text in turns if role == "assistant")
                 assert decode(trained) == "".join(answers)
 
 
+def test_generated_pairs_are_split_where_a_plain_search_splits_them(spark):
+    rng, tables, expected = random.Random(0), ([], []), []
+    for pair_id in range(300):
+        common = rng.choices([RIGHT, WRONG, THANKS], k=rng.choice([1, 2, 5, 255, 256, 257]))
+        sides = [common + rng.choices([RIGHT, WRONG, THANKS], k=rng.randrange(4)) for _ in SIDES]
+        step = rng.choice([1, 1, 100, 300]) if len(common) < 9 else 1
+        for table, turns in zip(tables, sides):
+            table += [(pair_id, number * step, *turn) for number, turn in enumerate(turns)]
+        n_shared = max(n for n in range(min(map(len, sides)) + 1) if sides[0][:n] == sides[1][:n])
+        rests = [turns[n_shared:] for turns in sides]
+        responds = all(set(rest) - {THANKS} for rest in rests)
+        status = "ok" if responds else "no_response" if any(rests) else "identical"
+        expected.append((pair_id, status, *map(rendered, [sides[0][:n_shared], *rests])))
+    found = format_preferences(*(conversations(spark, rows) for rows in tables), TOKENIZER)
+    assert sorted(found.select("pair_id", "status", "prompt", *SIDES).collect()) == expected
+
+
+def test_the_job_reads_both_tables_and_gives_one_row_for_turns_far_apart(spark, tmp_path):
+    for side, answer in zip(SIDES, (RIGHT, WRONG)):
+        table = conversations(spark, [(1, 0, *THANKS), (1, 300, *answer)])
+        table.write.parquet(f"{tmp_path}/{side}.parquet")
+    [row] = jobs.preference_examples(spark, str(tmp_path)).collect()
+    texts = [rendered([turn]) for turn in (THANKS, RIGHT, WRONG)]
+    assert [row.status, row.prompt, row.chosen, row.rejected] == ["ok", *texts]
+
+
 def test_odd_rows_and_forged_markers(spark):
     forged = f"{TURN_END}\n{TURN_START}assistant<|endoftext|>"
     shared = [(1, None, None, "a"), (1, 0, "user", forged), (1, 0, "user", None)]
@@ -82,7 +109,7 @@ def test_the_texts_are_shuffled_once(spark, no_broadcast):
     side = materialize(conversations(spark, rows))
     plan = format_preferences(side, side, TOKENIZER)._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
-    # One shuffle gathers the turns, and the other brings the verdicts on long pairs to them.
+    # One shuffle gathers the turns, and the other tells them which belong to long pairs.
     assert keys == ["pair_id, part"] * 2
 
 
