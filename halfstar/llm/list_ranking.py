@@ -24,7 +24,7 @@ MIN_BLOCK, MAX_BLOCK = 64, 1 << 19
 # A block is put together from about this many runs of neighbouring ids.
 RUNS_PER_BLOCK = 8
 
-# Each element's place in its chain. `next` and `weight` are the chain's, and only its head has them.
+# Each element's place in its chain. Only the head has the chain's `next` and `weight`.
 CHAINS = "id long, head long, offset long, next long, weight long"
 
 

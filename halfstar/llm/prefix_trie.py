@@ -80,7 +80,7 @@ def _key(*depth_and_sums: Column) -> Column:
 
 
 def _visits(turns: DataFrame) -> DataFrame:
-    """For each turn: `conv_id`, `depth`, `n_bytes`, the `node` that it leads to and its `parent`."""
+    """For each turn: `conv_id`, `depth`, `n_bytes`, the `node` it leads to, and its `parent`."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     digests = turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long"),
@@ -97,7 +97,8 @@ def _visits(turns: DataFrame) -> DataFrame:
     )
     node = _key(depth, *map(F.col, hashes))
     parent = _key(depth - 1, *(F.col(name) - own for name, own in hashes.items()))
-    return paths.rows.select("conv_id", depth, "n_bytes", node.alias("node"), parent.alias("parent"))
+    keys = node.alias("node"), parent.alias("parent")
+    return paths.rows.select("conv_id", depth, "n_bytes", *keys)
 
 
 def _numbered_nodes(visits: DataFrame) -> DataFrame:

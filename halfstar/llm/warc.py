@@ -64,7 +64,8 @@ def write_warc(
         .where("n_pages > 1")
     )
     date = F.lit(f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
-    write_archives(_records(attach(pages, content=repeated), date), path, ".warc.zst", archive_bytes)
+    records = _records(attach(pages, content=repeated), date)
+    write_archives(records, path, ".warc.zst", archive_bytes)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -165,8 +166,9 @@ def _records(pages: DataFrame, date: Column) -> DataFrame:
         "Content-Length": F.length("block"),
     }
     record = F.concat(_header("WARC/1.1", fields), "block", F.lit(BLANK_LINE.encode()))
+    has_original = F.expr("original IS NOT NULL AND NOT page_id <=> original.page_id")
     return (
-        pages.selectExpr("*", "isnotnull(original) AND NOT page_id <=> original.page_id AS revisits")
+        pages.withColumn("revisits", has_original)
         .withColumn("block", F.when(revisits, http).otherwise(F.concat(http, "payload")))
         .withColumns({"payload_sha1": F.sha1("payload"), "block_sha1": F.sha1("block")})
         .select(record.alias("record"))
@@ -180,9 +182,10 @@ def _header(first_line: str, fields: dict[str, Column]) -> Column:
 
 
 def _record_id(*names: Column) -> Column:
-    """A name-based UUID, so that a revisit can tell its response's id, and a retry gives the same."""
+    """A name-based UUID, so a revisit can tell its response's id, and a retry gives the same."""
     digits = F.md5(F.concat_ws(" ", *names))
-    return F.regexp_replace(digits, "^(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "^(.{8})(.{4}).(.{3}).(.{3})(.+)"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _base32(sha1_hex: str) -> Column:
