@@ -2,19 +2,21 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus tables. All but the last return the columns of the documents table and ignore any others.
-An empty table passes through every stage, and texts of any length are read whole.
+An empty table passes through every stage, and texts of any length are read whole. The two stages
+that look for repeats take their block size from the setting `spark.halfstar.blockBytes`.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.decontamination import find_benchmark_items
+from halfstar.llm.blocks import session_block_bytes
+from halfstar.llm.decontamination import find_benchmark_items, find_remnants
 from halfstar.llm.jaccard_join import jaccard_components
 from halfstar.llm.jobs import MIN_QUALITY, quality_model, sequence_layout
 from halfstar.llm.quality import score_quality
 from halfstar.llm.substring_dedup import remove_repeated_windows
 from halfstar.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_with_totals
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +38,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     same id and text, the first by its other columns stays.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    followers = jaccard_components(docs).where("doc_id != component_id").select("doc_id")
+    groups = jaccard_components(docs, block_bytes=session_block_bytes(spark))
+    listed, found = materialize_with_totals(
+        groups.groupBy(F.expr("doc_id AS listed_id"), F.expr("doc_id <=> component_id AS leads"))
+        .count()
+        .where("NOT leads OR count > 1"),
+        n_repeated="count_if(leads)",
+    )
+    is_listed = F.col("doc_id").eqNullSafe(F.col("listed_id"))
+    single = docs.join(listed, is_listed, "left_anti")
+    if not found["n_repeated"]:
+        return single
     repeats = Window.partitionBy("doc_id", "text").orderBy("lang", "source", "n_chars")
-    return (
-        docs.join(materialize(followers), "doc_id", "left_anti")
+    return single.union(
+        docs.join(listed.where("leads"), is_listed, "left_semi")
         .withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
         .drop("repeat")
@@ -52,7 +64,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses all its words goes, as repeated rows of that length do. Any row that loses
     nothing stays as it is, nulls included.
     """
-    cut = remove_repeated_windows(docs, carry=DOCUMENT_COLUMNS)
+    block_bytes = session_block_bytes(spark)
+    cut = remove_repeated_windows(docs, carry=DOCUMENT_COLUMNS, block_bytes=block_bytes)
     return (
         cut.where("n_removed = 0 OR n_removed < n_words")
         .withColumn("n_chars", F.expr("if(n_removed > 0, length(text), n_chars)"))
@@ -61,19 +74,30 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark.
+    """Drop the documents that contain an item of the folder's benchmark, or what is left of one.
+
+    Cutting passages can take part of an item away. A document therefore also goes if its text in
+    the folder's table held an item and its text here still holds a shingle of it.
 
     Rows with the same id go or stay together, and so do all rows with a null id. A null or empty
     text contains no item.
     """
-    matches = find_benchmark_items(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    leaked = matches.select(F.col("doc_id").alias("leaked_id")).distinct()
+    items = read_corpus_table(spark, sf_dir, "benchmark")
+    at_first = find_benchmark_items(read_corpus_table(spark, sf_dir, "documents"), items)
+    matches = find_benchmark_items(docs, items), find_remnants(docs, items, at_first)
+    whole, partial = (found.selectExpr("doc_id AS leaked_id") for found in matches)
+    leaked = materialize(whole.union(partial).distinct())
     is_leaked = F.col("doc_id").eqNullSafe(F.col("leaked_id"))
     return docs.select(*DOCUMENT_COLUMNS).join(leaked, is_leaked, "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 4,096 tokens: the pieces of `pack_documents`, with ids."""
+    """Pack every row into sequences of 4,096 tokens: the pieces of `pack_documents`, with ids.
+
+    Rows go by id, null first, and rows with the same id by the length of their text. Each repeated
+    row is packed, and a null or empty text is just the end-of-document id. Only `doc_id` and `text`
+    are read, so nulls and names of other columns do not matter.
+    """
     return sequence_layout(docs, with_ids=True)
 
 
