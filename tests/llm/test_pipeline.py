@@ -54,6 +54,35 @@ def test_documents_with_a_benchmark_item_go(spark, small_dir):
     assert apply(corpus_pipeline.drop_contaminated, spark, rows, small_dir) == Counter(rows[2:])
 
 
+def test_a_document_goes_if_cutting_passages_left_part_of_its_item(spark, tmp_path):
+    item, other = ([f"{letter}{number}" for number in range(59)] for letter in "qr")
+    texts = [["one", *item, "end"], ["two", *item[:35]], ["three", *other], ["four", *other]]
+    rows = list(enumerate(map(" ".join, texts), 1))
+    pd.DataFrame(rows, columns=["doc_id", "text"]).to_parquet(tmp_path / "documents.parquet")
+    items = pd.DataFrame({"item_id": [1, 2], "text": [" ".join(item), " ".join(other)]})
+    items.to_parquet(tmp_path / "benchmark.parquet")
+    cut = apply(corpus_pipeline.cut_repeated_passages, spark, rows, str(tmp_path))
+    assert (1, " ".join(["one", *item[35:], "end"])) in cut
+    kept = apply(corpus_pipeline.drop_contaminated, spark, list(cut), str(tmp_path))
+    assert kept == Counter([(2, "two"), (3, "three"), (4, "four")])
+
+
+def test_texts_with_unique_ids_are_not_shuffled_to_drop_near_duplicates(spark, small_dir, capsys):
+    docs = read_corpus_table(spark, small_dir, "documents")
+    corpus_pipeline.drop_near_duplicates(spark, docs, small_dir).explain()
+    assert "partitioning" not in capsys.readouterr().out
+
+
+def test_every_odd_row_is_packed(spark, small_dir):
+    rows = [(None, "the"), (1, None), (2, ""), (3, "the"), (3, "the"), (3, "the the")]
+    docs = documents(spark, [*rows, (4, "the " * 9000)]).selectExpr("*", "NULL AS lang", "0 offset")
+    pieces = corpus_pipeline.pack(spark, docs, small_dir).sort("sequence_id", "offset").collect()
+    the = pieces[0].ids[0]
+    expected = [(doc_id, [the] * (text or "").count("the") + [2]) for doc_id, text in rows]
+    assert [(piece.doc_id, piece.ids) for piece in pieces[:6]] == expected
+    assert [token for piece in pieces[6:] for token in piece.ids] == [the] * 9000 + [2]
+
+
 def test_an_empty_table_passes_through(spark, small_dir):
     docs = read_corpus_table(spark, small_dir, "documents").where("doc_id < 0")
     for _, stage in corpus_pipeline.STAGES:
