@@ -7,14 +7,16 @@ Otherwise the failures are proposed too and the new border is counted, until it
 missed contains a first failure, so those later passes read only the pieces of text that have one.
 
 The border is never listed: a task recognises its phrases as it meets them. Proposals travel as a
-Bloom filter of bounded size, whose false positives are merely further proposals. The passes shuffle
-packed hashes, and the frequent phrases are then spelled out and counted again by their text.
+Bloom filter of bounded size, whose false positives are merely further proposals. The passes count
+phrases by fingerprints of 95 bits. Only the frequent ones are spelled out, each from the smallest
+of three parts of the corpus that holds it, so common phrases are not written again and again.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -56,6 +58,10 @@ TEXT_BYTES_PER_RANGE = 4 << 20
 
 TEXT_BYTES = "nvl(sum(octet_length(text)), 0)"
 
+# A phrase is known by two independent hashes. The lowest bit of the first marks the border.
+FINGERPRINT = ["key", "check"]
+ENTRY = np.dtype([("key", "<i8"), ("check", "<i4"), ("count", "<u4")])
+
 
 @dataclass(frozen=True)
 class FrequentPhrases:
@@ -114,8 +120,9 @@ def frequent_phrases(
             latest = miner.count(pieces, found["size"], proposed, min_count)
             frequent = frequent.union(latest)
         proposed.destroy()
-        spelled = miner.spell(texts, miner.filter_of(frequent))
-        counts = materialize(spelled.where(f"count >= {min_count} OR n_words = 0"))
+        # A later pass may count a phrase again, in those of its pieces that hold a failure.
+        counted = materialize(frequent.groupBy(FINGERPRINT).agg(F.max("count").alias("count")))
+        counts = miner.spell(counted, [sample.sample(SAMPLE_SHARE, 1), sample, texts])
     return FrequentPhrases(counts, [*failures, 0])
 
 
@@ -132,36 +139,41 @@ class _Miner:
     def count(
         self, texts: DataFrame, n_bytes: int, proposed: Broadcast | None, least: int
     ) -> DataFrame:
-        """The stored `key` and `on_border` of the proposals and border phrases that reach `least`.
+        """The proposals and border phrases that reach `least`, stored with `count` and `on_border`.
 
         Without proposals, all phrases are counted.
         """
         n_ranges = max(n_bytes // TEXT_BYTES_PER_RANGE, 2 * shuffle_partitions(texts.sparkSession))
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            waiting = []
+            keys, checks = [], []
             for batch in text_slices(batches):
                 for level in _Pieces(batch).levels(self.max_words, proposed and proposed.value):
                     on_border = ~level.is_proposed & (level.n_words < self.max_words)
-                    waiting.append(level.hashes >> 1 << 1 | on_border)
-                if sum(map(len, waiting)) >= KEYS_AT_A_TIME:
-                    yield _packed_counts(np.concatenate(waiting), n_ranges)
-                    waiting = []
-            if waiting:
-                yield _packed_counts(np.concatenate(waiting), n_ranges)
+                    keys.append(level.hashes >> 1 << 1 | on_border)
+                    checks.append(level.checks)
+                if sum(map(len, keys)) >= KEYS_AT_A_TIME:
+                    yield from _packed(_drain(keys, checks), n_ranges)
+            if keys:
+                yield from _packed(_drain(keys, checks), n_ranges)
 
         def add_up(parts: pa.Table) -> pa.Table:
-            keys = np.frombuffer(b"".join(parts["keys"].to_pylist()), np.int64)
-            counts = np.frombuffer(b"".join(parts["counts"].to_pylist()), np.uint32)
-            order = np.argsort(keys)
-            starts = np.flatnonzero(opens_run(keys[order]))
-            totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
-            reached = keys[order[starts[totals >= least]]]
-            return pa.table({"key": reached, "on_border": reached % 2 == 1})
-
-        parts = texts.mapInArrow(tally, "hash_range long, keys binary, counts binary")
-        by_range = parts.groupBy("hash_range")
-        return materialize(by_range.applyInArrow(add_up, "key long, on_border boolean"))
+            entries = _unpacked(parts["entries"].to_pylist())
+            # Few keys reach the threshold, and only those need telling apart by their checks.
+            numbers = np.unique_inverse(entries["key"]).inverse_indices
+            entries = entries[np.bincount(numbers, entries["count"])[numbers] >= least]
+            table = pa.table({name: entries[name] for name in ENTRY.names})
+            totals = table.group_by(FINGERPRINT, use_threads=False).aggregate([("count", "sum")])
+            counts = totals["count_sum"].cast(pa.int64())
+            return totals.select(FINGERPRINT).append_column("count", counts)
+
+        return materialize(
+            texts.mapInArrow(tally, "hash_range long, entries binary")
+            .groupBy("hash_range")
+            .applyInArrow(add_up, "key long, check int, count long")
+            .where(f"count >= {least}")
+            .selectExpr("key & -2 AS key", "check", "count", "(key & 1) = 1 AS on_border")
+        )
 
     def pieces_with(self, texts: DataFrame, proposed: Broadcast, failed: Broadcast) -> DataFrame:
         """The pieces that hold a failed border phrase, each as a text of its own."""
@@ -177,30 +189,46 @@ class _Miner:
 
         return texts.mapInArrow(cut_out, "lang string, seed long, text binary")
 
-    def spell(self, texts: DataFrame, wanted: Broadcast) -> DataFrame:
-        """The phrases of a filter as text, with their counts, and each language's empty phrase."""
-
-        def rows(langs: pa.Array, phrases: pa.Array, n_words: int, counts: np.ndarray):
-            sizes = np.full(len(counts), n_words, np.int32)
-            return pa.record_batch([langs, phrases, sizes, counts], ["lang", "bytes", "size", "n"])
+    def spell(self, counted: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
+        """The stored `counts` of these fingerprints. The last source is the whole corpus."""
+        frequent, nameless, named = self.filter_of(counted), counted, []
+        for texts in sources:
+            wanted = self.filter_of(nameless) if named else frequent
+            seen = self._sightings(texts, frequent, wanted)
+            found = materialize(nameless.join(seen, FINGERPRINT, "full"))
+            named.append(found.dropna(subset=["phrase", "count"]))
+            nameless = found.where("phrase IS NULL").select(counted.columns)
+        sizes = found.where("n_words = 0").withColumn("count", F.col("size"))
+        counts = reduce(DataFrame.union, named, sizes)
+        return materialize(counts.select("lang", "phrase", "n_words", "count"))
+
+    def _sightings(self, texts: DataFrame, frequent: Broadcast, wanted: Broadcast) -> DataFrame:
+        """The wanted phrases with their fingerprints, and each language's `size` in words."""
 
         def write_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, 4 << 20):
                 pieces = _Pieces(batch)
-                yield rows(batch["lang"], pa.repeat(b"", len(batch)), 0, pieces.words.counts)
-                for level in pieces.levels(self.max_words, wanted.value):
-                    distinct = pa.array(level.hashes[level.is_proposed]).dictionary_encode()
-                    numbers = distinct.indices.to_numpy()
-                    starts = np.zeros(len(distinct.dictionary), np.int64)
-                    starts[numbers] = level.starts[level.is_proposed]
-                    langs = batch["lang"].take(pieces.rows[starts])
-                    phrases = pieces.spelled(starts, level.n_words)
-                    yield rows(langs, phrases, level.n_words, np.bincount(numbers))
-
+                _, first, numbers, _ = np.unique_all(pieces.seeds)
+                sizes = np.bincount(numbers, pieces.words.counts)
+                yield _sighted(batch["lang"].take(first), pa.repeat(b"", len(first)), size=sizes)
+                for level in pieces.levels(self.max_words, frequent.value):
+                    hits = np.flatnonzero(level.is_proposed)
+                    hits = hits[wanted.value.holds(level.hashes[hits])]
+                    hits = hits[np.argsort(level.hashes[hits])]
+                    hits = hits[opens_run(level.hashes[hits], level.checks[hits])]
+                    yield _sighted(
+                        batch["lang"].take(pieces.rows[level.starts[hits]]),
+                        pieces.spelled(level.starts[hits], level.n_words),
+                        n_words=level.n_words,
+                        key=level.hashes[hits] >> 1 << 1,
+                        check=level.checks[hits],
+                    )
+
+        schema = "lang string, bytes binary, n_words int, key long, check int, size long"
         return (
-            texts.mapInArrow(write_out, "lang string, bytes binary, size int, n long")
-            .groupBy("lang", F.expr("string(bytes) AS phrase"), F.expr("size AS n_words"))
-            .agg(F.sum("n").alias("count"))
+            texts.mapInArrow(write_out, schema)
+            .groupBy(*FINGERPRINT, "lang", F.expr("string(bytes) AS phrase"), "n_words")
+            .agg(F.sum("size").alias("size"))
         )
 
 
@@ -211,6 +239,7 @@ class _Level:
     n_words: int
     starts: np.ndarray
     hashes: np.ndarray
+    checks: np.ndarray
     is_proposed: np.ndarray
 
 
@@ -227,14 +256,17 @@ class _Pieces:
 
     def levels(self, max_words: int, proposed: BloomFilter | None) -> Iterator[_Level]:
         """Length by length, the phrases whose two longest parts are both proposed."""
-        starts, hashes = np.arange(len(self.rows)), mix(self.words.hashes() + self.seeds[self.rows])
+        words, seeds = self.words.hashes(), self.seeds[self.rows]
+        starts, hashes = np.arange(len(words)), mix(words + seeds)
+        checks = word_checks = ((words ^ seeds) * 0x9E3779B97F4A7C15 >> 32).astype(np.uint32)
         goes_on = np.diff(self.numbers) == 0
         for n_words in range(1, max_words + 1):
             is_proposed = proposed.holds(hashes) if proposed else np.ones(len(starts), bool)
-            yield _Level(n_words, starts, hashes, is_proposed)
+            yield _Level(n_words, starts, hashes, checks, is_proposed)
             overlap = (np.diff(starts) == 1) & goes_on[starts[:-1]]
             left = np.flatnonzero(is_proposed[:-1] & is_proposed[1:] & overlap)
             starts, hashes = starts[left], mix(hashes[left] * 0x9E3779B97F4A7C15 + hashes[left + 1])
+            checks = checks[left] * 0x9E3779B1 + word_checks[starts + n_words]
 
     def around(self, words: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         """The row and the text of each piece that holds any of these words."""
@@ -252,14 +284,41 @@ class _Pieces:
         return pc.binary_join_element_wise(*words, b" ")
 
 
-def _packed_counts(keys: np.ndarray, n_ranges: int) -> pa.RecordBatch:
-    """A row per range of hashes, with its distinct keys and their counts as bytes."""
-    keys, counts = np.unique(keys, return_counts=True)
-    hash_ranges = ((keys >> 32) * n_ranges >> 32).view(np.int64)
-    starts = np.flatnonzero(opens_run(hash_ranges))
-    bounds = list(pairwise([*starts.tolist(), len(keys)]))
-    packed = {
-        name: pa.array([values[start:end].tobytes() for start, end in bounds], pa.binary())
-        for name, values in (("keys", keys), ("counts", counts.astype(np.uint32)))
-    }
-    return pa.record_batch({"hash_range": hash_ranges[starts], **packed})
+def _sighted(langs: pa.Array, phrases: pa.Array, **numbers: np.ndarray | int) -> pa.RecordBatch:
+    """Rows for `_Miner._sightings`, with 0 for the numbers that are not given."""
+    kinds = {"n_words": np.int32, "key": np.int64, "check": np.int32, "size": np.int64}
+    columns = {name: np.full(len(langs), numbers.get(name, 0), kinds[name]) for name in kinds}
+    return pa.record_batch({"lang": langs, "bytes": phrases, **columns})
+
+
+def _drain(keys: list[np.ndarray], checks: list[np.ndarray]) -> np.ndarray:
+    """Empty both lists of occurrences into an `ENTRY` per run of equal ones, in order of key."""
+    columns = [np.concatenate(keys), np.concatenate(checks)]
+    keys.clear()
+    checks.clear()
+    columns[1] = columns[1][columns[0].argsort()]
+    columns[0].sort()
+    starts = np.flatnonzero(opens_run(*columns))
+    entries = np.empty(len(starts), ENTRY)
+    entries["key"], entries["check"] = (column[starts] for column in columns)
+    entries["count"] = np.diff(starts, append=len(columns[0]))
+    return entries
+
+
+def _packed(entries: np.ndarray, n_ranges: int) -> Iterator[pa.RecordBatch]:
+    """Rows of a range of hashes and its entries: all their first bytes, then all second, and so on.
+
+    The high bytes of sorted keys and of small counts then form runs, which compress to little.
+    """
+    for part in np.array_split(entries, 8):
+        hash_ranges = ((part["key"].view(np.uint64) >> 32) * n_ranges >> 32).view(np.int64)
+        starts = np.flatnonzero(opens_run(hash_ranges))
+        planes = part.view(np.uint8).reshape(-1, ENTRY.itemsize).T
+        packed = [planes[:, start:end].tobytes() for start, end in pairwise([*starts, len(part)])]
+        columns = [hash_ranges[starts], pa.array(packed, pa.binary())]
+        yield pa.record_batch(columns, ["hash_range", "entries"])
+
+
+def _unpacked(packed: Sequence[bytes]) -> np.ndarray:
+    planes = [np.frombuffer(part, np.uint8).reshape(ENTRY.itemsize, -1) for part in packed]
+    return np.hstack(planes).T.copy().view(ENTRY).ravel()

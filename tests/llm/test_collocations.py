@@ -74,7 +74,8 @@ def counts_of(found):
 
 def ranked(spark, counts, percent=100):
     rows = [(*key, len(re.findall("[^ ]+", key[1])), count) for key, count in counts.items()]
-    return sorted(map(tuple, rank_collocations(small_table(spark, rows, COUNTS), percent).collect()))
+    found = rank_collocations(small_table(spark, rows, COUNTS), percent)
+    return sorted(map(tuple, found.collect()))
 
 
 @pytest.mark.parametrize("options", [{}, {"sample_share": 0.5, "filter_bytes": 64}])
@@ -96,6 +97,13 @@ def test_an_empty_sample_is_made_good_one_length_at_a_time(spark):
     assert counts_of(found) == expected
 
 
+def test_phrases_whose_first_hashes_collide_are_still_told_apart(spark, monkeypatch):
+    # Only 256 different first hashes are left, for thousands of phrases.
+    monkeypatch.setattr("halfstar.llm.frequent_phrases.mix", lambda values: values >> 56 << 56)
+    found = frequent_phrases(table(spark, corpus()), 10, max_words=3)
+    assert counts_of(found) == plain_counts(corpus(), 10, 3)
+
+
 @pytest.mark.parametrize("percent", [100, 60])
 def test_the_ranking_equals_the_loop(spark, no_broadcast, many_partitions, percent):
     counts = plain_counts(corpus(), 10)
