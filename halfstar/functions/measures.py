@@ -5,7 +5,7 @@ be merged in any order, across tasks, batches or days, and give the same statist
 bit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,3 +58,15 @@ def weighted_bits(mask: str, weights: Sequence[float]) -> Column:
     """The sum of `weights[i]` over the bits i that are set in an integer column."""
     terms = (f"bit_get({mask}, {i}) * {float(w)!r}D" for i, w in enumerate(weights) if w)
     return F.expr(" + ".join(terms) or "0D")
+
+
+def weighted_sum(weights: Mapping[str, float]) -> Column:
+    """The sum of the named columns, each times its weight; null without any."""
+    products = [F.col(name) * float(weight) for name, weight in weights.items()]
+    return sum(products[1:], products[0]) if products else number(None)
+
+
+def is_finite(*columns: str) -> Column:
+    """Whether all these numeric columns hold a number that is neither NaN nor infinite."""
+    # Spark sorts NaN above infinity.
+    return F.expr(" AND ".join(f"abs(double(`{name}`)) < double('inf')" for name in columns))

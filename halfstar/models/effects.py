@@ -144,7 +144,7 @@ def fit_user_effects(
     train: DataFrame, mean: float | None, movies: DataFrame, penalty: float, hot: Hot | None = None
 ) -> EffectsModel:
     """Complete a model whose mean and movie effects are given."""
-    users = _user_effects(train, mean, movies, {"effect": penalty}, hot)
+    users = user_effect_columns(train, mean, movies, {"effect": penalty}, hot)
     return EffectsModel(mean, penalty, movies, users)
 
 
@@ -159,7 +159,7 @@ def predict_at_penalties(
     movies = totals.table.withColumns(
         {f"movie_{name}": totals.effect(penalty) for name, penalty in penalties.items()}
     ).drop("rating_sum")
-    users = _user_effects(train, totals.mean, movies, penalties)
+    users = user_effect_columns(train, totals.mean, movies, penalties)
     return (
         attach(rows, movie_id=movies, user_id=users)
         .withColumn("mean", number(totals.mean))
@@ -172,7 +172,7 @@ def predict_at_penalties(
     )
 
 
-def _user_effects(
+def user_effect_columns(
     train: DataFrame,
     mean: float | None,
     movies: DataFrame,

@@ -1,4 +1,4 @@
-"""Linear models of a movie's attributes, and the comparison of all simple models.
+"""Linear models of a movie's attributes, and the comparison and blend of the simple models.
 
 All of them train on the ratings whose time ends in 0 and are scored on the rest.
 """
@@ -8,11 +8,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.functions.clock import in_training_tenth
+from halfstar.functions.clock import in_holdout_tenth, in_training_tenth
 from halfstar.models import linear
+from halfstar.models.blend import fit_panel, write_blend
 from halfstar.models.comparison import compare_simple_models, leaderboard, write_predictions
-from halfstar.models.effects import fit_effects
+from halfstar.models.dated import dated_regression
+from halfstar.models.effects import DEFAULT_PENALTY, fit_effects
 from halfstar.models.totals import split_totals
+from halfstar.operators.skew import HotKeys
 from halfstar.operators.splits import train_and_test
 from halfstar.session import concurrently
 from halfstar.sources.store import job_store
@@ -67,6 +70,16 @@ def linear_year_level_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def linear_date_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regression on genres, release year, time of rating and movie age, with its uncertainty.
+
+    Each term has its coefficient, its classical standard error, one that allows for ratings of
+    the same movie resembling each other, and the sum of squares that it explains.
+    """
+    ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
+    return dated_regression(ratings, in_training_tenth(), movies)
+
+
 def linear_plus_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -99,3 +112,22 @@ def model_leaderboard(
     contenders, _ = compare_simple_models(ratings, in_training_tenth(), movies)
     store = job_store(spark, output_dir, "leaderboard")
     return store.publish("leaderboard", leaderboard(spark, contenders))
+
+
+def blend_predictors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float = DEFAULT_PENALTY,
+) -> DataFrame:
+    """Learn and save the weights that best combine five predictors, and compare all six.
+
+    The ratings whose time ends in 90 to 99 are set aside for that comparison. Of the others, the
+    training rows fit the predictors and the test rows the weights. `score_with_saved_model` can
+    serve the blend from `<output_dir>/blend`.
+    """
+    ratings = read_ratings(spark, data_dir)
+    in_train, hot = in_training_tenth() & ~in_holdout_tenth(), HotKeys(ratings)
+    panel = fit_panel(ratings.where(in_train), read_movies(spark, data_dir), penalty, hot)
+    with job_store(spark, output_dir, "blend").new_version() as version:
+        return write_blend(version, panel, ratings.where(~in_train), in_holdout_tenth(), hot)
