@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
+STARS = tuple(halves / 2 for halves in range(1, 11))
 
 
 def on_scale(rating: str = "rating") -> Column:

@@ -6,18 +6,20 @@ strata, five groups that hold all the data, are never sorted or sent to one task
 """
 
 import math
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate, count, pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from halfstar.functions.measures import expressions
+from halfstar.functions.measures import expressions, is_finite
+from halfstar.functions.scale import STARS
+from halfstar.operators.quantiles import exact_quantiles, interval_number
 from halfstar.operators.skew import fan_out
-from halfstar.sources.tables import RATING_COLUMNS
+from halfstar.sources.tables import RATING_COLUMNS, small_table
 
 TENTH = Fraction(1, 10)
 QUANTILE_GROUPS = 5
@@ -25,11 +27,12 @@ QUANTILE_GROUPS = 5
 # Tickets lie in [0, TICKETS). One counting pass narrows the search by a factor of BUCKETS.
 TICKETS = 2**62
 BUCKETS = 4096
+MAX_LOTTERIES = 8
 
 
 @dataclass(frozen=True)
 class Stratum:
-    """The ratings above `lower` up to `upper`; the first stratum includes `lower`."""
+    """The values above `lower` up to `upper`; the first stratum includes `lower`."""
 
     number: int
     lower: float
@@ -41,28 +44,39 @@ class Stratum:
         return math.ceil(self.size * share)
 
 
-def find_strata(ratings: DataFrame, groups: int = QUANTILE_GROUPS) -> list[Stratum]:
-    """The intervals between the distinct quantiles of ratings that are on the scale.
+def find_strata(
+    rows: DataFrame, groups: int = QUANTILE_GROUPS, outcome: str = "rating"
+) -> list[Stratum]:
+    """The intervals between the distinct exact quantiles that cut any numeric column into groups.
 
-    The scale has ten values, so their counts give the exact, linearly interpolated quantiles.
+    Equal values share a stratum, so ties can make the strata fewer and uneven.
     """
-    tally = sorted(ratings.groupBy("rating").count().collect())
-    if not tally:
-        return []
-    ends = list(accumulate(size for _, size in tally))
-
-    def quantile(step: int) -> Fraction:
-        position = Fraction(step * (ends[-1] - 1), groups)
-        below = Fraction(tally[bisect_right(ends, math.floor(position))].rating)
-        above = Fraction(tally[bisect_right(ends, math.ceil(position))].rating)
-        return below + (above - below) * (position % 1)
-
-    breaks = sorted({float(quantile(step)) for step in range(groups + 1)})
-    bounds = list(pairwise(breaks)) or [(breaks[0], breaks[0])]
-    sizes = [0] * len(bounds)
-    for rating, size in tally:
-        sizes[bisect_left(breaks[1:], rating)] += size
-    return [Stratum(i + 1, *bounds[i], sizes[i]) for i in range(len(bounds))]
+    shares = [Fraction(step, groups) for step in range(groups + 1)]
+    quantiles = exact_quantiles(rows, outcome, shares, likely=STARS if outcome == "rating" else ())
+    breaks = list(dict.fromkeys(quantiles))
+    bounds = list(pairwise(breaks)) or [(only, only) for only in breaks]
+    return [
+        Stratum(i + 1, lower.value, upper.value, upper.n_up_to - (lower.n_up_to if i else 0))
+        for i, (lower, upper) in enumerate(bounds)
+    ]
+
+
+def stratum_number(strata: Sequence[Stratum], outcome: str = "rating") -> Column:
+    """The number of the stratum in which a row's outcome lies."""
+    return interval_number(outcome, [stratum.upper for stratum in strata[:-1]]) + 1
+
+
+def describe_strata(rows: DataFrame, outcome: str, groups: int, *measures: Column) -> DataFrame:
+    """Each `stratum` of the outcome that has rows, with its two bounds and the given aggregates."""
+    strata = find_strata(rows, groups, outcome)
+    bounds = small_table(
+        rows.sparkSession,
+        ((stratum.number, stratum.lower, stratum.upper) for stratum in strata),
+        "stratum int, lower_bound double, upper_bound double",
+    )
+    number = stratum_number(strata, outcome).alias("stratum")
+    described = rows.where(is_finite(outcome)).groupBy(number).agg(*measures)
+    return bounds.join(described, "stratum").orderBy("stratum")
 
 
 def number_copies(ratings: DataFrame) -> DataFrame:
@@ -85,29 +99,33 @@ def draw(
     share: Fraction = TENTH,
     lottery: str = "sample",
     strata: Sequence[Stratum] | None = None,
+    outcome: str = "rating",
+    key: Sequence[str] = (*RATING_COLUMNS, "copy"),
 ) -> Draw:
     """Draw exactly `share`, rounded up, of every stratum of the rows of `number_copies`.
 
     Draws that differ in the seed or in the name of the lottery are independent. A caller who
-    has the rows' `strata` already saves a pass.
+    has the rows' `strata` already saves a pass. Any other table can be drawn from too, given a
+    finite `outcome` to stratify by and a `key` that no two of its rows share.
     """
     # Through its text, so that 0.1 is a tenth and not the nearest binary fraction.
     share = Fraction(str(share))
     if not 0 < share <= 1:
         raise ValueError(f"The share must be above 0 and at most 1, not {share}")
-    strata = strata or find_strata(copies)
+    strata = strata or find_strata(copies, outcome=outcome)
     if not strata:
         return Draw(F.lit(1), F.lit(False))
-    stratum = F.expr(" + ".join(["1", *(f"int(rating > {s.upper}D)" for s in strata[:-1])]))
+    stratum = stratum_number(strata, outcome)
     # Two rows can hold the last winning ticket, about once in a million draws from a trillion
     # rows. The lottery is then held again.
-    for attempt in count():
+    for attempt in range(MAX_LOTTERIES):
         series = F.xxhash64(F.lit(f"{lottery}/{seed}/{attempt}"))
-        ticket = F.xxhash64(series, *RATING_COLUMNS, "copy").bitwiseAND(TICKETS - 1)
+        ticket = F.xxhash64(series, *key).bitwiseAND(TICKETS - 1)
         tickets = copies.select(stratum.alias("stratum"), ticket.alias("ticket"))
         cuts = last_winning_tickets(tickets, strata, share)
         if cuts is not None:
             return Draw(stratum, ticket <= _by_stratum(cuts, stratum))
+    raise ValueError(f"The columns {list(key)} do not tell the rows apart")
 
 
 def _by_stratum(values: Sequence[int], stratum: Column) -> Column:
@@ -171,3 +189,16 @@ def stratified_sample(ratings: DataFrame, seed: int, share: Fraction = TENTH) ->
     copies = number_copies(ratings)
     outcome = draw(copies, seed, share)
     return copies.where(outcome.drawn).select(*RATING_COLUMNS, outcome.stratum.alias("stratum"))
+
+
+def balanced_panel(
+    members: DataFrame, key: str, outcome: str, seed: int, share: Fraction, groups: int
+) -> DataFrame:
+    """An exact share of each `stratum` of a continuous outcome, from a stored table with a key.
+
+    Rows whose outcome is null, NaN or infinite are never drawn.
+    """
+    members = members.where(is_finite(outcome))
+    strata = find_strata(members, groups, outcome)
+    result = draw(members, seed, share, "panel", strata, outcome, [key])
+    return members.where(result.drawn).withColumn("stratum", result.stratum)

@@ -92,3 +92,21 @@ scored AS (
 def rmse(prediction: str = "prediction") -> str:
     """The aggregate RMSE of a prediction."""
     return f"sqrt(avg(pow({prediction} - rating, 2)))"
+
+
+def strata(rows: str, value: str, groups: int) -> str:
+    """`strata`: the intervals between the distinct quantiles, whose positions are kept exact."""
+    return f"""sorted AS (
+    SELECT {value} AS x, row_number() OVER (ORDER BY {value}) - 1 AS place FROM {rows}),
+positions AS (
+    SELECT step * (SELECT max(place) FROM sorted) AS scaled FROM range({groups + 1}) AS t(step)),
+breaks AS (
+    SELECT DISTINCT below.x + (above.x - below.x) * (scaled % {groups}) / {groups} AS bound
+    FROM positions
+    JOIN sorted AS below ON below.place = scaled // {groups}
+    JOIN sorted AS above ON above.place = (scaled + {groups - 1}) // {groups}),
+strata AS (
+    SELECT (row_number() OVER w)::INT AS stratum, bound AS lower_bound,
+        coalesce(lead(bound) OVER w, bound) AS upper_bound
+    FROM breaks WINDOW w AS (ORDER BY bound)
+    QUALIFY lower_bound < upper_bound OR stratum = 1)"""

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.functions.clock import in_holdout_tenth
 from halfstar.operators import describe, sampling, splits
 from halfstar.operators.sampling import TENTH
+from halfstar.operators.skew import attach
 from halfstar.session import concurrently
-from halfstar.sources.scratch import observed
+from halfstar.sources.scratch import materialize, observed
 from halfstar.sources.store import job_store
 from halfstar.sources.tables import RATING_COLUMNS, read_ratings, small_table
 
@@ -33,6 +34,28 @@ def stratified_sample(
     return sampling.stratified_sample(read_ratings(spark, data_dir), seed, share)
 
 
+def user_panel(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 1,
+    share: Fraction = TENTH,
+    groups: int = 10,
+) -> DataFrame:
+    """Store a share of the users with their whole histories, keeping the mix of harsh and kind.
+
+    A sample of single ratings thins every history, so models behave differently on it. This one
+    takes an exact share of each quantile group of the users' mean ratings. Returns those users.
+    """
+    ratings = read_ratings(spark, data_dir)
+    users = materialize(describe.means_by(ratings, "user_id"))
+    drawn = sampling.balanced_panel(users, "user_id", "mean_rating", seed, share, groups)
+    with job_store(spark, output_dir, "user_panel").new_version() as version:
+        panel = version.write("users", drawn)
+        version.write("ratings", attach(ratings, "inner", user_id=panel.select("user_id")))
+    return panel
+
+
 def holdout_split(
     spark: SparkSession,
     data_dir: str,

@@ -1,25 +1,13 @@
 """What the queries of `splits` return, in SQL. The random draws are tested by their properties."""
 
-from halfstar.plans.common_sql import COUNTED, DAY_NUMBER, MEAN_DATE, SPLIT, SUMMARY
+from halfstar.plans.common_sql import COUNTED, DAY_NUMBER, MEAN_DATE, SPLIT, SUMMARY, strata
 
 _THREE_SETS = f"""{SPLIT},
 sets AS (SELECT * FROM split UNION ALL SELECT * REPLACE ('full' AS subset) FROM split)"""
 
 RATING_STRATA = f"""
-WITH {COUNTED},
-sorted AS (SELECT rating, row_number() OVER (ORDER BY rating) - 1 AS place FROM counted),
-positions AS (SELECT step * (SELECT max(place) FROM sorted) AS fifths FROM range(6) AS t(step)),
-breaks AS (
-    SELECT DISTINCT below.rating + (above.rating - below.rating) * (fifths % 5) / 5 AS bound
-    FROM positions
-    JOIN sorted AS below ON below.place = fifths // 5
-    JOIN sorted AS above ON above.place = (fifths + 4) // 5),
-strata AS (
-    SELECT row_number() OVER w AS stratum, bound AS lower_bound,
-        coalesce(lead(bound) OVER w, bound) AS upper_bound
-    FROM breaks WINDOW w AS (ORDER BY bound)
-    QUALIFY lower_bound < upper_bound OR stratum = 1)
-SELECT stratum::INT AS stratum, lower_bound, upper_bound, count(rating) AS n_ratings,
+WITH {COUNTED}, {strata("counted", "rating", 5)}
+SELECT stratum, lower_bound, upper_bound, count(rating) AS n_ratings,
     (count(rating) + 9) // 10 AS n_to_draw
 FROM strata LEFT JOIN counted ON rating <= upper_bound AND (rating > lower_bound OR stratum = 1)
 GROUP BY ALL"""
