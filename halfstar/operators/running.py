@@ -50,7 +50,7 @@ class SortedRanges:
 
     @classmethod
     def of(cls, rows: DataFrame, order: Order, by: Sequence[str] = ()) -> Self:
-        """Sort by group and then by `order`. Ties are parted by the partition that they are from."""
+        """Sort by group and then by `order`. Ties are parted by their input partition."""
         ranges = (
             rows.withColumn(_RANGE, F.spark_partition_id())
             .repartitionByRange(*by, *order, _RANGE)
