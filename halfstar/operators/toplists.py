@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.genres import GENRES, display_name, genre_mask
-from halfstar.functions.measures import expressions
+from halfstar.functions.measures import TIE_DECIMALS, expressions, mean_and_spread, rating_totals
 from halfstar.functions.titles import DECADES
 from halfstar.operators.catalogue import per_genre, with_release
 from halfstar.operators.ranking import top, top_per_group, with_place
+from halfstar.operators.skyline import skyline
+from halfstar.sources.scratch import materialize
 
 # A mean that rests on fewer raters than this is not trusted in a list.
 MIN_RATERS = 10
@@ -72,3 +74,23 @@ def best_per_genre(stats: DataFrame, n: int = 1, min_raters: int = MIN_RATERS) -
     return top(winners, [*best_first(), "genre"], n * len(GENRES)).select(
         "genre", "movie_id", "title", label, "n_raters", "mean_rating"
     )
+
+
+def unbeaten(
+    ratings: DataFrame, movies: DataFrame, min_raters: int = MIN_RATERS, max_beaten_by: int = 0
+) -> DataFrame:
+    """The `skyline` of the listed, well-known movies by high mean, many raters and low spread.
+
+    Whatever weights a reader gives to these three, their best movie is among those returned, and
+    with `max_beaten_by` = n - 1 so are their best n. A single rating has no spread.
+    """
+    raters = F.expr("count(DISTINCT user_id) AS n_raters")
+    totals = well_known(ratings.groupBy("movie_id").agg(*rating_totals(), raters), min_raters)
+    stats = materialize(
+        totals.join(movies, "movie_id", "left_semi")
+        .withColumns(mean_and_spread())
+        .withColumn("spread", F.round("sd_rating", TIE_DECIMALS))
+    )
+    best = skyline(stats, ["mean_rating", "n_raters"], ["spread"], max_beaten_by)
+    columns = "movie_id", "title", "n_raters", "mean_rating", "sd_rating", "n_beaten_by"
+    return best.join(movies, "movie_id").select(*columns).orderBy(*best_first())

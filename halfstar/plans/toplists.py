@@ -56,3 +56,11 @@ def top_movies_regularized(
     return top(scored, [F.round("score", TIE_DECIMALS).desc(), "movie_id"], n).selectExpr(
         "place", "movie_id", "title", "movie_support AS n_ratings", "mean_rating", "score"
     )
+
+
+def unbeaten_movies(
+    spark: SparkSession, data_dir: str, min_raters: int = MIN_RATERS, max_beaten_by: int = 0
+) -> DataFrame:
+    """The movies that no other beats on mean rating, number of raters and agreement all at once."""
+    ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
+    return toplists.unbeaten(ratings, movies, min_raters, max_beaten_by)

@@ -41,3 +41,15 @@ scores AS (
     GROUP BY movie_id, title, mu)
 SELECT row_number() OVER (ORDER BY round(score, 9) DESC, movie_id)::INT AS place, *
 FROM scores QUALIFY place <= 30"""
+
+UNBEATEN_MOVIES = f"""
+WITH {COUNTED},
+stats AS (
+    SELECT movie_id, title, count(DISTINCT user_id) AS n_raters, avg(rating) AS mean_rating,
+        stddev_samp(rating) AS sd_rating, round(sd_rating, 9) AS spread
+    FROM counted JOIN movies USING (movie_id) GROUP BY movie_id, title HAVING n_raters >= 10)
+SELECT * EXCLUDE spread, 0::BIGINT AS n_beaten_by FROM stats AS a
+WHERE NOT EXISTS (
+    SELECT 1 FROM stats AS b
+    WHERE b.n_raters >= a.n_raters AND b.mean_rating >= a.mean_rating AND b.spread <= a.spread
+        AND (b.n_raters > a.n_raters OR b.mean_rating > a.mean_rating OR b.spread < a.spread))"""
