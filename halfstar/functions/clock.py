@@ -38,3 +38,8 @@ def in_training_tenth() -> Column:
 def in_holdout_tenth() -> Column:
     """Whether `rated_at` ends in 90 to 99, which says nothing about its last digit."""
     return F.expr("abs(rated_at % 100) >= 90")
+
+
+def in_calibration_tenth() -> Column:
+    """Whether `rated_at` ends in 80 to 89: rows for fitting what is built on top of a model."""
+    return F.expr("abs(rated_at % 100) BETWEEN 80 AND 89")
