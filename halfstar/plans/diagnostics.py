@@ -1,12 +1,17 @@
 """Error analysis of the regularized model, trained on the ratings whose time ends in 0."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.functions.clock import in_training_tenth
+from halfstar.functions.measures import TIE_DECIMALS, expressions, rmse
 from halfstar.models import diagnostics
 from halfstar.models.bootstrap import bootstrap_gain
 from halfstar.models.effects import DEFAULT_PENALTY, fit_effects, predict_at_penalties
+from halfstar.operators.concordance import kendall_tau
+from halfstar.operators.sampling import describe_strata
 from halfstar.operators.splits import train_and_test
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import read_movies, read_ratings
 
 
@@ -15,6 +20,13 @@ def _plain_and_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_at_penalties(train, test, {"plain": 0.0, "regularized": DEFAULT_PENALTY})
 
 
+def _rounded_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test rows with a `prediction` whose ties do not depend on the order of summation."""
+    train, test = train_and_test(read_ratings(spark, data_dir))
+    rounded = F.round("prediction", TIE_DECIMALS).alias("prediction")
+    return fit_effects(train).predict(test).select("user_id", "rating", rounded)
+
+
 def rating_date_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether an effect for the year, month or weekday of rating lowers the test RMSE."""
     ratings = read_ratings(spark, data_dir)
@@ -44,3 +56,30 @@ def error_by_genre_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 def regularization_gain_bootstrap(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """The test RMSE without and with a penalty, and the standard error of their difference."""
     return bootstrap_gain(_plain_and_regularized(spark, data_dir), seed)
+
+
+def prediction_strata(spark: SparkSession, data_dir: str, groups: int = 10) -> DataFrame:
+    """The test rows in exact quantile groups of their prediction, with what was really rated.
+
+    It shows whether the model's high and low predictions go too far or not far enough.
+    """
+    scored = materialize(_rounded_predictions(spark, data_dir).drop("user_id"))
+    means = expressions("avg(prediction) AS mean_prediction", "avg(rating) AS mean_rating")
+    measures = F.count("*").alias("n_test"), *means, rmse().alias("rmse")
+    return describe_strata(scored, "prediction", groups, *measures)
+
+
+def rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kendall's tau-b of prediction and rating over all pairs of test rows, plain and regularized.
+
+    Lists depend on the order of predictions, which the RMSE does not measure.
+    """
+    both = _plain_and_regularized(spark, data_dir)
+    by_model = both.unpivot("rating", ["plain", "regularized"], "model", "prediction")
+    rounded = by_model.withColumn("prediction", F.round("prediction", TIE_DECIMALS))
+    return kendall_tau(rounded, "prediction", "rating", by=["model"])
+
+
+def user_rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, how well the model orders that user's own test ratings."""
+    return kendall_tau(_rounded_predictions(spark, data_dir), "prediction", "rating", ["user_id"])

@@ -1,6 +1,14 @@
 """What the queries of `diagnostics` return, in SQL. The bootstrap is tested against its theory."""
 
-from halfstar.plans.common_sql import LAST_DIGIT, RATING_DATE, TRAIN_TEST, catalogue, effects, rmse
+from halfstar.plans.common_sql import (
+    LAST_DIGIT,
+    RATING_DATE,
+    TRAIN_TEST,
+    catalogue,
+    effects,
+    rmse,
+    strata,
+)
 
 _ALL_SCORED = f"{TRAIN_TEST}, {effects('train', 'counted')}"
 
@@ -49,3 +57,48 @@ labels AS (
     UNION ALL SELECT movie_id, 'decade', decade FROM catalogue WHERE decade IS NOT NULL)
 SELECT section, label, count(*) AS n_test, avg(prediction - rating) AS mean_error, {rmse()} AS rmse
 FROM scored JOIN labels USING (movie_id) GROUP BY ALL"""
+
+_ROUNDED = "rounded AS (SELECT * REPLACE (round(prediction, 9) AS prediction) FROM scored)"
+
+PREDICTION_STRATA = f"""
+WITH {TRAIN_TEST}, {effects("train", "test")}, {_ROUNDED}, {strata("rounded", "prediction", 10)}
+SELECT stratum, lower_bound, upper_bound, count(*) AS n_test, avg(prediction) AS mean_prediction,
+    avg(rating) AS mean_rating, {rmse()} AS rmse
+FROM strata JOIN rounded ON prediction <= upper_bound AND (prediction > lower_bound OR stratum = 1)
+GROUP BY ALL"""
+
+
+def _agreement(rows: str, group: str) -> str:
+    """Kendall's measures: each row meets, per rating value, those predicted lower or the same."""
+    return f"""points AS (
+    SELECT {group}, prediction, rating, count(*) AS n FROM {rows} GROUP BY ALL),
+running AS (
+    SELECT *, sum(n) OVER (PARTITION BY {group}, rating ORDER BY prediction) AS n_up_to
+    FROM points),
+met AS (
+    SELECT own.*, if(other.prediction = own.prediction, own.n * other.n, 0) AS n_same,
+        coalesce(own.n * n_up_to, 0) - n_same AS n_lower
+    FROM (SELECT * FROM points, (SELECT DISTINCT rating AS level FROM points)) AS own
+    ASOF LEFT JOIN running AS other
+        ON own.{group} = other.{group} AND level = other.rating
+        AND own.prediction >= other.prediction),
+pairs AS (
+    SELECT {group}, sum(if(level = rating, n, 0))::BIGINT AS n_rows,
+        sum(if(level < rating, n_lower, 0)) AS agree, sum(if(level > rating, n_lower, 0)) AS differ,
+        sum(if(level < rating, n_same, 0)) AS same_prediction,
+        sum(if(level = rating, n_lower, 0)) AS same_rating
+    FROM met GROUP BY ALL)
+SELECT {group}, n_rows, agree::DECIMAL(38) AS n_concordant, differ::DECIMAL(38) AS n_discordant,
+    (agree - differ) / nullif(
+        sqrt((agree + differ + same_prediction) * (agree + differ + same_rating)), 0) AS tau_b,
+    (agree + same_prediction / 2) / nullif(agree + differ + same_prediction, 0) AS concordance
+FROM pairs"""
+
+
+RANK_AGREEMENT = f"""
+WITH {TRAIN_TEST}, {effects("train", "test", "VALUES (0, 0), (5, 5)")}, {_ROUNDED},
+models AS (SELECT if(movie_penalty = 0, 'plain', 'regularized') AS model, * FROM rounded),
+{_agreement("models", "model")}"""
+
+USER_RANK_AGREEMENT = f"""
+WITH {TRAIN_TEST}, {effects("train", "test")}, {_ROUNDED}, {_agreement("rounded", "user_id")}"""
