@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.genres import GENRES
-from halfstar.operators import describe
+from halfstar.operators import describe, shifts
 from halfstar.operators.audit import audit
 from halfstar.operators.ranking import top
 from halfstar.operators.report import report_tables, tag_report
@@ -111,3 +111,18 @@ def exploration_report(
     return version.read("statistics").select(
         "section", "label", "n_ratings", "n_movies", "n_raters", "mean_rating", "sd_rating"
     )
+
+
+def movie_mean_shifts(
+    spark: SparkSession,
+    data_dir: str,
+    period_days: int = shifts.PERIOD_DAYS,
+    min_ratings: int = shifts.MIN_STRETCH,
+    strictness: float = shifts.STRICTNESS,
+) -> DataFrame:
+    """Every movie's history in stretches of steady mean rating, with the shifts between them.
+
+    A shift marks a change of audience or reputation, or a campaign of ratings.
+    """
+    ratings = read_ratings(spark, data_dir)
+    return shifts.mean_shifts(ratings, "movie_id", period_days, min_ratings, strictness)
