@@ -11,8 +11,12 @@ from halfstar.models.recommenders import hit_rates
 from halfstar.operators import describe, toplists
 from halfstar.operators.audit import audit
 from halfstar.operators.report import tag_report
+from halfstar.plans.diagnostics import genre_combination_effects
+from halfstar.plans.exploration import monthly_rating_stats
+from halfstar.plans.toplists import top_movies_regularized
+from halfstar.plans.tuning import learning_curve, two_penalty_sweep
 from halfstar.sources.tables import small_table
-from tests.support import frame
+from tests.support import frame, write_tables
 
 DAY = 86_400
 
@@ -115,3 +119,58 @@ def test_errors_fall_into_bands_of_support(spark):
         ("0", "1-9", 2, 5.0, 0.0),
         ("10+", "0", 1, 0.0, 0.5),
     ]
+
+
+def test_two_penalties_are_tuned_apart(spark, tmp_path):
+    # The mean is 3. Movie 1 gets 2 / (1 + a), and user 1 what that leaves of 2, over 1 + b.
+    ratings = [(1, 1, 5.0, 10), (2, 2, 1.0, 20), (9, 1, 4.0, 1), (1, 9, 3.5, 2)]
+    found = two_penalty_sweep(spark, write_tables(tmp_path, ratings=ratings)).collect()
+    errors = {(row.movie_penalty, row.user_penalty): row.rmse for row in found}
+    assert len(errors) == 121 and [row[:2] for row in found if row.is_best] == [(1, 1)]
+    squared = [errors[pair] ** 2 for pair in ((1, 1), (0, 3), (3, 0))]
+    assert squared == pytest.approx([0, (1 + 0.5**2) / 2, (0.5**2 + 1) / 2])
+    assert errors[1, 3] ** 2 == pytest.approx(0.25**2 / 2)
+
+
+def test_the_learning_curve_adds_a_tenth_at_a_time_before_one_holdout(spark, tmp_path):
+    # The last row has a user of its own, so it is not held out and joins the sixth tenth.
+    ratings = [(1, 1, 2.0, 11), (2, 2, 4.0, 13), (1, 1, 1.0, 90), (3, 2, 3.0, 95)]
+    found = sorted(learning_curve(spark, write_tables(tmp_path, ratings=ratings)).collect())
+    assert [row.n_train for row in found] == [0, 1, 1, 2, 2, 3, 3, 3, 3, 3]
+    # From the fourth tenth on: a mean of 3, a movie effect of -1/6, a user effect of -5/36.
+    assert [row.holdout_rmse for row in found] == pytest.approx([None, 1, 1, *[61 / 36] * 7])
+
+
+def test_months_are_those_of_utc_and_a_rater_is_new_once(spark, tmp_path):
+    ratings = [(1, 1, 1.0, -1), (1, 1, 2.0, 0), (1, 2, 3.0, 31 * DAY - 1), (2, 2, 5.0, DAY)]
+    ratings += [(3, 1, 9.0, DAY), (3, 1, 4.0, 31 * DAY), (3, 1, 4.0, 31 * DAY)]
+    found = monthly_rating_stats(spark, write_tables(tmp_path, ratings=ratings))
+    assert sorted(found.collect()) == [
+        (date(1969, 12, 1), 1, 1, 1, 1, 1.0),
+        (date(1970, 1, 1), 3, 2, 2, 1, 10 / 3),
+        (date(1970, 2, 1), 2, 1, 1, 1, 4.0),
+    ]
+
+
+def test_a_combination_of_genres_is_its_exact_text(spark, tmp_path):
+    movies = [(1, "", "War|Drama"), (2, "", "Drama|War"), (3, "", "War|Drama"), (4, "", None)]
+    ratings = [(1, 1, 5.0, 10), (2, 2, 1.0, 20), (3, 4, 3.0, 30), (9, 3, 4.0, 1)]
+    found = genre_combination_effects(spark, write_tables(tmp_path, ratings=ratings, movies=movies))
+    # Of a deviation of 2, the movie, the user and the combination each take a sixth of the rest.
+    effect = 2 * (5 / 6) ** 2 / 6
+    assert sorted(map(tuple, found.collect())) == [
+        pytest.approx(("Drama|War", 1, -effect, 1, 1 - effect)),
+        pytest.approx(("War|Drama", 1, effect, 1, 1 - effect)),
+    ]
+
+
+def test_shrinking_puts_many_good_ratings_above_one_perfect(spark, tmp_path):
+    # The unlisted movie 9 pulls the mean down to 3, and gets no place.
+    ratings = rated_by([1], 1, 5.0) + rated_by(range(5), 3, 4.0) + rated_by(range(5), 2, 4.0)
+    movies = [(movie, f"M{movie}", "") for movie in range(1, 5)]
+    data_dir = write_tables(tmp_path, ratings=ratings + rated_by(range(6), 9, 1.0), movies=movies)
+    assert sorted(map(tuple, top_movies_regularized(spark, data_dir).collect())) == [
+        (1, 2, "M2", 5, 4.0, 3.5),
+        (2, 3, "M3", 5, 4.0, 3.5),
+        (3, 1, "M1", 1, 5.0, pytest.approx(3 + 2 / 6)),
+    ]
