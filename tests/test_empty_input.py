@@ -30,6 +30,16 @@ from halfstar.cli import all_jobs
         ("retrain_and_promote", 2),
         ("split_experiments", 123),
         ("stream_top_movie_per_genre", 0),
+        ("linear_date_model", 25),
+        ("blend_predictors", 5),
+        ("prediction_strata", 0),
+        ("user_panel", 0),
+        ("point_in_time_features", 0),
+        ("dense_core_ratings", 0),
+        ("unbeaten_movies", 0),
+        ("ordinal_rating_probabilities", 0),
+        ("rank_agreement", 0),
+        ("movie_mean_shifts", 0),
     ],
 )
 def test_no_ratings(spark, empty_dir, name, n_rows):
