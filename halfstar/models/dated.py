@@ -3,6 +3,10 @@
 The time differs from rating to rating, so totals per movie cannot fit it.
 """
 
+import math
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,30 +32,61 @@ TERMS = {
     "log_movie_age": f"log1p(greatest({_YEAR} - release_year, 0))",
 }
 
-_REPORT = (
+_COEFFICIENTS = (
     "term string, coefficient double, std_error double, movie_std_error double,"
     " explained double, n_train bigint, test_rmse double"
 )
+_STEPS = "step int, term string, train_rmse double, test_rmse double, bic double, is_best boolean"
+
+
+@dataclass(frozen=True)
+class DatedRegression:
+    """The training rows with their `TERMS`, and the triangles of those and of the test rows."""
+
+    train_rows: DataFrame
+    train: Triangle
+    test: Triangle
+
+    @classmethod
+    def of(cls, ratings: DataFrame, in_train: Column, movies: DataFrame) -> Self:
+        """From one pass. The rows outside training are the test set."""
+        traits, hot = materialize(movie_traits(movies)), HotKeys(ratings, ["movie_id"])
+
+        def with_terms(rows: DataFrame) -> DataFrame:
+            terms = (f"double({term}) AS `{name}`" for name, term in TERMS.items())
+            joined = attach(rows.withColumn("in_train", in_train), hot=hot, movie_id=traits)
+            return joined.selectExpr("movie_id", "rating", "in_train", *terms)
 
+        sets = F.col("in_train"), ~F.col("in_train")
+        triangles = Triangle.of_parts(with_terms(ratings), [*TERMS, "rating"], sets)
+        return cls(with_terms(ratings.where(in_train)), *triangles)
 
-def dated_regression(ratings: DataFrame, in_train: Column, movies: DataFrame) -> DataFrame:
-    """A row for each of the `TERMS`, fitted on the training rows and scored on the others.
+    def coefficients(self) -> DataFrame:
+        """A row for each term of the full model. It takes one more pass over the training rows.
 
-    `std_error` is the classical one, and `movie_std_error` allows for the ratings of a movie
-    resembling each other. `explained` is the term's sum of squares after the earlier ones.
-    """
-    traits, hot = materialize(movie_traits(movies)), HotKeys(ratings, ["movie_id"])
+        `std_error` is the classical one, and `movie_std_error` allows for the ratings of a movie
+        resembling each other. `explained` is the term's sum of squares after the earlier ones.
+        """
+        fit = self.train.fit("rating")
+        by_movie = fit.clustered(self.train_rows, "movie_id")
+        figures = fit.coefficients, fit.std_errors, by_movie.std_errors, fit.explained
+        overall = fit.n_rows, self.test.rmse("rating", fit.weights)
+        rows = [(term, *(figure[term] for figure in figures), *overall) for term in TERMS]
+        return small_table(self.train_rows.sparkSession, rows, _COEFFICIENTS)
 
-    def with_terms(rows: DataFrame) -> DataFrame:
-        terms = (F.expr(term).cast("double").alias(name) for name, term in TERMS.items())
-        joined = attach(rows.withColumn("in_train", in_train), hot=hot, movie_id=traits)
-        return joined.select("movie_id", "rating", "in_train", *terms)
+    def selection(self) -> DataFrame:
+        """A row for each `step` of a forward selection from the intercept, with the `term` added.
 
-    sets = F.col("in_train"), ~F.col("in_train")
-    train, test = Triangle.of_parts(with_terms(ratings), [*TERMS, "rating"], sets)
-    fit = train.fit("rating")
-    by_movie = fit.clustered(with_terms(ratings.where(in_train)), "movie_id")
-    figures = fit.coefficients, fit.std_errors, by_movie.std_errors, fit.explained
-    overall = fit.n_rows, test.rmse("rating", fit.weights)
-    rows = [(term, *(figure[term] for figure in figures), *overall) for term in TERMS]
-    return small_table(ratings.sparkSession, rows, _REPORT)
+        `is_best` marks the first step with the lowest Bayesian information criterion. That rests
+        on the training rows alone, so the `test_rmse` of the chosen model is an honest one.
+        """
+        rows, n = [], self.train.n_rows
+        fits = self.train.forward_selection("rating", list(TERMS), ["intercept"]) if n else ()
+        for step, fit in enumerate(fits, start=1):
+            train, test = (part.rmse("rating", fit.weights) for part in (self.train, self.test))
+            # A perfect fit leaves only rounding, which is no reason to add terms.
+            bic = 2 * n * math.log(max(train, 1e-9)) + step * math.log(n)
+            rows.append((step, list(fit.weights)[-1], train, test, bic))
+        best = min(rows, key=lambda row: row[-1], default=None)
+        marked = [(*row, row is best) for row in rows]
+        return small_table(self.train_rows.sparkSession, marked, _STEPS)

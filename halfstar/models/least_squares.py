@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.measures import is_finite, weighted_sum
-from halfstar.sources.scratch import materialize_with_totals
+from halfstar.session import shuffle_partitions
 
-# The most triangles of one part that a task, or Spark's driver, merges.
+# The tree starts with a branch per shuffle partition. This many then meet at each level.
 FAN_IN = 64
 
 # A term is redundant if the earlier ones leave no more than this share of its length unexplained.
@@ -100,34 +100,24 @@ class Triangle:
         """A triangle per condition, all from one pass. A row goes to the first that it meets."""
         if fan_in < 2:
             raise ValueError("A merge takes at least two triangles")
+        n_branches, merger = shuffle_partitions(rows.sparkSession), _Merger(len(columns))
         part = F.coalesce(*(F.when(condition, i) for i, condition in enumerate(parts)))
         table = rows.where(is_finite(*columns) & part.isNotNull()).select(
             part.alias("part"),
             F.spark_partition_id().alias("branch"),
             *(F.col(name).cast("double").alias(f"x{i}") for i, name in enumerate(columns)),
         )
-        merger = _Merger(len(columns))
-        triangles, found = materialize_with_totals(
-            table.mapInArrow(partial(merger.fold), _TRIANGLES),
-            last="nvl(max(branch), 0)",
-        )
-        last = found["last"]
-        while last >= fan_in:
-            last //= fan_in
-            triangles = (
-                triangles.withColumn("branch", F.expr(f"int(branch div {fan_in})"))
-                .groupBy("part", "branch")
-                .applyInArrow(lambda group: merger.merge(group), _TRIANGLES)
-            )
+        triangles = merger.merged(table.mapInArrow(partial(merger.fold), _TRIANGLES), n_branches)
+        while n_branches > fan_in:
+            n_branches = math.ceil(n_branches / fan_in)
+            triangles = merger.merged(triangles, n_branches)
         tops = triangles.toArrow().to_pylist()
         return [
             cls(tuple(columns), *merger.combined([top for top in tops if top["part"] == i]))
             for i in range(len(parts))
         ]
 
-    def fit(
-        self, outcome: str, terms: Sequence[str] | None = None, tolerance: float = TOLERANCE
-    ) -> Regression:
+    def fit(self, outcome: str, terms: Sequence[str] | None = None) -> Regression:
         """Regress on the terms, by default all other columns; the later give way to the earlier.
 
         There is an intercept only if a constant column is among them.
@@ -135,8 +125,7 @@ class Triangle:
         terms = [name for name in self.columns if name != outcome] if terms is None else terms
         kept = []
         for term in terms:
-            column = self._factor_of([*kept, term])[:, -1]
-            if abs(column[-1]) > tolerance * math.hypot(*column):
+            if self._is_new(term, kept):
                 kept.append(term)
         factor = self._factor_of([*kept, outcome])
         square, projections, unexplained = factor[:-1, :-1], factor[:-1, -1], abs(factor[-1, -1])
@@ -147,6 +136,22 @@ class Triangle:
         by_term = (dict.fromkeys(terms) | dict(zip(kept, values.tolist())) for values in figures)
         return Regression(outcome, self.n_rows, *by_term, inverse)
 
+    def forward_selection(
+        self, outcome: str, terms: Sequence[str], start: Sequence[str]
+    ) -> Iterator[Regression]:
+        """The fit on `start`, and then on one more term at a time: the one that explains most.
+
+        It ends when all remaining terms are redundant.
+        """
+        chosen = list(start)
+        while True:
+            yield self.fit(outcome, chosen)
+            if not (terms := [term for term in terms if self._is_new(term, chosen)]):
+                return
+            left = {term: abs(self._factor_of([*chosen, term, outcome])[-1, -1]) for term in terms}
+            # Of terms that differ only by rounding, the earliest is taken.
+            chosen.append(next(t for t in terms if left[t] <= min(left.values()) * (1 + 1e-13)))
+
     def rmse(self, outcome: str, weights: Mapping[str, float]) -> float | None:
         """The RMSE on these rows of a weighted sum of columns; None without rows or weights."""
         if not self.n_rows or not weights:
@@ -154,6 +159,10 @@ class Triangle:
         errors = self._take([*weights, outcome]) @ [*weights.values(), -1.0]
         return math.hypot(*errors) / math.sqrt(self.n_rows)
 
+    def _is_new(self, term: str, earlier: Sequence[str]) -> bool:
+        column = self._factor_of([*earlier, term])[:, -1]
+        return abs(column[-1]) > TOLERANCE * math.hypot(*column)
+
     def _take(self, names: Sequence[str]) -> np.ndarray:
         return self.factor[:, [self.columns.index(name) for name in names]]
 
@@ -184,10 +193,15 @@ class _Merger:
         for part, n_rows in sizes.items():
             yield self._row(part, branch, n_rows, factors[part])
 
-    def merge(self, group: pa.Table) -> pa.Table:
-        """The one triangle that stands for a group of them."""
-        rows = group.to_pylist()
-        return pa.table(self._row(rows[0]["part"], rows[0]["branch"], *self.combined(rows)))
+    def merged(self, triangles: DataFrame, n_branches: int) -> DataFrame:
+        """The next level of the tree, with at most `n_branches` triangles for each part."""
+
+        def merge(group: pa.Table) -> pa.Table:
+            rows = group.to_pylist()
+            return pa.table(self._row(rows[0]["part"], rows[0]["branch"], *self.combined(rows)))
+
+        dealt = triangles.withColumn("branch", F.col("branch") % n_branches)
+        return dealt.groupBy("part", "branch").applyInArrow(merge, _TRIANGLES)
 
     def combined(self, rows: Sequence[dict]) -> tuple[int, np.ndarray]:
         """The number of rows behind some triangles, and their merged factor."""

@@ -1,16 +1,23 @@
 """Exploratory statistics: by movie, user, release year, decade, genre and month."""
 
+from collections.abc import Sequence
+from fractions import Fraction
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.genres import GENRES
 from halfstar.operators import describe, shifts
 from halfstar.operators.audit import audit
+from halfstar.operators.quantiles import exact_quantiles
 from halfstar.operators.ranking import top
 from halfstar.operators.report import report_tables, tag_report
 from halfstar.operators.splits import clock_holdout
+from halfstar.session import concurrently
+from halfstar.sources.scratch import materialize
 from halfstar.sources.store import job_store
-from halfstar.sources.tables import read_movies, read_ratings, read_table
+from halfstar.sources.tables import read_movies, read_ratings, read_table, small_table
 
 
 def ratings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +37,22 @@ def user_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.mean_histogram(means, "n_users")
 
 
+def exact_mean_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (0, 1, 5, 25, 50, 75, 95, 99, 100)
+) -> DataFrame:
+    """Exact percentiles of the movies' and the users' mean ratings, and how many lie up to each."""
+    ratings, shares = read_ratings(spark, data_dir), [Fraction(p, 100) for p in percents]
+
+    def of_kind(kind: str) -> list[tuple]:
+        means = materialize(describe.means_by(ratings, f"{kind}_id").select("mean_rating"))
+        found = exact_quantiles(means, "mean_rating", shares)
+        return [(kind, percent, q.value, q.n_up_to) for percent, q in zip(percents, found)]
+
+    movies, users = concurrently(spark, partial(of_kind, "movie"), partial(of_kind, "user"))
+    schema = "kind string, percent int, mean_rating double, n_up_to bigint"
+    return small_table(spark, movies + users, schema)
+
+
 def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's number of ratings, mean rating, and the genres that they have ever rated."""
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)

@@ -135,3 +135,15 @@ labelled AS (
 SELECT section, label, count(*) AS n_ratings, {DISTINCT_COUNTS},
     avg(rating) AS mean_rating, stddev_samp(rating) AS sd_rating
 FROM labelled GROUP BY section, label"""
+
+EXACT_MEAN_QUANTILES = f"""
+WITH {COUNTED},
+means AS (
+    SELECT 'movie' AS kind, avg(rating) AS x FROM counted GROUP BY movie_id
+    UNION ALL SELECT 'user', avg(rating) FROM counted GROUP BY user_id),
+found AS (
+    SELECT kind, unnest([0, 1, 5, 25, 50, 75, 95, 99, 100]) AS percent,
+        unnest(quantile_cont(x, [0, 0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99, 1])) AS mean_rating
+    FROM means GROUP BY kind)
+SELECT found.*, count(*) FILTER (x <= mean_rating + 1e-12) AS n_up_to
+FROM found JOIN means USING (kind) GROUP BY ALL"""

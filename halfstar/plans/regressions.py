@@ -12,7 +12,7 @@ from halfstar.functions.clock import in_holdout_tenth, in_training_tenth
 from halfstar.models import linear
 from halfstar.models.blend import fit_panel, write_blend
 from halfstar.models.comparison import compare_simple_models, leaderboard, write_predictions
-from halfstar.models.dated import dated_regression
+from halfstar.models.dated import DatedRegression
 from halfstar.models.effects import DEFAULT_PENALTY, fit_effects
 from halfstar.models.totals import split_totals
 from halfstar.operators.skew import HotKeys
@@ -77,7 +77,16 @@ def linear_date_model(spark: SparkSession, data_dir: str) -> DataFrame:
     the same movie resembling each other, and the sum of squares that it explains.
     """
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
-    return dated_regression(ratings, in_training_tenth(), movies)
+    return DatedRegression.of(ratings, in_training_tenth(), movies).coefficients()
+
+
+def linear_term_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms of `linear_date_model` in the order of their use, and where to stop adding them.
+
+    One pass over the ratings serves the three hundred models that this compares.
+    """
+    ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
+    return DatedRegression.of(ratings, in_training_tenth(), movies).selection()
 
 
 def linear_plus_effects(

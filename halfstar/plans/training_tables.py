@@ -1,20 +1,23 @@
 """Tables to train on: features that leak nothing from the future, and the dense core."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halfstar.functions.clock import SECONDS_PER_DAY
 from halfstar.functions.measures import rmse
 from halfstar.models.effects import DEFAULT_PENALTY, fit_effects
-from halfstar.models.history import leakage, with_past_effects
+from halfstar.models.history import effects_as_of, leakage, with_past_effects
 from halfstar.operators.cores import MIN_PARTNERS, core_sizes, dense_core
 from halfstar.operators.skew import HotKeys
 from halfstar.operators.splits import check_count
 from halfstar.session import concurrently
 from halfstar.sources.scratch import observed
 from halfstar.sources.store import job_store
-from halfstar.sources.tables import read_ratings
+from halfstar.sources.tables import read_ratings, read_table
 
 
 def point_in_time_features(
@@ -37,6 +40,25 @@ def point_in_time_features(
     return stored
 
 
+def backdated_scores(
+    spark: SparkSession,
+    data_dir: str,
+    dates: Sequence[str] = ("2002-01-01", "2007-01-01", "2012-01-01"),
+    penalty: float = DEFAULT_PENALTY,
+) -> DataFrame:
+    """Every score request as it would have been answered at the start of each of these UTC days.
+
+    No model is refitted, so a further date costs only its own rows.
+    """
+    days = F.lit([date.fromisoformat(day) for day in dates])
+    questions = (
+        read_table(spark, data_dir, "score_requests")
+        .withColumn("as_of", F.explode(days))
+        .selectExpr("*", f"unix_date(as_of) * {SECONDS_PER_DAY}L AS second")
+    )
+    return effects_as_of(read_ratings(spark, data_dir), questions, "second", penalty).drop("second")
+
+
 def leakage_by_year(
     spark: SparkSession, data_dir: str, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:

@@ -21,6 +21,25 @@ features AS (
 POINT_IN_TIME_FEATURES = f"""
 WITH {_FEATURES} SELECT *, past_mean + movie_effect + user_effect AS prediction FROM features"""
 
+BACKDATED_SCORES = f"""
+WITH {_FEATURES},
+days AS (SELECT unnest(['2002-01-01', '2007-01-01', '2012-01-01'])::DATE AS as_of),
+past AS (SELECT * FROM features JOIN days ON rated_at < epoch(as_of)),
+overall AS (SELECT as_of, avg(rating) AS mu FROM past GROUP BY ALL),
+by_movie AS (SELECT as_of, movie_id, count(*) AS n, sum(rating) AS total FROM past GROUP BY ALL),
+by_user AS (
+    SELECT as_of, user_id, count(*) AS n, sum(rating - past_mean - movie_effect) AS total
+    FROM past GROUP BY ALL)
+SELECT request_id, user_id, movie_id, as_of, coalesce(mu, 2.75) AS past_mean,
+    coalesce(by_movie.n, 0) AS n_movie_past, coalesce(by_user.n, 0) AS n_user_past,
+    coalesce((by_movie.total - by_movie.n * mu) / (by_movie.n + 5), 0) AS movie_effect,
+    coalesce(by_user.total / (by_user.n + 5), 0) AS user_effect,
+    past_mean + movie_effect + user_effect AS prediction
+FROM (SELECT * FROM score_requests, days)
+LEFT JOIN overall USING (as_of)
+LEFT JOIN by_movie USING (as_of, movie_id)
+LEFT JOIN by_user USING (as_of, user_id)"""
+
 LEAKAGE_BY_YEAR = f"""
 WITH {_FEATURES}, {effects("counted", "features")}
 SELECT year({RATING_DATE})::INT AS rating_year, count(*) AS n_ratings,

@@ -31,7 +31,9 @@ from halfstar.cli import all_jobs
         ("split_experiments", 123),
         ("stream_top_movie_per_genre", 0),
         ("linear_date_model", 25),
+        ("linear_term_selection", 0),
         ("blend_predictors", 5),
+        ("exact_mean_quantiles", 0),
         ("prediction_strata", 0),
         ("user_panel", 0),
         ("point_in_time_features", 0),

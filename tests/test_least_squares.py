@@ -128,7 +128,7 @@ def with_movies(data_dir):
     return rows.fillna(dict.fromkeys(GENRES, 0.0)).assign(intercept=1.0)
 
 
-def test_linear_date_model(spark, data_dir):
+def dated_sets(data_dir):
     rows = with_movies(data_dir)
     now = 1970 + rows.rated_at / (365.2425 * 86_400)
     rows = rows.assign(
@@ -138,7 +138,30 @@ def test_linear_date_model(spark, data_dir):
         rating_year_squared=now**2,
         log_movie_age=np.log1p((now - rows.year).clip(lower=0).fillna(0)),
     )
-    train, test = rows[rows.rated_at % 10 == 0], rows[rows.rated_at % 10 != 0]
+    return rows[rows.rated_at % 10 == 0], rows[rows.rated_at % 10 != 0]
+
+
+def test_each_step_of_the_selection_adds_the_best_term(spark, data_dir):
+    train, test = dated_sets(data_dir)
+
+    def errors(terms):
+        x, new = (rows[terms] / train[terms].abs().max().replace(0, 1) for rows in (train, test))
+        weights = np.linalg.lstsq(x, train.rating, rcond=1e-12)[0]
+        return rmse(x @ weights, train.rating), rmse(new @ weights, test.rating)
+
+    steps = regressions.linear_term_selection(spark, data_dir).toPandas()
+    order, n = list(steps.term), len(train)
+    assert len(order) == dense_fit(train, list(dated.TERMS), "rating").coefficient.count()
+    expected = np.array([errors(order[:size]) for size in steps.step])
+    assert_close(steps[["train_rmse", "test_rmse"]], expected)
+    least = [min(errors([*order[:k], t])[0] for t in order[k:]) for k in range(1, len(order))]
+    assert_close(steps.train_rmse[1:], least)
+    criteria = n * np.log(expected[:, 0] ** 2) + steps.step * np.log(n)
+    assert list(steps.step[steps.is_best]) == [criteria.argmin() + 1]
+
+
+def test_linear_date_model(spark, data_dir):
+    train, test = dated_sets(data_dir)
     expected = dense_fit(train, list(dated.TERMS), "rating", cluster="movie_id")
     found = regressions.linear_date_model(spark, data_dir).toPandas().set_index("term")
     found = found.rename(columns={"movie_std_error": "clustered"}).loc[expected.index]

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import quantiles, sampling
 from halfstar.operators.quantiles import exact_quantiles, interval_number
+from halfstar.plans.diagnostics import prediction_strata
 from halfstar.plans.splits import user_panel
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_ratings, small_table
-from tests.support import counted_ratings
+from tests.support import counted_ratings, plain_effects
 
 SHARES = [0, 0.001, 0.1, 0.25, 0.5, 0.62, 0.9, 0.999, 1]
 
@@ -102,6 +103,17 @@ def test_interval_numbers(spark):
     assert [number for _, number in rows] == np.searchsorted(bounds, range(-5, 1_500)).tolist()
 
 
+def test_the_strata_of_predictions_lie_between_the_deciles_of_numpy(spark, medium_dir):
+    ratings = counted_ratings(medium_dir)
+    train, test = ratings[ratings.rated_at % 10 == 0], ratings[ratings.rated_at % 10 != 0]
+    predictions = sum(plain_effects(train, test, 5, 5)).round(9)
+    breaks = np.unique(np.quantile(predictions, np.linspace(0, 1, 11)))
+    expected = test.rating.groupby(np.searchsorted(breaks[1:], predictions)).agg(["size", "mean"])
+    found = prediction_strata(spark, medium_dir).toPandas()
+    np.testing.assert_allclose(found.upper_bound, breaks[1:], atol=1e-12)
+    np.testing.assert_allclose(found[["n_test", "mean_rating"]], expected, atol=1e-12)
+
+
 def test_a_draw_refuses_a_key_that_repeats(spark, monkeypatch):
     monkeypatch.setattr(sampling, "MAX_LOTTERIES", 2)
     members = spark.range(40).select(F.lit(1).alias("key"), F.col("id").alias("x"))
