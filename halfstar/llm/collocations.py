@@ -19,9 +19,9 @@ def rank_collocations(counts: DataFrame, absorbing_percent: int = 100) -> DataFr
     tied cuts the first counts. A phrase is left out if a longer frequent one contains it and has at
     least `absorbing_percent` of its count.
 
-    Returns `lang`, `rank` from 1 within it, `phrase`, `a`, `l`, `r`, `n` and `score`. Tied scores go
-    by the higher count and then by the bytes of the phrase. Other columns are ignored, and without
-    phrases the result is empty.
+    Returns `lang`, `rank` from 1 within it, `phrase`, `a`, `l`, `r`, `n` and `score`. Tied scores
+    go by the higher count and then by the bytes of the phrase. Other columns are ignored, and
+    without phrases the result is empty.
     """
     lookup = counts.select(_key(F.col("phrase")), "count")
     phrases = counts.where("n_words > 1").selectExpr(

@@ -53,7 +53,7 @@ SAFETY = 2
 
 # A task adds up this many occurrences before it sends them. A range of hashes takes those of so
 # many bytes of text.
-KEYS_AT_A_TIME = 1 << 22
+KEYS_AT_A_TIME = 1 << 21
 TEXT_BYTES_PER_RANGE = 4 << 20
 
 TEXT_BYTES = "nvl(sum(octet_length(text)), 0)"
@@ -90,7 +90,7 @@ def frequent_phrases(
     `filter_bytes` change the amount of work, never the result.
 
     A null language is `und`, and a null or blank text has no words. Repeated rows count each time,
-    texts of any length are read whole, and other columns are ignored. An empty table has no phrases.
+    texts of any length are read whole, and other columns are ignored. An empty table gives no rows.
     """
     if min_count < 1 or max_words < 1 or not 0 <= sample_share <= 1:
         raise ValueError("min_count and max_words must be positive, and sample_share in [0, 1]")
