@@ -161,7 +161,7 @@ class Triangle:
 
     def _is_new(self, term: str, earlier: Sequence[str]) -> bool:
         column = self._factor_of([*earlier, term])[:, -1]
-        return abs(column[-1]) > TOLERANCE * math.hypot(*column)
+        return len(earlier) < self.n_rows and abs(column[-1]) > TOLERANCE * math.hypot(*column)
 
     def _take(self, names: Sequence[str]) -> np.ndarray:
         return self.factor[:, [self.columns.index(name) for name in names]]
