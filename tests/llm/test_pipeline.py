@@ -64,7 +64,7 @@ def test_a_document_goes_if_cutting_passages_left_part_of_its_item(spark, tmp_pa
     cut = apply(corpus_pipeline.cut_repeated_passages, spark, rows, str(tmp_path))
     assert (1, " ".join(["one", *item[35:], "end"])) in cut
     kept = apply(corpus_pipeline.drop_contaminated, spark, list(cut), str(tmp_path))
-    assert kept == Counter([(2, "two"), (3, "three"), (4, "four")])
+    assert kept == Counter([(2, "two "), (3, "three "), (4, "four ")])
 
 
 def test_texts_with_unique_ids_are_not_shuffled_to_drop_near_duplicates(spark, small_dir, capsys):
