@@ -1,11 +1,15 @@
 """A Bloom filter of bounded size over 64-bit hashes, built by Spark and probed by NumPy."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.sharing import share
+
 FILTER_BYTES = 32 << 20
 KEYS_PER_WORD = 4
 
@@ -37,3 +41,19 @@ class BloomFilter:
         for shift in BIT_SHIFTS:
             found &= words >> (hashes >> shift & 63)
         return found.astype(bool)
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` occurs in the stored table `wanted`, and a few others.
+
+    No row is shuffled, so a join that follows moves only these.
+    """
+    key = F.xxhash64(column).alias("key")
+    known = share(rows.sparkSession, BloomFilter.of(wanted.select(key)))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_likely = known.value.holds(batch[0].to_numpy().view(np.uint64))
+            yield batch.remove_column(0).filter(is_likely)
+
+    return rows.select(key.alias("_key"), "*").mapInArrow(sift, rows.schema)

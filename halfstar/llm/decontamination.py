@@ -30,6 +30,7 @@ from halfstar.llm.arrays import (
     ranges,
     text_slices,
 )
+from halfstar.llm.bloom import likely_matches
 from halfstar.llm.sharing import share
 from halfstar.llm.tables import id_and_text
 from halfstar.llm.text import Texts, Words, distinct_per_text, lower_shingles, shingles
@@ -112,7 +113,7 @@ def find_remnants(
     item = F.expr("nvl(string(item_id), '') AS item")
     texts = materialize(_distinct_items(items).select(item, F.col("text").alias("item_text")))
     suspects = materialize(attach(matches.select("doc_id", "item_id", item).distinct(), item=texts))
-    pairs = attach(id_and_text(docs), "inner", doc_id=suspects)
+    pairs = attach(likely_matches(id_and_text(docs), suspects, "doc_id"), "inner", doc_id=suspects)
     counted = pairs.mapInArrow(count_shared, "doc_id long, item_id long, n_shared long")
     return counted.where("n_shared > 0")
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from halfstar.llm.bloom import likely_matches
 from halfstar.llm.decontamination import contamination_report, find_benchmark_items, find_remnants
 from halfstar.llm.sharing import share
 from halfstar.sources.tables import small_table
@@ -76,6 +77,12 @@ def test_no_index_outlives_its_pass(spark, monkeypatch):
     assert sorted(row[:2] for row in found.collect()) == [(number, number) for number, _ in rows]
 
 
+def test_few_texts_besides_the_suspects_reach_the_join_for_remnants(spark):
+    rows = spark.range(50_000).selectExpr("id AS doc_id", "'text' AS key")
+    kept = likely_matches(rows, rows.where("doc_id % 10 = 0"), "doc_id").collect()
+    assert {(doc_id, "text") for doc_id in range(0, 50_000, 10)} <= set(kept) and len(kept) < 5_500
+
+
 def test_the_report_has_a_row_per_document(spark):
     docs = documents(spark, [(1, "so a b c d e f g h"), (2, "a b c d e"), (3, None), (3, None)])
     items = benchmark(spark, [(1, "a b c d e f g h i"), (2, "B C D E F")])
