@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from halfstar.operators.ranking import Order
-from halfstar.sources.scratch import scratch_path, write_bucketed
+from halfstar.sources.scratch import materialize, scratch_path, write_bucketed
 
 _RANGE, _CARRY = "_range", "_carry"
 
@@ -73,6 +73,21 @@ class SortedRanges:
         earlier = self._window([time]).rangeBetween(Window.unboundedPreceding, -1)
         return self._add(values, earlier, F.col(time))
 
+    def with_running_max(
+        self, order: Order, name: str, value: Column, with_own: bool = True
+    ) -> Self:
+        """Add the greatest `value` of the group so far, or null. It may be of any ordered type."""
+        frame = self._window(order).rowsBetween(Window.unboundedPreceding, 0 if with_own else -1)
+        # Groups ascend, so the greatest pair belongs to the group that is open at a range's end.
+        pair = F.struct(self._group().alias("group"), value.alias("value"))
+        ends = self.stored.groupBy(_RANGE).agg(F.max(pair).alias(_CARRY))
+        earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+        one_per_range = materialize(ends.withColumn(_CARRY, F.max(_CARRY).over(earlier)))
+        carried = F.when(self._group() == F.col(_CARRY)["group"], F.col(_CARRY)["value"])
+        joined = self.stored.join(F.broadcast(one_per_range), _RANGE, "left")
+        greatest = F.greatest(F.max(value).over(frame), carried)
+        return replace(self, stored=joined.withColumn(name, greatest).drop(_CARRY))
+
     def _window(self, order: Order) -> WindowSpec:
         return Window.partitionBy(_RANGE, *self.by).orderBy(*order)
 
