@@ -4,6 +4,7 @@ The time differs from rating to rating, so totals per movie cannot fit it.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.clock import SECONDS_PER_DAY
 from halfstar.functions.genres import GENRES
+from halfstar.models.influence import with_influence
 from halfstar.models.least_squares import Triangle
+from halfstar.models.ridge import cross_validate, ridge_path
 from halfstar.operators.catalogue import movie_traits
 from halfstar.operators.skew import HotKeys, attach
 from halfstar.sources.scratch import materialize
-from halfstar.sources.tables import small_table
+from halfstar.sources.tables import RATING_COLUMNS, small_table
 
 # The time of rating as a year with a fraction.
 _YEAR = f"(1970 + rated_at / {365.2425 * SECONDS_PER_DAY}D)"
@@ -37,6 +40,10 @@ _COEFFICIENTS = (
     " explained double, n_train bigint, test_rmse double"
 )
 _STEPS = "step int, term string, train_rmse double, test_rmse double, bic double, is_best boolean"
+_PENALTIES = (
+    "penalty double, effective_terms double, train_rmse double, test_rmse double, cv_rmse double,"
+    " is_best boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -46,20 +53,25 @@ class DatedRegression:
     train_rows: DataFrame
     train: Triangle
     test: Triangle
+    folds: Sequence[Triangle]
 
     @classmethod
-    def of(cls, ratings: DataFrame, in_train: Column, movies: DataFrame) -> Self:
-        """From one pass. The rows outside training are the test set."""
+    def of(cls, ratings: DataFrame, in_train: Column, movies: DataFrame, n_folds: int = 1) -> Self:
+        """From one pass. The rows outside training are the test set.
+
+        Training rows are dealt into `folds` by their time without its last digit.
+        """
         traits, hot = materialize(movie_traits(movies)), HotKeys(ratings, ["movie_id"])
 
         def with_terms(rows: DataFrame) -> DataFrame:
             terms = (f"double({term}) AS `{name}`" for name, term in TERMS.items())
             joined = attach(rows.withColumn("in_train", in_train), hot=hot, movie_id=traits)
-            return joined.selectExpr("movie_id", "rating", "in_train", *terms)
+            return joined.selectExpr(*RATING_COLUMNS, "in_train", *terms)
 
-        sets = F.col("in_train"), ~F.col("in_train")
-        triangles = Triangle.of_parts(with_terms(ratings), [*TERMS, "rating"], sets)
-        return cls(with_terms(ratings.where(in_train)), *triangles)
+        fold = F.expr(f"if(in_train, abs(rated_at div 10) % {n_folds}, NULL)")
+        sets = [~F.col("in_train"), *(fold == number for number in range(n_folds))]
+        test, *folds = Triangle.of_parts(with_terms(ratings), [*TERMS, "rating"], sets)
+        return cls(with_terms(ratings.where(in_train)), Triangle.pooled(folds), test, folds)
 
     def coefficients(self) -> DataFrame:
         """A row for each term of the full model. It takes one more pass over the training rows.
@@ -90,3 +102,19 @@ class DatedRegression:
         best = min(rows, key=lambda row: row[-1], default=None)
         marked = [(*row, row is best) for row in rows]
         return small_table(self.train_rows.sparkSession, marked, _STEPS)
+
+    def ridge_sweep(self, penalties: Sequence[float]) -> DataFrame:
+        """A row for each ridge `penalty`. The smallest with the lowest `cv_rmse` is the best."""
+        rows, penalties = [], sorted(set(map(float, penalties)))
+        scores = cross_validate(self.folds, penalties)
+        for penalty, fit, score in zip(penalties, ridge_path(self.train, penalties), scores):
+            train, test = (part.rmse("rating", fit.weights) for part in (self.train, self.test))
+            rows.append((penalty, fit.effective_terms, train, test, score))
+        scored = (row for row in rows if row[-1] is not None)
+        best = min(scored, key=lambda row: row[-1], default=None)
+        marked = [(*row, row is best) for row in rows]
+        return small_table(self.train_rows.sparkSession, marked, _PENALTIES)
+
+    def influence(self) -> DataFrame:
+        """Every training rating with the figures of `with_influence` under the full model."""
+        return with_influence(self.train_rows, self.train, "rating").drop("in_train", *TERMS)

@@ -117,6 +117,12 @@ class Triangle:
             for i in range(len(parts))
         ]
 
+    @classmethod
+    def pooled(cls, parts: Sequence[Self]) -> Self:
+        """The triangle of all the rows behind some triangles of the same columns."""
+        factor = _Merger(len(parts[0].columns)).factor(*(part.factor for part in parts))
+        return cls(parts[0].columns, sum(part.n_rows for part in parts), factor)
+
     def fit(self, outcome: str, terms: Sequence[str] | None = None) -> Regression:
         """Regress on the terms, by default all other columns; the later give way to the earlier.
 

@@ -89,6 +89,30 @@ def linear_term_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return DatedRegression.of(ratings, in_training_tenth(), movies).selection()
 
 
+def linear_ridge_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    penalties: Sequence[float] = (0.0, *(4.0**power for power in range(11))),
+    n_folds: int = 5,
+) -> DataFrame:
+    """Choose a ridge penalty for `linear_date_model` by cross-validation on the training rows.
+
+    One pass over the ratings serves all folds and penalties, and their scores on the test set.
+    """
+    ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
+    return DatedRegression.of(ratings, in_training_tenth(), movies, n_folds).ridge_sweep(penalties)
+
+
+def rating_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each training rating sways `linear_date_model`, and how well the others predict it.
+
+    A few rows with an unset clock or a misread year can decide a coefficient. They stand out by
+    their leverage and their Cook's distance.
+    """
+    ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
+    return DatedRegression.of(ratings, in_training_tenth(), movies).influence()
+
+
 def linear_plus_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
