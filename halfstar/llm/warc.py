@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.zstd_archives import ARCHIVE_BYTES, read_archives, write_archives
+from halfstar.llm.zstd_archives import ARCHIVE_BYTES, RANGE_BYTES, read_archives, write_archives
 from halfstar.operators.skew import attach
 from halfstar.sources.scratch import materialize
 
@@ -68,7 +68,7 @@ def write_warc(
     write_archives(records, path, ".warc.zst", archive_bytes)
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, range_bytes: int | None = RANGE_BYTES) -> DataFrame:
     """A row per record of the Zstandard WARC files in a folder, or of those that match a pattern.
 
     Returns the `archive` with the `offset` and `length` of the record's frame, `record_type`,
@@ -78,13 +78,13 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Nothing is dropped. A damaged frame, or a record with a bad header, length or SHA-1 digest, has
     the reason in `error` and no payload. Repeated records are repeated rows, and an empty file or
-    folder has none.
+    folder has none. Files above `range_bytes` are spread over tasks; see `read_archives`.
     """
     is_revisit = _field("WARC-Type").eqNullSafe("revisit")
     is_http = F.lower(_field("Content-Type")).startswith("application/http")
     http_bytes = F.when(is_http, F.length(_up_to_blank_line("block")) + 4).otherwise(0)
     records = (
-        read_archives(spark, path)
+        read_archives(spark, path, range_bytes)
         .withColumn("head", _up_to_blank_line("record"))
         .withColumn("header", F.regexp_replace(F.make_valid_utf8("head"), r"\r\n[ \t]+", " "))
         .withColumn("rest", F.expr("substr(record, length(head) + 5)"))

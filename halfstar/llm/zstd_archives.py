@@ -2,19 +2,26 @@
 
 This is the layout of the IIPC's "Zstandard Compression for WARC Files". Spark writes and reads the
 files itself, so they can lie on any of its file systems and a lost task leaves nothing behind.
+
+Spark reads a binary file only whole. Tasks therefore open large archives themselves: one pass hops
+from header to header to cut each into ranges of frames, and the ranges are decoded side by side.
 """
 
 import struct
 from collections.abc import Iterator
-from itertools import chain
+from contextlib import contextmanager, suppress
+from itertools import chain, repeat
+from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.sources.files import locate, matches_descending
+from halfstar.sources.scratch import materialize
 
 # Magic numbers, as written: of a frame, of the dictionary's frame, and of all skippable frames.
 FRAME = b"\x28\xb5\x2f\xfd"
@@ -25,6 +32,12 @@ ARCHIVE_BYTES = 32 << 20
 DICTIONARY_BYTES = 32 << 10
 TRAINING_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
+RANGE_BYTES = 64 << 20
+WINDOW_BYTES = 4 << 20
+SEARCH_BYTES = 64 << 10
+
+# The file systems that a task can open through PyArrow: their schemes in Spark, and there.
+SEEKABLE = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
 # A frame that would unpack to more than this is reported instead; no Spark row could hold it.
 MAX_RECORD_BYTES = 1 << 30
@@ -39,6 +52,40 @@ RECORDS = pa.schema(
     }
 )
 
+# The columns of `RECORDS` after the archive.
+Frame = tuple[int, int, bytes | None, str | None]
+
+
+class FileBytes:
+    """An open file that can be sliced and searched like its `bytes`, a window at a time."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._start, self._window = file, file.size(), 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, end, _ = part.indices(self._size)
+        if start < self._start or end > self._start + len(self._window):
+            n_bytes = min(max(end - start, WINDOW_BYTES), self._size - start)
+            self._start, self._window = start, self._file.read_at(n_bytes, start)
+        return self._window[start - self._start : end - self._start]
+
+    def startswith(self, magic: bytes | tuple[bytes, ...], start: int = 0) -> bool:
+        """Whether this magic number, or one of these, stands at `start`."""
+        return self[start : start + len(FRAME)].startswith(magic)
+
+    def find(self, magic: bytes, start: int) -> int:
+        """Where the magic number next stands, or -1."""
+        for offset in range(start, self._size, SEARCH_BYTES):
+            if (found := self[offset : offset + SEARCH_BYTES + len(magic)].find(magic)) >= 0:
+                return offset + found
+        return -1
+
+
+Content = bytes | FileBytes
+
 
 def write_archives(
     records: DataFrame, path: str, suffix: str, archive_bytes: int = ARCHIVE_BYTES
@@ -65,50 +112,132 @@ def write_archives(
             raise OSError(f"Could not give {name} its suffix")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, range_bytes: int | None = RANGE_BYTES
+) -> DataFrame:
     """A row per frame: its `archive`, `offset` and `length`, and its `record` or else an `error`.
 
-    A task holds one compressed file at a time, so files have to be smaller than 2 GB.
+    A file larger than `range_bytes` is read by a task for each such range, which changes no row.
+    Without `range_bytes`, or on a file system that is not `SEEKABLE`, a task holds one compressed
+    file at a time, so files then have to be smaller than 2 GB.
     """
+    files, schema = spark.read.format("binaryFile").load(path), from_arrow_schema(RECORDS)
+
+    def read_whole(some: DataFrame) -> DataFrame:
+        contents = some.select("path", "content")
+        return contents.mapInArrow(lambda batches: _batched(_frames_of_files(batches)), schema)
+
+    if not range_bytes or locate(spark, path)[0].getUri().getScheme() not in SEEKABLE:
+        return read_whole(files)
+    large = files.where(F.col("length") > range_bytes).select("path")
+    if large.isEmpty():
+        return read_whole(files)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, n_bytes = [], 0
-        for name, content in chain.from_iterable(zip(*batch.columns) for batch in batches):
-            for frame in decode_frames(content.as_py()):
-                rows.append(dict(zip(RECORDS.names, (name.as_py(), *frame))))
-                n_bytes += len(rows[-1]["record"] or b"") + 256
-                if n_bytes >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, RECORDS)
-                    rows, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(rows, RECORDS)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+            with _opened(name) as content:
+                starts, stops = zip(*frame_ranges(content, range_bytes))
+            yield pa.record_batch({"path": [name] * len(starts), "start": starts, "stop": stops})
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(unpack, from_arrow_schema(RECORDS))
+    ranges = materialize(large.mapInArrow(cut, "path string, start long, stop long"))
+    dealt = ranges.repartition(ranges.count())
+    in_ranges = dealt.mapInArrow(lambda batches: _batched(_frames_of_ranges(batches)), schema)
+    return read_whole(files.where(F.col("length") <= range_bytes)).union(in_ranges)
 
 
-def decode_frames(content: bytes) -> Iterator[tuple[int, int, bytes | None, str | None]]:
-    """The offset, length, record and error of each frame of a file.
+def decode_frames(content: Content, start: int = 0, stop: int | None = None) -> Iterator[Frame]:
+    """The offset, length, record and error of each frame of a file, or of one of `frame_ranges`.
 
     The dictionary may be compressed or missing, and other skippable frames are passed over. A
     damaged stretch gives an error, and reading goes on where the next frame starts.
     """
-    decoder, start = zstandard.ZstdDecompressor(), 0
-    while start < len(content):
+    decoder = _best_decoder(content)
+    while start < (len(content) if stop is None else stop):
         try:
             end = _frame_end(content, start)
             if content.startswith(FRAME, start):
                 yield start, end - start, _decode(decoder, content[start:end]), None
-            elif start == 0 and content.startswith(DICTIONARY_FRAME):
-                stored = content[8:end]
-                plain = _decode(decoder, stored) if stored.startswith(FRAME) else stored
-                decoder = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(plain))
+            elif start == 0:
+                decoder = _own_decoder(content)
         except zstandard.ZstdError as error:
-            end = content.find(FRAME, start + 1) % (len(content) + 1)
+            end = _next_frame(content, start)
             yield start, end - start, None, f"bad frame: {error}"
         start = end
 
 
-def _frame_end(content: bytes, start: int) -> int:
+def frame_ranges(content: Content, range_bytes: int) -> Iterator[tuple[int, int]]:
+    """The start and stop of ranges that cover a file. All but the first open with a sound frame.
+
+    Only those frames are decoded, and any whose headers do not lead to another frame.
+    """
+    decoder, first, start = _best_decoder(content), 0, 0
+    while start < len(content):
+        try:
+            end, is_due = _frame_end(content, start), start - first >= range_bytes
+            if content.startswith(FRAME, start) and (is_due or not content.startswith(FRAME, end)):
+                _decode(decoder, content[start:end])
+                if is_due:
+                    yield first, start
+                    first = start
+        except zstandard.ZstdError:
+            end = _next_frame(content, start)
+        start = end
+    yield first, len(content)
+
+
+@contextmanager
+def _opened(name: str) -> Iterator[FileBytes]:
+    scheme, rest = name.split(":", 1)
+    file_system, path = FileSystem.from_uri(f"{SEEKABLE[scheme]}:{quote(rest, safe='/:@')}")
+    with file_system.open_input_file(path) as file:
+        yield FileBytes(file)
+
+
+def _frames_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Frame]]:
+    for name, content in chain.from_iterable(zip(*batch.columns) for batch in batches):
+        yield from zip(repeat(name.as_py()), decode_frames(content.as_py()))
+
+
+def _frames_of_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Frame]]:
+    for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with _opened(row["path"]) as content:
+            yield from zip(repeat(row["path"]), decode_frames(content, row["start"], row["stop"]))
+
+
+def _batched(frames: Iterator[tuple[str, Frame]]) -> Iterator[pa.RecordBatch]:
+    rows, n_bytes = [], 0
+    for name, frame in frames:
+        rows.append(dict(zip(RECORDS.names, (name, *frame))))
+        n_bytes += len(rows[-1]["record"] or b"") + 256
+        if n_bytes >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, RECORDS)
+            rows, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(rows, RECORDS)
+
+
+def _own_decoder(content: Content) -> zstandard.ZstdDecompressor:
+    """A decoder with the file's dictionary, if it has one."""
+    plain = zstandard.ZstdDecompressor()
+    if not content.startswith(DICTIONARY_FRAME):
+        return plain
+    stored = content[8 : _frame_end(content, 0)]
+    dictionary = _decode(plain, stored) if stored.startswith(FRAME) else stored
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+
+
+def _best_decoder(content: Content) -> zstandard.ZstdDecompressor:
+    """The file's own decoder, or a plain one. The first range reports a damaged dictionary."""
+    with suppress(zstandard.ZstdError):
+        return _own_decoder(content)
+    return zstandard.ZstdDecompressor()
+
+
+def _next_frame(content: Content, start: int) -> int:
+    found = content.find(FRAME, start + 1)
+    return len(content) if found < 0 else found
+
+
+def _frame_end(content: Content, start: int) -> int:
     """Where a frame ends, from the sizes in its own and its blocks' headers (RFC 8878)."""
     if content.startswith(SKIPPABLE_FRAMES, start):
         end = start + 8 + int.from_bytes(content[start + 4 : start + 8], "little")

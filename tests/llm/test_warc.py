@@ -10,11 +10,12 @@ import struct
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import zstandard
 
 from halfstar.llm.warc import read_warc, resolve_revisits, write_warc
-from halfstar.llm.zstd_archives import decode_frames
+from halfstar.llm.zstd_archives import FileBytes, decode_frames, frame_ranges
 from halfstar.sources.tables import small_table
 from tests.llm.support import prose
 
@@ -166,3 +167,44 @@ def test_headers_lengths_and_digests_are_validated(spark, tmp_path):
     outcomes = [outcome for _, outcome in cases] + ["bad frame: the file ends inside it"]
     assert [row.error or row.payload for row in found] == outcomes
     assert all(row.payload is None for row in found if row.error)
+
+
+@pytest.mark.parametrize("range_bytes", [1, 700])
+def test_ranges_give_the_frames_of_the_whole_file(dictionary, monkeypatch, range_bytes):
+    monkeypatch.setattr("halfstar.llm.zstd_archives.WINDOW_BYTES", 64)
+    monkeypatch.setattr("halfstar.llm.zstd_archives.SEARCH_BYTES", 16)
+    rng = random.Random(4)
+    encoder = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
+    # Noise is stored as it is, so the frame in its middle looks like one of the file's own.
+    nested = rng.randbytes(150) + zstandard.compress(b"inner") + rng.randbytes(150)
+    records = [rng.choice([nested, record(prose(rng, 40).encode())]) for _ in range(20)]
+    start = skippable(0x184D2A5D, zstandard.compress(dictionary.as_bytes()))
+    sound = start + b"".join(map(encoder.compress, records))
+    assert len(list(frame_ranges(sound, range_bytes))) > 5
+    for n in range(0, len(sound), 7):
+        flipped = sound[:n] + bytes([sound[n] ^ 0x55]) + sound[n + 1 :]
+        for content in (flipped, sound[:n] + sound[n + 90 :], sound[:n]):
+            file = FileBytes(pa.BufferReader(content))
+            parts = [decode_frames(file, *ends) for ends in frame_ranges(file, range_bytes)]
+            assert [frame for part in parts for frame in part] == list(decode_frames(content))
+
+
+def test_a_large_archive_is_spread_over_tasks(spark, tmp_path):
+    rng, folder = random.Random(5), str(tmp_path / "crawl 100%")
+    rows = [(number, "u", prose(rng, 200)) for number in range(400)]
+    write_warc(small_table(spark, rows, PAGES).coalesce(1), folder)
+    Path(folder, "small.warc.zst").write_bytes(zstandard.compress(record()))
+    in_ranges = read_warc(spark, folder, 20_000).selectExpr("*", "spark_partition_id()").collect()
+    assert len(in_ranges) == 401 and len({row[-1] for row in in_ranges}) > 5
+    assert sorted(row[:-1] for row in in_ranges) == sorted(read_warc(spark, folder, None).collect())
+
+
+def test_an_archive_beyond_2_gb(spark, tmp_path):
+    first, last = (zstandard.compress(record(block)) for block in (b"first", b"last"))
+    # The skippable frame between the two records is a hole, which takes no room on the disk.
+    with open(tmp_path / "huge.warc.zst", "wb") as file:
+        file.write(first + struct.pack("<II", 0x184D2A50, 2**31))
+        offset = file.seek(2**31, 1)
+        file.write(last)
+    found = read_warc(spark, str(tmp_path)).select("offset", "payload", "error")
+    assert sorted(found.collect()) == [(0, b"first", None), (offset, b"last", None)]
