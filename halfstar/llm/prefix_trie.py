@@ -37,10 +37,14 @@ class PrefixTrie:
       its members but one;
     - `enter` and `exit`: the positions of its arcs, between which those of its subtree lie.
       Children are visited in the order of their `conv_id`.
+
+    `steps` has the `node` that each `conv_id` reaches at each `depth` from 1, and the `digest` of
+    the turn that leads there.
     """
 
     nodes: DataFrame
     ends: DataFrame
+    steps: DataFrame
 
 
 def build_prefix_trie(
@@ -62,7 +66,8 @@ def build_prefix_trie(
         ids = ids.union(conversations.select("conv_id"))
     starts = ids.dropna().distinct().withColumns({"depth": F.lit(0), "n_bytes": F.lit(0)})
     starts = starts.withColumn("node", _key(*[F.lit(0)] * (N_SUMS + 1)))
-    visits = materialize(_visits(turns).unionByName(starts, allowMissingColumns=True))
+    steps = _visits(turns)
+    visits = materialize(steps.drop("digest").unionByName(starts, allowMissingColumns=True))
 
     nodes = _numbered_nodes(visits)
     subtrees = _subtree_totals(nodes, rank_list(_tour(nodes), max_block))
@@ -72,22 +77,43 @@ def build_prefix_trie(
             *("n_leaves", "saved_tokens", "enter", "exit"),
         ),
         visits.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node")),
+        steps.select("conv_id", "depth", "node", "digest"),
     )
 
 
+def node_texts(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The `role` and `text` of the last turn of each `node` but the root, from the trie's turns.
+
+    With the nodes' parents and the trie's `ends` they give back every conversation, in a store that
+    is smaller by the root's `saved_tokens`. Equal turns are merged before their texts are shuffled.
+    Odd rows are treated as in `build_prefix_trie`.
+    """
+    key = F.hex("digest").alias("digest")
+    texts = _turns(turns).select(key, "role", "text").distinct()
+    last_turns = trie.steps.select("node", key).distinct()
+    return attach(materialize(last_turns), digest=materialize(texts)).select("node", "role", "text")
+
+
 def _key(*depth_and_sums: Column) -> Column:
     return F.md5(F.concat_ws(" ", *depth_and_sums))
 
 
-def _visits(turns: DataFrame) -> DataFrame:
-    """For each turn: `conv_id`, `depth`, `n_bytes`, the `node` it leads to, and its `parent`."""
+def _turns(turns: DataFrame) -> DataFrame:
+    """The turns that belong to a conversation, without null texts, with `digest` and `n_bytes`."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    digests = turns.where("conv_id IS NOT NULL").select(
+    return turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long"),
         "turn",
+        role.alias("role"),
+        text.alias("text"),
         F.unhex(F.sha2(F.concat_ws(" ", F.octet_length(role), role, text), 256)).alias("digest"),
         F.octet_length(text).cast("long").alias("n_bytes"),
     )
+
+
+def _visits(turns: DataFrame) -> DataFrame:
+    """Per turn: `conv_id`, `depth`, `n_bytes`, `digest`, the `node` it leads to, its `parent`."""
+    digests = _turns(turns).drop("role", "text")
     order, depth = ["turn", "digest"], F.col("depth")
     hashes = {f"sum_{n}": F.expr(f"xxhash64({n}, depth, digest) >> 32") for n in range(N_SUMS)}
     paths = (
@@ -98,7 +124,7 @@ def _visits(turns: DataFrame) -> DataFrame:
     node = _key(depth, *map(F.col, hashes))
     parent = _key(depth - 1, *(F.col(name) - own for name, own in hashes.items()))
     keys = node.alias("node"), parent.alias("parent")
-    return paths.rows.select("conv_id", depth, "n_bytes", *keys)
+    return paths.rows.select("conv_id", depth, "n_bytes", "digest", *keys)
 
 
 def _numbered_nodes(visits: DataFrame) -> DataFrame:

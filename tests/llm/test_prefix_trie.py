@@ -9,7 +9,7 @@ import pytest
 from halfstar.llm import jobs
 from halfstar.llm.digests import id_list_digests
 from halfstar.llm.list_ranking import rank_list
-from halfstar.llm.prefix_trie import build_prefix_trie
+from halfstar.llm.prefix_trie import build_prefix_trie, node_texts
 from halfstar.sources.tables import small_table
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -103,11 +103,35 @@ def test_odd_rows(spark):
 
 def test_without_turns_there_is_at_most_a_root(spark):
     turns = small_table(spark, [], TURNS)
-    assert_report(build_prefix_trie(turns), set())
+    trie = build_prefix_trie(turns)
+    assert_report(trie, set())
+    assert node_texts(trie, turns).count() == 0
     only_root = {(0, 0, None, 2, 0, 1, 0, sha256_of_ids([0, 1]))}
     assert_report(build_prefix_trie(turns, spark.range(2).toDF("conv_id")), only_root)
 
 
+def test_the_nodes_texts_give_back_every_conversation(spark, no_broadcast):
+    rng = random.Random(6)
+    said = [("user", "hi"), ("bot", "hi"), (None, None), ("", ""), ("user", "é" * 20_000)]
+    talks = {n: [said[0], *rng.choices(said, k=rng.randrange(5))] for n in range(150)}
+    rows = [(n, turn, *line) for n, talk in talks.items() for turn, line in enumerate(talk)]
+    turns = small_table(spark, [*rows, (None, 0, "user", "stray")], TURNS)
+    turns = turns.selectExpr("*", "'junk' AS digest", "'junk' AS node")
+    trie = build_prefix_trie(turns)
+    stored = node_texts(trie, turns).collect()
+    texts = {row.node: (row.role, row.text) for row in stored}
+    parents = dict(trie.nodes.select("node", "parent").collect())
+    assert len(stored) == len(parents) - 1
+
+    def path(node):
+        return [*path(parents[node]), texts[node]] if parents[node] else []
+
+    expected = {n: [(role or "", text or "") for role, text in talk] for n, talk in talks.items()}
+    assert {conv_id: path(node) for conv_id, node in trie.ends.collect()} == expected
+    before, after = (sum(len((row[-1] or "").encode()) for row in part) for part in (rows, stored))
+    assert before - after == trie.nodes.where("depth = 0").first().saved_tokens
+
+
 def test_the_job_equals_the_loop(spark, medium_dir):
     rows = spark.read.parquet(f"{medium_dir}/conversations.parquet").collect()
     assert set(map(tuple, jobs.shared_prefixes(spark, medium_dir).collect())) == plain_report(rows)
