@@ -82,14 +82,19 @@ def combination_effects(
     )
 
 
-def errors_by_support(scored: DataFrame) -> DataFrame:
-    """The RMSE of the predictions `plain` and `regularized` by bands of user and movie support."""
+def support_bands() -> list[Column]:
+    """`user_band` and `movie_band`: whether training saw each never, seldom or often."""
     bands = (
         f"CASE WHEN {kind}_support = 0 THEN '0' WHEN {kind}_support < {WELL_SUPPORTED}"
         f" THEN '1-{WELL_SUPPORTED - 1}' ELSE '{WELL_SUPPORTED}+' END AS {kind}_band"
         for kind in ("user", "movie")
     )
-    return scored.groupBy(*expressions(*bands)).agg(
+    return expressions(*bands)
+
+
+def errors_by_support(scored: DataFrame) -> DataFrame:
+    """The RMSE of the predictions `plain` and `regularized` by bands of user and movie support."""
+    return scored.groupBy(*support_bands()).agg(
         F.count("*").alias("n_test"),
         rmse("plain").alias("plain_rmse"),
         rmse("regularized").alias("regularized_rmse"),

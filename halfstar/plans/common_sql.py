@@ -94,6 +94,11 @@ def rmse(prediction: str = "prediction") -> str:
     return f"sqrt(avg(pow({prediction} - rating, 2)))"
 
 
+def support_band(support: str) -> str:
+    """The band of a number of training ratings, which is null for none."""
+    return f"CASE WHEN {support} IS NULL THEN '0' WHEN {support} < 10 THEN '1-9' ELSE '10+' END"
+
+
 def strata(rows: str, value: str, groups: int) -> str:
     """`strata`: the intervals between the distinct quantiles, whose positions are kept exact."""
     return f"""sorted AS (

@@ -8,15 +8,11 @@ from halfstar.plans.common_sql import (
     effects,
     rmse,
     strata,
+    support_band,
 )
 
 _ALL_SCORED = f"{TRAIN_TEST}, {effects('train', 'counted')}"
 
-
-def _band(support: str) -> str:
-    return f"CASE WHEN {support} IS NULL THEN '0' WHEN {support} < 10 THEN '1-9' ELSE '10+' END"
-
-
 RATING_DATE_EFFECTS = f"""
 WITH {_ALL_SCORED},
 periods AS (
@@ -45,7 +41,8 @@ SELECT * FROM combinations, score"""
 
 ERROR_BY_SUPPORT = f"""
 WITH {TRAIN_TEST}, {effects("train", "test", "VALUES (0, 0), (5, 5)")}
-SELECT {_band("n_user")} AS user_band, {_band("n_movie")} AS movie_band, count(*) // 2 AS n_test,
+SELECT {support_band("n_user")} AS user_band, {support_band("n_movie")} AS movie_band,
+    count(*) // 2 AS n_test,
     {rmse("if(movie_penalty = 0, prediction, NULL)")} AS plain_rmse,
     {rmse("if(movie_penalty = 5, prediction, NULL)")} AS regularized_rmse
 FROM scored GROUP BY ALL"""

@@ -42,6 +42,16 @@ from halfstar.cli import all_jobs
         ("ordinal_rating_probabilities", 0),
         ("rank_agreement", 0),
         ("movie_mean_shifts", 0),
+        ("linear_ridge_sweep", 12),
+        ("rating_influence", 0),
+        ("user_taste_regressions", 0),
+        ("movie_rating_trends", 0),
+        ("feed_rating_changes", 0),
+        ("recent_activity_features", 0),
+        ("rating_sessions", 0),
+        ("movie_lifetimes", 0),
+        ("rating_intervals", 0),
+        ("interval_coverage", 0),
     ],
 )
 def test_no_ratings(spark, empty_dir, name, n_rows):
