@@ -1,17 +1,30 @@
 """A small regression for every user and for every movie, over all their ratings.
 
-Each coefficient comes with its standard error, and is null where the ratings cannot tell it.
+A user's ratings of one movie are no independent evidence, so they count as one row, with their mean
+and mean time. Each coefficient comes with its standard error, and is null where the rows cannot
+tell it. One without a standard error rests on too few rows to be trusted.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.clock import SECONDS_PER_DAY
-from halfstar.functions.measures import number
+from halfstar.functions.measures import expressions, number
 from halfstar.models.effects import DEFAULT_PENALTY, MovieTotals, fit_effects
 from halfstar.models.group_fits import fit_by_group
 from halfstar.operators.skew import HotKeys, attach
-from halfstar.sources.tables import read_ratings
+from halfstar.sources.tables import PAIR, read_ratings
+
+
+def _pairs(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy(PAIR).agg(
+        *expressions("count(*) AS n_own", "avg(rating) AS rating", "avg(rated_at) AS rated_at")
+    )
+
+
+def _effect_of_others(kind: str, deviation: str, penalty: float) -> Column:
+    n_others = f"({kind}_support - n_own)"
+    return F.expr(f"if({n_others} > 0, ({deviation}) / ({n_others} + {penalty}D), 0)")
 
 
 def user_taste_regressions(
@@ -19,17 +32,18 @@ def user_taste_regressions(
 ) -> DataFrame:
     """How closely each user follows the crowd, and whether they favour well-known movies.
 
-    `consensus` is the slope on the movie's effect without the rating itself: 1 for a user who goes
-    with the others, below 0 for a contrarian. `popularity` is in stars per tenfold of the movie's
-    number of ratings.
+    `consensus` is the slope on the movie's effect among all other users: 1 for a user who goes with
+    them, below 0 for a contrarian. `popularity` is in stars per tenfold of the movie's number of
+    ratings.
     """
     ratings = read_ratings(spark, data_dir)
     totals = MovieTotals.of(ratings)
-    rows = attach(ratings, movie_id=totals.table).withColumn("mean", number(totals.mean))
-    deviation = "rating_sum - rating - (movie_support - 1) * mean"
+    rows = attach(_pairs(ratings), hot=HotKeys(ratings, ["movie_id"]), movie_id=totals.table)
+    rows = rows.withColumn("mean", number(totals.mean))
+    deviation = "rating_sum - n_own * rating - (movie_support - n_own) * mean"
     terms = {
         "intercept": F.lit(1),
-        "consensus": F.expr(f"nvl(try_divide({deviation}, movie_support - 1 + {penalty}D), 0)"),
+        "consensus": _effect_of_others("movie", deviation, penalty),
         "popularity": F.log10("movie_support"),
     }
     return fit_by_group(rows.withColumns(terms), ["user_id"], list(terms), "rating")
@@ -41,18 +55,18 @@ def movie_rating_trends(
     """By how many stars a year each movie rises or falls, allowing for who rated it when.
 
     A mean also drifts when harsher users find the movie. `generosity` takes that up: it is the
-    slope on the user's effect without the rating itself. `level` is the rating of a neutral user at
-    the movie's mean time of rating, and `per_year` the trend.
+    slope on the user's effect over all other movies. `level` is the rating of a neutral user at the
+    movie's mean time of rating, and `per_year` the trend.
     """
     ratings = read_ratings(spark, data_dir)
     hot = HotKeys(ratings)
     middles = ratings.groupBy("movie_id").agg(F.avg("rated_at").alias("middle"))
-    rows = fit_effects(ratings, penalty, hot=hot).predict(ratings, middles, hot=hot)
-    deviation = f"user_effect * (user_support + {penalty}D) - (rating - mean - movie_effect)"
-    generosity = f"if(user_support > 1, ({deviation}) / (user_support - 1 + {penalty}D), 0)"
+    rows = fit_effects(ratings, penalty, hot=hot).predict(_pairs(ratings), middles, hot=hot)
+    own = "n_own * (rating - mean - movie_effect)"
+    deviation = f"user_effect * (user_support + {penalty}D) - {own}"
     terms = {
         "level": F.lit(1),
-        "generosity": F.expr(generosity),
+        "generosity": _effect_of_others("user", deviation, penalty),
         "per_year": F.expr(f"(rated_at - middle) / {365.2425 * SECONDS_PER_DAY}D"),
     }
     return fit_by_group(rows.withColumns(terms), ["movie_id"], list(terms), "rating")

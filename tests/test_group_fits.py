@@ -12,7 +12,7 @@ from halfstar.models.least_squares import Triangle
 from halfstar.models.ridge import ridge_path
 from halfstar.plans import profiles, regressions
 from halfstar.sources.tables import small_table
-from tests.support import counted_ratings, plain_effects, rmse, session_settings
+from tests.support import counted_ratings, plain_effects, rmse, session_settings, write_tables
 from tests.test_least_squares import assert_close, dated_sets, dense_fit
 
 TERMS = ["one", "x", "twice", "year", "rare"]
@@ -59,22 +59,35 @@ def test_a_task_sends_one_triangle_however_large_the_group():
     assert_close(sent[rows.columns].T @ sent[rows.columns], rows.T @ rows)
 
 
+def pairs_with_others(rows, deviations, key):
+    """A row per user and movie, with the `support` of its key and the effect of the `others`."""
+    means = {name: (name, "mean") for name in ("rating", "rated_at")}
+    grouped = rows.assign(own=deviations).groupby(["user_id", "movie_id"], as_index=False)
+    pairs = grouped.agg(n=("own", "size"), own=("own", "sum"), **means)
+    support, total = (pairs.groupby(key)[name].transform("sum") for name in ("n", "own"))
+    return pairs.assign(support=support, others=(total - pairs.own) / (support - pairs.n + 5))
+
+
 def test_user_taste_regressions(spark, odd_dir, no_broadcast):
-    rows = counted_ratings(odd_dir)
-    deviations = (rows.rating - rows.rating.mean()).groupby(rows.movie_id)
-    n, others = deviations.transform("size"), deviations.transform(lambda own: own.sum() - own)
-    rows = rows.assign(intercept=1, consensus=others / (n + 4), popularity=np.log10(n))
+    ratings = counted_ratings(odd_dir)
+    rows = pairs_with_others(ratings, ratings.rating - ratings.rating.mean(), "movie_id")
+    rows = rows.assign(intercept=1, consensus=rows.others, popularity=np.log10(rows.support))
     found = profiles.user_taste_regressions(spark, odd_dir).toPandas()
     assert_fits(found, rows, "user_id", ["intercept", "consensus", "popularity"], "rating")
 
 
+def test_a_change_of_mind_does_not_make_a_contrarian(spark, tmp_path):
+    folder = write_tables(tmp_path, ratings=[(1, 1, 2.0, 10), (1, 1, 5.0, 20), (2, 1, 3.0, 30)])
+    found = profiles.user_taste_regressions(spark, folder).where("user_id = 1").first()
+    assert (found.n_rows, found.intercept, found.consensus) == (1, 3.5, None)
+
+
 def test_movie_rating_trends(spark, odd_dir, no_broadcast):
-    rows = counted_ratings(odd_dir)
-    mean, movie, _ = plain_effects(rows, rows, 5, 5)
-    left = (rows.rating - mean - movie).groupby(rows.user_id)
-    rows["generosity"] = left.transform(lambda own: (own.sum() - own) / (len(own) + 4))
-    seconds = rows.rated_at - rows.groupby("movie_id").rated_at.transform("mean")
-    rows = rows.assign(level=1, per_year=seconds / 86_400 / 365.2425)
+    ratings = counted_ratings(odd_dir)
+    mean, movie, _ = plain_effects(ratings, ratings, 5, 5)
+    rows = pairs_with_others(ratings, ratings.rating - mean - movie, "user_id")
+    seconds = rows.rated_at - rows.movie_id.map(ratings.groupby("movie_id").rated_at.mean())
+    rows = rows.assign(level=1, generosity=rows.others, per_year=seconds / 86_400 / 365.2425)
     found = profiles.movie_rating_trends(spark, odd_dir).toPandas()
     assert_fits(found, rows, "movie_id", ["level", "generosity", "per_year"], "rating")
 
