@@ -46,6 +46,11 @@ _PENALTIES = (
 )
 
 
+def term_columns() -> list[str]:
+    """The `TERMS` as named doubles, for ratings that have their movie's traits."""
+    return [f"double({term}) AS `{name}`" for name, term in TERMS.items()]
+
+
 @dataclass(frozen=True)
 class DatedRegression:
     """The training rows with their `TERMS`, and the triangles of those and of the test rows."""
@@ -64,9 +69,8 @@ class DatedRegression:
         traits, hot = materialize(movie_traits(movies)), HotKeys(ratings, ["movie_id"])
 
         def with_terms(rows: DataFrame) -> DataFrame:
-            terms = (f"double({term}) AS `{name}`" for name, term in TERMS.items())
             joined = attach(rows.withColumn("in_train", in_train), hot=hot, movie_id=traits)
-            return joined.selectExpr(*RATING_COLUMNS, "in_train", *terms)
+            return joined.selectExpr(*RATING_COLUMNS, "in_train", *term_columns())
 
         fold = F.expr(f"if(in_train, abs(rated_at div 10) % {n_folds}, NULL)")
         sets = [~F.col("in_train"), *(fold == number for number in range(n_folds))]

@@ -8,7 +8,7 @@ square the condition number, and lose all digits on columns such as a year and i
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
@@ -29,6 +29,9 @@ TOLERANCE = 1e-10
 
 _TRIANGLES = "part int, branch int, n_rows bigint, factor array<double>"
 
+# Turns a block of rows into another of the same shape, within the task that holds it.
+RowMap = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Regression:
@@ -89,18 +92,32 @@ class Triangle:
     factor: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str], fan_in: int = FAN_IN) -> Self:
-        """From one pass. A row with a null, NaN or infinity in any of the columns takes no part."""
-        return cls.of_parts(rows, columns, [F.lit(True)], fan_in)[0]
+    def of(
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        fan_in: int = FAN_IN,
+        through: RowMap = np.asarray,
+    ) -> Self:
+        """From one pass. A row with a null, NaN or infinity in any of the columns takes no part.
+
+        The other rows go `through` a function first, which may weight them.
+        """
+        return cls.of_parts(rows, columns, [F.lit(True)], fan_in, through)[0]
 
     @classmethod
     def of_parts(
-        cls, rows: DataFrame, columns: Sequence[str], parts: Sequence[Column], fan_in: int = FAN_IN
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        parts: Sequence[Column],
+        fan_in: int = FAN_IN,
+        through: RowMap = np.asarray,
     ) -> list[Self]:
         """A triangle per condition, all from one pass. A row goes to the first that it meets."""
         if fan_in < 2:
             raise ValueError("A merge takes at least two triangles")
-        n_branches, merger = shuffle_partitions(rows.sparkSession), _Merger(len(columns))
+        n_branches, merger = shuffle_partitions(rows.sparkSession), _Merger(len(columns), through)
         part = F.coalesce(*(F.when(condition, i) for i, condition in enumerate(parts)))
         table = rows.where(is_finite(*columns) & part.isNotNull()).select(
             part.alias("part"),
@@ -181,6 +198,7 @@ class _Merger:
     """Makes and merges the rows of `_TRIANGLES`."""
 
     width: int
+    through: RowMap = np.asarray
 
     def factor(self, *blocks: np.ndarray) -> np.ndarray:
         """The square triangle of these blocks of rows, however few rows they have."""
@@ -193,7 +211,7 @@ class _Merger:
             parts, branches, *columns = (column.to_numpy() for column in batch.columns)
             values, branch = np.column_stack(columns), int(branches.max(initial=branch))
             for part in np.unique(parts).tolist():
-                own = values[parts == part]
+                own = self.through(values[parts == part])
                 sizes[part] = sizes.get(part, 0) + len(own)
                 factors[part] = self.factor(factors.get(part, own[:0]), own)
         for part, n_rows in sizes.items():
