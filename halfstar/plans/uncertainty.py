@@ -1,26 +1,34 @@
-"""How far a rating may lie from its prediction.
+"""How far a rating may lie from its prediction, and how likely it is to be a good one.
 
 The regularized model learns from the ratings whose time ends in 00 to 79. Those that end in 80 to
-89 set the margins, and the rest check them.
+89 set the margins and the chances, and the rest check them.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.functions.clock import in_calibration_tenth, in_holdout_tenth
+from halfstar.functions.measures import TIE_DECIMALS
 from halfstar.models.effects import EffectsModel, fit_effects
 from halfstar.models.intervals import calibrate, observed_coverage, with_intervals
+from halfstar.models.isotonic import StepFunction, fit_isotonic
+from halfstar.models.recommenders import LIKED
 from halfstar.operators.skew import Hot, HotKeys
 from halfstar.sources.store import job_store
 from halfstar.sources.tables import read_ratings, read_table
 
 
+def _model_and_unseen(ratings: DataFrame, hot: Hot) -> tuple[EffectsModel, DataFrame]:
+    model = fit_effects(ratings.where(~in_calibration_tenth() & ~in_holdout_tenth()), hot=hot)
+    return model, model.predict(ratings.where(in_calibration_tenth()), hot=hot)
+
+
 def _calibrated(
     ratings: DataFrame, coverages: Sequence[float], hot: Hot
 ) -> tuple[EffectsModel, DataFrame]:
-    model = fit_effects(ratings.where(~in_calibration_tenth() & ~in_holdout_tenth()), hot=hot)
-    unseen = model.predict(ratings.where(in_calibration_tenth()), hot=hot)
+    model, unseen = _model_and_unseen(ratings, hot)
     return model, calibrate(unseen, coverages)
 
 
@@ -50,3 +58,49 @@ def interval_coverage(
     model, margins = _calibrated(ratings, coverages, hot)
     holdout = model.predict(ratings.where(in_holdout_tenth()), hot=hot)
     return observed_coverage(with_intervals(holdout, margins, coverages))
+
+
+def like_probabilities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, liked: float = LIKED
+) -> DataFrame:
+    """Store for every requested pair its prediction and the chance of at least `liked` stars.
+
+    The chance is the share of such ratings among unseen ones with a similar prediction, by isotonic
+    regression, so it never falls as the prediction rises. The model and its steps are stored too.
+    """
+    ratings, requests = read_ratings(spark, data_dir), read_table(spark, data_dir, "score_requests")
+    model, chances = _like_chances(ratings, liked, HotKeys(ratings))
+    answers = chances.apply(_with_score(model.predict(requests)), "score", "like_probability")
+    with job_store(spark, output_dir, "like_probabilities").new_version() as version:
+        model.save(version)
+        version.write("steps", chances.steps)
+        columns = *requests.columns, "prediction", "like_probability"
+        return version.write("probabilities", answers.select(*columns))
+
+
+def like_reliability(spark: SparkSession, data_dir: str, liked: float = LIKED) -> DataFrame:
+    """Each step of `like_probabilities`: the chance that it promises and the share in the hold-out.
+
+    A step holds the predictions `above` one value and `up_to` another; the last has no end.
+    """
+    ratings = read_ratings(spark, data_dir)
+    hot = HotKeys(ratings)
+    model, chances = _like_chances(ratings, liked, hot)
+    holdout = _with_score(model.predict(ratings.where(in_holdout_tenth()), hot=hot))
+    share = F.avg((F.col("rating") >= liked).cast("int")).alias("liked_share")
+    promised = chances.apply(holdout, "score", "level")
+    seen = promised.groupBy("level").agg(F.count("*").alias("n"), share)
+    return chances.steps.join(seen, "level", "left").selectExpr(
+        *("above", "up_to", "n_rows AS n_calibration", "level AS like_probability"),
+        *("nvl(n, 0) AS n_ratings", "liked_share"),
+    )
+
+
+def _like_chances(ratings: DataFrame, liked: float, hot: Hot) -> tuple[EffectsModel, StepFunction]:
+    model, unseen = _model_and_unseen(ratings, hot)
+    outcomes = _with_score(unseen).withColumn("liked", F.col("rating") >= liked)
+    return model, fit_isotonic(outcomes, "score", "liked")
+
+
+def _with_score(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("score", F.round("prediction", TIE_DECIMALS))
