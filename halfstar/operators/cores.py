@@ -13,6 +13,8 @@ by rounds on the fragile part alone:
    The stretch of a chain that one block sees thus doubles from round to round, whatever the ids.
 
 With every pass more slack counts as fragile, so their number is logarithmic too.
+
+The same peeling gives every member's core number, one binary digit at a time.
 """
 
 import math
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.measures import expressions
+from halfstar.functions.measures import expressions, sums
 from halfstar.operators.skew import Hot, HotKeys, attach
 from halfstar.sources.scratch import materialize, materialize_with_totals, releasing_shuffles
 from halfstar.sources.tables import PAIR
@@ -39,6 +41,8 @@ FRAGILE_BASE = 4
 
 _MEMBER = ["kind", "id"]
 _KINDS = ("user", "movie")
+_ENDS = "stack(2, 'user', user_id, 'movie', movie_id) AS (kind, id)"
+_DENSITY = "try_divide(n_pairs, double(n_users) * n_movies) AS density"
 
 
 @dataclass(frozen=True)
@@ -70,17 +74,10 @@ def dense_core(
     `block_pairs` sizes the tasks and has no bearing on the result.
     """
     pairs = materialize(rows.select(*PAIR).dropna().distinct())
-    ends = pairs.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (kind, id)")
     slack = F.expr(f"count(1) - if(kind = 'user', {min_movies}, {min_raters}) AS slack")
-    members = ends.groupBy(_MEMBER).agg(slack, F.xxhash64(*_MEMBER).alias("cluster"))
-    graph, rounds = _Graph.of(pairs, members, HotKeys(pairs)), []
-    with releasing_shuffles(rows.sparkSession):
-        while graph.n_short:
-            fragile = graph.members.where(F.col("slack") < FRAGILE_BASE ** (len(rounds) + 1))
-            layers = list(replace(graph, members=fragile).unravel(block_pairs))
-            graph = graph.without(reduce(DataFrame.union, layers))
-            rounds.append(len(layers))
-    sides = _by_kind(graph.members, "slack")
+    members = pairs.selectExpr(_ENDS).groupBy(_MEMBER).agg(slack)
+    staying, rounds = _peel(pairs, members, HotKeys(pairs), block_pairs)
+    sides = _by_kind(staying, "slack")
     return Core(
         sides["user_id"].selectExpr("user_id", f"user_slack + {min_movies} AS n_user_movies"),
         sides["movie_id"].selectExpr("movie_id", f"movie_slack + {min_raters} AS n_movie_raters"),
@@ -106,8 +103,100 @@ def core_sizes(ratings: DataFrame, minimums: Sequence[int]) -> DataFrame:
                 "nvl(sum(count), 0) AS n_ratings",
             )
         )
-    density = "try_divide(n_pairs, double(n_users) * n_movies) AS density"
-    return reduce(DataFrame.union, sizes).selectExpr("*", density)
+    return reduce(DataFrame.union, sizes).selectExpr("*", _DENSITY)
+
+
+def core_numbers(rows: DataFrame, block_pairs: int = BLOCK_PAIRS) -> DataFrame:
+    """A stored row per member: `kind` ('user' or 'movie'), `id`, `n_partners` and `core_number`.
+
+    That is the highest minimum, the same on both sides, at which the dense core keeps the member.
+    Members that agree in its leading digits form a class. Partners in higher classes are certain to
+    stay and those in lower ones are gone, so one peeling within all classes at once settles the
+    next digit. Rows and `block_pairs` count as in `dense_core`.
+    """
+    pairs = materialize(rows.select(*PAIR).dropna().distinct())
+    start = "count(1) AS n_partners", "0L AS core_number", "0L AS n_higher", "count(1) AS n_peers"
+    members = materialize(pairs.selectExpr(_ENDS).groupBy(_MEMBER).agg(*expressions(*start)))
+    hot, n_pairs = HotKeys(pairs), pairs.count()
+    for digit in reversed(range(_n_digits(members))):
+        slack = f"n_higher + n_peers - core_number - {1 << digit} AS slack"
+        staying, _ = _peel(pairs, members.selectExpr(*_MEMBER, slack), hot, block_pairs, n_pairs)
+        raised = F.expr(f"core_number + if(slack IS NULL, 0, {1 << digit})")
+        members = members.join(staying, _MEMBER, "left").withColumn("core_number", raised)
+        members = materialize(members.drop("slack", "cluster"))
+        if digit:
+            pairs, n_pairs, members = _part_classes(pairs, members, hot)
+    return members.select(*_MEMBER, "n_partners", "core_number")
+
+
+def core_profile(ratings: DataFrame, members: DataFrame) -> DataFrame:
+    """The columns of `core_sizes` at each core number of the `members`, from one more pass.
+
+    The core at any other minimum is that of the next higher one. Minimum k takes k * k pairs, so
+    the rows are fewer than the square root of the ratings.
+    """
+    pairs = materialize(ratings.groupBy(PAIR).count())
+    of_pairs = attach(pairs, "inner", **_by_kind(members, "core_number")).selectExpr(
+        "least(user_core_number, movie_core_number)", "0", "0", "1", "count"
+    )
+    of_members = members.selectExpr(
+        "core_number", "int(kind = 'user')", "int(kind = 'movie')", "0", "0"
+    )
+    sizes = "n_users", "n_movies", "n_pairs", "n_ratings"
+    parts = of_pairs.union(of_members).toDF("minimum", *sizes)
+    shells = parts.groupBy("minimum").agg(*sums(*sizes))
+    inside = (f"sum({size}) OVER (ORDER BY minimum DESC) AS {size}" for size in sizes)
+    return shells.selectExpr("minimum", *inside).selectExpr("*", _DENSITY)
+
+
+def _n_digits(members: DataFrame) -> int:
+    """The most binary digits of a core number: k takes k users and k movies with k partners."""
+    lengths = members.groupBy("kind", F.expr("length(bin(n_partners))")).count().collect()
+
+    def is_possible(digits: int) -> bool:
+        enough = [(kind, n) for kind, length, n in lengths if length >= digits]
+        return all(sum(n for of, n in enough if of == kind) >= 2 ** (digits - 1) for kind in _KINDS)
+
+    return sum(map(is_possible, range(1, 64)))
+
+
+def _part_classes(
+    pairs: DataFrame, members: DataFrame, hot: Hot
+) -> tuple[DataFrame, int, DataFrame]:
+    """The pairs still within a class, their number, and the members with partners counted anew."""
+    numbered, found = materialize_with_totals(
+        attach(pairs, "inner", hot, **_by_kind(members, "core_number")).selectExpr(
+            *PAIR, "user_core_number - movie_core_number AS lead"
+        ),
+        n_within="count_if(lead = 0)",
+    )
+    ends = "stack(2, 'user', user_id, lead, 'movie', movie_id, -lead) AS (kind, id, lead)"
+    counts = expressions("count_if(lead < 0) AS n_risen", "count_if(lead = 0) AS n_level")
+    partners = numbered.selectExpr(ends).groupBy(_MEMBER).agg(*counts)
+    recounted = members.join(partners, _MEMBER, "left").selectExpr(
+        *(*_MEMBER, "n_partners", "core_number"),
+        *("n_higher + nvl(n_risen, 0) AS n_higher", "nvl(n_level, 0) AS n_peers"),
+    )
+    return numbered.where("lead = 0").select(*PAIR), found["n_within"], materialize(recounted)
+
+
+def _peel(
+    pairs: DataFrame, members: DataFrame, hot: Hot, block_pairs: int, n_pairs: int | None = None
+) -> tuple[DataFrame, list[int]]:
+    """The stored members that stay, with the `slack` that they have left, and each pass's rounds.
+
+    If `n_pairs` is known to fit one block, all members count as fragile and one pass is enough.
+    """
+    graph, rounds = _Graph.of(pairs, members.withColumn("cluster", F.xxhash64(*_MEMBER)), hot), []
+    fits_block = n_pairs is not None and n_pairs <= block_pairs
+    with releasing_shuffles(pairs.sparkSession):
+        while graph.n_short:
+            is_fragile = (F.col("slack") < FRAGILE_BASE ** (len(rounds) + 1)) | fits_block
+            fragile = replace(graph, members=graph.members.where(is_fragile))
+            layers = list(fragile.unravel(block_pairs))
+            graph = graph.without(reduce(DataFrame.union, layers))
+            rounds.append(len(layers))
+    return graph.members, rounds
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,13 @@ from halfstar.functions.clock import SECONDS_PER_DAY
 from halfstar.functions.measures import rmse
 from halfstar.models.effects import DEFAULT_PENALTY, fit_effects
 from halfstar.models.history import effects_as_of, leakage, with_past_effects
-from halfstar.operators.cores import MIN_PARTNERS, core_sizes, dense_core
+from halfstar.operators.cores import (
+    MIN_PARTNERS,
+    core_numbers,
+    core_profile,
+    core_sizes,
+    dense_core,
+)
 from halfstar.operators.skew import HotKeys
 from halfstar.operators.splits import check_count
 from halfstar.session import concurrently
@@ -97,3 +103,21 @@ def dense_core_sizes(
 ) -> DataFrame:
     """How many users, movies and ratings the dense core keeps at each minimum, to choose one by."""
     return core_sizes(read_ratings(spark, data_dir), minimums)
+
+
+def member_core_numbers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store for every user and movie the highest minimum at which the dense core still keeps it.
+
+    The core at any minimum is then a filter on this table. Unlike a count of ratings, the number
+    cannot be raised by rating movies that nobody else has rated, or by one-time raters.
+    """
+    members = core_numbers(read_ratings(spark, data_dir)).withColumnRenamed("id", "entity_id")
+    return job_store(spark, output_dir, "core_numbers").publish("members", members)
+
+
+def dense_core_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of `dense_core_sizes` for every different core, down to the innermost."""
+    ratings = read_ratings(spark, data_dir)
+    return core_profile(ratings, core_numbers(ratings))
