@@ -52,6 +52,16 @@ from halfstar.cli import all_jobs
         ("movie_lifetimes", 0),
         ("rating_intervals", 0),
         ("interval_coverage", 0),
+        ("liked_rating_model", 25),
+        ("robust_date_model", 25),
+        ("movie_audience_model", 22),
+        ("split_distribution_gaps", 0),
+        ("feed_drift", 0),
+        ("like_separation", 0),
+        ("like_probabilities", 0),
+        ("like_reliability", 0),
+        ("member_core_numbers", 0),
+        ("dense_core_profile", 0),
     ],
 )
 def test_no_ratings(spark, empty_dir, name, n_rows):
