@@ -18,10 +18,10 @@ holdout AS (SELECT * FROM counted WHERE {CANDIDATE})"""
 def _compared(key: str) -> str:
     """The figures per `key` of `samples`, which has `value` and `is_second`, through ranks."""
     return f"""ranked AS (
-    SELECT *, count(*) FILTER (NOT is_second) OVER whole AS n_first,
-        count(*) FILTER (is_second) OVER whole AS n_second,
-        abs(n_second * count(*) FILTER (NOT is_second) OVER so_far
-            - n_first * count(*) FILTER (is_second) OVER so_far) AS gap,
+    SELECT *, (sum(1 - is_second::INT) OVER whole)::BIGINT AS n_first,
+        (sum(is_second::INT) OVER whole)::BIGINT AS n_second,
+        abs(n_second * sum(1 - is_second::INT) OVER so_far
+            - n_first * sum(is_second::INT) OVER so_far) AS gap,
         lead(value) OVER so_far - value AS width,
         (rank() OVER so_far + count(*) OVER so_far) / 2 AS mid_rank
     FROM samples WHERE value IS NOT NULL
