@@ -256,9 +256,14 @@ def _frame_end(content: Content, start: int) -> int:
 
 
 def _decode(decoder: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
-    if zstandard.frame_content_size(frame) > MAX_RECORD_BYTES:
+    """A frame that does not state its size is unpacked in parts, so it takes only what it needs."""
+    size, parts = zstandard.frame_content_size(frame), None
+    if size < 0:
+        parts = _take(decoder.read_to_iter(frame), MAX_RECORD_BYTES + 1)
+        size = sum(map(len, parts))
+    if size > MAX_RECORD_BYTES:
         raise zstandard.ZstdError(f"it holds more than {MAX_RECORD_BYTES} bytes")
-    return decoder.decompress(frame, max_output_size=MAX_RECORD_BYTES)
+    return decoder.decompress(frame) if parts is None else b"".join(parts)
 
 
 def _archives(records: Iterator[bytes], archive_bytes: int) -> Iterator[bytes]:

@@ -7,6 +7,7 @@ import base64
 import hashlib
 import random
 import struct
+import tracemalloc
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -122,6 +123,25 @@ def test_frames_of_other_writers(dictionary, stored, sized):
     assert [frame[2:] for frame in decode_frames(content)] == [(one, None) for one in records]
 
 
+def test_a_frame_without_a_size_takes_little_memory():
+    frame = zstandard.ZstdCompressor(write_content_size=False).compress(record())
+    tracemalloc.start()
+    found = list(decode_frames(frame))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(0, len(frame), record(), None)] and peak < 1 << 20
+
+
+@pytest.mark.parametrize("sized", [True, False])
+def test_oversized_and_garbled_frames_are_reported_and_reading_goes_on(monkeypatch, sized):
+    monkeypatch.setattr("halfstar.llm.zstd_archives.MAX_RECORD_BYTES", 1 << 18)
+    encoder = zstandard.ZstdCompressor(write_content_size=sized, write_checksum=True)
+    records = [bytes(1 << 18), bytes((1 << 18) + 1), bytes(1 << 24), b"", b"garbled", record()]
+    content = b"".join(map(encoder.compress, records)).replace(b"garbled", b"gXrbled")
+    found = [frame[2] for frame in decode_frames(content)]
+    assert found == [records[0], None, None, b"", None, record()]
+
+
 def test_damage_costs_only_its_own_frame(dictionary):
     records = [record(f"page {number}".encode() * 9) for number in range(3)]
     encoder = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
