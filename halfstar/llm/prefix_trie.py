@@ -53,7 +53,7 @@ def build_prefix_trie(
     """The trie of a table with `conv_id`, `turn`, `role` and `text`, from a root without text.
 
     `conversations` may list further `conv_id`s; those that have no turns end at the root.
-    `max_block` is the number of arcs that a task ranks at a time.
+    `max_block` is the number of arcs that a task ranks at a time. `turns` is computed only once.
 
     Turns are equal if role and text are; their numbers give only the order. A null turn number
     comes first, and a null role or text is empty. Repeated rows are further turns, and different
@@ -61,12 +61,13 @@ def build_prefix_trie(
     no conversation. Texts of any length count whole, and other columns are ignored. Without any
     conversation there are no nodes, not even a root.
     """
-    ids = turns.select("conv_id")
+    digests = materialize(_turns(turns).drop("role", "text"))
+    ids = digests.select("conv_id")
     if conversations is not None:
         ids = ids.union(conversations.select("conv_id"))
     starts = ids.dropna().distinct().withColumns({"depth": F.lit(0), "n_bytes": F.lit(0)})
     starts = starts.withColumn("node", _key(*[F.lit(0)] * (N_SUMS + 1)))
-    steps = _visits(turns)
+    steps = _visits(digests)
     visits = materialize(steps.drop("digest").unionByName(starts, allowMissingColumns=True))
 
     nodes = _numbered_nodes(visits)
@@ -111,13 +112,12 @@ def _turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def _visits(turns: DataFrame) -> DataFrame:
+def _visits(digests: DataFrame) -> DataFrame:
     """Per turn: `conv_id`, `depth`, `n_bytes`, `digest`, the `node` it leads to, its `parent`."""
-    digests = _turns(turns).drop("role", "text")
     order, depth = ["turn", "digest"], F.col("depth")
     hashes = {f"sum_{n}": F.expr(f"xxhash64({n}, depth, digest) >> 32") for n in range(N_SUMS)}
     paths = (
-        SortedRanges.of(materialize(digests), order, by=["conv_id"])
+        SortedRanges.of(digests, order, by=["conv_id"])
         .with_running_totals(order, depth=F.lit(1))
         .with_running_totals([depth], **hashes)
     )

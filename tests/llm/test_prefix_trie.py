@@ -110,6 +110,19 @@ def test_without_turns_there_is_at_most_a_root(spark):
     assert_report(build_prefix_trie(turns, spark.range(2).toDF("conv_id")), only_root)
 
 
+def test_the_turns_are_computed_only_once(spark):
+    rows, n_read = [(1, 0, "user", "a"), (2, 0, "user", "a")], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    turns = small_table(spark, rows, TURNS).mapInArrow(counted, TURNS)
+    assert_report(build_prefix_trie(turns), plain_report(rows))
+    assert n_read.value == len(rows)
+
+
 def test_the_nodes_texts_give_back_every_conversation(spark, no_broadcast):
     rng = random.Random(6)
     said = [("user", "hi"), ("bot", "hi"), (None, None), ("", ""), ("user", "é" * 20_000)]
