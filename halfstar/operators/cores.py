@@ -15,6 +15,10 @@ by rounds on the fragile part alone:
 With every pass more slack counts as fragile, so their number is logarithmic too.
 
 The same peeling gives every member's core number, one binary digit at a time.
+
+Each pass shuffles all pairs, though. A history larger than one block is therefore first given to
+`halfstar.operators.core_bounds`, whose rounds move no pair but follow a chain link by link. It is
+peeled only if those rounds do not come to an end.
 """
 
 import math
@@ -29,7 +33,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.measures import expressions, sums
+from halfstar.operators.core_bounds import INSIDE, PackedGraph
 from halfstar.operators.skew import Hot, HotKeys, attach
+from halfstar.session import spread
 from halfstar.sources.scratch import materialize, materialize_with_totals, releasing_shuffles
 from halfstar.sources.tables import PAIR
 
@@ -39,6 +45,10 @@ BLOCK_PAIRS = 1_000_000
 # In pass n, a member is fragile if its slack is below this number to the power of n.
 FRAGILE_BASE = 4
 
+# The rounds on packed blocks after which peeling takes over, for one core and for all core numbers.
+CORE_ROUNDS = 18
+NUMBER_ROUNDS = 900
+
 _MEMBER = ["kind", "id"]
 _KINDS = ("user", "movie")
 _ENDS = "stack(2, 'user', user_id, 'movie', movie_id) AS (kind, id)"
@@ -114,7 +124,10 @@ def core_numbers(rows: DataFrame, block_pairs: int = BLOCK_PAIRS) -> DataFrame:
     stay and those in lower ones are gone, so one peeling within all classes at once settles the
     next digit. Rows and `block_pairs` count as in `dense_core`.
     """
-    pairs = materialize(rows.select(*PAIR).dropna().distinct())
+    pairs = _distinct_pairs(rows)
+    graph = _packed(pairs, block_pairs)
+    if graph and (settled := graph.settle(NUMBER_ROUNDS)) is not None:
+        return settled.selectExpr(*_MEMBER, "n_partners", "bound AS core_number")
     start = "count(1) AS n_partners", "0L AS core_number", "0L AS n_higher", "count(1) AS n_peers"
     members = materialize(pairs.selectExpr(_ENDS).groupBy(_MEMBER).agg(*expressions(*start)))
     hot, n_pairs = HotKeys(pairs), pairs.count()
@@ -135,7 +148,7 @@ def core_profile(ratings: DataFrame, members: DataFrame) -> DataFrame:
     The core at any other minimum is that of the next higher one. Minimum k takes k * k pairs, so
     the rows are fewer than the square root of the ratings.
     """
-    pairs = materialize(ratings.groupBy(PAIR).count())
+    pairs = _counted_pairs(ratings)
     of_pairs = attach(pairs, "inner", **_by_kind(members, "core_number")).selectExpr(
         "least(user_core_number, movie_core_number)", "0", "0", "1", "count"
     )
@@ -149,6 +162,20 @@ def core_profile(ratings: DataFrame, members: DataFrame) -> DataFrame:
     return shells.selectExpr("minimum", *inside).selectExpr("*", _DENSITY)
 
 
+def _distinct_pairs(rows: DataFrame) -> DataFrame:
+    return materialize(spread(rows.select(*PAIR).dropna(), *PAIR).distinct())
+
+
+def _counted_pairs(rows: DataFrame) -> DataFrame:
+    return materialize(spread(rows.select(*PAIR).dropna(), *PAIR).groupBy(PAIR).count())
+
+
+def _packed(pairs: DataFrame, block_pairs: int) -> PackedGraph | None:
+    """The pairs in packed blocks, unless they fit one. Those hold one end of a pair, not both."""
+    n_pairs = pairs.count()
+    return PackedGraph.of(pairs, n_pairs, 2 * block_pairs) if n_pairs > block_pairs else None
+
+
 def _n_digits(members: DataFrame) -> int:
     """The most binary digits of a core number: k takes k users and k movies with k partners."""
     lengths = members.groupBy("kind", F.expr("length(bin(n_partners))")).count().collect()

@@ -64,16 +64,19 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """The number of buckets in the tables of `write_bucketed`."""
+def bucket_count(spark: SparkSession, wanted: int | None = None) -> int:
+    """The number of buckets in a table of `write_bucketed`; by default, one per partition."""
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return min(shuffle_partitions(spark), most)
+    return min(wanted or shuffle_partitions(spark), most)
 
 
-def write_bucketed(rows: DataFrame, key: str, path: str, **options: str) -> DataFrame:
+def write_bucketed(
+    rows: DataFrame, key: str, path: str, n_buckets: int | None = None, **options: str
+) -> DataFrame:
     """Store rows at a new path so that grouping or joining them by `key` never shuffles them."""
     spark, name = rows.sparkSession, f"halfstar_{uuid.uuid4().hex}"
-    rows.write.bucketBy(bucket_count(spark), key).saveAsTable(name, "parquet", path=path, **options)
+    writer = rows.write.bucketBy(bucket_count(spark, n_buckets), key)
+    writer.saveAsTable(name, "parquet", path=path, **options)
     stored = spark.table(name)
     # The DataFrame keeps the files and their bucketing, so the catalogue entry can go.
     spark.sql(f"DROP TABLE {name}")
