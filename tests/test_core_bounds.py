@@ -29,3 +29,10 @@ def test_core_numbers(spark, pairs, no_peeling, monkeypatch):
     monkeypatch.setattr(core_bounds, "ROUNDS_PER_QUERY", 1)
     found = cores.core_numbers(small_table(spark, pairs, SCHEMA), block_pairs=100)
     assert as_mapping(found) == by_peeling(pairs)
+
+
+def test_peeling_takes_over_where_the_rounds_do_not_end(spark, monkeypatch):
+    monkeypatch.setattr(cores, "NUMBER_ROUNDS", 3)
+    chain = long_chain(25)
+    found = cores.core_numbers(small_table(spark, chain, SCHEMA), block_pairs=100)
+    assert as_mapping(found) == by_peeling(chain)
