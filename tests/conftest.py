@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from halfstar.session import session_builder
+from halfstar.session import TASK_BYTES_SETTING, session_builder
 from halfstar.sources.scratch import discard_scratch
 from tests.odd_tables import write_odd_tables
 from tests.support import session_settings, write_tables
@@ -65,3 +65,11 @@ def many_partitions(spark):
     """Keep every shuffle partition apart, however small, as they are on a cluster."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """Make small tables need more tasks than the session has partitions, as large ones do."""
+    spark.conf.set(TASK_BYTES_SETTING, str(20_000))
+    yield
+    spark.conf.unset(TASK_BYTES_SETTING)

@@ -114,3 +114,22 @@ def plain_effects(train, rows, movie_penalty, user_penalty):
 def rmse(predictions, ratings):
     """The root mean squared error of arrays or series."""
     return float(np.sqrt(np.mean((np.asarray(predictions) - np.asarray(ratings)) ** 2)))
+
+
+def wide_shuffles(*tables):
+    """The keys of the tables' hash shuffles that have more partitions than the session's eight."""
+    plans = " ".join(table._jdf.queryExecution().executedPlan().toString() for table in tables)
+    found = re.findall(r"hashpartitioning\(([^()]*), (\d+)\)", re.sub(r"#\d+L?", "", plans))
+    return {keys for keys, n_partitions in found if int(n_partitions) > 8}
+
+
+def first_arguments(monkeypatch, module, name):
+    """A list that gathers the first argument of every call of a module's function."""
+    calls, function = [], getattr(module, name)
+
+    def watched(first, *others, **named):
+        calls.append(first)
+        return function(first, *others, **named)
+
+    monkeypatch.setattr(module, name, watched)
+    return calls
