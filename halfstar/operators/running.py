@@ -11,14 +11,18 @@ from itertools import pairwise
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from halfstar.operators.ranking import Order
+from halfstar.session import tasks_needed
 from halfstar.sources.scratch import materialize, scratch_path, write_bucketed
 
 _RANGE, _CARRY = "_range", "_carry"
 
+# The most numbers that are tried to give every range a bucket of its own.
+MAX_TRIED_NUMBERS = 1 << 28
+
 
 def with_running_totals(
     rows: DataFrame, order: Order, by: Sequence[str] = (), **values: Column
@@ -50,13 +54,18 @@ class SortedRanges:
 
     @classmethod
     def of(cls, rows: DataFrame, order: Order, by: Sequence[str] = ()) -> Self:
-        """Sort by group and then by `order`. Ties are parted by their input partition."""
+        """Sort by group and then by `order`. Ties are parted by their input partition.
+
+        A larger input gets more ranges and buckets, not larger ones.
+        """
+        n_ranges, path = tasks_needed(rows), scratch_path(rows.sparkSession, "ranges")
+        number = _range_number(rows.sparkSession, n_ranges) if n_ranges else F.spark_partition_id()
         ranges = (
             rows.withColumn(_RANGE, F.spark_partition_id())
-            .repartitionByRange(*by, *order, _RANGE)
-            .withColumn(_RANGE, F.spark_partition_id())
+            .repartitionByRange(*([n_ranges] if n_ranges else []), *by, *order, _RANGE)
+            .withColumn(_RANGE, number)
         )
-        return cls(write_bucketed(ranges, _RANGE, scratch_path(rows.sparkSession, "ranges")), by)
+        return cls(write_bucketed(ranges, _RANGE, path, n_ranges), by)
 
     @property
     def rows(self) -> DataFrame:
@@ -137,3 +146,16 @@ class SortedRanges:
         return spark.createDataFrame(pa.Table.from_pylist(carries, table.schema)).select(
             _RANGE, F.struct("group", "time", "total", "before").alias(_CARRY)
         )
+
+
+def _range_number(spark: SparkSession, n_ranges: int) -> Column:
+    """A number that ascends with the partition, chosen so that few ranges share a bucket.
+
+    Buckets go by hash, which would put several consecutive numbers in one task.
+    """
+    tries = min(16 * n_ranges, MAX_TRIED_NUMBERS // n_ranges)
+    tried = spark.range(n_ranges * tries).selectExpr(f"id div {tries} AS part", "int(id) AS number")
+    fitting = tried.where(f"pmod(hash(number), {n_ranges}) = part").groupBy("part").min("number")
+    found = dict(fitting.collect())
+    numbers = ", ".join(str(found.get(part, part * tries)) for part in range(n_ranges))
+    return F.expr(f"array({numbers})[spark_partition_id()]")

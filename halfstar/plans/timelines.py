@@ -11,6 +11,7 @@ from halfstar.functions.scale import on_scale
 from halfstar.operators.asof import asof_join, with_sessions, with_trailing_totals
 from halfstar.operators.group_quantiles import group_quantiles
 from halfstar.operators.splits import check_count
+from halfstar.session import spread
 from halfstar.sources.store import job_store
 from halfstar.sources.tables import PAIR, RATING_COLUMNS, read_ratings, read_table
 
@@ -65,8 +66,9 @@ def rating_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -
     of a script.
     """
     ratings = read_ratings(spark, data_dir).drop("movie_id")
+    sittings = with_sessions(ratings, "rated_at", 60 * gap_minutes, ["user_id"])
     return (
-        with_sessions(ratings, "rated_at", 60 * gap_minutes, ["user_id"])
+        spread(sittings, "user_id", "session_start")
         .groupBy("user_id", "session_start")
         .agg(F.max("rated_at").alias("session_end"), *rating_totals())
         .withColumns(mean_and_spread())

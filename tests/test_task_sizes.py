@@ -22,3 +22,12 @@ def test_blocks_of_an_iterative_fit(spark, small_dir, monkeypatch):
     monkeypatch.setattr(blocked, "BUCKET_ROWS", 400)
     blocks = blocked.BlockedRatings.of(read_ratings(spark, small_dir), "user_id", "movie_id", 200)
     assert blocks.rows.groupBy("block").count().rdd.getNumPartitions() > 16
+
+
+def test_sorted_ranges_and_sessions(spark, medium_dir, small_tasks):
+    ranges = SortedRanges.of(read_ratings(spark, medium_dir), ["rated_at"], ["user_id"])
+    tasks = ranges.stored.groupBy("_range").count().rdd.glom().collect()
+    assert max(sum(size for _, size in task) for task in tasks) < 8_000
+    sessions = rating_sessions(spark, medium_dir)
+    assert wide_shuffles(sessions) == {"user_id, session_start"}
+    assert_same_rows(sessions, run_sql(RATING_SESSIONS, medium_dir))
