@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.measures import expressions, is_finite, sums
 from halfstar.operators.reshape import stack
-from halfstar.session import shuffle_partitions
+from halfstar.session import shuffle_partitions, spread
 from halfstar.sources.scratch import materialize_with_totals
 
 # A range holds one task's share of the points, within these numbers.
@@ -48,7 +48,8 @@ def kendall_tau(
     )
     # Ordered pairs of rows, each row with itself included, that are equal in x, in y or in both.
     squared = f"{_WIDE_WEIGHT} * weight"
-    by_x = points.groupBy(*keys, "x").agg(F.expr(f"sum({squared}) AS same_both"), *sums("weight"))
+    equal_x = spread(points, *keys, "x").groupBy(*keys, "x")
+    by_x = equal_x.agg(F.expr(f"sum({squared}) AS same_both"), *sums("weight"))
     by_y = points.groupBy(*keys, "y").agg(*sums("weight"))
     parts = stack(
         by_x.selectExpr(*keys, "weight AS n_rows", f"{squared} AS same_x", "same_both"),

@@ -31,3 +31,7 @@ def test_sorted_ranges_and_sessions(spark, medium_dir, small_tasks):
     sessions = rating_sessions(spark, medium_dir)
     assert wide_shuffles(sessions) == {"user_id, session_start"}
     assert_same_rows(sessions, run_sql(RATING_SESSIONS, medium_dir))
+
+
+def test_ties_of_rank_agreement_per_user(spark, medium_dir, small_tasks):
+    assert "key0, x" in wide_shuffles(diagnostics.user_rank_agreement(spark, medium_dir))
