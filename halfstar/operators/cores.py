@@ -95,22 +95,47 @@ def dense_core(
     )
 
 
-def core_sizes(ratings: DataFrame, minimums: Sequence[int]) -> DataFrame:
+def _core(
+    pairs: DataFrame, graph: PackedGraph | None, min_movies: int, min_raters: int, block_pairs: int
+) -> Core:
+    minimum = f"if(kind = 'user', {min_movies}, {min_raters})"
+    settled = graph and graph.settle(CORE_ROUNDS, (min_movies, min_raters))
+    if settled is None:
+        slack = F.expr(f"count(1) - {minimum} AS slack")
+        members = pairs.selectExpr(_ENDS).groupBy(_MEMBER).agg(slack)
+        staying, rounds = _peel(pairs, members, HotKeys(pairs), block_pairs)
+    else:
+        inside = settled.where(F.col("bound") == INSIDE)
+        staying = materialize(inside.selectExpr(*_MEMBER, f"support - {minimum} AS slack"))
+        rounds = []
+    sides = _by_kind(staying, "slack")
+    return Core(
+        sides["user_id"].selectExpr("user_id", f"user_slack + {min_movies} AS n_user_movies"),
+        sides["movie_id"].selectExpr("movie_id", f"movie_slack + {min_raters} AS n_movie_raters"),
+        rounds,
+    )
+
+
+def core_sizes(
+    ratings: DataFrame, minimums: Sequence[int], block_pairs: int = BLOCK_PAIRS
+) -> DataFrame:
     """For each `minimum` on both sides: `n_users`, `n_movies`, `n_pairs`, `n_ratings`, `density`.
 
-    Cores lie inside each other, so each is peeled from the one before.
+    The cores share one layout of the pairs. A core's pairs are its users' partners, so only the
+    repeated ones have to be joined to it.
     """
-    pairs, sizes = materialize(ratings.groupBy(PAIR).count()), []
+    pairs, sizes = _counted_pairs(ratings), []
+    graph, repeated = _packed(pairs, block_pairs), materialize(pairs.where("count > 1"))
     for minimum in sorted(set(minimums)):
-        core = dense_core(pairs, minimum, minimum)
-        pairs = materialize(core.restrict(pairs).select(pairs.columns))
+        core = _core(pairs.select(*PAIR), graph, minimum, minimum, block_pairs)
+        n_users, n_pairs = core.users.selectExpr("count(1)", "nvl(sum(n_user_movies), 0)").first()
         sizes.append(
-            pairs.selectExpr(
+            core.restrict(repeated).selectExpr(
                 f"{minimum} AS minimum",
-                f"{core.users.count()}L AS n_users",
+                f"{n_users}L AS n_users",
                 f"{core.movies.count()}L AS n_movies",
-                "count(1) AS n_pairs",
-                "nvl(sum(count), 0) AS n_ratings",
+                f"{n_pairs}L AS n_pairs",
+                f"{n_pairs}L + nvl(sum(count - 1), 0) AS n_ratings",
             )
         )
     return reduce(DataFrame.union, sizes).selectExpr("*", _DENSITY)

@@ -36,3 +36,11 @@ def test_peeling_takes_over_where_the_rounds_do_not_end(spark, monkeypatch):
     chain = long_chain(25)
     found = cores.core_numbers(small_table(spark, chain, SCHEMA), block_pairs=100)
     assert as_mapping(found) == by_peeling(chain)
+
+
+def test_core_sizes(spark, pairs, no_peeling):
+    found = cores.core_sizes(small_table(spark, pairs, SCHEMA), (5, 40), block_pairs=100).collect()
+    users, movies = peeled(pairs, 5, 5)
+    n_ratings = sum(user in users and movie in movies for user, movie in pairs)
+    expected = [(5, len(users), len(movies), sum(users.values()), n_ratings), (40, 0, 0, 0, 0)]
+    assert [row[:5] for row in found] == expected
