@@ -15,8 +15,7 @@ from halfstar.functions.measures import expressions, rmse
 from halfstar.functions.scale import HIGHEST_RATING, LOWEST_RATING
 from halfstar.models.effects import DEFAULT_PENALTY, EffectsModel
 from halfstar.operators.running import with_past_totals
-from halfstar.operators.skew import Hot, attach
-from halfstar.sources.scratch import materialize
+from halfstar.operators.skew import Hot
 from halfstar.sources.tables import RATING_COLUMNS
 
 FEATURES = (
@@ -42,7 +41,7 @@ def with_past_effects(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> D
     user or movie has no past.
     """
     by_movie = with_past_totals(
-        attach(ratings, rated_at=_past_means(ratings)),
+        _with_past_mean(ratings),
         "rated_at",
         ["movie_id"],
         n_movie_past=F.expr("int(rating IS NOT NULL AND movie_id IS NOT NULL)"),
@@ -94,14 +93,13 @@ def leakage(features: DataFrame, hindsight: EffectsModel, hot: Hot | None = None
     )
 
 
-def _past_means(ratings: DataFrame) -> DataFrame:
-    """The stored `past_mean` of each second that has a row."""
-    seconds = ratings.groupBy("rated_at").agg(*expressions("count(rating) n", "sum(rating) stars"))
+def _with_past_mean(ratings: DataFrame) -> DataFrame:
+    """Add `past_mean`. Few ratings share a second, so a table per second would save nothing."""
     totals = with_past_totals(
-        materialize(seconds), "rated_at", n_past=F.col("n"), past_sum=F.col("stars")
+        ratings, "rated_at", n_past=F.expr("int(rating IS NOT NULL)"), past_sum=F.col("rating")
     )
     mean = f"nvl(try_divide(past_sum, n_past), {FIRST_GUESS}D) AS past_mean"
-    return materialize(totals.selectExpr("rated_at", mean))
+    return totals.selectExpr("* EXCEPT (n_past, past_sum)", mean)
 
 
 def _effect(kind: str, total: str, penalty: float) -> str:

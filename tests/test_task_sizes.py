@@ -35,3 +35,10 @@ def test_sorted_ranges_and_sessions(spark, medium_dir, small_tasks):
 
 def test_ties_of_rank_agreement_per_user(spark, medium_dir, small_tasks):
     assert "key0, x" in wide_shuffles(diagnostics.user_rank_agreement(spark, medium_dir))
+
+
+def test_past_means_need_no_join_by_second(spark, small_dir, no_broadcast, monkeypatch):
+    sorted_tables = first_arguments(monkeypatch, history, "with_past_totals")
+    history.with_past_effects(read_ratings(spark, small_dir))
+    plans = (table._jdf.queryExecution().executedPlan().toString() for table in sorted_tables)
+    assert not any("hashpartitioning" in plan for plan in plans)
