@@ -83,16 +83,8 @@ def dense_core(
     Repeats of a `user_id` and `movie_id` count once, and rows that lack either not at all.
     `block_pairs` sizes the tasks and has no bearing on the result.
     """
-    pairs = materialize(rows.select(*PAIR).dropna().distinct())
-    slack = F.expr(f"count(1) - if(kind = 'user', {min_movies}, {min_raters}) AS slack")
-    members = pairs.selectExpr(_ENDS).groupBy(_MEMBER).agg(slack)
-    staying, rounds = _peel(pairs, members, HotKeys(pairs), block_pairs)
-    sides = _by_kind(staying, "slack")
-    return Core(
-        sides["user_id"].selectExpr("user_id", f"user_slack + {min_movies} AS n_user_movies"),
-        sides["movie_id"].selectExpr("movie_id", f"movie_slack + {min_raters} AS n_movie_raters"),
-        rounds,
-    )
+    pairs = _distinct_pairs(rows)
+    return _core(pairs, _packed(pairs, block_pairs), min_movies, min_raters, block_pairs)
 
 
 def _core(

@@ -38,6 +38,12 @@ def test_peeling_takes_over_where_the_rounds_do_not_end(spark, monkeypatch):
     assert as_mapping(found) == by_peeling(chain)
 
 
+def test_one_core(spark, pairs, no_peeling):
+    core = cores.dense_core(small_table(spark, pairs, SCHEMA), 7, 5, block_pairs=100)
+    expected = peeled(pairs, 7, 5)
+    assert [dict(core.users.collect()), dict(core.movies.collect())] == expected and all(expected)
+
+
 def test_core_sizes(spark, pairs, no_peeling):
     found = cores.core_sizes(small_table(spark, pairs, SCHEMA), (5, 40), block_pairs=100).collect()
     users, movies = peeled(pairs, 5, 5)
