@@ -11,7 +11,7 @@ from halfstar.operators.catalogue import movie_traits, per_genre, tag_bridge, wi
 from halfstar.operators.ranking import top_per_group, with_place
 from halfstar.operators.reshape import stack
 from halfstar.operators.skew import attach
-from halfstar.session import concurrently
+from halfstar.session import concurrently, spread
 from halfstar.sources.scratch import materialize
 
 
@@ -50,7 +50,7 @@ def tag_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     carry a number in place of the tag's text.
     """
     spark = ratings.sparkSession
-    per_rater = describe.movie_totals(ratings, "user_id")
+    per_rater = describe.movie_totals(spread(ratings, "movie_id", "user_id"), "user_id")
     per_movie = per_rater.groupBy("movie_id").agg(
         *sums(*describe.TOTALS), F.count("*").alias("n_raters")
     )
@@ -65,7 +65,8 @@ def tag_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
     bridge = materialize(attach(bridge, "inner", tag=labels).select("movie_id", "label"))
     tagged = bridge.join(rated, "movie_id")
-    raters = attach(ratings, "inner", movie_id=bridge).select("label", "user_id").distinct()
+    tagged_ratings = attach(ratings, "inner", movie_id=bridge).select("label", "user_id")
+    raters = spread(tagged_ratings, "label", "user_id").distinct()
     best = top_per_group(toplists.well_known(tagged), "label", toplists.best_first(), 1).selectExpr(
         "label", *(f"{name} AS top_{name}" for name in ("movie_id", "title", "mean_rating"))
     )

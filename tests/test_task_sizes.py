@@ -42,3 +42,11 @@ def test_past_means_need_no_join_by_second(spark, small_dir, no_broadcast, monke
     history.with_past_effects(read_ratings(spark, small_dir))
     plans = (table._jdf.queryExecution().executedPlan().toString() for table in sorted_tables)
     assert not any("hashpartitioning" in plan for plan in plans)
+
+
+def test_raters_of_the_tag_report(spark, medium_dir, small_tasks, monkeypatch):
+    stored = first_arguments(monkeypatch, report, "materialize")
+    ranked = first_arguments(monkeypatch, report, "with_place")
+    found = exploration.catalogue_tag_report(spark, medium_dir)
+    assert {"movie_id, user_id", "label, user_id"} <= wide_shuffles(*stored, *ranked)
+    assert_same_rows(found, run_sql(exploration_sql.CATALOGUE_TAG_REPORT, medium_dir))
