@@ -50,3 +50,7 @@ def test_raters_of_the_tag_report(spark, medium_dir, small_tasks, monkeypatch):
     found = exploration.catalogue_tag_report(spark, medium_dir)
     assert {"movie_id, user_id", "label, user_id"} <= wide_shuffles(*stored, *ranked)
     assert_same_rows(found, run_sql(exploration_sql.CATALOGUE_TAG_REPORT, medium_dir))
+
+
+def test_the_bootstrap(spark, medium_dir, no_broadcast, small_tasks):
+    assert "user_id" in wide_shuffles(diagnostics.regularization_gain_bootstrap(spark, medium_dir))
