@@ -85,7 +85,7 @@ def tag_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def _movie_summary(split: DataFrame, traits: DataFrame) -> DataFrame:
     return (
-        describe.movie_totals(split, "subset", "user_id")
+        describe.movie_totals(spread(split, "movie_id", "user_id"), "subset", "user_id")
         .groupBy("movie_id", "subset")
         .agg(*sums(*describe.TOTALS), F.count("*").alias("n_raters"))
         .withColumns(mean_and_spread())

@@ -19,6 +19,7 @@ from halfstar.functions.measures import expressions, is_finite
 from halfstar.functions.scale import STARS
 from halfstar.operators.quantiles import exact_quantiles, interval_number
 from halfstar.operators.skew import fan_out
+from halfstar.session import spread
 from halfstar.sources.tables import RATING_COLUMNS, small_table
 
 TENTH = Fraction(1, 10)
@@ -81,7 +82,8 @@ def describe_strata(rows: DataFrame, outcome: str, groups: int, *measures: Colum
 
 def number_copies(ratings: DataFrame) -> DataFrame:
     """Add `copy`, which tells equal rows apart so that each can be drawn on its own."""
-    distinct = ratings.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("n_copies"))
+    equal = spread(ratings, *RATING_COLUMNS).groupBy(*RATING_COLUMNS)
+    distinct = equal.agg(F.count("*").alias("n_copies"))
     return fan_out(distinct, "n_copies", "copy").drop("n_copies")
 
 

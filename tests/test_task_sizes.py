@@ -54,3 +54,10 @@ def test_raters_of_the_tag_report(spark, medium_dir, small_tasks, monkeypatch):
 
 def test_the_bootstrap(spark, medium_dir, no_broadcast, small_tasks):
     assert "user_id" in wide_shuffles(diagnostics.regularization_gain_bootstrap(spark, medium_dir))
+
+
+def test_numbering_copies(spark, medium_dir, small_tasks, monkeypatch):
+    counted = first_arguments(monkeypatch, sampling, "fan_out")
+    ratings = read_ratings(spark, medium_dir)
+    assert_same_rows(sampling.number_copies(ratings).drop("copy"), ratings)
+    assert wide_shuffles(*counted) == {"user_id, movie_id, rating, rated_at"}
