@@ -11,6 +11,7 @@ from halfstar.models.effects import DEFAULT_PENALTY, fit_effects, predict_at_pen
 from halfstar.operators.concordance import kendall_tau
 from halfstar.operators.sampling import describe_strata
 from halfstar.operators.splits import train_and_test
+from halfstar.session import spread
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import read_movies, read_ratings
 
@@ -77,7 +78,8 @@ def rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     both = _plain_and_regularized(spark, data_dir)
     by_model = both.unpivot("rating", ["plain", "regularized"], "model", "prediction")
     rounded = by_model.withColumn("prediction", F.round("prediction", TIE_DECIMALS))
-    return kendall_tau(rounded, "prediction", "rating", by=["model"])
+    points = spread(rounded, "model", "prediction", "rating")
+    return kendall_tau(points, "prediction", "rating", by=["model"])
 
 
 def user_rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,3 +61,9 @@ def test_numbering_copies(spark, medium_dir, small_tasks, monkeypatch):
     ratings = read_ratings(spark, medium_dir)
     assert_same_rows(sampling.number_copies(ratings).drop("copy"), ratings)
     assert wide_shuffles(*counted) == {"user_id, movie_id, rating, rated_at"}
+
+
+def test_points_of_rank_agreement(spark, medium_dir, small_tasks, monkeypatch):
+    monkeypatch.setattr(diagnostics, "kendall_tau", lambda points, *_, by: points)
+    points = diagnostics.rank_agreement(spark, medium_dir)
+    assert wide_shuffles(points) == {"model, prediction, rating"}
