@@ -8,6 +8,9 @@ The pairs are shuffled once for each side and stay in packed blocks. A turn move
 that have fallen since the blocks were written, in one compressed message per two blocks. A member
 too large for a block lies in several. Its slices count their partners' bounds, and the driver
 lowers its bound from those few counts.
+
+Most rounds go to the slow collapse of a few high shells. A level that has lost no pair in a whole
+round is final, so the rounds can stop early and leave only the pairs above it to be worked on.
 """
 
 import math
@@ -74,6 +77,9 @@ _MEMBER_DDL = "id bigint, bound bigint, n_partners bigint, support bigint"
 # The counts of a side's sliced members are messages to these blocks, which do not exist.
 _DRIVER = {"user": -1, "movie": -2}
 
+# So are the numbers of pairs by level, which is the lower of their two bounds.
+_CENSUS = -3
+
 
 @dataclass(frozen=True)
 class PackedGraph:
@@ -102,15 +108,30 @@ class PackedGraph:
 
         return cls(concurrently(spark, partial(lay_out, 0), partial(lay_out, 1)), sliced, n_pairs)
 
-    def settle(self, max_rounds: int, minimums: Sequence[int] | None = None) -> DataFrame | None:
+    def settle(self, max_rounds: int, minimums: Sequence[int]) -> DataFrame | None:
         """Per member: `kind`, `id`, `n_partners`, `bound`, and as `support` the partners not below.
 
-        The bound is the core number, or given the users' and movies' `minimums` whether the member
-        is `INSIDE` that core. If bounds still fall after `max_rounds`, the result is None.
+        The bound says whether the member is `INSIDE` the core at the users' and movies' `minimums`.
+        If bounds still fall after `max_rounds`, the result is None.
+        """
+        return self._lower(max_rounds, minimums)[0]
+
+    def narrow(
+        self, max_rounds: int, floor: int, max_open: int
+    ) -> tuple[DataFrame | None, int | None]:
+        """Like `settle`, with bounds on the core numbers that stop at `floor`, and a new floor.
+
+        Bounds up to the new floor are exact. The other members have a core number of at least that,
+        and at most `max_open` pairs among them. The new floor is None if all bounds are exact.
         """
-        top = INSIDE if minimums else math.isqrt(self.n_pairs)
+        return self._lower(max_rounds, None, floor, max_open)
+
+    def _lower(
+        self, max_rounds: int, minimums: Sequence[int] | None, floor: int = 0, max_open: int = 0
+    ) -> tuple[DataFrame | None, int | None]:
+        top, census = INSIDE if minimums else max(math.isqrt(self.n_pairs), floor), Counter()
         users, movies = (
-            _Side(blocks, _Rule(kind, top, minimum, dict.fromkeys(sliced, top)))
+            _Side(blocks, _Rule(kind, top, floor, minimum, dict.fromkeys(sliced, top)))
             for kind, blocks, sliced, minimum in zip(
                 _DRIVER, self.blocks, self.sliced, minimums or (None, None)
             )
@@ -122,16 +143,21 @@ class PackedGraph:
             for left in reversed(range(ROUNDS_PER_QUERY)):
                 news = movies.turn(users.turn(news, not left), not left)
             news, found = materialize_with_totals(news, fall="nvl(sum(fall), 0)")
-            counts = news.where("block < 0").collect() if any(self.sliced) else []
+            counts = news.where("block < 0").collect() if any(self.sliced) or not minimums else []
             before, fall = (fall, users.rule, movies.rule), found["fall"]
             users, movies = (replace(s, rule=s.rule.after(counts)) for s in (users, movies))
             if before == (fall, users.rule, movies.rule):
-                news = news.where("block >= 0")
-                return materialize(users.members(news).union(movies.members(users.turn(news))))
+                return _members(users, movies, news), None
+            earlier, census = census, _census(counts)
+            if earlier:
+                fallen = [*users.rule.fallen(before[1]), *movies.rule.fallen(before[2])]
+                final = min([*(census - earlier), *fallen], default=top)
+                if sum(size for level, size in census.items() if level > final) <= max_open:
+                    return _members(users, movies, news), final
             if query in REWRITES and not minimums:
                 users, movies = _rewritten(users, movies, news.where("block >= 0"))
                 news, fall = news.limit(0), 0
-        return None
+        return None, None
 
 
 @dataclass(frozen=True)
@@ -140,6 +166,7 @@ class _Rule:
 
     kind: str
     top: int
+    floor: int
     minimum: int | None
     sliced: Mapping[int, int]
 
@@ -152,11 +179,15 @@ class _Rule:
         for member, at_level in partners.items():
             if self.minimum is None:
                 levels, sizes = zip(*sorted(at_level.items(), reverse=True))
-                bounds[member] = int(np.minimum(levels, np.cumsum(sizes)).max())
+                bounds[member] = int(np.minimum(levels, np.cumsum(sizes)).max(initial=self.floor))
             else:
                 bounds[member] = INSIDE if at_level[INSIDE] >= self.minimum else OUTSIDE
         return replace(self, sliced=bounds)
 
+    def fallen(self, earlier: Self) -> list[int]:
+        """The bounds of the sliced members that stood higher under an earlier rule."""
+        return [bound for member, bound in self.sliced.items() if bound < earlier.sliced[member]]
+
     def turn(self, with_counts: bool, stored: pa.Table, news: pa.Table) -> pa.Table:
         """A block's messages, in which 0 means no change. Those for the driver are passed on."""
         if not len(stored):
@@ -178,6 +209,10 @@ class _Rule:
             messages.append(
                 {"block": _DRIVER[self.kind], "source": member, "levels": levels, "counts": counts}
             )
+        if with_counts and self.kind == "movie" and self.minimum is None:
+            sizes = np.bincount(np.minimum(seen, np.repeat(bounds, block.lengths)))
+            levels = np.flatnonzero(sizes)
+            messages.append({"block": _CENSUS, "levels": levels, "counts": sizes[levels]})
         return pa.Table.from_pylist(messages, _MESSAGE)
 
     def rewrite(self, stored: pa.Table, news: pa.Table) -> pa.Table:
@@ -218,10 +253,10 @@ class _Rule:
         seen, bounds = self._heard(block, news).take(block.codes), self._filled(block.bounds)
         support = _support(seen, bounds, block.lengths)
         if self.minimum is None:
-            short = np.flatnonzero(support < bounds)
+            short = np.flatnonzero((support < bounds) & (bounds > self.floor))
             lengths = block.lengths[short]
             entries = joined_ranges(block.lengths.cumsum()[short] - lengths, lengths)
-            bounds[short] = _h_indices(seen[entries], lengths)
+            bounds[short] = np.maximum(_h_indices(seen[entries], lengths), self.floor)
         else:
             bounds[support < self.minimum] = OUTSIDE
         for member, place in self._slices(block).items():
@@ -256,6 +291,21 @@ class _Side:
         return both.applyInArrow(lambda stored, messages: step(stored, messages), schema)
 
 
+def _members(users: _Side, movies: _Side, news: DataFrame) -> DataFrame:
+    """The stored members of both sides after one more round."""
+    news = news.where("block >= 0")
+    return materialize(users.members(news).union(movies.members(users.turn(news))))
+
+
+def _census(counts: Sequence[Row]) -> Counter:
+    """The number of pairs at each level."""
+    sizes = Counter()
+    for row in counts:
+        if row.block == _CENSUS:
+            sizes.update(dict(zip(row.levels, row.counts)))
+    return sizes
+
+
 def _rewritten(users: _Side, movies: _Side, news: DataFrame) -> list[_Side]:
     """Both sides after one more round, such that each has stored all that the other has told."""
     of_users = materialize(users.turn(news)).withColumn("late", F.lit(False))

@@ -18,7 +18,8 @@ The same peeling gives every member's core number, one binary digit at a time.
 
 Each pass shuffles all pairs, though. A history larger than one block is therefore first given to
 `halfstar.operators.core_bounds`, whose rounds move no pair but follow a chain link by link. It is
-peeled only if those rounds do not come to an end.
+peeled only if those rounds do not come to an end. For core numbers the rounds go on with ever fewer
+pairs, as the lower shells become final, and one task peels a last remainder of bounded size.
 """
 
 import math
@@ -49,6 +50,12 @@ FRAGILE_BASE = 4
 CORE_ROUNDS = 18
 NUMBER_ROUNDS = 900
 
+# The pairs whose core numbers are open are laid out anew once they are down to this share.
+OPEN_SHARE = 0.25
+
+# One task peels them once they are down to this many blocks, at about 50 bytes a pair.
+LAST_BLOCKS = 10
+
 _MEMBER = ["kind", "id"]
 _KINDS = ("user", "movie")
 _ENDS = "stack(2, 'user', user_id, 'movie', movie_id) AS (kind, id)"
@@ -143,7 +150,7 @@ def core_numbers(rows: DataFrame, block_pairs: int = BLOCK_PAIRS) -> DataFrame:
     """
     pairs = _distinct_pairs(rows)
     graph = _packed(pairs, block_pairs)
-    if graph and (settled := graph.settle(NUMBER_ROUNDS)) is not None:
+    if graph and (settled := _numbers_above(0, pairs, graph, block_pairs)) is not None:
         return settled.selectExpr(*_MEMBER, "n_partners", "bound AS core_number")
     start = "count(1) AS n_partners", "0L AS core_number", "0L AS n_higher", "count(1) AS n_peers"
     members = materialize(pairs.selectExpr(_ENDS).groupBy(_MEMBER).agg(*expressions(*start)))
@@ -193,6 +200,33 @@ def _packed(pairs: DataFrame, block_pairs: int) -> PackedGraph | None:
     return PackedGraph.of(pairs, n_pairs, 2 * block_pairs) if n_pairs > block_pairs else None
 
 
+def _numbers_above(
+    floor: int, pairs: DataFrame, graph: PackedGraph, block_pairs: int
+) -> DataFrame | None:
+    """The members with `n_partners`, and as `bound` their core number or `floor` if that is higher.
+
+    The result is None if the rounds do not come to an end.
+    """
+    last_pairs = LAST_BLOCKS * block_pairs
+    max_open = max(int(graph.n_pairs * OPEN_SHARE), last_pairs if floor else 0)
+    members, floor = graph.narrow(NUMBER_ROUNDS, floor, max_open)
+    if floor is None:
+        return members
+    # Every higher core lies among the open members, so their other pairs no longer count.
+    unsettled = materialize(members.where(F.col("bound") > floor))
+    rest, found = materialize_with_totals(
+        attach(pairs, "inner", **_by_kind(unsettled)).select(*PAIR), size="count(1)"
+    )
+    if found["size"] <= last_pairs:
+        inner = rest.coalesce(1).mapInArrow(_peel_shells, "kind string, id bigint, bound bigint")
+    elif (inner := _numbers_above(floor, rest, _packed(rest, block_pairs), block_pairs)) is None:
+        return None
+    columns = *_MEMBER, "n_partners"
+    numbered = unsettled.select(*columns).join(inner.select(*_MEMBER, "bound"), _MEMBER, "left")
+    higher = materialize(numbered.selectExpr(*columns, f"greatest(bound, {floor}) AS bound"))
+    return members.where(F.col("bound") <= floor).select(*columns, "bound").union(higher)
+
+
 def _n_digits(members: DataFrame) -> int:
     """The most binary digits of a core number: k takes k users and k movies with k partners."""
     lengths = members.groupBy("kind", F.expr("length(bin(n_partners))")).count().collect()
@@ -354,3 +388,29 @@ def _follow_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     dragged = np.flatnonzero(was_safe & (slack < 0))
     kinds = pa.array(_KINDS).take((dragged >= n_users).astype(int))
     yield pa.record_batch({"kind": kinds, "id": ids[dragged].astype(np.int64)})
+
+
+def _peel_shells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The core numbers within the pairs of one task, from the lowest shell upwards."""
+    if not (held := list(batches)):
+        return
+    block = pa.Table.from_batches(held)
+    users, movies = (block[key].combine_chunks().dictionary_encode() for key in PAIR)
+    ids, n_users = np.append(users.dictionary, movies.dictionary), len(users.dictionary)
+    raters, rated = users.indices.to_numpy(), movies.indices.to_numpy()
+    left = np.append(np.bincount(raters), np.bincount(rated))
+    others = np.append(rated[raters.argsort()] + n_users, raters[rated.argsort()])
+    partners = pa.LargeListArray.from_arrays(np.append(0, left.cumsum()), others)
+
+    numbers, staying = np.zeros_like(left), np.arange(len(ids))
+    while len(staying):
+        level = left[staying].min()
+        wave = staying[left[staying] == level]
+        while len(wave):
+            numbers[wave] = level
+            hit, losses = np.unique_counts(partners.take(wave).flatten().to_numpy())
+            left[hit] -= losses
+            wave = hit[(numbers[hit] == 0) & (left[hit] <= level)]
+        staying = staying[numbers[staying] == 0]
+    kinds = pa.array(_KINDS).take((np.arange(len(ids)) >= n_users).astype(int))
+    yield pa.record_batch({"kind": kinds, "id": ids.astype(np.int64), "bound": numbers})

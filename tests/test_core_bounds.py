@@ -50,3 +50,16 @@ def test_core_sizes(spark, pairs, no_peeling):
     n_ratings = sum(user in users and movie in movies for user, movie in pairs)
     expected = [(5, len(users), len(movies), sum(users.values()), n_ratings), (40, 0, 0, 0, 0)]
     assert [row[:5] for row in found] == expected
+
+
+@pytest.mark.parametrize("last_blocks", [1, 10])
+def test_a_slow_shell_costs_no_rounds_over_all_pairs(spark, no_peeling, monkeypatch, last_blocks):
+    """A band unravels link by link from its ends, above many pairs that are final at once."""
+    band = [(user, user + step) for user in range(40) for step in range(3)]
+    clique = [(100 + user, 100 + movie) for user in range(5) for movie in range(5)]
+    pairs = [*band, *clique, *((user, -1 - user % 2) for user in range(100, 700))]
+    monkeypatch.setattr(core_bounds, "ROUNDS_PER_QUERY", 2)
+    monkeypatch.setattr(cores, "NUMBER_ROUNDS", 8)
+    monkeypatch.setattr(cores, "LAST_BLOCKS", last_blocks)
+    found = cores.core_numbers(small_table(spark, pairs, SCHEMA), block_pairs=100)
+    assert as_mapping(found) == by_peeling(pairs)
