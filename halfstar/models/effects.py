@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.measures import expressions, number
-from halfstar.operators.skew import Hot, attach
+from halfstar.operators.skew import Hot, attach, attach_packed
 from halfstar.sources.scratch import materialize, materialize_with_totals
 from halfstar.sources.store import Version
+from halfstar.sources.tables import PAIR
 
 DEFAULT_PENALTY = 5.0
 
@@ -45,10 +46,12 @@ class EffectsModel:
         movie_columns: DataFrame | None = None,
         user_columns: DataFrame | None = None,
         hot: Hot | None = None,
+        packed: bool = False,
     ) -> DataFrame:
         """Add `mean`, both supports and effects (0 if unseen) and the unclipped `prediction`.
 
         Further tables with a row per movie or per user can ride along in the same two joins.
+        `packed` joins by `attach_packed`, the movies last, so that a movie's rows end up together.
         """
         movies, users = self.movies, self.users
         if movie_columns is not None:
@@ -57,11 +60,12 @@ class EffectsModel:
             users = materialize(users.join(user_columns, "user_id", "full"))
         parts = ("movie_support", "movie_effect", "user_support", "user_effect")
         filled = {part: F.expr(f"coalesce({part}, 0)") for part in parts}
-        return (
-            attach(rows, hot=hot, movie_id=movies, user_id=users)
-            .withColumns({"mean": number(self.mean), **filled})
-            .selectExpr("*", "mean + movie_effect + user_effect AS prediction")
-        )
+        if packed:
+            joined = attach_packed(rows, hot, user_id=users, movie_id=movies)
+        else:
+            joined = attach(rows, hot=hot, movie_id=movies, user_id=users)
+        complete = joined.withColumns({"mean": number(self.mean), **filled})
+        return complete.selectExpr("*", "mean + movie_effect + user_effect AS prediction")
 
     def pair_residuals(self, ratings: DataFrame) -> DataFrame:
         """A scratch table of the rated pairs, with their mean residual as `value`."""
@@ -130,21 +134,28 @@ def fit_effects(
     penalty: float = DEFAULT_PENALTY,
     totals: MovieTotals | None = None,
     hot: Hot | None = None,
+    packed: bool = False,
 ) -> EffectsModel:
     """Fit the movie effects and then the user effects, in one pass each.
 
-    A caller who has the training rows' `totals` already saves the first pass.
+    A caller who has the training rows' `totals` already saves the first pass. `packed` joins the
+    second by `attach_packed`.
     """
     totals = totals or MovieTotals.of(train)
     movies = totals.with_effect(penalty).select("movie_id", "movie_support", "movie_effect")
-    return fit_user_effects(train, totals.mean, movies, penalty, hot)
+    return fit_user_effects(train, totals.mean, movies, penalty, hot, packed)
 
 
 def fit_user_effects(
-    train: DataFrame, mean: float | None, movies: DataFrame, penalty: float, hot: Hot | None = None
+    train: DataFrame,
+    mean: float | None,
+    movies: DataFrame,
+    penalty: float,
+    hot: Hot | None = None,
+    packed: bool = False,
 ) -> EffectsModel:
     """Complete a model whose mean and movie effects are given."""
-    users = user_effect_columns(train, mean, movies, {"effect": penalty}, hot)
+    users = user_effect_columns(train, mean, movies, {"effect": penalty}, hot, packed)
     return EffectsModel(mean, penalty, movies, users)
 
 
@@ -178,14 +189,16 @@ def user_effect_columns(
     movies: DataFrame,
     penalties: Mapping[str, float],
     hot: Hot | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """A scratch table with `user_support`, and `user_<name>` fitted after `movie_<name>`."""
     effects = (
         f"sum(rating - mean - movie_{name}) / (count(1) + {penalty}D) AS user_{name}"
         for name, penalty in penalties.items()
     )
+    join = attach_packed if packed else attach
     return materialize(
-        attach(train, hot=hot, movie_id=movies)
+        join(train.select(*PAIR, "rating"), hot=hot, movie_id=movies)
         .withColumn("mean", number(mean))
         .groupBy("user_id")
         .agg(*expressions("count(1) AS user_support", *effects))

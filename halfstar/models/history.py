@@ -7,7 +7,7 @@ from one sorted range to the next (`halfstar.operators.running`), so no task hol
 a movie, a user or a second.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.clock import utc_date
@@ -16,7 +16,7 @@ from halfstar.functions.scale import HIGHEST_RATING, LOWEST_RATING
 from halfstar.models.effects import DEFAULT_PENALTY, EffectsModel
 from halfstar.operators.running import with_past_totals
 from halfstar.operators.skew import Hot
-from halfstar.sources.tables import RATING_COLUMNS
+from halfstar.sources.tables import PAIR, RATING_COLUMNS
 
 FEATURES = (
     "past_mean",
@@ -44,19 +44,23 @@ def with_past_effects(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> D
         _with_past_mean(ratings),
         "rated_at",
         ["movie_id"],
+        like=ratings,
         n_movie_past=F.expr("int(rating IS NOT NULL AND movie_id IS NOT NULL)"),
         movie_sum=F.expr("nvl2(movie_id, rating, NULL)"),
     )
-    deviation = "movie_sum - n_movie_past * past_mean"
+    # The movie's sum travels in place of its effect, which takes three times the bytes.
+    movie_effect = _effect("movie", "movie_sum - n_movie_past * past_mean", penalty)
     by_user = with_past_totals(
-        by_movie.selectExpr("* EXCEPT (movie_sum)", _effect("movie", deviation, penalty)),
+        by_movie,
         "rated_at",
         ["user_id"],
+        like=ratings,
         n_user_past=F.expr("int(rating IS NOT NULL AND user_id IS NOT NULL)"),
-        user_sum=F.expr("nvl2(user_id, rating - past_mean - movie_effect, NULL)"),
+        user_sum=F.when(F.isnotnull("user_id"), F.expr("rating - past_mean") - movie_effect),
     )
+    effects = {"movie_effect": movie_effect, "user_effect": _effect("user", "user_sum", penalty)}
     return (
-        by_user.selectExpr("*", _effect("user", "user_sum", penalty))
+        by_user.withColumns(effects)
         .selectExpr("*", "past_mean + movie_effect + user_effect AS prediction")
         .select(*ratings.columns, *FEATURES)
     )
@@ -78,19 +82,23 @@ def effects_as_of(
     return answered.select("question.*", *FEATURES)
 
 
-def leakage(features: DataFrame, hindsight: EffectsModel, hot: Hot | None = None) -> DataFrame:
+def leakage(
+    ratings: DataFrame, features: DataFrame, hindsight: EffectsModel, hot: Hot | None = None
+) -> DataFrame:
     """Per `rating_year`: the RMSE of `with_past_effects`, and of a model that has seen the rows.
 
-    `n_new_user` and `n_new_movie` count the ratings whose user or movie had no past.
+    `features` are those of the `ratings`. `n_new_user` and `n_new_movie` count the ratings whose
+    user or movie had no past. The two errors meet only per year, so no feature goes through a join.
     """
-    rows = features.selectExpr(*RATING_COLUMNS, "n_user_past", "n_movie_past", "prediction AS live")
-    by_year = hindsight.predict(rows, hot=hot).groupBy(F.year(utc_date()).alias("rating_year"))
-    return by_year.agg(
+    year = F.year(utc_date()).alias("rating_year")
+    live = features.groupBy(year).agg(
         F.count("*").alias("n_ratings"),
         *expressions(*(f"count_if(n_{k}_past = 0) AS n_new_{k}" for k in ("user", "movie"))),
-        rmse("live").alias("point_in_time_rmse"),
-        rmse().alias("hindsight_rmse"),
+        rmse().alias("point_in_time_rmse"),
     )
+    scored = hindsight.predict(ratings.select(*PAIR, "rating", year), hot=hot, packed=True)
+    late = scored.groupBy(F.col("rating_year").alias("year")).agg(rmse().alias("hindsight_rmse"))
+    return live.join(late, F.expr("rating_year <=> year")).drop("year")
 
 
 def _with_past_mean(ratings: DataFrame) -> DataFrame:
@@ -102,5 +110,5 @@ def _with_past_mean(ratings: DataFrame) -> DataFrame:
     return totals.selectExpr("* EXCEPT (n_past, past_sum)", mean)
 
 
-def _effect(kind: str, total: str, penalty: float) -> str:
-    return f"nvl(try_divide({total}, n_{kind}_past + {penalty}D), 0) AS {kind}_effect"
+def _effect(kind: str, total: str, penalty: float) -> Column:
+    return F.expr(f"nvl(try_divide({total}, n_{kind}_past + {penalty}D), 0)")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from halfstar.operators.past_totals import suits_parcels, with_totals_by_parcels
 from halfstar.operators.ranking import Order
 from halfstar.session import tasks_needed
 from halfstar.sources.scratch import materialize, scratch_path, write_bucketed
@@ -35,13 +36,23 @@ def with_running_totals(
 
 
 def with_past_totals(
-    rows: DataFrame, time: str, by: Sequence[str] = (), **values: Column
+    rows: DataFrame,
+    time: str,
+    by: Sequence[str] = (),
+    like: DataFrame | None = None,
+    **values: Column,
 ) -> DataFrame:
     """Add the total of each named value over the rows of the group with a strictly smaller `time`.
 
     This is an as-of join of a table with its own history. `time` is a whole number and not null.
     Rows of the same moment never see each other, even if they are too many for one task.
+
+    Large tables are not stored on the way (`halfstar.operators.past_totals`). If their rows are
+    costly to compute, pass as `like` a plain table with the same keys and times to be sampled.
     """
+    like = rows if like is None else like
+    if suits_parcels(rows, like, by, values):
+        return with_totals_by_parcels(rows, like, time, by, values, {"": None})
     return SortedRanges.of(rows, [time], by).with_past_totals(time, **values).rows
 
 

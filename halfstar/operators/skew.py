@@ -7,11 +7,14 @@ from collections.abc import Hashable, Iterator, Mapping, Sequence
 from functools import cache, partial
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from halfstar.operators.frequent import rough_counts
-from halfstar.session import shuffle_partitions, spread, tasks_needed
+from halfstar.operators.parcels import BATCH_ROWS, chunks, in_parcels, opened
+from halfstar.session import input_parts, shuffle_partitions, spread, tasks_needed
 from halfstar.sources.scratch import materialize, materialize_with_totals
 
 # Hot keys are looked for in a sample. It decides where rows are sent, never which rows count.
@@ -97,6 +100,33 @@ def salted_join(
     return salted.join(per_salt, [key, "salt"], how).drop("salt")
 
 
+def _packed_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Shares) -> DataFrame:
+    """A left `salted_join` whose two sides travel in parcels."""
+    n_parts, schema = _n_partitions(rows), rows.join(lookup, key, "left").schema
+    nothing = to_arrow_schema(lookup.schema).empty_table()
+
+    def part(salt: Column) -> Column:
+        return F.pmod(F.xxhash64(key) % n_parts + salt, n_parts)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        parcels = pa.Table.from_batches(held)
+        found = list(opened(parcels["offers"]))
+        offers = pa.Table.from_batches(found) if found else nothing
+        for chunk in chunks(opened(parcels["rows"])):
+            joined = chunk.combine_chunks().join(offers, key, use_threads=False)
+            yield from joined.select(schema.names).to_batches(BATCH_ROWS)
+
+    # Several salts of a key may share a part, which has to get the key's offers only once.
+    salts = F.sequence(F.lit(0), F.least(_n_salts(rows, key, hot), F.lit(n_parts)) - 1)
+    per_part = lookup.where(F.isnotnull(key)).withColumn("salt", F.explode(salts))
+    sent = in_parcels(with_salt(rows, key, hot), part(F.col("salt")), rows.columns, "rows")
+    offered = in_parcels(per_part, part(F.col("salt")), lookup.columns, "offers")
+    both = sent.unionByName(offered, allowMissingColumns=True)
+    return both.repartitionById(n_parts, "part").mapInArrow(join, schema)
+
+
 def _n_partitions(rows: DataFrame) -> int:
     return max(shuffle_partitions(rows.sparkSession), tasks_needed(rows) or 0)
 
@@ -135,6 +165,22 @@ def attach(
     return rows
 
 
+def attach_packed(rows: DataFrame, hot: Hot | None = None, **lookups: DataFrame) -> DataFrame:
+    """A left `attach` that shuffles a large table as compressed columns, and sorts nothing.
+
+    Spark cannot prune columns through it, so pass only those that are needed. None may be nested.
+    """
+    hot = HotKeys(rows, list(lookups)) if hot is None else hot
+    is_large = input_parts(rows) > 1
+    for key, lookup in lookups.items():
+        same_type = rows.schema[key].dataType == lookup.schema[key].dataType
+        if is_large and same_type and not fits_broadcast(lookup):
+            rows = _packed_join(rows, lookup, key, hot[key])
+        else:
+            rows = attach(rows, hot=hot, **{key: lookup})
+    return rows
+
+
 def fan_out(rows: DataFrame, count: str, name: str, step: int = FAN_OUT_STEP) -> DataFrame:
     """A scratch table with each row `count` times (at least once), numbered from 1 as `name`.
 

@@ -74,9 +74,9 @@ def leakage_by_year(
     features, hindsight = concurrently(
         spark,
         partial(with_past_effects, ratings, penalty),
-        partial(fit_effects, ratings, penalty, hot=hot),
+        partial(fit_effects, ratings, penalty, hot=hot, packed=True),
     )
-    return leakage(features, hindsight, hot)
+    return leakage(ratings, features, hindsight, hot)
 
 
 def dense_core_ratings(

@@ -58,13 +58,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_needed(rows: DataFrame) -> int | None:
-    """The tasks that a shuffle of the rows needs, by the size of the largest table that they read.
-
-    Spark never splits a shuffle further than the session says, and it merges partitions by their
-    compressed size, which is a tenth of what narrow rows take in a sort or hash table. The answer
-    is None while the session's own partitions are small enough.
-    """
+def input_parts(rows: DataFrame) -> int:
+    """How many tasks the rows would fill, by the size of the largest table that they read."""
     spark = rows.sparkSession
     unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
     found = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -72,7 +67,17 @@ def tasks_needed(rows: DataFrame) -> int | None:
     tables = (leaf for leaf in leaves if leaf.nodeName() == "LogicalRelation")
     sizes = [size for table in tables if (size := table.stats().sizeInBytes()) < unknown]
     task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(TASK_BYTES)))
-    n_tasks = min(math.ceil(max(sizes, default=0) / task_bytes), MAX_TASKS)
+    return min(math.ceil(max(sizes, default=0) / task_bytes), MAX_TASKS)
+
+
+def tasks_needed(rows: DataFrame) -> int | None:
+    """The tasks that a shuffle of the rows needs, by their `input_parts`.
+
+    Spark never splits a shuffle further than the session says, and it merges partitions by their
+    compressed size, which is a tenth of what narrow rows take in a sort or hash table. The answer
+    is None while the session's own partitions are small enough.
+    """
+    spark, n_tasks = rows.sparkSession, input_parts(rows)
     granted = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return n_tasks if n_tasks > granted else None
 
