@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.running import SortedRanges, with_past_totals
+from halfstar.operators.past_totals import suits_parcels, with_totals_by_parcels
+from halfstar.operators.running import SortedRanges
 
 DIRECTIONS = ("backward", "forward", "nearest")
 
@@ -55,16 +56,27 @@ def asof_join(
 
 
 def with_trailing_totals(
-    rows: DataFrame, time: str, spans: Mapping[str, int], by: Sequence[str] = (), **values: Column
+    rows: DataFrame,
+    time: str,
+    spans: Mapping[str, int],
+    by: Sequence[str] = (),
+    like: DataFrame | None = None,
+    **values: Column,
 ) -> DataFrame:
     """Add `<value>_<span>`: the total over the group's rows that are 1 to `span` units older.
 
     A value enters a running total at its own time and leaves it a span later, so a long span costs
     no more than a short one. Totals of whole numbers and half stars are exact. `time` is not null,
     null values count as 0, and null keys form a group.
+
+    A large table is shuffled once for all spans. For that and for `like`, see `with_past_totals`.
     """
     if not spans or min(spans.values()) < 1:
         raise ValueError("Give at least one span, each of 1 or more")
+    like = rows if like is None else like
+    if suits_parcels(rows, like, by, values):
+        endings = {f"_{label}": span for label, span in spans.items()}
+        return with_totals_by_parcels(rows, like, time, by, values, endings)
     amounts = F.struct(*(value.alias(name) for name, value in values.items()))
     delay = F.col("_delay")
     events = rows.withColumn("_delay", F.explode(F.lit([0, *set(spans.values())]))).select(
@@ -79,7 +91,7 @@ def with_trailing_totals(
         for label, span in spans.items()
         for name in values
     }
-    totals = with_past_totals(events, "_moment", by, **changes)
+    totals = SortedRanges.of(events, ["_moment"], by).with_past_totals("_moment", **changes).rows
     return totals.where(delay == 0).select("_row.*", *changes)
 
 

@@ -49,7 +49,7 @@ def recent_activity_features(
     for kind, lengths in (("movie", movie_days), ("user", user_days)):
         spans = {f"{kind}_{days}d": days * SECONDS_PER_DAY for days in lengths}
         totals = with_trailing_totals(
-            features, "rated_at", spans, [f"{kind}_id"], n=F.lit(1), stars=F.col("rating")
+            features, "rated_at", spans, [f"{kind}_id"], ratings, n=F.lit(1), stars=F.col("rating")
         )
         means = {f"mean_{span}": F.try_divide(f"stars_{span}", f"n_{span}") for span in spans}
         features = totals.withColumns(means).drop(*(f"stars_{span}" for span in spans))

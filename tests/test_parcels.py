@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import running, skew
-from halfstar.plans import training_tables
+from halfstar.operators import asof, running, skew
+from halfstar.plans import timelines, training_tables
 from halfstar.session import TASK_BYTES_SETTING
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
@@ -65,3 +65,20 @@ def test_leakage(spark, odd_dir, no_broadcast, as_if_large):
     expected = training_tables.leakage_by_year(spark, odd_dir).toArrow()
     as_if_large(4_000)
     assert_same_rows(training_tables.leakage_by_year(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("by", [(), ("key",)])
+def test_trailing_totals(stored_events, as_if_large, by):
+    spans = {"short": 1, "long": 9, "same": 9, "all": 1000}
+    values = {"n": F.lit(1), "half": F.col("value") / 2}
+    expected = asof.with_trailing_totals(stored_events, "time", spans, by, **values).toArrow()
+    as_if_large(1_000)
+    found = asof.with_trailing_totals(stored_events, "time", spans, by, **values)
+    assert sorted(found.inputFiles()) == sorted(stored_events.inputFiles())
+    assert_same_rows(found, expected, 0)
+
+
+def test_recent_activity(spark, odd_dir, as_if_large):
+    expected = timelines.recent_activity_features(spark, odd_dir).toArrow()
+    as_if_large(4_000)
+    assert_same_rows(timelines.recent_activity_features(spark, odd_dir), expected, 0)
