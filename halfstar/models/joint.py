@@ -20,28 +20,22 @@ ratings are laid out by user once, and a pass ships only vector entries to them.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from types import SimpleNamespace
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.measures import expressions, weighted_bits
+from halfstar.functions.measures import expressions, number, weighted_bits
 from halfstar.models import linear
-from halfstar.models.effects import (
-    DEFAULT_PENALTY,
-    EffectsModel,
-    MovieTotals,
-    fit_effects,
-    fit_user_effects,
-)
-from halfstar.operators.blocked import BlockedRatings
-from halfstar.operators.reshape import stack
+from halfstar.models.effects import DEFAULT_PENALTY, EffectsModel, MovieTotals, fit_effects
+from halfstar.operators.user_blocks import UserBlocks, sums_by_movie, sums_by_user
 from halfstar.session import concurrently
-from halfstar.sources.scratch import materialize, materialize_with_totals
+from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Version
 
 log = logging.getLogger(__name__)
@@ -50,9 +44,8 @@ log = logging.getLogger(__name__)
 TOLERANCE = 1e-8
 MAX_ITERATIONS = 500
 
-BLOCK_RATINGS = 2_000_000
-
-_SUMS = "is_user boolean, id bigint, total double, n bigint"
+# A pass moves 16 bytes per movie of a block, so larger blocks move less. A rating takes 4 bytes.
+BLOCK_RATINGS = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -79,11 +72,10 @@ def fit_jointly(
     """Fit the effects around the fixed training mean; given `movies`, genres and decade too."""
     if penalty <= 0:
         raise ValueError("Jointly fitted effects are unique only with a positive penalty")
-    rows = train.select("user_id", "movie_id", "rating")
     totals, blocks = concurrently(
         train.sparkSession,
         partial(MovieTotals.of, train),
-        partial(BlockedRatings.of, rows, "user_id", "movie_id", block_ratings),
+        partial(UserBlocks.of, train, block_ratings),
     )
     if totals.mean is None:
         return JointFit(fit_effects(train, penalty), {}, 0)
@@ -99,9 +91,10 @@ def fit_jointly(
     solution, effects, iterations = _solve(ratings, totals.mean, rated, attributes, tolerance)
     log.info("The effects converged after %d iterations", iterations)
 
+    users, solution = ratings.user_effects(solution, totals.mean), solution.drop("home")
     if movies is not None:
         solution = materialize(_with_unrated_movies(solution, movies, effects))
-    model = fit_user_effects(train, totals.mean, solution, penalty)
+    model = EffectsModel(totals.mean, penalty, solution, users)
     return JointFit(model, dict(zip(linear.TERMS[1:], effects.tolist())), iterations)
 
 
@@ -122,46 +115,46 @@ def _spread(weights: np.ndarray) -> Column:
 class _RatingsByUser:
     """The ratings in blocks by user, where they stay for all passes."""
 
-    blocks: BlockedRatings
+    blocks: UserBlocks
     penalty: float
 
-    def leftovers(self, state: DataFrame, mean: float | None = None) -> DataFrame:
-        """Per movie and block: the sum, as `leftover`, of a value less its user's shrunk mean.
+    def with_leftovers(self, state: DataFrame, mean: float | None = None) -> DataFrame:
+        """Add each movie's `leftover`: the sum of a value less its user's shrunk mean of that.
 
         The value of a rating is its movie's `p`, or given the `mean` its deviation from that.
         """
-        in_block = partial(_leftovers_in_block, self.penalty, mean)
-        found = self.blocks.map_with(state.select("movie_id", "p"), in_block, _SUMS)
-        if self.blocks.any_split:
-            found = materialize(found)
-            of_split_users = (
-                found.where("is_user")
-                .groupBy(F.col("id").alias("user_id"))
-                .agg(F.expr(f"-sum(total) / (sum(n) + {self.penalty}D) AS owed"))
-            )
-            found = found.union(self.blocks.map_with(of_split_users, _owed_in_block, _SUMS))
-        return found.where("NOT is_user").selectExpr("id AS movie_id", "total AS leftover")
-
-
-def _leftovers_in_block(penalty: float, mean: float | None, rows: pa.Table) -> pa.Table:
-    """The sums per movie, and those of the split users, whose means are not known yet."""
-    values = rows["p"].to_numpy() if mean is None else rows["rating"].to_numpy() - mean
-    users = rows["user_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-    shrunk_means = np.bincount(users, values) / (np.bincount(users) + penalty)
-    is_split = rows["is_split"].to_numpy()
-    of_movies = _sums_by("movie_id", rows, values - np.where(is_split, 0, shrunk_means[users]))
-    of_users = _sums_by("user_id", rows.filter(is_split), values[is_split])
-    return pa.concat_tables([of_movies, of_users])
-
-
-def _owed_in_block(rows: pa.Table) -> pa.Table:
-    return _sums_by("movie_id", rows, rows["owed"].to_numpy())
-
-
-def _sums_by(key: str, rows: pa.Table, values: np.ndarray) -> pa.Table:
-    ids, owners, counts = np.unique(rows[key].to_numpy(), return_inverse=True, return_counts=True)
-    is_user, totals = np.full(len(ids), key == "user_id"), np.bincount(owners, values).astype(float)
-    return pa.table({"is_user": is_user, "id": ids, "total": totals, "n": counts})
+        of_sliced = {}
+        if self.blocks.sliced:
+            for user, n, stars, total in self.blocks.user_totals(state, "p", True).collect():
+                of_sliced[user] = (total if mean is None else stars - n * mean) / (n + self.penalty)
+        in_block = partial(_leftovers_in_block, self.penalty, mean, of_sliced)
+        return self.blocks.with_answers(state, "p", in_block, "leftover")
+
+    def user_effects(self, movies: DataFrame, mean: float) -> DataFrame:
+        """The stored `user_support` and `user_effect` that go with each `movie_effect`."""
+        totals = self.blocks.user_totals(movies, "movie_effect").withColumn("mean", number(mean))
+        effect = f"(rating_sum - user_support * mean - total) / (user_support + {self.penalty}D)"
+        return materialize(totals.selectExpr("user_id", "user_support", f"{effect} AS user_effect"))
+
+
+def _leftovers_in_block(
+    penalty: float,
+    mean: float | None,
+    of_sliced: Mapping[int, float],
+    block: SimpleNamespace,
+    p: np.ndarray,
+) -> np.ndarray:
+    """The sums per movie. The shrunk means of sliced users are given, as no block can tell them."""
+    counts = np.bincount(block.codes)
+    if mean is None:
+        of_movies, of_users = counts * p, sums_by_user(block, p)
+    else:
+        of_movies = block.movie_sums - counts * mean
+        of_users = block.user_sums - block.lengths * mean
+    shrunk_means = of_users / (block.lengths + penalty)
+    for place in np.flatnonzero(np.isin(block.users, list(of_sliced))):
+        shrunk_means[place] = of_sliced[block.users[place]]
+    return of_movies - sums_by_movie(block, shrunk_means)
 
 
 @dataclass(frozen=True)
@@ -194,15 +187,15 @@ def _solve(
     attributes: _Attributes,
     tolerance: float,
 ) -> tuple[DataFrame, np.ndarray, int]:
-    """Preconditioned conjugate gradients, with one Spark action per iteration.
+    """Preconditioned conjugate gradients, with one pass over the blocks per iteration.
 
     The columns `t`, `r`, `p` and `q` are the solution, the residual, the search direction and the
     matrix times that direction. X't, X'p and X' D^-1 r follow from X' D^-1 q by linearity, and the
     next residual's norm from three inner products, so none of them needs a pass of its own.
     """
     size = len(attributes.recovery)
-    state = rated.selectExpr("*", "0D AS t", "0D AS p")
-    state, _, scaled_r = _pass(state, ratings.leftovers(state, mean), F.lit(0.0), size)
+    state = rated.selectExpr("*", "0D AS t", "0D AS p").withColumn("home", ratings.blocks.home)
+    state, _, scaled_r = _pass(ratings, ratings.with_leftovers(state, mean), F.lit(0.0), size)
     state = state.withColumnRenamed("q", "r")
     image_of_t, image_of_p, beta = np.zeros(size), np.zeros(size), 0.0
     t, r, p, q = map(F.col, "trpq")
@@ -212,8 +205,8 @@ def _solve(
         state = state.withColumn("p", (r + _spread(lift)) / F.col("diagonal") + p * beta)
         image_of_p = scaled_r + attributes.scaled_gram @ lift + beta * image_of_p
         state, found, scaled_q = _pass(
-            state,
-            ratings.leftovers(state),
+            ratings,
+            ratings.with_leftovers(state),
             (p - _spread(attributes.recovery @ image_of_p)) * ratings.penalty,
             size,
             largest_move="max(abs(r) / diagonal)",
@@ -227,7 +220,7 @@ def _solve(
         state = state.withColumns({"t": t + p * alpha, "r": r - q * alpha}).drop("q")
         image_of_t, scaled_r = image_of_t + alpha * image_of_p, scaled_r - alpha * scaled_q
         if found["largest_move"] < tolerance:
-            solution = state.selectExpr("movie_id", "movie_support", "t AS movie_effect")
+            solution = state.selectExpr("movie_id", "movie_support", "t AS movie_effect", "home")
             return solution, attributes.recovery @ image_of_t, iteration
         next_rr = found["rr"] - 2 * alpha * found["rq"] + alpha**2 * found["qq"]
         beta = float(next_rr + scaled_r @ attributes.correction @ scaled_r) / norm
@@ -235,21 +228,16 @@ def _solve(
 
 
 def _pass(
-    state: DataFrame, leftovers: DataFrame, plus: Column, n_attributes: int, **totals: str
+    ratings: _RatingsByUser, state: DataFrame, plus: Column, n_attributes: int, **totals: str
 ) -> tuple[DataFrame, dict, np.ndarray]:
-    """Write the state with `q`, each movie's summed leftovers plus an expression.
+    """Write the state with `q`, each movie's `leftover` plus an expression.
 
-    The named totals and X' D^-1 q are taken while the table is written.
+    The named totals and X' D^-1 q are taken from the written table.
     """
-    kept = (f"max({name}) AS {name}" for name in state.columns if name != "movie_id")
-    per_movie = (
-        stack(state, leftovers)
-        .groupBy("movie_id")
-        .agg(*expressions(*kept, "sum(leftover) AS q"))
-        .withColumn("q", F.col("q") + plus)
-    )
+    state = ratings.blocks.store(state.withColumn("q", F.col("leftover") + plus).drop("leftover"))
     by_attribute = {
         f"q_{i}": f"sum(bit_get(terms, {i + 1}) * q / diagonal)" for i in range(n_attributes)
     }
-    state, found = materialize_with_totals(per_movie, n_movies="count(1)", **totals, **by_attribute)
+    aggregates = [f"{total} AS {name}" for name, total in (totals | by_attribute).items()]
+    found = state.selectExpr(*aggregates).first().asDict() if aggregates else {}
     return state, found, np.array([found[name] for name in by_attribute])
