@@ -82,3 +82,9 @@ def test_recent_activity(spark, odd_dir, as_if_large):
     expected = timelines.recent_activity_features(spark, odd_dir).toArrow()
     as_if_large(4_000)
     assert_same_rows(timelines.recent_activity_features(spark, odd_dir), expected, 0)
+
+
+def test_backdated_scores(spark, odd_dir, as_if_large):
+    expected = training_tables.backdated_scores(spark, odd_dir).toArrow()
+    as_if_large(4_000)
+    assert_same_rows(training_tables.backdated_scores(spark, odd_dir), expected)
