@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.measures import expressions, sums
+from halfstar.operators.skew import Hot
+from halfstar.session import spread, tasks_needed
+from halfstar.sources.tables import PAIR
 
 RESAMPLES = 200
 
@@ -24,8 +27,16 @@ _TOTALS_SCHEMA = "resample bigint, " + ", ".join(f"{name} double" for name in _T
 _SPLITMIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
-def bootstrap_gain(scored: DataFrame, seed: int, resamples: int = RESAMPLES) -> DataFrame:
-    """The RMSEs of the predictions `plain` and `regularized`, and their difference's `gain_se`."""
+def bootstrap_gain(
+    scored: DataFrame, seed: int, resamples: int = RESAMPLES, hot: Hot | None = None
+) -> DataFrame:
+    """The RMSEs of the predictions `plain` and `regularized`, and their difference's `gain_se`.
+
+    Copies are counted in tasks of bounded size. If no user is among the `hot` keys, that is done by
+    user, which needs no further shuffle after a join by user.
+    """
+    if tasks_needed(scored):
+        scored = spread(scored, *(PAIR if hot is None or hot["user_id"] else ["user_id"]))
     distinct = (
         scored.groupBy("user_id", "movie_id", "rating")
         .agg(

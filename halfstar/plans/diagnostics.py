@@ -10,6 +10,7 @@ from halfstar.models.bootstrap import bootstrap_gain
 from halfstar.models.effects import DEFAULT_PENALTY, fit_effects, predict_at_penalties
 from halfstar.operators.concordance import kendall_tau
 from halfstar.operators.sampling import describe_strata
+from halfstar.operators.skew import HotKeys
 from halfstar.operators.splits import train_and_test
 from halfstar.session import spread
 from halfstar.sources.scratch import materialize
@@ -56,7 +57,8 @@ def error_by_genre_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regularization_gain_bootstrap(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """The test RMSE without and with a penalty, and the standard error of their difference."""
-    return bootstrap_gain(_plain_and_regularized(spark, data_dir), seed)
+    hot = HotKeys(read_ratings(spark, data_dir), ["user_id"])
+    return bootstrap_gain(_plain_and_regularized(spark, data_dir), seed, hot=hot)
 
 
 def prediction_strata(spark: SparkSession, data_dir: str, groups: int = 10) -> DataFrame:

@@ -67,3 +67,11 @@ def test_points_of_rank_agreement(spark, medium_dir, small_tasks, monkeypatch):
     monkeypatch.setattr(diagnostics, "kendall_tau", lambda points, *_, by: points)
     points = diagnostics.rank_agreement(spark, medium_dir)
     assert wide_shuffles(points) == {"model, prediction, rating"}
+
+
+def test_the_bootstrap_after_broadcast_joins(spark, medium_dir, request):
+    expected = diagnostics.regularization_gain_bootstrap(spark, medium_dir).toArrow()
+    request.getfixturevalue("small_tasks")
+    found = diagnostics.regularization_gain_bootstrap(spark, medium_dir)
+    assert wide_shuffles(found) == {"user_id"}
+    assert_same_rows(found, expected)
