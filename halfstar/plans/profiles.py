@@ -13,6 +13,7 @@ from halfstar.functions.measures import expressions, number
 from halfstar.models.effects import DEFAULT_PENALTY, MovieTotals, fit_effects
 from halfstar.models.group_fits import fit_by_group
 from halfstar.operators.skew import HotKeys, attach
+from halfstar.session import spread
 from halfstar.sources.tables import PAIR, read_ratings
 
 
@@ -61,7 +62,8 @@ def movie_rating_trends(
     ratings = read_ratings(spark, data_dir)
     hot = HotKeys(ratings)
     middles = ratings.groupBy("movie_id").agg(F.avg("rated_at").alias("middle"))
-    rows = fit_effects(ratings, penalty, hot=hot).predict(_pairs(ratings), middles, hot=hot)
+    model = fit_effects(ratings, penalty, hot=hot, packed=True)
+    rows = model.predict(_pairs(spread(ratings, *PAIR)), middles, hot=hot, packed=True)
     own = "n_own * (rating - mean - movie_effect)"
     deviation = f"user_effect * (user_support + {penalty}D) - {own}"
     terms = {
