@@ -23,11 +23,11 @@ from halfstar.models.effects import (
 )
 from halfstar.models.least_squares import Triangle
 from halfstar.models.totals import split_totals
-from halfstar.operators.skew import Hot, attach
+from halfstar.operators.skew import Hot, attach_packed
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize_with_totals
 from halfstar.sources.store import Version
-from halfstar.sources.tables import small_table
+from halfstar.sources.tables import PAIR, small_table
 
 _REPORT = (
     "predictor string, weight double, std_error double, holdout_rmse double, blend_rmse double"
@@ -48,12 +48,16 @@ class Panel:
     users: DataFrame
 
     def predict(self, rows: DataFrame, hot: Hot | None = None) -> DataFrame:
-        """Add each predictor's unclipped prediction under its name. A missing term is 0."""
+        """Add each predictor's unclipped prediction under its name. A missing term is 0.
+
+        The joins are those of `attach_packed`, so pass only the columns that are needed.
+        """
         predictions = (
             (number(level) + F.zeroifnull(f"movie_{name}") + F.zeroifnull(f"user_{name}"), name)
             for name, level in self.levels.items()
         )
-        joined = attach(rows, hot=hot, movie_id=self.movies, user_id=self.users)
+        users, movies = self.users.drop("user_support"), self.movies.drop("movie_support")
+        joined = attach_packed(rows, hot, user_id=users, movie_id=movies)
         return joined.select(*rows.columns, *(value.alias(name) for value, name in predictions))
 
     def weighted(self, weights: Mapping[str, float]) -> EffectsModel:
@@ -99,7 +103,7 @@ def fit_panel(
     indicators, users = concurrently(
         train.sparkSession,
         partial(linear.IndicatorTotals.of, linear.with_regressors(per_movie, movies)),
-        partial(user_effect_columns, train, totals.mean, rated, penalties, hot),
+        partial(user_effect_columns, train, totals.mean, rated, penalties, hot, packed=True),
     )
     genres = indicators.fit(linear.GENRE_TERMS)
     shift = (genres.prediction() - number(genres.fallback)).alias("genre_shift")
@@ -131,13 +135,14 @@ def write_blend(
     """
     panel.save(version)
     panel = Panel.load(version)
+    rows, held_out = ratings.select(*PAIR, "rating", in_holdout.alias("held")), F.col("held")
     learning, holdout = Triangle.of_parts(
-        panel.predict(ratings, hot), [*panel.levels, "rating"], [~in_holdout, in_holdout]
+        panel.predict(rows, hot), [*panel.levels, "rating"], [~held_out, held_out]
     )
     fit, error = learning.fit("rating"), partial(holdout.rmse, "rating")
     panel.weighted(fit.weights).save(version)
-    rows = [
+    report = [
         (name, weight, fit.std_errors[name], error({name: 1.0}), error(fit.weights))
         for name, weight in fit.coefficients.items()
     ]
-    return version.write("weights", small_table(version.spark, rows, _REPORT).coalesce(1))
+    return version.write("weights", small_table(version.spark, report, _REPORT).coalesce(1))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators import asof, running, skew
-from halfstar.plans import profiles, timelines, training_tables
+from halfstar.plans import profiles, regressions, timelines, training_tables
 from halfstar.session import TASK_BYTES_SETTING
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
@@ -94,3 +94,9 @@ def test_movie_trends_join_in_parcels(spark, odd_dir, no_broadcast, as_if_large)
     expected = profiles.movie_rating_trends(spark, odd_dir).toArrow()
     as_if_large(2_000)
     assert_same_rows(profiles.movie_rating_trends(spark, odd_dir), expected)
+
+
+def test_blend_joins_in_parcels(spark, odd_dir, no_broadcast, as_if_large):
+    expected = regressions.blend_predictors(spark, odd_dir).toArrow()
+    as_if_large(2_000)
+    assert_same_rows(regressions.blend_predictors(spark, odd_dir), expected)
