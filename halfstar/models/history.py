@@ -16,6 +16,8 @@ from halfstar.functions.scale import HIGHEST_RATING, LOWEST_RATING
 from halfstar.models.effects import DEFAULT_PENALTY, EffectsModel
 from halfstar.operators.running import with_past_totals
 from halfstar.operators.skew import Hot
+from halfstar.session import narrow_rows
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR, RATING_COLUMNS
 
 FEATURES = (
@@ -40,30 +42,8 @@ def with_past_effects(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> D
     no earlier one. A row with a null rating gets its features and adds to nobody's past, and a null
     user or movie has no past.
     """
-    by_movie = with_past_totals(
-        _with_past_mean(ratings),
-        "rated_at",
-        ["movie_id"],
-        like=ratings,
-        n_movie_past=F.expr("int(rating IS NOT NULL AND movie_id IS NOT NULL)"),
-        movie_sum=F.expr("nvl2(movie_id, rating, NULL)"),
-    )
-    # The movie's sum travels in place of its effect, which takes three times the bytes.
-    movie_effect = _effect("movie", "movie_sum - n_movie_past * past_mean", penalty)
-    by_user = with_past_totals(
-        by_movie,
-        "rated_at",
-        ["user_id"],
-        like=ratings,
-        n_user_past=F.expr("int(rating IS NOT NULL AND user_id IS NOT NULL)"),
-        user_sum=F.when(F.isnotnull("user_id"), F.expr("rating - past_mean") - movie_effect),
-    )
-    effects = {"movie_effect": movie_effect, "user_effect": _effect("user", "user_sum", penalty)}
-    return (
-        by_user.withColumns(effects)
-        .selectExpr("*", "past_mean + movie_effect + user_effect AS prediction")
-        .select(*ratings.columns, *FEATURES)
-    )
+    by_movie = _with_movie_past(ratings, penalty)
+    return _with_user_past(by_movie, ratings, penalty).select(*ratings.columns, *FEATURES)
 
 
 def effects_as_of(
@@ -72,14 +52,21 @@ def effects_as_of(
     """Add the `FEATURES` to rows with `user_id` and `movie_id`, as they were just before `time`.
 
     This tells what the model would have said when a page was shown or a list was made. `time` is
-    in epoch seconds and not null.
+    in epoch seconds and not null. The answers come as a scratch table.
     """
     asked = questions.select(
         "user_id", "movie_id", F.col(time).alias("rated_at"), F.struct("*").alias("question")
     )
     both = history.select(*RATING_COLUMNS).unionByName(asked, allowMissingColumns=True)
-    answered = with_past_effects(both, penalty).where("question IS NOT NULL")
-    return answered.select("question.*", *FEATURES)
+    # Of a rating, the users' totals need no more than its residual.
+    of_movie = ("past_mean", "n_movie_past", "movie_sum")
+    asked_only = (f"if(question IS NULL, NULL, {name}) AS {name}" for name in of_movie)
+    by_movie = _with_movie_past(both, penalty).selectExpr(
+        "user_id", "rated_at", "n_user_past", "user_sum", "question", *asked_only
+    )
+    answered = _with_user_past(by_movie, both, penalty).where("question IS NOT NULL")
+    with narrow_rows(history.sparkSession):
+        return materialize(answered.select("question.*", *FEATURES))
 
 
 def leakage(
@@ -110,5 +97,40 @@ def _with_past_mean(ratings: DataFrame) -> DataFrame:
     return totals.selectExpr("* EXCEPT (n_past, past_sum)", mean)
 
 
+def _with_movie_past(ratings: DataFrame, penalty: float) -> DataFrame:
+    """Add the past mean, the movie's totals, and what the row adds to those of its user."""
+    by_movie = with_past_totals(
+        _with_past_mean(ratings),
+        "rated_at",
+        ["movie_id"],
+        like=ratings,
+        n_movie_past=F.expr("int(rating IS NOT NULL AND movie_id IS NOT NULL)"),
+        movie_sum=F.expr("nvl2(movie_id, rating, NULL)"),
+    )
+    residual = F.expr("rating - past_mean") - _movie_effect(penalty)
+    return by_movie.withColumns(
+        {
+            "n_user_past": F.expr("int(rating IS NOT NULL AND user_id IS NOT NULL)"),
+            "user_sum": F.when(F.isnotnull("user_id"), residual),
+        }
+    )
+
+
+def _with_user_past(by_movie: DataFrame, like: DataFrame, penalty: float) -> DataFrame:
+    """Complete the `FEATURES` of rows from `_with_movie_past`."""
+    shares = {name: F.col(name) for name in ("n_user_past", "user_sum")}
+    return (
+        with_past_totals(by_movie, "rated_at", ["user_id"], like=like, **shares)
+        .withColumn("movie_effect", _movie_effect(penalty))
+        .withColumn("user_effect", _effect("user", "user_sum", penalty))
+        .selectExpr("*", "past_mean + movie_effect + user_effect AS prediction")
+    )
+
+
+def _movie_effect(penalty: float) -> Column:
+    """The movie's sum travels in place of this effect, which takes three times the bytes."""
+    return _effect("movie", "movie_sum - n_movie_past * past_mean", penalty)
+
+
 def _effect(kind: str, total: str, penalty: float) -> Column:
     return F.expr(f"nvl(try_divide({total}, n_{kind}_past + {penalty}D), 0)")

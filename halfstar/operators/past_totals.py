@@ -51,7 +51,8 @@ def with_totals_by_parcels(
 ) -> DataFrame:
     """Add `<value><span>`: the total over the group's rows that are 1 to `span` units older.
 
-    A span of None takes all older rows. The ranges are cut by the keys and times of `like`.
+    A span of None takes all older rows. The ranges are cut by the keys and times of `like`. A
+    column that is replaced by its total travels only once.
     """
     n_rows = max(like.count(), 1)
     n_ranges = max(input_parts(like), math.ceil(n_rows / CHUNK_ROWS))
@@ -69,6 +70,7 @@ def with_totals_by_parcels(
     ranges = _Ranges(bounds, list(amounts), list(spans.values()), list(totals))
     return (
         rows.withColumns(amounts)
+        .drop(*(set(totals) - {*by, time}))
         .mapInArrow(partial(ranges.send), "part int, rows binary, earlier binary")
         .repartitionById(n_ranges, "part")
         .mapInArrow(partial(ranges.add_up, schema.names), schema)

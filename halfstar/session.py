@@ -1,8 +1,9 @@
 """Starting a Spark session and spreading work over it."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ MIN_PARTS = 8
 TASK_BYTES, TASK_BYTES_SETTING = 8 << 20, "spark.halfstar.taskBytes"
 MAX_TASKS = 100_000
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def session_builder(app_name: str = "halfstar") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs and cannot be changed later.
@@ -48,6 +51,21 @@ def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str
     return unset
 
 
+@contextmanager
+def narrow_rows(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Arrow batches are cut by their number of rows alone.
+
+    Under a limit in bytes Spark measures the whole batch after every row, which for rows of a few
+    numbers takes longer than the rest of their way to Python.
+    """
+    borrowed = apply_defaults(spark, {BATCH_BYTES_SETTING: str(2**31 - 1)})
+    try:
+        yield
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")

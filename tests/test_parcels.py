@@ -90,6 +90,22 @@ def test_backdated_scores(spark, odd_dir, as_if_large):
     assert_same_rows(training_tables.backdated_scores(spark, odd_dir), expected)
 
 
+def test_backdated_scores_send_only_residuals_to_the_users(
+    spark, odd_dir, as_if_large, monkeypatch
+):
+    sent, add_totals = [], running.with_totals_by_parcels
+
+    def watched(rows, *given):
+        sent.append(rows)
+        return add_totals(rows, *given)
+
+    monkeypatch.setattr(running, "with_totals_by_parcels", watched)
+    as_if_large(4_000)
+    training_tables.backdated_scores(spark, odd_dir)
+    past = sent[-1].where("question IS NULL").toPandas().dropna(axis=1, how="all")
+    assert set(past) == {"user_id", "rated_at", "n_user_past", "user_sum"}
+
+
 def test_movie_trends_join_in_parcels(spark, odd_dir, no_broadcast, as_if_large):
     expected = profiles.movie_rating_trends(spark, odd_dir).toArrow()
     as_if_large(2_000)
