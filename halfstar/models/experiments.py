@@ -11,7 +11,7 @@ from halfstar.models.tuning import TunedPenalty
 from halfstar.operators.sampling import number_copies
 from halfstar.operators.skew import HotKeys
 from halfstar.operators.splits import random_modelling_sets
-from halfstar.session import concurrently
+from halfstar.session import concurrently, narrow_rows
 from halfstar.sources.store import Version
 from halfstar.sources.tables import small_table
 
@@ -43,7 +43,8 @@ def write_experiments(
         tuned, model = tune_and_fit(sets, hot, penalties)
         return tuned, final_score(sets, tuned, model, hot).first()
 
-    outcomes = concurrently(spark, *(partial(run, experiment) for experiment in plan))
+    with narrow_rows(spark):
+        outcomes = concurrently(spark, *(partial(run, experiment) for experiment in plan))
     summaries, curves = [], []
     for number, ((seed, *shares), (tuned, score)) in enumerate(zip(plan, outcomes), start=1):
         summaries.append((number, seed, *map(float, shares), *score))
